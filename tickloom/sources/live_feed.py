@@ -1,0 +1,188 @@
+"""Recording the venue's live feed as frame files for the ingestion service to follow.
+
+Each collector is one long-running Spark task that holds one connection. A live feed cannot be read
+twice, so the tasks do not hold their output until they end: they land a small Parquet file every few
+seconds. If an executor is lost, Spark starts its collectors again elsewhere as new runs, and only
+what had not yet landed is gone. The package must be installed on the executors.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Protocol
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.times import SECOND
+from tickloom.ingest.subscriptions import with_streams
+from tickloom.logs import lines
+from tickloom.logs.output import log_line
+from tickloom.sources.connection import ConnectionPolicy
+from tickloom.sources.tables import FRAMES, SERVICE_LOGS
+
+# A sequence number is the arrival microsecond times this, plus the collector's place in the fleet.
+MAX_COLLECTORS = 1_024
+
+_FRAME_SCHEMA = pa.schema(
+    [
+        ("seq", pa.int64()),
+        ("collector_id", pa.int64()),
+        ("run_id", pa.string()),
+        ("arrived_at", pa.timestamp("us", "UTC")),
+        ("raw", pa.string()),
+    ]
+)
+_LOG_SCHEMA = pa.schema(
+    [("line_id", pa.int64()), ("collector_id", pa.int64()), ("log_line", pa.string())]
+)
+
+
+class Connection(Protocol):
+    def recv(self, timeout: float) -> str | bytes:
+        """The next message. Raises ``TimeoutError`` if none came, anything else once closed."""
+
+    def close(self) -> None: ...
+
+
+def open_websocket(url: str, policy: ConnectionPolicy) -> Connection:
+    """Needs the ``live`` extra, which is why the import is here."""
+    from websockets.sync.client import connect
+
+    return connect(url, ping_interval=policy.ping_interval_s, ping_timeout=policy.ping_timeout_s)
+
+
+@dataclass(frozen=True)
+class Capture:
+    """Where to land, until when (in epoch seconds), and how to connect."""
+
+    data_dir: str
+    until: float
+    land_every_s: float = 5.0
+    policy: ConnectionPolicy = ConnectionPolicy()
+    connect: Callable[[str, ConnectionPolicy], Connection] = open_websocket
+
+
+def feed_addresses(collectors: DataFrame) -> DataFrame:
+    """The combined-stream ``url`` of each collector that subscribes to anything."""
+    base = F.when(F.col("ws_url").rlike("^wss?://"), F.expr("trim(TRAILING '/' FROM ws_url)"))
+    refusal = F.raise_error(F.format_string("collector %d has no ws:// or wss:// URL", "collector_id"))
+    streams = F.array_join("streams.stream_name", "/")
+    url = F.concat(base.otherwise(refusal), F.lit("?streams="), streams)
+    return with_streams(collectors).where("size(streams) > 0").select("collector_id", url.alias("url"))
+
+
+def capture_feed(collectors: DataFrame, capture: Capture) -> int:
+    """Record into the tables ``frames`` and ``service_logs``; return the number of frames."""
+    context = collectors.sparkSession.sparkContext
+    room = min(MAX_COLLECTORS, context.defaultParallelism)
+    addresses = feed_addresses(collectors).orderBy("collector_id").take(room + 1)
+    if len(addresses) > room:
+        raise ValueError(f"collectors must all run at once, and there is room for only {room}")
+
+    def record(numbered) -> int:
+        place, address = numbered
+        return CollectorRun(address.collector_id, place, address.url, capture).record()
+
+    return context.parallelize(list(enumerate(addresses)), len(addresses) or 1).map(record).sum()
+
+
+class CollectorRun:
+    """One start of one collector. Messages are landed untouched; judging them is ingestion's job."""
+
+    def __init__(self, collector_id: int, place: int, url: str, capture: Capture) -> None:
+        self._collector_id, self._place, self._url, self._capture = collector_id, place, url, capture
+        self._run_id = str(uuid.uuid4())
+        self._frames = _Landing(FRAMES.path_in(capture.data_dir), _FRAME_SCHEMA)
+        self._log = _Landing(SERVICE_LOGS.path_in(capture.data_dir), _LOG_SCHEMA)
+        self._last_micros = 0
+        self._n_frames = 0
+
+    def record(self) -> int:
+        """Stay connected until the capture ends, waiting longer after each failure in a row."""
+        policy = self._capture.policy
+        retries = policy.retries()
+        while self._remaining_s() > 0:
+            trouble = lines.CONNECTION_ERROR
+            try:
+                connection = self._capture.connect(self._url, policy)
+            except ImportError:
+                raise
+            except Exception as refused:
+                error = refused
+            else:
+                self._say("INFO", lines.CONNECTED)
+                retries, trouble = policy.retries(), lines.CONNECTION_CLOSED
+                error = self._listen(connection)
+            if error:
+                attempt, delay = next(retries)
+                self._say("WARNING", trouble, attempt=attempt, delay_seconds=delay, error=str(error))
+                time.sleep(max(0.0, min(delay, self._remaining_s())))
+        self._say("INFO", lines.SHUTDOWN, messages_total=self._n_frames)
+        return self._n_frames
+
+    def _listen(self, connection: Connection) -> Exception | None:
+        """Land messages until the capture ends, or return what broke the connection."""
+        error = None
+        try:
+            while not error and self._remaining_s() > 0:
+                error = self._receive_for(connection, self._capture.land_every_s)
+                self._frames.land()
+        finally:
+            connection.close()
+        return error
+
+    def _receive_for(self, connection: Connection, seconds: float) -> Exception | None:
+        deadline = min(time.time() + seconds, self._capture.until)
+        while (patience := deadline - time.time()) > 0:
+            try:
+                message = connection.recv(patience)
+            except TimeoutError:
+                break
+            except Exception as error:
+                return error
+            text = message.decode(errors="replace") if isinstance(message, bytes) else message
+            seq = self._next_number()
+            self._frames.add(seq, self._collector_id, self._run_id, self._last_micros, text)
+            self._n_frames += 1
+        return None
+
+    def _say(self, level: str, message: str, **fields) -> None:
+        line = log_line(time.time(), level, message, {"correlation_id": self._run_id, **fields})
+        self._log.add(self._next_number(), self._collector_id, line)
+        self._log.land()
+
+    def _next_number(self) -> int:
+        self._last_micros = max(self._last_micros + 1, int(time.time() * SECOND))
+        return self._last_micros * MAX_COLLECTORS + self._place
+
+    def _remaining_s(self) -> float:
+        return self._capture.until - time.time()
+
+
+class _Landing:
+    """Rows on their way into a folder. A file gets its visible name only once it is complete."""
+
+    def __init__(self, folder: str, schema: pa.Schema) -> None:
+        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(folder)
+        self._files.create_dir(self._folder)
+        self._schema = schema
+        self._rows: list[tuple] = []
+
+    def add(self, *row) -> None:
+        self._rows.append(row)
+
+    def land(self) -> None:
+        if not self._rows:
+            return
+        name = f"{uuid.uuid4().hex}.parquet"
+        table = pa.table(list(zip(*self._rows)), self._schema)
+        pyarrow.parquet.write_table(table, f"{self._folder}/.{name}", filesystem=self._files)
+        self._files.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")
+        self._rows = []
