@@ -12,10 +12,12 @@ from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, write_table
 
 # The messages that collectors log.
+STARTING = "starting ingestion"
 CONNECTED = "websocket connected"
 CONNECTION_CLOSED = "connection closed, reconnecting"
 CONNECTION_ERROR = "unexpected websocket error"
 SHUTDOWN = "shutdown requested"
+STOPPED = "stopped by user"
 VALIDATION_FAILED = "validation failed"
 HEARTBEAT = "heartbeat"
 DROPS = (CONNECTION_CLOSED, CONNECTION_ERROR)

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import count
 
+# The stages in which a collector can run; the first is the default.
+ENVIRONMENTS = ("local", "dev", "staging", "prod")
+
 
 @dataclass(frozen=True)
 class ConnectionPolicy:

@@ -20,6 +20,7 @@ from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.progress import with_verdict_counts
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +59,8 @@ class IngestService(StreamJob):
         self.counters = BatchLog(spark, child(output_dir, "counters"), f"{COUNTER_SCHEMA}, {tag}", "json")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return validation.without_accepted_text(validation.validate_frames(stream))
+        validated = validation.without_accepted_text(validation.validate_frames(stream))
+        return with_verdict_counts(validated, validation.is_accepted())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
