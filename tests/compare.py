@@ -21,7 +21,9 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table())
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
+    assert expected.num_rows, "these tables do not exercise the statement"
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -61,3 +61,13 @@ TRADE_LABELS = Table(
     """review_id bigint, symbol string, agg_trade_id bigint, reviewed_at timestamp,
     is_suspicious boolean""",
 )
+TABLES = (
+    FRAMES,
+    TRADE_TICKS,
+    QUOTE_TICKS,
+    LANDED_EVENTS,
+    SERVICE_LOGS,
+    COLLECTORS,
+    INSTRUMENTS,
+    TRADE_LABELS,
+)
