@@ -17,14 +17,16 @@ from tickloom.functions import identity
 from tickloom.ingest.backfill import backfill
 from tickloom.logs import lines
 from tickloom.logs.output import LineFormatter
-from tickloom.plans.catalog import PLANS
+from tickloom.plans.catalog import PLANS, STREAMS, run_plan
 from tickloom.session import build_session
 from tickloom.sources.connection import ENVIRONMENTS, ConnectionPolicy
 from tickloom.sources.live_feed import Capture, capture_feed
 from tickloom.sources.streams import file_stream
-from tickloom.sources.tables import COLLECTORS, FRAMES
-from tickloom.storage.folders import child
+from tickloom.sources.tables import COLLECTORS
+from tickloom.storage.scratch import temporary_stages
+from tickloom.storage.tables import write_table
 from tickloom.streaming.ingest_service import IngestService
+from tickloom.streaming.job import StreamJob
 from tickloom.streaming.progress import ProgressLog
 
 logger = logging.getLogger(__name__)
@@ -48,17 +50,22 @@ def list_jobs(options: argparse.Namespace) -> None:
 
 def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    result = PLANS[options.job](_session(options), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    spark = _session(options)
+    with temporary_stages(spark):
+        result = run_plan(options.job, spark, options.data, options.output)
+        if options.output:
+            write_table(result, options.output, "result")
+        else:
+            result.show(truncate=60)
 
 
 def run_backfill(options: argparse.Namespace) -> None:
     """Turn landed frames into de-duplicated trade and quote tables and a reject table."""
-    totals = backfill(_session(options), options.input, options.output)
-    totals.orderBy("hour_key", ascending=False).show(truncate=False)
+    spark = _session(options)
+    with temporary_stages(spark):
+        totals = backfill(spark, options.input, options.output)
+        stored = write_table(totals, options.output, "control_totals")
+    stored.orderBy("hour_key", ascending=False).show(truncate=False)
 
 
 def run_ingest(options: argparse.Namespace) -> None:
@@ -73,13 +80,16 @@ def run_ingest(options: argparse.Namespace) -> None:
         options.correlation_id,
     )
     logger.info(lines.STARTING, extra={"fields": {"url": options.input}})
-    progress = ProgressLog(spark, child(options.output, "progress"), options.correlation_id)
-    frames = file_stream(spark, FRAMES, options.input, options.files_per_batch)
-    query = service.start(frames, options.interval)
-    try:
-        progress.follow(query)
-    finally:
-        query.stop()
+    _follow(service, [options.input], options)
+
+
+def run_stream(options: argparse.Namespace) -> None:
+    """Run another streaming job on landing folders, resuming where it stopped."""
+    job_class = STREAMS[options.job]
+    if len(options.input) != len(job_class.inputs):
+        tables = " and ".join(table.name for table in job_class.inputs)
+        raise SystemExit(f"{options.job} needs one --input each for {tables}")
+    _follow(job_class(_session(options), options.output), options.input, options)
 
 
 def run_capture(options: argparse.Namespace) -> None:
@@ -93,6 +103,18 @@ def run_capture(options: argparse.Namespace) -> None:
     logger.info("capture finished", extra={"fields": {"n_frames": n_frames}})
 
 
+def _follow(job: StreamJob, paths: Sequence[str], options: argparse.Namespace) -> None:
+    streams = [
+        file_stream(job.spark, table, path, options.files_per_batch)
+        for table, path in zip(job.inputs, paths)
+    ]
+    query = job.start(*streams, interval=options.interval)
+    try:
+        ProgressLog(job.spark, job.folder, options.correlation_id).follow(query)
+    finally:
+        query.stop()
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.service_name)
 
@@ -134,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     job = add_command("run", run_job)
     job.add_argument("job", choices=PLANS, metavar="JOB", help="a name that `list` prints")
     job.add_argument("--data", required=True, help="the folder of input tables")
-    job.add_argument("--output", help="a new folder for the result; without it, a preview is shown")
+    job.add_argument("--output", help="the folder for its tables and result; default: a preview")
 
     batch = add_command("backfill", run_backfill)
     batch.add_argument("--input", required=True, help="a frame file or a folder of them")
@@ -146,8 +168,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--rejected", required=True, help="the folder for failed frames")
     ingest.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
     ingest.add_argument("--schema-version", default=identity.DEFAULT_SCHEMA_VERSION)
-    ingest.add_argument("--interval", help="like '10 seconds'; without it, stop once caught up")
-    ingest.add_argument("--files-per-batch", type=int, help="default: by size, to suit the cores")
+
+    stream = add_command("stream", run_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--input", required=True, action="append", help="a folder of frames or ticks")
+    stream.add_argument("--output", required=True, help="the folder for results and the checkpoint")
+
+    for follower in (ingest, stream):
+        follower.add_argument("--interval", help="like '10 seconds'; default: stop once caught up")
+        follower.add_argument("--files-per-batch", type=int, help="default: sized to the cores")
 
     capture, policy = add_command("capture", run_capture), ConnectionPolicy()
     capture.add_argument("--data", required=True, help="holds collectors, and receives frames")

@@ -27,6 +27,9 @@ WRONG_TYPE = "type"
 OUT_OF_CONTRACT = "numeric_out_of_contract"
 FAULTS = (MISSING, WRONG_TYPE, OUT_OF_CONTRACT)
 
+# Holds every number of any contract type exactly.
+ANY_NUMBER = f"decimal(38,{SCALE})"
+
 
 def _token_is(pattern: str) -> str:
     return rf"token RLIKE r'(?i)\A({pattern})\z'"
@@ -38,7 +41,12 @@ _IS_FALSE = _token_is(rf'false|-?0(\.0)?|"({"|".join(FALSE_WORDS)})"')
 _IS_NUMBER = _token_is(r'"? *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)? *"?')
 _IS_INTEGER = _token_is(r'-?[0-9]++(\.0)?|" *[+-]?[0-9]++(\.0++)? *"|true|false')
 _IS_ZERO = _token_is(r'false|[" +-]*+[0.]++(e.*|[ "]*)')
-_IS_SHORT = _token_is(rf'"?[0-9]{{1,20}}(\.[0-9]{{1,{SCALE}}})?"?')
+_NEEDS_ONLY_CAST = f"""CASE field.type
+    WHEN 'string' THEN {_token_is('"[a-z0-9]*+"')}
+    WHEN 'boolean' THEN token IN ('true', 'false')
+    WHEN 'bigint' THEN {_token_is("[0-9]++")}
+    ELSE {_token_is(f'"?[0-9]{{1,20}}+([.][0-9]{{1,{SCALE}}}+)?"?')}
+END"""
 
 _NUMBER = """trim(BOTH '" ' FROM token)"""
 _EXPONENT = "coalesce(try_cast(regexp_substr(token, '(?<=[eE])[+-]?[0-9]+') AS double), 0)"
@@ -61,8 +69,8 @@ _EXACT_TEXT = f"""CASE
     WHEN field.type = 'boolean' THEN string({_IS_TRUE})
     WHEN token = 'true' THEN '1'
     WHEN {_IS_ZERO} THEN '0'
-    WHEN {_IS_SHORT} OR {_DECIMAL_PLACES} BETWEEN -20 AND {SCALE} THEN substring_index(
-        string(try_cast({_NUMBER} AS decimal(38, {SCALE}))), '.', if(field.type = 'bigint', 1, 2))
+    WHEN {_DECIMAL_PLACES} BETWEEN -20 AND {SCALE} THEN substring_index(
+        string(try_cast({_NUMBER} AS {ANY_NUMBER})), '.', if(field.type = 'bigint', 1, 2))
 END"""
 
 
@@ -77,6 +85,8 @@ def convert_fields(payload: str, fields: str) -> str:
     tokens = f"transform({fields}, field -> {json_values.as_token(found)})"
     return f"""zip_with({fields}, {tokens}, (field, token) -> CASE
         WHEN token IS NULL THEN named_struct('text', string(null), 'fault', '{MISSING}')
+        WHEN {_NEEDS_ONLY_CAST}
+            THEN named_struct('text', replace(token, '"'), 'fault', '{OUT_OF_CONTRACT}')
         WHEN NOT {_CONVERTS} THEN named_struct('text', string(null), 'fault', '{WRONG_TYPE}')
         ELSE named_struct('text', {_EXACT_TEXT}, 'fault', '{OUT_OF_CONTRACT}')
     END)"""

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tickloom.functions import prices, times
 from tickloom.ingest import validation
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
+from tickloom.ingest.validation import ORIGIN_COLUMNS
 from tickloom.operators.dedup import top_rows
 from tickloom.operators.projection import on_all_cores
 from tickloom.sources.tables import FRAMES
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, write_table
 
-ORIGIN_COLUMNS = ("seq", "collector_id", "run_id", "arrived_at")
-
 
 def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Write ``trades``, ``quotes`` and ``rejects`` into ``output_dir``; a rerun replaces them.
@@ -26,7 +25,7 @@ def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame
     they traded, quotes by the hour in which they arrived. Returns control totals per arrival hour,
     counted from the tables as written.
     """
-    frames = on_all_cores(FRAMES.read_path(spark, input_path))
+    frames = on_all_cores(FRAMES.read_path(spark, input_path), "seq")
     validated = materialize(validation.without_accepted_text(validation.validate_frames(frames)))
 
     def write_hourly(events: DataFrame, name: str, time: str) -> DataFrame:

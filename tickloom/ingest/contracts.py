@@ -57,6 +57,9 @@ class Contract:
     def key(self) -> list[str]:
         return ["symbol", self.id_column]
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
 
 # The venue's wire keys with their long names, in the order in which it sends them.
 TRADE = Contract(
@@ -89,15 +92,16 @@ QUOTE = Contract(
 )
 CONTRACTS = (TRADE, QUOTE)
 STREAM_TYPES = tuple(contract.stream_type for contract in CONTRACTS)
+FIELDS = {field.name: field for contract in CONTRACTS for field in contract.fields}
 
 
 def fields_of(stream_type: str) -> str:
-    """SQL for the array of ``(name, wire_key, type)`` of a stream type; null without a contract."""
+    """SQL for a stream type's array of ``(name, wire_key, type, rule)``; null if it has none."""
 
     def literal(field: Field) -> str:
         return (
             f"named_struct('name', '{field.name}', 'wire_key', '{field.wire_key}', "
-            f"'type', '{field.type}')"
+            f"'type', '{field.type}', 'rule', '{field.rule.code if field.rule else ''}')"
         )
 
     branches = (

@@ -1,9 +1,9 @@
-"""A short cut for messages in the venue's usual layout.
+"""A short cut for valid messages in the venue's usual layout.
 
-Nearly every message has its contract's wire keys in order, no white space, no escapes and numbers
-that fit their types. One regular expression proves all of that at a fraction of the cost of parsing
-JSON, and the values of such a plain message can then be cut out between its commas. Whatever does
-not match takes the general route, so the short cut changes speed and never a verdict.
+Nearly every message has its contract's wire keys in order, no white space, no escapes, and numbers
+that fit their types and rules. One regular expression proves all of that at a fraction of the cost
+of parsing JSON. Such a plain message is accepted on sight, and a job cuts out only the values that
+it needs. Whatever does not match is parsed in full, so the short cut never changes a verdict.
 
 All functions take and return SQL text.
 """
@@ -11,26 +11,34 @@ All functions take and return SQL text.
 from __future__ import annotations
 
 from tickloom.functions.prices import PRICE, QUANTITY
-from tickloom.ingest.contracts import CONTRACTS, Contract
+from tickloom.ingest import contracts
+from tickloom.ingest.contracts import CONTRACTS, Contract, Field
 
-# Per contract type: the pattern of a plain value and its JSON kind.
-_VALUES = {
-    "string": ('"[A-Za-z0-9]*+"', "string"),
-    "bigint": ("[1-9][0-9]{0,17}+", "number"),
-    "boolean": ("(?:true|false)", "boolean"),
-    PRICE: (r'"[0-9]{1,10}+\.[0-9]{1,8}+"', "string"),
-    QUANTITY: (r'"[0-9]{1,11}+\.[0-9]{1,8}+"', "string"),
-}
-# The venue ends its trades with a flag that belongs to no contract.
-_SPARE_FLAG = "M"
 _BEFORE_NAME = '{"stream":"'
 _BEFORE_PAYLOAD = '","data":'
 
+# The plain spelling of a value of each contract type.
+_VALUES = {
+    "string": '"[A-Za-z0-9]*+"',
+    "bigint": "[1-9][0-9]{0,17}+",
+    "boolean": "(?:true|false)",
+    PRICE: r'"[0-9]{1,10}+(?:\.[0-9]{1,8}+)?+"',
+    QUANTITY: r'"[0-9]{1,11}+(?:\.[0-9]{1,8}+)?+"',
+}
+_SPARE_VALUE = '(?:true|false|0|[1-9][0-9]{0,17}+|"[A-Za-z0-9.]{0,64}+")'
+
+# Per rule, a look-ahead that only a passing value can meet. Times are told by their leading digits.
+_TIME_STARTS = range(contracts.EARLIEST_MS // 10**11 + 1, contracts.LATEST_MS // 10**11)
+_GUARDS = {
+    None: "",
+    contracts.NOT_NEGATIVE: "",
+    contracts.POSITIVE: '(?="[0.]*+[1-9])',
+    contracts.PLAUSIBLE_TIME: f"(?=(?:{'|'.join(map(str, _TIME_STARTS))})[0-9]{{11}}[^0-9])",
+}
+
 
 def is_plain_frame(raw: str) -> str:
-    endings = "|".join(
-        contract.stream_type + _BEFORE_PAYLOAD + _payload_pattern(contract) for contract in CONTRACTS
-    )
+    endings = "|".join(c.stream_type + _BEFORE_PAYLOAD + _payload_pattern(c) for c in CONTRACTS)
     return rf"coalesce({raw} RLIKE r'\A\{_BEFORE_NAME}[a-z0-9]++@(?:{endings})\}}\z', false)"
 
 
@@ -52,33 +60,26 @@ def payload_text(raw: str, name: str) -> str:
     return f"string(substr(binary({raw}), {start}, octet_length({raw}) - ({start})))"
 
 
-def members(payload: str) -> str:
-    """The ``"key":value`` pieces of a plain payload, in contract order."""
-    return f"split({payload}, ',')"
+def value_text(text: str, field: Field) -> str:
+    """A field's value, without quotes, in a plain frame or payload."""
+    key = f'"{field.wire_key}":'
+    if _VALUES[field.type].startswith('"'):
+        return f"""substring_index(substring_index({text}, '{key}"', -1), '"', 1)"""
+    rest = f"substring_index({text}, '{key}', -1)"
+    return f"substring_index(substring_index({rest}, ',', 1), '}}', 1)"
 
 
-def member_text(member: str) -> str:
-    """The value in one such piece, without quotes."""
-    return f"""trim(BOTH '"}}' FROM substring_index({member}, ':', -1))"""
-
-
-def keys_and_kinds(payload: str, stream_type: str) -> str:
-    """A plain payload's keys, each with the JSON kind of its value."""
-    branches = " ".join(
-        f"WHEN '{contract.stream_type}' THEN "
-        + _entries([(field.wire_key, _VALUES[field.type][1]) for field in contract.fields])
-        for contract in CONTRACTS
-    )
-    has_flag = f"""contains({payload}, '"{_SPARE_FLAG}":')"""
-    flag = f"if({has_flag}, {_entries([(_SPARE_FLAG, 'boolean')])}, array())"
-    return f"concat(CASE {stream_type} {branches} END, {flag})"
-
-
-def _entries(pairs: list[tuple[str, str]]) -> str:
-    structs = (f"named_struct('key', '{key}', 'value', '{kind}')" for key, kind in pairs)
-    return f"array({', '.join(structs)})"
+def skeleton(payload: str) -> str:
+    """A plain payload with the same keys and kinds, but a zero for each string and number."""
+    return f"""regexp_replace({payload}, ':(?:(")[^"]*+"|[0-9]++)', r':$1\\0$1')"""
 
 
 def _payload_pattern(contract: Contract) -> str:
-    required = ",".join(f'"{field.wire_key}":{_VALUES[field.type][0]}' for field in contract.fields)
-    return rf'\{{{required}(?:,"{_SPARE_FLAG}":(?:true|false))?\}}'
+    """The contract's fields, then any simple members that the venue has added, each key once."""
+    required = ",".join(
+        f'"{field.wire_key}":{_GUARDS[field.rule]}{_VALUES[field.type]}'
+        for field in contract.fields
+    )
+    wire_keys, group = "|".join(field.wire_key for field in contract.fields), contract.stream_type
+    spare_key = rf'"(?!(?:{wire_keys})")(?<{group}>\w{{1,64}}+)":(?!.*"\k<{group}>":)'
+    return rf"\{{{required}(?:,{spare_key}{_SPARE_VALUE}){{0,8}}+\}}"

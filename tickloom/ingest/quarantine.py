@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import identity, times
 from tickloom.ingest import validation
 from tickloom.ingest.contracts import PLAUSIBLE_TIME, TRADE
+from tickloom.ingest.validation import ORIGIN_COLUMNS
 from tickloom.storage.tables import write_table
 
 _TIME_FIELDS = [field.name for field in TRADE.fields if field.rule == PLAUSIBLE_TIME]
@@ -28,9 +29,8 @@ def redrive_microsecond_trades(
     and returns the first.
     """
     identity.require_version(schema_version)
-    origin = ["seq", "collector_id", "run_id", "arrived_at"]
     only_times = F.forall("reasons", lambda reason: reason.startswith(f"{PLAUSIBLE_TIME.code}:"))
-    suspects = validation.validate_frames(rejects.where(only_times).select(*origin, "raw"))
+    suspects = validation.validate_frames(rejects.where(only_times).select(*ORIGIN_COLUMNS, "raw"))
 
     rescaled = suspects.withColumns(
         {
@@ -42,7 +42,7 @@ def redrive_microsecond_trades(
     )
     passes = " AND ".join(field.rule.holds(field.name) for field in TRADE.fields if field.rule)
     rechecked = rescaled.withColumn("reasons", F.expr(f"if({passes}, array(), reasons)"))
-    trades = validation.accepted_trades(rechecked, *origin).withColumn(
+    trades = validation.accepted_trades(rechecked, *ORIGIN_COLUMNS).withColumn(
         "event_id",
         identity.event_id(F.lit(TRADE.stream_type), F.col("dedup_key"), F.lit(schema_version)),
     )

@@ -14,9 +14,23 @@ NOT_AN_OBJECT = "not_an_object"
 BAD_STREAM_NAME = "bad_stream_name"
 UNKNOWN_STREAM_TYPE = "unknown_stream_type"
 PAYLOAD_NOT_OBJECT = "payload_not_object"
-DEAD_ENDS = (MALFORMED_JSON, NOT_AN_OBJECT, BAD_STREAM_NAME, UNKNOWN_STREAM_TYPE, PAYLOAD_NOT_OBJECT)
+DEAD_ENDS = (
+    MALFORMED_JSON,
+    NOT_AN_OBJECT,
+    BAD_STREAM_NAME,
+    UNKNOWN_STREAM_TYPE,
+    PAYLOAD_NOT_OBJECT,
+)
 
-ROUTING_COLUMNS = ("stream_name", "stream_type", "route", "payload")
+# What `decode_frames` adds, and the routing columns as expressions over that.
+DECODED_COLUMNS = ("stream_name", "stream_type", "route", "is_plain", "payload_value")
+PLAIN_PAYLOAD = plain_layout.payload_text("raw", "stream_name")
+ROUTING_COLUMNS = (
+    "stream_name",
+    "stream_type",
+    "route",
+    f"if(is_plain, {PLAIN_PAYLOAD}, to_json(payload_value)) AS payload",
+)
 
 
 def route_frames(frames: DataFrame) -> DataFrame:
@@ -27,7 +41,8 @@ def route_frames(frames: DataFrame) -> DataFrame:
     route        the stream type if it has a contract and an object to check, else a dead end
     payload      JSON text of ``data``, or of the whole message where that key is absent
     """
-    return fenced(decode_frames(frames), frames.columns, ROUTING_COLUMNS)
+    decoded = fenced(decode_frames(frames), frames.columns, DECODED_COLUMNS)
+    return decoded.selectExpr(*frames.columns, *ROUTING_COLUMNS)
 
 
 def named_frames(frames: DataFrame) -> DataFrame:
@@ -37,10 +52,11 @@ def named_frames(frames: DataFrame) -> DataFrame:
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """``route_frames`` plus the payload in working form, to be fenced by the caller.
+    """Route frames, leaving their payloads in working form. The caller fences the result.
 
-    ``is_plain`` marks frames in the usual layout. Any other frame has its payload, if that is an
-    object, in the map ``payload_object``. ``is_named`` tells an empty name from an absent one.
+    ``is_plain`` marks frames in the usual layout, which are not parsed. Any other frame has its
+    payload in the VARIANT ``payload_value`` and, if that is an object, in the map
+    ``payload_object``. ``is_named`` tells an empty stream name from an absent one.
     """
     marked = frames.selectExpr("*", f"{plain_layout.is_plain_frame('raw')} AS is_plain")
     parsed = json_values.with_document(marked, "if(is_plain, null, raw)", "message")
@@ -57,19 +73,38 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         END AS stream_name""",
         f"coalesce({data}, if({is_object}, message, null)) AS payload_value",
     ).selectExpr(
-        "* EXCEPT (is_json, payload_value)",
-        "if(contains(stream_name, '@'), substring_index(stream_name, '@', -1), null) AS stream_type",
+        "* EXCEPT (is_json)",
+        f"{stream_type_of('stream_name')} AS stream_type",
         f"{json_values.as_object('payload_value')} AS payload_object",
         f"""CASE
             WHEN is_plain THEN stream_type
             WHEN NOT is_json THEN '{MALFORMED_JSON}'
             WHEN payload_value IS NULL THEN '{NOT_AN_OBJECT}'
             WHEN stream_name IS NULL THEN '{BAD_STREAM_NAME}'
-            WHEN stream_type IS NULL OR stream_type NOT IN {STREAM_TYPES}
-                THEN '{UNKNOWN_STREAM_TYPE}'
-            WHEN payload_object IS NULL THEN '{PAYLOAD_NOT_OBJECT}'
-            ELSE stream_type
+            ELSE {_payload_route("stream_type")}
         END AS route""",
-        f"""if(is_plain, {plain_layout.payload_text("raw", "stream_name")}, to_json(payload_value))
-            AS payload""",
     )
+
+
+def decode_payloads(rows: DataFrame, stream_type: str = "stream_type") -> DataFrame:
+    """Like ``decode_frames``, for rows that have a stream type and a ``payload`` as JSON text."""
+    is_plain = plain_layout.is_plain_payload("payload", stream_type)
+    marked = rows.selectExpr("*", f"{is_plain} AS is_plain")
+    parsed = json_values.with_document(marked, "if(is_plain, null, payload)", "payload_value")
+    return parsed.selectExpr(
+        "*",
+        f"{json_values.as_object('payload_value')} AS payload_object",
+        f"if(is_plain, {stream_type}, {_payload_route(stream_type)}) AS route",
+    )
+
+
+def stream_type_of(stream_name: str) -> str:
+    return f"if(contains({stream_name}, '@'), substring_index({stream_name}, '@', -1), null)"
+
+
+def _payload_route(stream_type: str) -> str:
+    return f"""CASE
+        WHEN coalesce({stream_type}, '') NOT IN {STREAM_TYPES} THEN '{UNKNOWN_STREAM_TYPE}'
+        WHEN payload_object IS NULL THEN '{PAYLOAD_NOT_OBJECT}'
+        ELSE {stream_type}
+    END"""

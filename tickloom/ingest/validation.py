@@ -6,63 +6,45 @@ content of a message can fail the job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import coercion, identity, json_values, prices, times
+from tickloom.functions import coercion, identity, prices, times
 from tickloom.ingest import plain_layout, routing
-from tickloom.ingest.contracts import (
-    CONTRACTS,
-    QUOTE,
-    STREAM_TYPES,
-    TRADE,
-    Contract,
-    Field,
-    fields_of,
-)
+from tickloom.ingest.contracts import CONTRACTS, FIELDS, QUOTE, TRADE, Contract, fields_of
 from tickloom.operators.projection import fenced
 
+ORIGIN_COLUMNS = ("seq", "collector_id", "run_id", "arrived_at")
+REJECT_COLUMNS = (*ORIGIN_COLUMNS, "stream_name", "stream_type", "reasons", "raw")
 REJECT_SCHEMA = """seq bigint, collector_id bigint, run_id string, arrived_at timestamp,
     stream_name string, stream_type string, reasons array<string>, raw string"""
-REJECT_COLUMNS = [column.split()[0] for column in REJECT_SCHEMA.split(",")]
-
-_FIELDS = {field.name: field for contract in CONTRACTS for field in contract.fields}
 
 
 def validate_frames(frames: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add the routing columns, a typed column per contract field, and ``reasons``.
 
     ``reasons`` is a sorted array, empty for an accepted frame. It holds the route if that is a dead
-    end, and otherwise ``code:field`` for each faulty field. The symbol is upper-cased. ``also`` may
-    name further SQL expressions over the columns of ``decode_frames``.
+    end, and otherwise ``code:field`` for each faulty field. A field's column is null unless the
+    frame has that contract and the value converts. The symbol is upper-cased. ``also`` may give
+    further SQL expressions over ``routing.DECODED_COLUMNS``.
     """
-    checked = _apply_contracts(routing.decode_frames(frames))
-    return fenced(checked, frames.columns, [*routing.ROUTING_COLUMNS, *_FIELDS, _reasons(), *also])
+    decoded = routing.decode_frames(frames)
+    judged = fenced(decoded, frames.columns, [*routing.DECODED_COLUMNS, _verdicts()])
+    return judged.selectExpr(*frames.columns, *routing.ROUTING_COLUMNS, *_outcome("raw"), *also)
 
 
 def validate_payloads(rows: DataFrame) -> DataFrame:
     """Like ``validate_frames``, for rows that have a ``stream_type`` and JSON ``payload`` text."""
-    is_plain = plain_layout.is_plain_payload("payload", "stream_type")
-    marked = rows.selectExpr("*", f"{is_plain} AS is_plain")
-    decoded = json_values.with_document(marked, "if(is_plain, null, payload)", "message").selectExpr(
-        "*",
-        f"{json_values.as_object('message')} AS payload_object",
-        f"""CASE
-            WHEN stream_type IS NULL OR stream_type NOT IN {STREAM_TYPES}
-                THEN '{routing.UNKNOWN_STREAM_TYPE}'
-            WHEN NOT is_plain AND payload_object IS NULL THEN '{routing.PAYLOAD_NOT_OBJECT}'
-            ELSE stream_type
-        END AS route""",
-    )
-    return fenced(_apply_contracts(decoded), rows.columns, [*_FIELDS, _reasons()])
+    judged = fenced(routing.decode_payloads(rows), rows.columns, ["route", "is_plain", _verdicts()])
+    return judged.selectExpr(*rows.columns, *_outcome("payload"))
 
 
 def possible_reasons() -> list[str]:
     """Every reason that validation can give."""
     reasons = list(routing.DEAD_ENDS)
-    for field in _FIELDS.values():
+    for field in FIELDS.values():
         codes = [*coercion.FAULTS, field.rule.code] if field.rule else coercion.FAULTS
         reasons += [f"{code}:{field.name}" for code in codes]
     return reasons
@@ -114,41 +96,41 @@ def without_accepted_text(validated: DataFrame) -> DataFrame:
     return validated.withColumn("raw", F.when(~is_accepted(), F.col("raw"))).drop("payload")
 
 
-def _apply_contracts(decoded: DataFrame) -> DataFrame:
-    """Add a column per contract field: null unless the row has that contract and it converts."""
+def _verdicts() -> str:
+    """Per field of a parsed payload, the ``text`` to cast and a ``reason``, empty if it is fine."""
     fields = fields_of("route")
-    return decoded.selectExpr(
-        "*",
-        f"if(is_plain, {plain_layout.members('payload')}, null) AS members",
-        f"if(is_plain, null, {coercion.convert_fields('payload_object', fields)}) AS conversions",
-    ).selectExpr("*", *map(_typed_column, _FIELDS))
-
-
-def _per_route(expressions: Mapping[Contract, str], otherwise: str = "null") -> str:
-    branches = (f"WHEN '{contract.stream_type}' THEN {sql}" for contract, sql in expressions.items())
-    return f"CASE route {' '.join(branches)} ELSE {otherwise} END"
-
-
-def _typed_column(name: str) -> str:
-    def text(place: int) -> str:
-        plain = plain_layout.member_text(f"get(members, {place})")
-        return f"coalesce({plain}, get(conversions, {place}).text)"
-
-    texts = {c: text(c.columns.index(name)) for c in CONTRACTS if name in c.columns}
-    value = f"try_cast({_per_route(texts)} AS {_FIELDS[name].type})"
-    return f"upper({value}) AS {name}" if name == "symbol" else f"{value} AS {name}"
-
-
-def _reasons() -> str:
-    def reason(place: int, field: Field) -> str:
-        fault = f"concat(get(conversions, {place}).fault, ':{field.name}')"
-        sql = f"CASE WHEN {field.name} IS NULL THEN {fault}"
-        if field.rule:
-            sql += f" WHEN NOT {field.rule.holds(field.name)} THEN '{field.rule.code}:{field.name}'"
-        return f"{sql} END"
-
-    def reasons(contract: Contract) -> str:
-        each = ", ".join(reason(place, field) for place, field in enumerate(contract.fields))
-        return f"sort_array(array_compact(array({each})))"
-
-    return f"{_per_route({c: reasons(c) for c in CONTRACTS}, 'array(route)')} AS reasons"
+    casts = " ".join(
+        f"WHEN '{kind}' THEN try_cast(value.text AS {kind}) IS NOT NULL"
+        for kind in dict.fromkeys(field.type for field in FIELDS.values())
+    )
+    number = f"try_cast(value.text AS {coercion.ANY_NUMBER})"
+    rules = " ".join(
+        f"WHEN '{rule.code}' THEN {rule.holds(number)}"
+        for rule in dict.fromkeys(field.rule for field in FIELDS.values() if field.rule)
+    )
+    reason = f"""CASE
+        WHEN NOT CASE field.type {casts} END THEN concat(value.fault, ':', field.name)
+        WHEN NOT CASE field.rule {rules} END THEN concat(field.rule, ':', field.name)
+        ELSE ''
+    END"""
+    values = coercion.convert_fields("payload_object", fields)
+    return f"""if(payload_object IS NULL, null, zip_with({fields}, {values},
+        (field, value) -> named_struct('text', value.text, 'reason', {reason}))) AS verdicts"""
+
+
+def _outcome(source: str) -> list[str]:
+    """The typed columns and ``reasons``. Being above the fence, unused ones are never computed."""
+
+    def text(contract: Contract, name: str) -> str:
+        plain = plain_layout.value_text(source, contract.field(name))
+        parsed = f"get(verdicts, {contract.columns.index(name)}).text"
+        return f"WHEN '{contract.stream_type}' THEN if(is_plain, {plain}, {parsed})"
+
+    def typed(name: str) -> str:
+        texts = " ".join(text(contract, name) for contract in CONTRACTS if name in contract.columns)
+        value = f"try_cast(CASE route {texts} END AS {FIELDS[name].type})"
+        return f"upper({value}) AS {name}" if name == "symbol" else f"{value} AS {name}"
+
+    field_reasons = "sort_array(array_remove(verdicts.reason, ''))"
+    reasons = f"if(is_plain, array(), coalesce({field_reasons}, array(route))) AS reasons"
+    return [*map(typed, FIELDS), reasons]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import traceback
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
@@ -22,7 +23,7 @@ def log_line(moment: float, level: str, message: str, fields: Mapping) -> str:
 
 
 class LineFormatter(logging.Formatter):
-    """Adds the ``constant`` fields to every line, and those passed as ``extra={"fields": ...}``."""
+    """Adds the ``constant`` fields to every line, and those in ``extra={"fields": ...}``."""
 
     def __init__(self, **constant: str) -> None:
         super().__init__()
@@ -30,4 +31,6 @@ class LineFormatter(logging.Formatter):
 
     def format(self, record: logging.LogRecord) -> str:
         fields = {**self._constant, "logger": record.name, **getattr(record, "fields", {})}
-        return log_line(record.created, record.levelname, super().format(record), fields)
+        if record.exc_info:
+            fields["exception"] = "".join(traceback.format_exception(*record.exc_info))
+        return log_line(record.created, record.levelname, record.getMessage(), fields)

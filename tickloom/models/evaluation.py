@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,28 +23,37 @@ TRAINING_SHARE = Fraction(7, 10)
 SCORE_LEVELS = 10_000
 
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted classifier. It is stored with its quality, so that any score can be explained."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def probability(self) -> Column:
+        """The prediction as an expression over the feature columns."""
+        terms = (f" + {weight}D * {name}" for name, weight in self.weights.items())
+        return F.expr(f"1 / (1 + exp(-({self.intercept}D{''.join(terms)})))")
+
+
 def with_training_flag(examples: DataFrame, like: DataFrame) -> DataFrame:
     """Add ``is_training``, true for the earliest examples by ``seq``: tests lie in the future."""
-    share = TRAINING_SHARE
-    return with_rank(examples, ["seq"], like).selectExpr(
-        *examples.columns, f"rank * {share.denominator} <= n_ranked * {share.numerator} AS is_training"
-    )
-
+    is_early = f"rank * {TRAINING_SHARE.denominator} <= n_ranked * {TRAINING_SHARE.numerator}"
+    ranked = with_rank(examples, ["seq"], like)
+    return ranked.selectExpr(*examples.columns, f"{is_early} AS is_training")
 
-def fit_probability(training: DataFrame, features: list[str], label: str) -> Column:
-    """Fit a logistic regression and return it as an expression over the feature columns.
 
-    Unless both outcomes occur there is nothing to learn, and the probability is a constant.
-    """
-    n_rows, n_positive = training.agg(F.count("*"), F.count_if(label)).first()
-    if n_positive in (0, n_rows):
-        return F.lit((n_positive + 1) / (n_rows + 2))
+def fit_logistic(training: DataFrame, features: list[str], label: str) -> LogisticModel:
+    """Unless both outcomes occur there is nothing to learn, and the model is a constant."""
+    n_positive, n_negative = training.agg(F.count_if(label), F.count_if(~F.col(label))).first()
+    if not (n_positive and n_negative):
+        return LogisticModel(math.log((n_positive + 1) / (n_negative + 1)), {})
     examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-    terms = [f"{weight}D * {name}" for weight, name in zip(model.coefficients.toArray(), features)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+    fitted = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
 
 
 def score_quality(tested: DataFrame, score: str, label: str) -> dict[str, float | None]:

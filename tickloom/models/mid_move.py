@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,13 +46,13 @@ def mid_move_predictions(quote_ticks: DataFrame, report_dir: str) -> DataFrame:
         {name: F.expr(sql) for name, sql in _FEATURES.items()}
     )
 
-    probability = evaluation.fit_probability(examples.where("is_training"), list(_FEATURES), "went_up")
+    model = evaluation.fit_logistic(examples.where("is_training"), list(_FEATURES), "went_up")
     tested = examples.where("NOT is_training").select(
-        *QUOTE.key, "went_up", "bid_share", probability.alias("up_probability")
+        *QUOTE.key, "went_up", "bid_share", model.probability().alias("up_probability")
     )
     quality = {
         score: evaluation.score_quality(tested, score, "went_up")
         for score in ("up_probability", "bid_share")
     }
-    evaluation.report_quality(quote_ticks.sparkSession, report_dir, "mid_move", quality)
+    evaluation.report_quality(tested.sparkSession, report_dir, "mid_move", quality | asdict(model))
     return tested

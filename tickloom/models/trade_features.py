@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.ingest.contracts import TRADE
 from tickloom.market.ticks import by_period, by_trade_id, distinct_trades
+from tickloom.operators.joins import join_lookup
 from tickloom.storage.scratch import materialize
+from tickloom.surveillance.patterns import QUICK_REPLY_MS
 
 NEIGHBOURS = 3
 LEVEL_PERIOD = 5 * times.MINUTE
 LEVEL_PERIODS_AROUND = 8
-QUICK_REPLY_MS = 10_000
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -34,17 +35,14 @@ def trade_features(trade_ticks: DataFrame) -> DataFrame:
         .withColumns({"price": F.log("price"), "quantity": F.log("quantity")})
     )
     compared = by_trade_id(trades).look_around(trades, NEIGHBOURS, NEIGHBOURS, _neighbourhood)
-    return (
-        compared.join(_price_levels(trades), ["symbol", "period"])
-        .join(_size_norms(trades), "symbol")
-        .selectExpr(
-            *TRADE.key,
-            "seq",
-            "(quantity - usual_size) / size_spread AS size_z",
-            "abs(price - nearby[(size(nearby) - 1) div 2]) AS price_jump",
-            "greatest(price - level, 0) AS price_lift",
-            "double(mirrors) AS mirrors",
-        )
+    levelled = join_lookup(compared, _price_levels(trades), ["symbol", "period"])
+    return join_lookup(levelled, _size_norms(trades), ["symbol"]).selectExpr(
+        *TRADE.key,
+        "seq",
+        "(quantity - usual_size) / size_spread AS size_z",
+        "abs(price - nearby[(size(nearby) - 1) div 2]) AS price_jump",
+        "greatest(price - level, 0) AS price_lift",
+        "double(mirrors) AS mirrors",
     )
 
 
@@ -67,7 +65,8 @@ def _neighbourhood(window: WindowSpec) -> dict[str, Column]:
 
 def _price_levels(trades: DataFrame) -> DataFrame:
     """The higher of the usual prices before and after each period; null without either."""
-    medians = trades.groupBy("symbol", "period").agg(F.percentile_approx("price", 0.5).alias("usual"))
+    median = F.percentile_approx("price", 0.5)
+    medians = trades.groupBy("symbol", "period").agg(median.alias("usual"))
 
     def level(first: int, last: int) -> Column:
         return F.percentile_approx("usual", 0.5).over(by_period().rangeBetween(first, last))
@@ -78,8 +77,6 @@ def _price_levels(trades: DataFrame) -> DataFrame:
 
 def _size_norms(trades: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("quantity", [0.25, 0.5, 0.75]).alias("quartiles")
-    return trades.groupBy("symbol").agg(quartiles).selectExpr(
-        "symbol",
-        "quartiles[1] AS usual_size",
-        f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, {_LEAST_SIZE_SPREAD}) AS size_spread",
-    )
+    spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, {_LEAST_SIZE_SPREAD})"
+    sizes = trades.groupBy("symbol").agg(quartiles)
+    return sizes.selectExpr("symbol", "quartiles[1] AS usual_size", f"{spread} AS size_spread")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.ingest.contracts import TRADE
 from tickloom.models import evaluation
 from tickloom.models.trade_features import trade_features
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.quantiles import with_rank
 from tickloom.storage.scratch import materialize
+from tickloom.surveillance.cases import latest_labels
 
 # Where each measure starts and stops to matter. Several ramps let a linear model find a threshold.
 _RAMPS = {
@@ -27,7 +31,7 @@ def suspicious_trade_scores(
     """Score every trade from 0 to 1 with a model of the earliest 70 percent of labelled trades.
 
     A trade's label is its latest decided verdict. The later labelled trades only measure the model;
-    that figure goes to ``report_dir``.
+    that figure goes to ``report_dir`` with the model's weights.
     """
     ramps = {
         f"{name}_{place}": F.expr(f"least(1D, greatest(0D, ({name} - {low}) / ({high} - {low})))")
@@ -35,28 +39,24 @@ def suspicious_trade_scores(
         for place, (low, high) in enumerate(bounds)
     }
     trades = materialize(trade_features(trade_ticks)).withColumns(ramps)
-    labels = (
-        trade_labels.where("is_suspicious IS NOT NULL")
-        .groupBy(*TRADE.key)
-        .agg(F.max_by("is_suspicious", F.struct("reviewed_at", "review_id")).alias("label"))
-    )
-    labelled = materialize(evaluation.with_training_flag(trades.join(labels, TRADE.key), like=trades))
+    judged = trades.join(latest_labels(trade_labels), TRADE.key)
+    labelled = materialize(evaluation.with_training_flag(judged, like=trades))
 
-    score = evaluation.fit_probability(labelled.where("is_training"), list(ramps), "label")
-    tested = labelled.where("NOT is_training").withColumn("score", score)
-    quality = evaluation.score_quality(tested, "score", "label")
-    evaluation.report_quality(trades.sparkSession, report_dir, "suspicious_trades", quality)
+    model = evaluation.fit_logistic(labelled.where("is_training"), list(ramps), "label")
+    tested = labelled.where("NOT is_training").withColumn("score", model.probability())
+    figures = evaluation.score_quality(tested, "score", "label") | asdict(model)
+    evaluation.report_quality(trades.sparkSession, report_dir, "suspicious_trades", figures)
 
-    split_name = "CASE WHEN is_training THEN 'train' WHEN label IS NULL THEN 'unlabelled' ELSE 'test' END"
+    split_name = "if(label IS NULL, 'unlabelled', if(is_training, 'train', 'test')) AS split_name"
     return trades.join(labelled.select("seq", "label", "is_training"), "seq", "left").select(
-        *TRADE.key, "label", F.expr(split_name).alias("split_name"), score.alias("score")
+        *TRADE.key, "label", F.expr(split_name), model.probability().alias("score")
     )
 
 
 def trade_anomaly_scores(trade_ticks: DataFrame, flag_one_in: int = 100) -> DataFrame:
     """Score every trade by its distance from its symbol's normal trading, and flag the highest.
 
-    Price measures are scaled by what is usual for the symbol, so a jumpy symbol needs a larger jump.
+    Price measures are scaled by what is usual for the symbol, so a jumpy one needs a larger jump.
     """
     features = materialize(trade_features(trade_ticks))
     usual = features.groupBy("symbol").agg(
@@ -67,7 +67,7 @@ def trade_anomaly_scores(trade_ticks: DataFrame, flag_one_in: int = 100) -> Data
         pow(if(size_z > 0, size_z, size_z / 2), 2) + pow(price_jump / usual_jump, 2)
         + pow(price_lift / usual_lift, 2) + pow(2.5 * mirrors, 2))"""
     scored = materialize(
-        features.join(usual, "symbol").selectExpr(
+        join_lookup(features, usual, ["symbol"]).selectExpr(
             *TRADE.key, "seq", f"bigint({distance} * {_SCORE_STEPS}) AS steps"
         )
     )

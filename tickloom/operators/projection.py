@@ -17,11 +17,12 @@ def fenced(rows: DataFrame, passed: Sequence[str], computed: Sequence[str]) -> D
     return rows.selectExpr(*passed, f"inline(array(struct({', '.join(computed)})))")
 
 
-def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def on_all_cores(rows: DataFrame, *by: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a scan that would leave most cores idle; larger ones pass unshuffled.
 
-    Rows are dealt by their first column. For a stream, give its batch twin as ``scan``.
+    Dealing ``by`` a unique column keeps the rows in order. For a stream, give its batch twin as
+    ``scan``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if 2 * splits > cores else rows.repartition(cores, rows.columns[0])
+    return rows if 2 * splits > cores else rows.repartition(cores, *by)

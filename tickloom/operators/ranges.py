@@ -22,8 +22,9 @@ def range_number(like: DataFrame, order: Sequence[str], n_ranges: int | None = N
     never results, and become constants of the plan, so a retried task numbers its rows as before.
     """
     cuts = _boundaries(like, order, n_ranges or _default_count(like.sparkSession))
-    if len(order) == 1:
-        value, table, table_type = order[0], cuts[:, 0], "array<bigint>"
+    if len(np.unique(cuts[:, 0])) == len(cuts):
+        # No value of the first expression fills a range, so the others need not be compared.
+        value, table, table_type = f"({order[0]})", cuts[:, 0], "array<bigint>"
     else:
         value, table, table_type = f"array({_as_longs(order)})", cuts, "array<array<bigint>>"
     strides = ", ".join(str(2**bit) for bit in reversed(range(max(len(cuts), 1).bit_length())))

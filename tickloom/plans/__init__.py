@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of tables.
 
 Every public function here takes ``(spark, data_dir)``, wires the tables in that folder to the
-library and returns a DataFrame. Jobs that write do so in a fresh folder under
-``spark.checkpoint.dir``; call the library function directly to choose the place yourself.
+library and returns a DataFrame. A job that writes tables also takes an ``output_dir``, and without
+one uses a fresh folder under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in DuckDB's SQL. The tests compare the two.
 """

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import inputs
-from tickloom.sources.tables import QUOTE_TICKS, TRADE_TICKS
-from tickloom.surveillance import off_market, patterns, quoting
+from tickloom.sources.tables import QUOTE_TICKS, TRADE_LABELS, TRADE_TICKS
+from tickloom.surveillance import cases, off_market, patterns, quoting
 
 
 def taker_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,13 @@ def quote_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of possible quote stuffing."""
     trades, quotes = inputs.ticks(spark, data_dir)
     return quoting.quote_bursts(quotes, trades)
+
+
+def surveillance_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbol-hours in which several rules fire, as a work list for investigators."""
+    return cases.open_cases(*inputs.ticks(spark, data_dir))
+
+
+def surveillance_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's precision and recall against the verdicts, to show which deserve attention."""
+    return cases.rule_quality(*inputs.ticks(spark, data_dir), TRADE_LABELS.read(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the surveillance plans return, stated for DuckDB."""
 
+from tickloom.plans.feed_quality_sql import OFF_GRID_TRADES
 from tickloom.plans.shared_sql import ALL_QUOTES, QUOTES, TRADES
 
 
@@ -77,3 +78,29 @@ SELECT symbol, make_timestamp(m * 60000000) AS minute_start, n_quotes,
     coalesce(n, 0) AS n_trades, 30 * n_quotes / n_before AS burst_ratio
 FROM quoted LEFT JOIN traded USING (symbol, m) WINDOW w AS (PARTITION BY symbol ORDER BY m)
 QUALIFY m >= min(m) OVER w + 30 AND n_quotes >= 10 AND 6 * n_quotes >= n_before"""
+
+SURVEILLANCE_CASES = f"""WITH findings AS (
+    SELECT symbol, trade_time AS found_at, 'spike' AS kind FROM ({PRICE_SPIKES})
+    UNION ALL SELECT symbol, started_at, 'wash' FROM ({PING_PONG_TRADES})
+    UNION ALL SELECT symbol, period_start, 'ramp' FROM ({PRICE_RAMP_REVERSALS})
+    UNION ALL SELECT symbol, minute_start, 'burst' FROM ({QUOTE_BURSTS}))
+SELECT symbol, date_trunc('hour', found_at) AS hour_start,
+    count(*) FILTER (kind = 'spike') AS n_spikes, count(*) FILTER (kind = 'wash') AS n_wash_runs,
+    count(*) FILTER (kind = 'ramp') AS n_ramps, count(*) FILTER (kind = 'burst') AS n_bursts,
+    min(found_at) AS first_at, max(found_at) AS last_at, count(DISTINCT kind)::INT AS n_rules
+FROM findings GROUP BY 1, 2 HAVING n_rules >= 2"""
+
+SURVEILLANCE_RULE_QUALITY = f"""WITH {_runs(_QUICK_REVERSAL)},
+flagged AS (
+    SELECT symbol, agg_trade_id, 'price_spike' AS "rule" FROM ({PRICE_SPIKES})
+    UNION ALL SELECT symbol, agg_trade_id, 'outside_quotes' FROM ({TRADES_OUTSIDE_QUOTES})
+    UNION ALL SELECT symbol, agg_trade_id, 'off_grid' FROM ({OFF_GRID_TRADES})
+    UNION ALL SELECT symbol, agg_trade_id, 'wash_trade' FROM runs
+        QUALIFY count(*) OVER (PARTITION BY symbol, run) >= 4),
+verdicts AS (
+    SELECT symbol, agg_trade_id, last(is_suspicious ORDER BY reviewed_at, review_id) AS verdict
+    FROM trade_labels WHERE is_suspicious IS NOT NULL GROUP BY 1, 2)
+SELECT "rule", count(*) AS n_flagged, count(verdict) AS n_judged,
+    count(*) FILTER (verdict) AS n_confirmed, n_confirmed / nullif(n_judged, 0) AS "precision",
+    n_confirmed / (SELECT nullif(count(*), 0) FROM verdicts WHERE verdict) AS recall
+FROM flagged LEFT JOIN verdicts USING (symbol, agg_trade_id) GROUP BY 1"""

@@ -17,12 +17,38 @@ from tickloom.plans import (
     stores,
     streams,
 )
+from tickloom.streaming.gap_tracker import GapTracker
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.landing import EventLanding, WatermarkedTradeDedup
+from tickloom.streaming.monitors import RejectAlerts, SlidingDelay
+from tickloom.streaming.top_of_book import TopOfBook
+from tickloom.streaming.trade_quote_join import TradeQuoteJoin
+from tickloom.streaming.trading import LiveBars, TradingSessions
 
-Plan = Callable[[SparkSession, str], DataFrame]
-
-PLANS: dict[str, Plan] = {
+PLANS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in (ingestion, streams, stores, feed_quality, operations, markets, abuse, learning)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
 }
+
+# The jobs that can follow a landing folder for good, beside the ingestion service.
+STREAMS: dict[str, type[StreamJob]] = {
+    "event_dedup": EventLanding,
+    "watermark_dedup": WatermarkedTradeDedup,
+    "reject_alerts": RejectAlerts,
+    "sliding_lag": SlidingDelay,
+    "trade_bars": LiveBars,
+    "trade_sessions": TradingSessions,
+    "top_of_book": TopOfBook,
+    "gap_tracker": GapTracker,
+    "trade_quote_join": TradeQuoteJoin,
+}
+
+
+def run_plan(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Run a job by name, giving it the ``output_dir`` if it is one that writes tables."""
+    plan = PLANS[name]
+    if "output_dir" in inspect.signature(plan).parameters:
+        return plan(spark, data_dir, output_dir=output_dir)
+    return plan(spark, data_dir)

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans import inputs
-from tickloom.quality import collectors, delay_baseline, frame_reports, latency, sequences, sketches
-from tickloom.sources.tables import FRAMES, LANDED_EVENTS, TRADE_TICKS
+from tickloom.quality import (
+    collectors,
+    delay_baseline,
+    frame_reports,
+    latency,
+    listing,
+    retention,
+    sequences,
+    sketches,
+)
+from tickloom.sources.tables import FRAMES, INSTRUMENTS, LANDED_EVENTS, TRADE_TICKS
 from tickloom.storage.scratch import new_folder
 from tickloom.storage.tables import write_table
 
@@ -86,13 +95,52 @@ def lag_baseline_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_baseline.clipped_delay_baseline(TRADE_TICKS.read(spark, data_dir))
 
 
-def distinct_events_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_events_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store hourly sketches of the events, and estimate distinct events from them."""
+    folder = output_dir or new_folder(spark, "sketches")
     hourly = sketches.hourly_event_sketches(*inputs.ticks(spark, data_dir))
-    stored = write_table(hourly, new_folder(spark, "sketches"), "hourly_sketches")
+    stored = write_table(hourly, folder, "hourly_sketches")
     return sketches.distinct_event_estimates(stored)
 
 
 def frequent_trade_sizes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order sizes that recur unusually often, a fingerprint of bots."""
     return sketches.frequent_trade_sizes(TRADE_TICKS.read(spark, data_dir))
+
+
+def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades each candidate watermark delay would lose, for choosing one."""
+    return retention.watermark_losses(TRADE_TICKS.read(spark, data_dir))
+
+
+def replay_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many replays would slip through if ids were remembered only for so long."""
+    return retention.replay_horizons(*inputs.ticks(spark, data_dir))
+
+
+def collector_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that each collector saw alone or first, for deciding which ones are needed."""
+    return collectors.collector_contributions(inputs.frames(spark, data_dir))
+
+
+def collector_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's hourly clock offset, which shifts every time that a quote has."""
+    return collectors.clock_offsets(inputs.frames(spark, data_dir))
+
+
+def fill_range_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose fill ids do not join up, so that volume is missing or counted twice."""
+    return sequences.fill_range_breaks(TRADE_TICKS.read(spark, data_dir))
+
+
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that the venue does not list, each with the listed one that was probably meant."""
+    instruments = INSTRUMENTS.read(spark, data_dir)
+    return listing.unlisted_symbols(*inputs.ticks(spark, data_dir), instruments)
+
+
+def symbol_precisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's price and size precision, which the listing lacks, and the trades beyond it."""
+    return listing.symbol_precisions(TRADE_TICKS.read(spark, data_dir))

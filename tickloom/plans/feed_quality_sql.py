@@ -1,6 +1,14 @@
 """What the exact feed-quality plans return, stated for DuckDB."""
 
-from tickloom.plans.shared_sql import CONTRACT_FIELDS, ROUTED, TRADES, VALIDATED, hour_key, upper
+from tickloom.plans.shared_sql import (
+    CONTRACT_FIELDS,
+    ROUTED,
+    TRADES,
+    VALIDATED,
+    hour_key,
+    period,
+    upper,
+)
 
 FRAMES_PEEK = f"""WITH {ROUTED}
 SELECT stream_name, (row_number() OVER (PARTITION BY stream_name ORDER BY seq))::INT AS sample_no,
@@ -76,13 +84,14 @@ SELECT *, lag(seq) OVER w AS previous_seq, lag(venue_id) OVER w AS previous_id,
     previous_id - venue_id AS fell_by
 FROM ids WINDOW w AS (PARTITION BY stream_type, symbol ORDER BY seq) QUALIFY fell_by > 0"""
 
-LATE_TRADES = """
+_LATENESS = """
 SELECT seq, symbol, agg_trade_id,
     max(trade_time_ms) FILTER (trade_time_ms * 1000 <= epoch_us(arrived_at) + 60000000)
         OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - trade_time_ms
         AS behind_ms,
     seq > min(seq) OVER (PARTITION BY symbol, agg_trade_id) AS is_repeat
-FROM trade_ticks QUALIFY behind_ms > 600000"""
+FROM trade_ticks"""
+LATE_TRADES = f"{_LATENESS} QUALIFY behind_ms > 600000"
 
 TRADE_ID_GAPS = f"""WITH {TRADES}
 SELECT symbol, lag(agg_trade_id) OVER w + 1 AS gap_start, agg_trade_id - 1 AS gap_end,
@@ -134,3 +143,89 @@ LAG_BASELINE_CLIPPING = """WITH RECURSIVE passes AS (
 SELECT symbol, n_rows, len(kept) AS n_kept, n_rounds, list_avg(kept) / 1e3 AS mean_ms,
     list_stddev_pop(kept) / 1e3 AS deviation_ms
 FROM passes QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY symbol)"""
+
+_CANDIDATES = "(SELECT unnest([1, 10, 60, 600, 3600, 21600, 86400]) AS seconds)"
+
+WATERMARK_SIZING = f"""WITH late AS ({_LATENESS})
+SELECT seconds AS delay_s, count(*) FILTER (NOT is_repeat) AS n_lost,
+    count(*) FILTER (is_repeat) AS n_replays_dropped,
+    n_lost / (SELECT count(*) FROM trade_ticks) AS lost_share
+FROM {_CANDIDATES} LEFT JOIN late ON behind_ms > seconds * 1000 GROUP BY seconds"""
+
+REPLAY_HORIZONS = f"""WITH copies AS (
+    SELECT 'aggTrade' AS stream_type, symbol, agg_trade_id AS id, seq, arrived_at FROM trade_ticks
+    UNION ALL SELECT 'bookTicker', symbol, update_id, seq, arrived_at FROM quote_ticks),
+aged AS (
+    SELECT stream_type, row_number() OVER w > 1 AS is_replay,
+        epoch_us(arrived_at) - epoch_us(first(arrived_at) OVER w) AS age
+    FROM copies WINDOW w AS (PARTITION BY stream_type, symbol, id ORDER BY seq))
+SELECT stream_type, seconds AS memory_s, count(*) FILTER (is_replay) AS n_replays,
+    count(*) FILTER (age > seconds * 1000000::BIGINT) AS n_missed
+FROM (SELECT *, unnest((SELECT list(seconds) FROM {_CANDIDATES})) AS seconds FROM aged)
+GROUP BY 1, 2"""
+
+COLLECTOR_CONTRIBUTIONS = f"""WITH {VALIDATED},
+sightings AS (
+    SELECT collector_id, count(*) OVER event AS n_collectors,
+        row_number() OVER (event ORDER BY min(us), collector_id) AS place
+    FROM accepted GROUP BY route, dedup_key, collector_id
+    WINDOW event AS (PARTITION BY route, dedup_key))
+SELECT collector_id, count(*) AS n_events, count(*) FILTER (n_collectors = 1) AS n_sole,
+    count(*) FILTER (n_collectors > 1 AND place = 1) AS n_first
+FROM sightings GROUP BY ALL"""
+
+COLLECTOR_CLOCK_OFFSETS = f"""WITH {VALIDATED},
+floors AS (
+    SELECT collector_id, {period("us", 3600)} AS hour_start, count(*) AS n_trades,
+        list_sort(list(us - event_time_ms * 1000))[(count(*) + 19) // 20] AS quick
+    FROM accepted WHERE route = 'aggTrade' GROUP BY 1, 2),
+fleet AS (
+    SELECT hour_start, list_sort(list(quick))[(count(*) + 1) // 2] AS usual FROM floors GROUP BY 1)
+SELECT collector_id, hour_start, n_trades, quick / 1e3 AS floor_ms,
+    (quick - usual) / 1e3 AS offset_ms
+FROM floors JOIN fleet USING (hour_start)"""
+
+FILL_RANGE_BREAKS = f"""WITH {TRADES}
+SELECT t.symbol, t.agg_trade_id, t.first_trade_id, t.last_trade_id, p.last_trade_id AS fill_before,
+    CASE WHEN t.first_trade_id > t.last_trade_id THEN 'reversed'
+        WHEN t.first_trade_id <= p.last_trade_id THEN 'overlap'
+        WHEN t.first_trade_id > p.last_trade_id + 1 THEN 'hole' END AS problem
+FROM trades t LEFT JOIN trades p ON p.symbol = t.symbol AND p.agg_trade_id + 1 = t.agg_trade_id
+    AND p.first_trade_id <= p.last_trade_id
+WHERE problem IS NOT NULL"""
+
+UNLISTED_SYMBOLS = """WITH unlisted AS (
+    SELECT symbol, count(agg_trade_id) AS n_trade_rows, count(update_id) AS n_quote_rows,
+        make_timestamp(epoch_us(min(arrived_at))) AS first_seen_at,
+        make_timestamp(epoch_us(max(arrived_at))) AS last_seen_at, trim(symbol, ' \t\r\n') AS text
+    FROM (FROM trade_ticks UNION ALL BY NAME FROM quote_ticks)
+    WHERE symbol NOT IN (SELECT symbol FROM instruments) GROUP BY symbol),
+cuts AS (SELECT symbol AS listed, unnest(range(length(symbol) + 1)) AS i FROM instruments)
+SELECT * EXCLUDE (text), (
+    SELECT first(listed ORDER BY listed <> text, listed) FROM cuts
+    WHERE left(listed, i) = left(text, i) AND (substr(listed, i + 1) = substr(text, i + 2)
+        OR substr(listed, i + 2) IN (substr(text, i + 1), substr(text, i + 2)))) AS suggestion
+FROM unlisted"""
+
+
+def _places(amount: str) -> str:
+    return f"length(rtrim(split_part({amount}::VARCHAR, '.', 2), '0'))::INT"
+
+
+_GRIDDED = f"""{TRADES},
+grids AS (
+    SELECT symbol, (99 * count(*) + 99) // 100 AS place,
+        list_sort(list({_places("price")}))[place] AS price_places,
+        list_sort(list({_places("quantity")}))[place] AS quantity_places
+    FROM trades GROUP BY symbol),
+gridded AS (
+    SELECT *, {_places("price")} > price_places AS finer_price,
+        {_places("quantity")} > quantity_places AS finer_quantity
+    FROM trades JOIN grids USING (symbol))"""
+
+OFF_GRID_TRADES = f"WITH {_GRIDDED} SELECT * FROM gridded WHERE finer_price OR finer_quantity"
+
+SYMBOL_PRECISIONS = f"""WITH {_GRIDDED}
+SELECT symbol, count(*) AS n_trades, price_places, count(*) FILTER (finer_price) AS n_finer_price,
+    quantity_places, count(*) FILTER (finer_quantity) AS n_finer_quantity
+FROM gridded GROUP BY ALL"""

@@ -13,10 +13,11 @@ from tickloom.storage.scratch import new_folder
 from tickloom.storage.tables import write_table
 
 
-def frames_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def frames_route(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the decoded frames, and list where each one is routed."""
+    folder = output_dir or new_folder(spark, "decoded")
     decoded = routing.route_frames(inputs.frames(spark, data_dir))
-    stored = write_table(decoded, new_folder(spark, "decoded"), "decoded_frames")
+    stored = write_table(decoded, folder, "decoded_frames")
     return stored.select("seq", "stream_name", "stream_type", "route")
 
 
@@ -32,17 +33,20 @@ def quotes_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.accepted_quotes(validated, "seq")
 
 
-def rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the frames that fail, and list them with their reasons."""
+    folder = output_dir or new_folder(spark, "rejected")
     frames = inputs.frames(spark, data_dir)
-    rejects = quarantine.quarantine_rejects(frames, new_folder(spark, "rejected"))
+    rejects = quarantine.quarantine_rejects(frames, folder)
     reasons = F.array_join("reasons", ",").alias("reasons")
     return rejects.select("seq", "run_id", "stream_name", "stream_type", reasons, "raw")
 
 
-def rejects_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_redrive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the frames that fail, then recover the trades whose times came in microseconds."""
-    folder = new_folder(spark, "redrive")
+    folder = output_dir or new_folder(spark, "redrive")
     rejects = quarantine.quarantine_rejects(inputs.frames(spark, data_dir), folder)
     return quarantine.redrive_microsecond_trades(rejects, folder).select(
         "seq",
@@ -56,15 +60,17 @@ def rejects_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def envelopes_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelopes_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every accepted frame in its envelope, with its event id and ingest lag."""
+    folder = output_dir or new_folder(spark, "rejected")
     frames = inputs.frames(spark, data_dir)
-    return envelopes.build_envelopes(frames, new_folder(spark, "rejected"), EnvelopeSettings())
+    return envelopes.build_envelopes(frames, folder, EnvelopeSettings())
 
 
-def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the trade, quote and reject tables, and give hourly control totals."""
-    return backfill.backfill(spark, FRAMES.path_in(data_dir), new_folder(spark, "backfill"))
+    folder = output_dir or new_folder(spark, "backfill")
+    return backfill.backfill(spark, FRAMES.path_in(data_dir), folder)
 
 
 def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from tickloom.sources.tables import FRAMES, QUOTE_TICKS, SERVICE_LOGS, TRADE_TIC
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(FRAMES.read(spark, data_dir))
+    return on_all_cores(FRAMES.read(spark, data_dir), "seq")
 
 
 def frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = file_stream(spark, FRAMES, FRAMES.path_in(data_dir))
-    return on_all_cores(stream, scan=FRAMES.read(spark, data_dir))
+    return on_all_cores(stream, "seq", scan=FRAMES.read(spark, data_dir))
 
 
 def service_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from tickloom.sources.tables import QUOTE_TICKS, TRADE_LABELS, TRADE_TICKS
 from tickloom.storage.scratch import new_folder
 
 
-def suspicious_trade_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_trade_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every trade scored by a model of the verdicts given so far."""
+    folder = output_dir or new_folder(spark, "model")
     trades, labels = TRADE_TICKS.read(spark, data_dir), TRADE_LABELS.read(spark, data_dir)
-    return trade_scores.suspicious_trade_scores(trades, labels, new_folder(spark, "model"))
+    return trade_scores.suspicious_trade_scores(trades, labels, folder)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +23,11 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_scores.trade_anomaly_scores(TRADE_TICKS.read(spark, data_dir))
 
 
-def mid_move_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def mid_move_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Held-out predictions of the direction of the next mid-price move."""
+    folder = output_dir or new_folder(spark, "model")
     quotes = QUOTE_TICKS.read(spark, data_dir)
-    return mid_move.mid_move_predictions(quotes, new_folder(spark, "model"))
+    return mid_move.mid_move_predictions(quotes, folder)
 
 
 def symbol_liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,10 @@ def symbol_liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity_regimes.liquidity_clusters(QUOTE_TICKS.read(spark, data_dir))
 
 
-def message_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_load_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Held-out forecasts of each symbol's quote traffic ten minutes ahead."""
+    folder = output_dir or new_folder(spark, "model")
     quotes = QUOTE_TICKS.read(spark, data_dir)
-    return load_forecast.forecast_message_load(quotes, new_folder(spark, "model"))
+    return load_forecast.forecast_message_load(quotes, folder)

@@ -9,9 +9,12 @@ from tickloom.plans import inputs
 from tickloom.storage.scratch import new_folder
 
 
-def service_logs_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_logs_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the log lines into a typed table."""
-    loaded = lines.load_logs(inputs.service_logs(spark, data_dir), new_folder(spark, "logs"))
+    folder = output_dir or new_folder(spark, "logs")
+    loaded = lines.load_logs(inputs.service_logs(spark, data_dir), folder)
     return loaded.drop("further_keys", "day")
 
 

@@ -9,7 +9,7 @@ from tickloom.ingest.envelopes import EnvelopeSettings, envelopes_of
 from tickloom.plans import inputs
 from tickloom.sources.tables import LANDED_EVENTS, QUOTE_TICKS, TRADE_TICKS
 from tickloom.storage.scratch import new_folder
-from tickloom.store import audit, curated, hourly_files, key_layout, migration, rebuild
+from tickloom.store import audit, curated, hourly_files, key_layout, migration, rebuild, reconcile
 from tickloom.store.bar_table import HourlyBarLoader
 from tickloom.store.event_store import EventStore
 from tickloom.store.latest_quotes import LatestQuotes
@@ -17,40 +17,52 @@ from tickloom.store.latest_quotes import LatestQuotes
 NEXT_SCHEMA_VERSION = "2.0.0"
 
 
-def hourly_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the envelopes as hourly JSON files, and give a manifest read back from them."""
-    folder = new_folder(spark, "event-files")
+    folder = output_dir or new_folder(spark, "event-files")
     envelopes = envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings())
     hourly_files.write_hourly_files(envelopes, folder)
     return hourly_files.manifest(hourly_files.read_hourly_files(spark, folder))
 
 
-def replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_safe_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the frames' unseen events to a copy of the event store, and list what was appended."""
-    store = EventStore(spark, new_folder(spark, "event-store"))
-    store.publish(LANDED_EVENTS.read(spark, data_dir))
+    folder = output_dir or new_folder(spark, "event-store")
+    store = EventStore(spark, folder)
+    if not store.exists():
+        store.publish(LANDED_EVENTS.read(spark, data_dir))
     appended = store.append_new(envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings()))
     return appended.select(
         "event_id", "seq", "event_type", "partition_key", "occurred_at", "ingested_at"
     )
 
 
-def event_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_store_compact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the event store without repeated ids, and report per hour what went."""
-    store = EventStore(spark, new_folder(spark, "event-store"))
-    return store.compact(LANDED_EVENTS.read(spark, data_dir))
+    folder = output_dir or new_folder(spark, "event-store")
+    return EventStore(spark, folder).compact(LANDED_EVENTS.read(spark, data_dir))
 
 
-def partition_key_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_key_layout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the event store by partition key, and report each key's load."""
+    folder = output_dir or new_folder(spark, "by-key")
     events = LANDED_EVENTS.read(spark, data_dir)
-    return key_layout.key_load(key_layout.write_by_key(events, new_folder(spark, "by-key")))
+    return key_layout.key_load(key_layout.write_by_key(events, folder))
 
 
-def envelope_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split stored envelopes into sound and broken ones, and list the violations."""
+    folder = output_dir or new_folder(spark, "checked")
     events = LANDED_EVENTS.read(spark, data_dir)
-    broken = audit.check_envelopes(events, new_folder(spark, "checked"))
+    broken = audit.check_envelopes(events, folder)
     return broken.select("event_id", "ingested_at", "violations")
 
 
@@ -59,49 +71,70 @@ def event_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_event_ids(LANDED_EVENTS.read(spark, data_dir))
 
 
-def event_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_store_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild typed trades and quotes from the stored envelopes."""
+    folder = output_dir or new_folder(spark, "rebuilt")
     events = LANDED_EVENTS.read(spark, data_dir)
-    return rebuild.rebuild_from_events(events, new_folder(spark, "rebuilt"))
+    return rebuild.rebuild_from_events(events, folder)
 
 
-def schema_version_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of the events on which the store and the tick tables agree or disagree."""
+    events = LANDED_EVENTS.read(spark, data_dir)
+    return reconcile.reconcile_events(events, *inputs.ticks(spark, data_dir))
+
+
+def schema_version_migrate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Move the stored envelopes to the next schema version, and list the new ids."""
+    folder = output_dir or new_folder(spark, "migrated")
     events = LANDED_EVENTS.read(spark, data_dir)
-    return migration.migrate_envelopes(events, new_folder(spark, "migrated"), NEXT_SCHEMA_VERSION)
+    return migration.migrate_envelopes(events, folder, NEXT_SCHEMA_VERSION)
 
 
-def trades_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the curated trade table."""
+    folder = output_dir or new_folder(spark, "curated")
     ticks = TRADE_TICKS.read(spark, data_dir)
-    return curated.write_trades(ticks, new_folder(spark, "curated")).drop("load_id")
+    return curated.write_trades(ticks, folder).drop("load_id")
 
 
-def quotes_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the curated quote table."""
-    return curated.write_quotes(QUOTE_TICKS.read(spark, data_dir), new_folder(spark, "curated"))
+    folder = output_dir or new_folder(spark, "curated")
+    return curated.write_quotes(QUOTE_TICKS.read(spark, data_dir), folder)
 
 
-def trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the trade table, merge the frames' new trades into it, and sum up the result."""
-    folder = new_folder(spark, "curated")
-    curated.write_trades(TRADE_TICKS.read(spark, data_dir), folder)
+def trades_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the frames' new trades into the trade table, built first if need be, and sum it up."""
+    folder = output_dir or new_folder(spark, "curated")
+    if not curated.has_trades(spark, folder):
+        curated.write_trades(TRADE_TICKS.read(spark, data_dir), folder)
     load_id = curated.merge_trades(inputs.frames(spark, data_dir), folder)
     return curated.merge_summary(curated.read_trades(spark, folder), load_id)
 
 
-def latest_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_quote_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each symbol's newest quote tick, then upsert the frames' quotes into that table."""
-    table = LatestQuotes(spark, new_folder(spark, "latest-quotes"))
+    folder = output_dir or new_folder(spark, "latest-quotes")
+    table = LatestQuotes(spark, folder)
     table.upsert(QUOTE_TICKS.read(spark, data_dir))
     validated = validation.validate_frames(inputs.frames(spark, data_dir))
     table.upsert(validation.accepted_quotes(validated, "seq", "arrived_at"))
     return table.read()
 
 
-def bars_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bars_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the trades hour by hour into stored one-minute bars."""
-    loader = HourlyBarLoader(spark, new_folder(spark, "bars"))
+    folder = output_dir or new_folder(spark, "bars")
+    loader = HourlyBarLoader(spark, folder)
     loader.refresh(TRADE_TICKS.read(spark, data_dir))
     return loader.bars.read().selectExpr(
         "symbol",

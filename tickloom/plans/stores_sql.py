@@ -72,17 +72,34 @@ SELECT event_id, ingested_at,
     if(expected_id IS NULL, 'unverifiable', 'mismatch') AS status
 FROM keyed WHERE expected_id IS DISTINCT FROM event_id"""
 
-EVENT_STORE_REPLAY = f"""WITH {_KEYED},
+_REVALIDATED = f"""{_KEYED},
 routed AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY ingested_at, keyed.payload) AS seq, event_type AS route,
         document AS payload, ingested_at
     FROM keyed WHERE event_type IN ('aggTrade', 'bookTicker') AND json_type(document) = 'OBJECT'),
-{CHECKED}
+{CHECKED}"""
+
+EVENT_STORE_REPLAY = f"""WITH {_REVALIDATED}
 SELECT route AS event_type, symbol, venue_id, ingested_at, price, quantity, bid_price, ask_price,
     count(*) OVER copies AS n_copies
 FROM accepted WINDOW copies AS (PARTITION BY route, symbol, venue_id)
 QUALIFY seq = min(seq) OVER copies"""
 
+_CONTENT = """concat_ws('|', event_type, event_time_ms, price, quantity, first_trade_id,
+        last_trade_id, trade_time_ms, is_buyer_maker, bid_price, bid_qty, ask_price, ask_qty)"""
+EVENT_STORE_RECONCILE = f"""WITH {_REVALIDATED}, {TRADES}, {ALL_QUOTES},
+stored AS (
+    SELECT route, symbol, venue_id, epoch_us(ingested_at) AS stored_us, {_CONTENT} AS kept
+    FROM accepted QUALIFY seq = min(seq) OVER (PARTITION BY route, symbol, venue_id)),
+received AS (
+    SELECT if(update_id IS NULL, 'aggTrade', 'bookTicker') AS route, symbol,
+        coalesce(agg_trade_id, update_id) AS venue_id, us, {_CONTENT} AS sent
+    FROM (FROM trades UNION ALL BY NAME FROM all_quotes))
+SELECT route AS stream_type, {hour_key("coalesce(us, stored_us)")} AS hour_key,
+    count(*) FILTER (sent = kept) AS n_matching, count(*) FILTER (sent <> kept) AS n_differing,
+    count(*) FILTER (kept IS NULL) AS n_missing, count(*) FILTER (sent IS NULL) AS n_unknown
+FROM received FULL JOIN stored USING (route, symbol, venue_id) GROUP BY 1, 2"""
+
 SCHEMA_VERSION_MIGRATE = f"""WITH {_KEYED}
 SELECT sha256(event_type || '|' || dedup_key || '|2.0.0') AS event_id, event_type, dedup_key,
     count(*) AS n_rows, count(DISTINCT keyed.event_id) AS n_old_ids, min(ingested_at) AS ingested_at

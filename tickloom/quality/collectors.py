@@ -1,17 +1,22 @@
-"""The collectors compared: who went silent, and who hears of an event first."""
+"""The collectors compared: who went silent, who hears of events first, and whose clock is off."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.ingest import validation
+from tickloom.ingest.contracts import TRADE
 from tickloom.operators.ordered import Ordering, total
 from tickloom.operators.quantiles import MEDIAN, exact_quantiles
 from tickloom.sources.connection import ConnectionPolicy
 from tickloom.storage.scratch import materialize
 
+_EVENT = ("stream_type", "symbol", "venue_id")
+
 
 def feed_silences(frames: DataFrame, policy: ConnectionPolicy = ConnectionPolicy()) -> DataFrame:
     """The spells in which a collector received nothing for longer than its keep-alive allows.
@@ -37,7 +42,8 @@ def _silences(frames: DataFrame, limit: int) -> DataFrame:
     That leaves a collector with one row per slot of the calendar, however busy it is.
     """
     frame = F.struct("arrived_at", "seq", "run_id")
-    slots = frames.groupBy("collector_id", times.period_number("arrived_at", limit).alias("slot")).agg(
+    slot = times.period_number("arrived_at", limit).alias("slot")
+    slots = frames.groupBy("collector_id", slot).agg(
         F.min(frame).alias("first"), F.max(frame).alias("last")
     )
     before = F.lag("last").over(Window.partitionBy("collector_id").orderBy("slot"))
@@ -89,27 +95,19 @@ def redundant_feed_race(frames: DataFrame) -> DataFrame:
     Copies are reduced to one sighting per collector before they are paired, so an event's work is
     bounded by the size of the fleet however often it was replayed.
     """
-    event = ["stream_type", "symbol", "venue_id"]
-    sightings = (
-        validation.validate_frames(frames)
-        .where(validation.is_accepted())
-        .withColumn("venue_id", validation.venue_id())
-        .groupBy(*event, "collector_id")
-        .agg(F.min(F.unix_micros("arrived_at")).alias("time"))
-    )
     shared = (
-        sightings.groupBy(*event)
+        _sightings(frames)
+        .groupBy(*_EVENT)
         .agg(F.expr("sort_array(collect_list(struct(collector_id, time))) AS seen"))
         .where("size(seen) > 1")
     )
+    pair = ["collector_a", "collector_b"]
     leads = materialize(
         shared.selectExpr("seen", "posexplode(seen) AS (place, a)")
         .selectExpr("a", "explode(slice(seen, place + 2, size(seen))) AS b")
-        .selectExpr(
-            "a.collector_id AS collector_a", "b.collector_id AS collector_b", "b.time - a.time AS lead"
-        )
+        .selectExpr("a.collector_id", "b.collector_id", "b.time - a.time")
+        .toDF(*pair, "lead")
     )
-    pair = ["collector_a", "collector_b"]
     counts = {
         "n_shared": "1",
         "n_a_first": "int(lead > 0)",
@@ -117,4 +115,63 @@ def redundant_feed_race(frames: DataFrame) -> DataFrame:
         "n_tied": "int(lead = 0)",
     }
     race = exact_quantiles(leads, pair, "lead", {"median": MEDIAN}, sums=counts)
-    return race.select(*pair, *counts, (F.col("median") / times.MILLISECOND).alias("median_lead_ms"))
+    return race.selectExpr(*pair, *counts, f"median / {times.MILLISECOND} AS median_lead_ms")
+
+
+def collector_contributions(frames: DataFrame) -> DataFrame:
+    """What the fleet would lose without each collector.
+
+    Of the ``n_events`` that a collector saw, ``n_sole`` reached no other, and ``n_first`` reached
+    others too but this one first. Ties go to the lowest collector id.
+    """
+    sightings = materialize(_sightings(frames))
+    winners = sightings.groupBy(*_EVENT).agg(
+        F.min(F.struct("time", "collector_id"))["collector_id"].alias("collector_id"),
+        (F.count("*") == 1).alias("is_sole"),
+    )
+    return (
+        sightings.unionByName(winners, allowMissingColumns=True)
+        .groupBy("collector_id")
+        .agg(
+            F.count("time").alias("n_events"),
+            F.count_if("is_sole").alias("n_sole"),
+            F.count_if(~F.col("is_sole")).alias("n_first"),
+        )
+    )
+
+
+def _sightings(frames: DataFrame) -> DataFrame:
+    """The first ``time`` at which each collector saw each event."""
+    return (
+        validation.validate_frames(frames)
+        .where(validation.is_accepted())
+        .withColumn("venue_id", validation.venue_id())
+        .groupBy(*_EVENT, "collector_id")
+        .agg(F.min(F.unix_micros("arrived_at")).alias("time"))
+    )
+
+
+def clock_offsets(frames: DataFrame, quick_share: Fraction = Fraction(1, 20)) -> DataFrame:
+    """Per collector and hour, how far its clock seems to run ahead of the fleet's.
+
+    ``floor_ms`` is the time from the venue's sending to arrival within which the quickest trades
+    come. Queues hardly touch it, so it is the network's delay plus the clock's error.
+    ``offset_ms`` is its distance from the lower median of all collectors' floors in that hour.
+    """
+    trades = validation.validate_frames(frames).where(validation.is_accepted_as(TRADE))
+    delays = materialize(
+        trades.select(
+            "collector_id",
+            times.period_start("arrived_at", times.HOUR).alias("hour_start"),
+            times.micros_between(F.timestamp_millis("event_time_ms"), "arrived_at").alias("delay"),
+        )
+    )
+    key = ["collector_id", "hour_start"]
+    floors = exact_quantiles(delays, key, "delay", {"quick": quick_share}, sums={"n_trades": "1"})
+    usual = "percentile_disc(0.5) WITHIN GROUP (ORDER BY quick) OVER (PARTITION BY hour_start)"
+    return floors.selectExpr(
+        *key,
+        "n_trades",
+        f"quick / {times.MILLISECOND} AS floor_ms",
+        f"(quick - {usual}) / {times.MILLISECOND} AS offset_ms",
+    )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.storage.scratch import materialize
+from tickloom.operators import joins
+from tickloom.storage.scratch import checkpoint, materialize
 
 MAX_PASSES = 20
 DEVIATIONS = 3.0
-MAX_ROWS_IN_ONE_TASK = 200_000
+MAX_DELAYS_IN_ONE_TASK = 200_000
 
 # A delay at exactly the limit stays. This keeps rounding from pushing it over.
 _SLACK = 1 + 1e-12
@@ -24,72 +26,84 @@ def clipped_delay_baseline(
     trade_ticks: DataFrame,
     deviations: float = DEVIATIONS,
     max_passes: int = MAX_PASSES,
-    max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK,
+    max_delays_in_one_task: int = MAX_DELAYS_IN_ONE_TASK,
 ) -> DataFrame:
     """Mean and deviation of the delays that survive iterated sigma clipping, per symbol.
 
     A pass removes for good what lies more than ``deviations`` from the mean of what is left.
-    ``n_rounds`` counts the passes that removed something. Symbols are counted first: a small one
-    runs all its passes in one task, and a large one is aggregated across the cluster once per pass.
+    ``n_rounds`` counts the passes that removed something.
+
+    The ticks are read once, into an exact histogram. A symbol with few distinct delays runs all
+    its passes in one task, and one with many is aggregated across the cluster once per pass.
     """
-    delays = trade_ticks.select("symbol", times.delivery_delay().alias("delay"))
-    start = materialize(_moments(delays).selectExpr("*", "n_kept AS n_rows", "0 AS n_rounds"))
-    is_small = F.col("n_rows") <= max_rows_in_one_task
-    reach = deviations * _SLACK
-
-    small = delays.join(start.where(is_small), "symbol", "left_semi")
-    baselines = _clip_in_tasks(small, reach, max_passes).unionByName(
-        _clip_across_cluster(delays, start.where(~is_small), reach, max_passes)
-    )
-    return baselines.select(
-        "symbol",
-        "n_rows",
-        "n_kept",
-        "n_rounds",
-        (F.col("mean") / times.MILLISECOND).alias("mean_ms"),
-        (F.col("deviation") / times.MILLISECOND).alias("deviation_ms"),
+    delay = times.delivery_delay().alias("delay")
+    histogram = materialize(trade_ticks.groupBy("symbol", delay).agg(F.count("*").alias("n")))
+    start = checkpoint(_moments(histogram).selectExpr("*", "n_kept AS n_rows", "0 AS n_rounds"))
+    join = joins.join_broadcast if joins.fits_broadcast(start) else joins.join_around_hot_keys
+    is_small, reach = F.col("n_delays") <= max_delays_in_one_task, deviations * _SLACK
+
+    # What is kept is always an interval, so one row per symbol is all the state there is.
+    low = F.greatest("least", F.col("mean") - reach * F.col("deviation"))
+    high = F.least("greatest", F.col("mean") + reach * F.col("deviation"))
+    has_outliers = (F.col("n_delays") > 1) & ((F.col("least") < low) | (F.col("greatest") > high))
+    large = start.where(~is_small)
+    for _ in range(max_passes):
+        unsettled = large.where(has_outliers).withColumn("n_rounds", F.col("n_rounds") + 1)
+        if unsettled.isEmpty():
+            break
+        kept = join(histogram, unsettled, ["symbol"]).where(F.col("delay").between(low, high))
+        clipped = _moments(kept, "n_rows", "n_rounds")
+        large = materialize(large.where(~has_outliers).unionByName(clipped))
+
+    small = join(histogram, start.where(is_small), ["symbol"], "left_semi")
+    return (
+        _clip_in_tasks(small, reach, max_passes)
+        .unionByName(large.select(*_COLUMNS))
+        .selectExpr(
+            "* EXCEPT (mean, deviation)",
+            f"mean / {times.MILLISECOND} AS mean_ms",
+            f"deviation / {times.MILLISECOND} AS deviation_ms",
+        )
     )
 
 
-def _moments(delays: DataFrame) -> DataFrame:
-    return delays.groupBy("symbol").agg(
-        F.count("*").alias("n_kept"),
-        F.avg("delay").alias("mean"),
-        F.stddev_pop("delay").alias("deviation"),
+def _moments(histogram: DataFrame, *carried: str) -> DataFrame:
+    """Spark's variance is numerically stable but has no weights, so it is taken per weight."""
+    classes = histogram.groupBy("symbol", *carried, "n").agg(
+        F.count("*").alias("n_delays"),
+        F.sum("n").alias("weight"),
+        F.avg("delay").alias("center"),
+        F.var_pop("delay").alias("variance"),
         F.min("delay").alias("least"),
         F.max("delay").alias("greatest"),
     )
+    symbol, weight = Window.partitionBy("symbol"), F.col("weight")
+    mean = F.sum(weight * F.col("center")).over(symbol) / F.sum(weight).over(symbol)
+    variance = "sum(weight * (variance + pow(center - mean, 2))) / sum(weight)"
+    return (
+        classes.withColumn("mean", mean)
+        .groupBy("symbol", *carried)
+        .agg(
+            F.sum("n_delays").alias("n_delays"),
+            F.sum(weight).alias("n_kept"),
+            F.max("mean").alias("mean"),
+            F.expr(f"if(sum(n_delays) > 1, sqrt({variance}), 0) AS deviation"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+        )
+    )
 
 
-def _clip_in_tasks(delays: DataFrame, reach: float, max_passes: int) -> DataFrame:
+def _clip_in_tasks(histogram: DataFrame, reach: float, max_passes: int) -> DataFrame:
     def clip(key, rows):
-        kept, passes = rows["delay"].to_numpy(dtype=float), 0
-        while passes < max_passes:
-            inside = abs(kept - kept.mean()) <= reach * kept.std()
-            if inside.all():
+        delays, weights = rows["delay"].to_numpy(dtype=float), rows["n"].to_numpy()
+        for passes in range(max_passes + 1):
+            mean = np.average(delays, weights=weights) if len(delays) > 1 else delays[0]
+            deviation = np.sqrt(np.average((delays - mean) ** 2, weights=weights))
+            inside = abs(delays - mean) <= reach * deviation
+            if inside.all() or passes == max_passes:
                 break
-            kept, passes = kept[inside], passes + 1
-        return pd.DataFrame([(*key, len(rows), len(kept), passes, kept.mean(), kept.std())])
+            delays, weights = delays[inside], weights[inside]
+        return pd.DataFrame([(*key, rows["n"].sum(), weights.sum(), passes, mean, deviation)])
 
-    return delays.groupBy("symbol").applyInPandas(clip, _SCHEMA)
-
-
-def _clip_across_cluster(
-    delays: DataFrame, state: DataFrame, reach: float, max_passes: int
-) -> DataFrame:
-    """What is kept is always an interval, so one row per symbol is all the state there is."""
-    low = F.col("mean") - reach * F.col("deviation")
-    high = F.col("mean") + reach * F.col("deviation")
-    has_outliers = (F.col("deviation") > 0) & ((F.col("least") < low) | (F.col("greatest") > high))
-    for _ in range(max_passes):
-        unsettled = state.where(has_outliers)
-        if unsettled.isEmpty():
-            break
-        limits = unsettled.select(
-            "symbol", F.greatest("least", low).alias("low"), F.least("greatest", high).alias("high")
-        )
-        kept = delays.join(limits, "symbol").where("delay BETWEEN low AND high")
-        counters = unsettled.selectExpr("symbol", "n_rows", "n_rounds + 1 AS n_rounds")
-        clipped = _moments(kept).join(counters, "symbol")
-        state = materialize(state.where(~has_outliers).unionByName(clipped))
-    return state.select(*_COLUMNS)
+    return histogram.groupBy("symbol").applyInPandas(clip, _SCHEMA)

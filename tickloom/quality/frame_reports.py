@@ -53,7 +53,8 @@ def field_coercion_report(frames: DataFrame) -> DataFrame:
     the combinations are spread into fields.
     """
     known = {key for c in CONTRACTS for field in c.fields for key in (field.wire_key, field.name)}
-    keys = f"array_intersect(array{tuple(sorted(known))}, map_keys(payload_object)) AS keys"
+    present = f"map_keys({json_values.as_object('payload_value')})"
+    keys = f"array_intersect(array{tuple(sorted(known))}, {present}) AS keys"
     combinations = (
         validation.validate_frames(frames, also=["is_plain", keys])
         .where(F.col("route").isin(*STREAM_TYPES))
@@ -84,14 +85,20 @@ def payload_key_drift(frames: DataFrame) -> DataFrame:
     """Every top-level payload key and JSON kind per stream type, and when it was seen.
 
     Validation ignores unknown keys, so this is where a change of the venue's schema shows first.
+    Frames are counted by the shape of their payload, and only the shapes are spread into keys.
     """
-    shape = f"""if(is_plain, {plain_layout.keys_and_kinds("raw", "stream_type")},
-        map_entries(transform_values(payload_object, (key, value) -> {json_values.kind("value")}))
-    ) AS shape"""
+
+    def kinds(members: str) -> str:
+        return f"map_entries(transform_values({members}, (k, v) -> {json_values.kind('v')}))"
+
+    shape = [
+        f"if(is_plain, {plain_layout.skeleton(routing.PLAIN_PAYLOAD)}, null) AS skeleton",
+        f"{kinds('payload_object')} AS kinds",
+    ]
     shapes = (
-        fenced(routing.decode_frames(frames), ["arrived_at"], ["stream_type", shape])
+        fenced(routing.decode_frames(frames), ["arrived_at"], ["stream_type", *shape])
         .where("stream_type IS NOT NULL")
-        .groupBy("stream_type", "shape")
+        .groupBy("stream_type", "skeleton", "kinds")
         .agg(
             F.count("*").alias("n_frames"),
             F.min("arrived_at").alias("first_seen_at"),
@@ -100,8 +107,9 @@ def payload_key_drift(frames: DataFrame) -> DataFrame:
     )
     in_contract = f"""coalesce(
         exists({fields_of("stream_type")}, f -> payload_key IN (f.wire_key, f.name)), false)"""
+    entries = f"coalesce(kinds, {kinds(json_values.as_object('parse_json(skeleton)'))})"
     return (
-        shapes.selectExpr("*", "inline(shape) AS (payload_key, json_kind)")
+        shapes.selectExpr("*", f"inline({entries}) AS (payload_key, json_kind)")
         .groupBy("stream_type", "payload_key", "json_kind")
         .agg(
             F.sum("n_frames").alias("n_frames"),

@@ -9,6 +9,7 @@ from tickloom.functions import times
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.market.ticks import by_trade_id, distinct_trades
 from tickloom.operators.dedup import top_rows
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordered import Ordering, highest
 from tickloom.storage.scratch import materialize
 
@@ -48,9 +49,10 @@ def late_trades(trade_ticks: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> D
     late = marked.withColumn("behind_ms", F.expr("mark - trade_time_ms")).where(
         F.col("behind_ms") > delay_ms
     )
+    # Joined on `seq`, which is unique, so that a flood of copies of one trade stays spread.
     firsts = trade_ticks.groupBy(*TRADE.key).agg(F.min("seq").alias("first_seq"))
-    return late.join(firsts, TRADE.key).selectExpr(
-        "seq", *TRADE.key, "behind_ms", "seq > first_seq AS is_repeat"
+    return late.join(firsts.select("first_seq"), F.expr("seq = first_seq"), "left").selectExpr(
+        "seq", *TRADE.key, "behind_ms", "first_seq IS NULL AS is_repeat"
     )
 
 
@@ -68,6 +70,27 @@ def trade_id_gaps(trade_ticks: DataFrame) -> DataFrame:
     )
 
 
+def fill_range_breaks(trade_ticks: DataFrame) -> DataFrame:
+    """Trades whose range of fills is ``reversed``, or leaves a ``hole`` or an ``overlap``.
+
+    A range should start right after that of the trade with the id before. It is compared with it
+    only if that trade arrived and its own range is not reversed.
+    """
+    trades = distinct_trades(trade_ticks, "first_trade_id", "last_trade_id")
+    compared = by_trade_id(trade_ticks).with_previous(trades, *trades.columns[1:])
+    comparable = """previous_agg_trade_id + 1 = agg_trade_id
+        AND previous_first_trade_id <= previous_last_trade_id"""
+    return compared.selectExpr(
+        *trades.columns,
+        f"if({comparable}, previous_last_trade_id, null) AS fill_before",
+        """CASE
+            WHEN first_trade_id > last_trade_id THEN 'reversed'
+            WHEN first_trade_id <= fill_before THEN 'overlap'
+            WHEN first_trade_id > fill_before + 1 THEN 'hole'
+        END AS problem""",
+    ).where("problem IS NOT NULL")
+
+
 def duplicate_conflicts(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
     """The events whose copies disagree, so that keeping one would silently discard data."""
     return _conflicts(trade_ticks, TRADE).unionByName(_conflicts(quote_ticks, QUOTE))
@@ -76,12 +99,11 @@ def duplicate_conflicts(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataF
 def _conflicts(ticks: DataFrame, contract: Contract) -> DataFrame:
     key = contract.key
     content = sorted(set(contract.columns) - set(key))
-    repeated = ticks.groupBy(*key).count().where("count > 1")
+    repeated = ticks.groupBy(*key).count().where("count > 1").select(*key)
     versions = materialize(
-        ticks.join(repeated, key, "left_semi")
-        .groupBy(F.struct(*contract.columns).alias("version"))
+        join_lookup(ticks, repeated, key, "left_semi")
+        .groupBy(*contract.columns)
         .agg(F.count("*").alias("n_copies"), F.min("seq").alias("seq"))
-        .select("version.*", "n_copies", "seq")
     )
     differing = (F.expr(f"if(min({name}) != max({name}), '{name}', null)") for name in content)
     conflicts = (

@@ -1,9 +1,9 @@
 """Recording the venue's live feed as frame files for the ingestion service to follow.
 
 Each collector is one long-running Spark task that holds one connection. A live feed cannot be read
-twice, so the tasks do not hold their output until they end: they land a small Parquet file every few
-seconds. If an executor is lost, Spark starts its collectors again elsewhere as new runs, and only
-what had not yet landed is gone. The package must be installed on the executors.
+twice, so the tasks do not hold their output until they end: they land a small Parquet file every
+few seconds. If an executor is lost, Spark starts its collectors again elsewhere as new runs, and
+only what had not yet landed is gone. The package must be installed on the executors.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import SECOND
@@ -72,10 +72,11 @@ class Capture:
 def feed_addresses(collectors: DataFrame) -> DataFrame:
     """The combined-stream ``url`` of each collector that subscribes to anything."""
     base = F.when(F.col("ws_url").rlike("^wss?://"), F.expr("trim(TRAILING '/' FROM ws_url)"))
-    refusal = F.raise_error(F.format_string("collector %d has no ws:// or wss:// URL", "collector_id"))
+    refusal = F.format_string("collector %d has no ws:// or wss:// URL", "collector_id")
     streams = F.array_join("streams.stream_name", "/")
-    url = F.concat(base.otherwise(refusal), F.lit("?streams="), streams)
-    return with_streams(collectors).where("size(streams) > 0").select("collector_id", url.alias("url"))
+    url = F.concat(base.otherwise(F.raise_error(refusal)), F.lit("?streams="), streams)
+    subscribed = with_streams(collectors).where("size(streams) > 0")
+    return subscribed.select("collector_id", "service_name", "environment", url.alias("url"))
 
 
 def capture_feed(collectors: DataFrame, capture: Capture) -> int:
@@ -86,18 +87,17 @@ def capture_feed(collectors: DataFrame, capture: Capture) -> int:
     if len(addresses) > room:
         raise ValueError(f"collectors must all run at once, and there is room for only {room}")
 
-    def record(numbered) -> int:
-        place, address = numbered
-        return CollectorRun(address.collector_id, place, address.url, capture).record()
-
-    return context.parallelize(list(enumerate(addresses)), len(addresses) or 1).map(record).sum()
+    fleet = context.parallelize(list(enumerate(addresses)), len(addresses) or 1)
+    return fleet.map(lambda numbered: CollectorRun(*numbered, capture).record()).sum()
 
 
 class CollectorRun:
-    """One start of one collector. Messages are landed untouched; judging them is ingestion's job."""
+    """One start of one collector. Messages land untouched; judging them is ingestion's job."""
 
-    def __init__(self, collector_id: int, place: int, url: str, capture: Capture) -> None:
-        self._collector_id, self._place, self._url, self._capture = collector_id, place, url, capture
+    def __init__(self, place: int, address: Row, capture: Capture) -> None:
+        self._place, self._capture = place, capture
+        self._collector_id, self._url = address.collector_id, address.url
+        self._names = {"service": address.service_name, "environment": address.environment}
         self._run_id = str(uuid.uuid4())
         self._frames = _Landing(FRAMES.path_in(capture.data_dir), _FRAME_SCHEMA)
         self._log = _Landing(SERVICE_LOGS.path_in(capture.data_dir), _LOG_SCHEMA)
@@ -108,6 +108,7 @@ class CollectorRun:
         """Stay connected until the capture ends, waiting longer after each failure in a row."""
         policy = self._capture.policy
         retries = policy.retries()
+        self._say("INFO", lines.STARTING, url=self._url)
         while self._remaining_s() > 0:
             trouble = lines.CONNECTION_ERROR
             try:
@@ -122,7 +123,7 @@ class CollectorRun:
                 error = self._listen(connection)
             if error:
                 attempt, delay = next(retries)
-                self._say("WARNING", trouble, attempt=attempt, delay_seconds=delay, error=str(error))
+                self._say("WARNING", trouble, attempt=attempt, delay_seconds=delay, error=error)
                 time.sleep(max(0.0, min(delay, self._remaining_s())))
         self._say("INFO", lines.SHUTDOWN, messages_total=self._n_frames)
         return self._n_frames
@@ -154,7 +155,8 @@ class CollectorRun:
         return None
 
     def _say(self, level: str, message: str, **fields) -> None:
-        line = log_line(time.time(), level, message, {"correlation_id": self._run_id, **fields})
+        fields |= {"correlation_id": self._run_id, "logger": __name__, **self._names}
+        line = log_line(time.time(), level, message, fields)
         self._log.add(self._next_number(), self._collector_id, line)
         self._log.land()
 

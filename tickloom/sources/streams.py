@@ -34,14 +34,19 @@ def file_stream(
 def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> DataFrame:
     """A stream of stored rows in which each batch continues the last one's ``seq`` range.
 
-    The rows are sorted into files in ``folder``, which must be new. A long table gives as many
-    batches as it takes to keep each to one file per core.
+    The rows are sorted into files in ``folder``; a replay that is already there is used again. A
+    long table gives as many batches as it takes to keep each to one file per core.
     """
     spark, n_rows = rows.sparkSession, rows.count()
     worthwhile = max(1, n_rows // (min_batches * MIN_ROWS_PER_FILE))
     files_per_batch = min(spark.sparkContext.defaultParallelism, worthwhile)
-    n_files = max(min_batches * files_per_batch, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-    rows.repartitionByRange(n_files, "seq").write.parquet(folder)
-    folders.date_files_by_name(spark, folder)
+    is_ready = folders.child(folder, "_ordered")
+    if not folders.exists(spark, is_ready):
+        n_files = max(min_batches * files_per_batch, math.ceil(n_rows / MAX_ROWS_PER_FILE))
+        rows.repartitionByRange(n_files, "seq").write.parquet(folder)
+        folders.date_files_by_name(spark, folder)
+        folders.create_marker(spark, is_ready)
+    elif spark.read.schema(rows.schema).parquet(folder).count() != n_rows:
+        raise ValueError(f"{folder} holds a replay of other rows")
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

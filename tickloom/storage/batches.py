@@ -2,12 +2,14 @@
 
 Each batch has a folder of its own, so writing it again replaces what an interrupted attempt left. A
 marker created afterwards makes it visible. Together the two turn Structured Streaming's
-at-least-once batches into exactly-once output on any Hadoop file system. One writer at a time.
+at-least-once batches into exactly-once output on any Hadoop file system. Ids are not negative, and
+there is one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,53 +27,90 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class BatchLog:
-    """Read all batches for an append-only table, or the latest for one that each batch replaces."""
+    """Read all batches of an append-only table, or the latest of one that each batch replaces."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
     ) -> None:
         self._spark = spark
-        self._folder = folder
+        self._folder = str(folder)
         self._schema = schema
         self._format = file_format
 
-    def committed(self, before: int | None = None) -> list[int]:
+    def committed(self, before: int | None = None, after: int | None = None) -> list[int]:
         """The ids of complete batches, ascending."""
-        names = folders.list_names(self._spark, folders.child(self._folder, _MARKERS))
-        ids = sorted(int(name) for name in names)
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        ids = self._newest_first(before)
+        return sorted(ids if after is None else takewhile(lambda later: later > after, ids))
+
+    def latest(self, before: int | None = None) -> list[int]:
+        """The id of the last complete batch, if there is one."""
+        return list(islice(self._newest_first(before), 1))
 
     def next_id(self) -> int:
-        return max(self.committed(), default=-1) + 1
+        return max(self.latest(), default=-1) + 1
 
     def write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write and commit a batch. One that is already committed is left as readers know it."""
+        if folders.exists(self._spark, self._marker(batch_id)):
+            # A stateful stream stores its state only for batches that are consumed.
+            rows.write.save(format="noop", mode="append")
+            return
         writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.save(self.path(batch_id), self._format, mode="overwrite")
-        folders.create_marker(self._spark, folders.child(self._folder, _MARKERS, str(batch_id)))
+        writer.save(self._path(batch_id), self._format, mode="overwrite")
+        folders.create_marker(self._spark, self._marker(batch_id))
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch_id``."""
         schema = f"{self._schema}, batch_id bigint"
         if not batch_ids:
             return no_rows(self._spark, schema)
-        paths = [self.path(batch_id) for batch_id in batch_ids]
+        paths = [self._path(batch_id) for batch_id in batch_ids]
         return self._spark.read.load(paths, self._format, schema, basePath=self._folder)
 
     def read_all(self) -> DataFrame:
         return self.read(self.committed()).drop("batch_id")
 
     def read_latest(self, before: int | None = None) -> DataFrame:
-        return self.read(self.committed(before)[-1:]).drop("batch_id")
+        return self.read(self.latest(before)).drop("batch_id")
+
+    def _newest_first(self, before: int | None) -> Iterator[int]:
+        ids = map(int, folders.names_descending(self._spark, folders.child(self._folder, _MARKERS)))
+        return (batch_id for batch_id in ids if before is None or batch_id < before)
 
-    def path(self, batch_id: int) -> str:
+    def _marker(self, batch_id: int) -> str:
+        return folders.child(self._folder, _MARKERS, f"{batch_id:012}")
+
+    def _path(self, batch_id: int) -> str:
         return folders.child(self._folder, f"batch_id={batch_id}")
 
 
-class UpsertTable:
+class Journal:
+    """A table kept as its last snapshot plus the batches of changes with higher ids."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self.snapshots = BatchLog(spark, folders.child(folder, "snapshots"), schema)
+        self.changes = BatchLog(spark, folders.child(folder, "changes"), schema)
+
+    def next_id(self) -> int:
+        return max(self.snapshots.next_id(), self.changes.next_id())
+
+    def parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The id of the last snapshot, if there is one, and the ids of the changes since."""
+        snapshot = self.snapshots.latest(before)
+        return snapshot, self.changes.committed(before, after=max(snapshot, default=None))
+
+    def entries(self, before: int | None = None) -> DataFrame:
+        """The rows of those parts, each with its ``batch_id``."""
+        snapshot, later = self.parts(before)
+        changes = self.changes.read(later)
+        return changes.unionByName(self.snapshots.read(snapshot)) if snapshot else changes
+
+
+class UpsertTable(Journal):
     """A keyed table to which each batch publishes only the rows that it changed.
 
-    ``changes`` is the feed for consumers. Every ``snapshot_every`` batches the current rows are also
-    written out whole, which bounds the number of folders that a reader has to merge.
+    ``changes`` is the feed for consumers. Every ``snapshot_every`` batches the current rows are
+    also written out whole, which bounds the number of folders that a reader has to merge.
     """
 
     def __init__(
@@ -82,9 +121,7 @@ class UpsertTable:
         keys: Sequence[str],
         snapshot_every: int | None = 50,
     ) -> None:
-        stored = f"{schema}, is_withdrawn boolean"
-        self.changes = BatchLog(spark, folders.child(folder, "changes"), stored)
-        self._snapshots = BatchLog(spark, folders.child(folder, "snapshots"), stored)
+        super().__init__(spark, folder, f"{schema}, is_withdrawn boolean")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -93,23 +130,14 @@ class UpsertTable:
         if "is_withdrawn" not in rows.columns:
             rows = rows.withColumn("is_withdrawn", F.lit(False))
         self.changes.write(batch_id, rows)
-        if self._snapshot_every and len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
+        if self._snapshot_every and len(self.parts(batch_id + 1)[1]) >= self._snapshot_every:
             whole = self.current(batch_id + 1).withColumn("is_withdrawn", F.lit(False))
-            self._snapshots.write(batch_id, whole)
+            self.snapshots.write(batch_id, whole)
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as the batches ``before`` an id left them, perhaps only those ``among`` keys."""
-        snapshot, later = self._parts(before)
-        versions = self.changes.read(later)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
+        """The rows as the batches ``before`` an id left them; only those ``among`` some keys."""
+        versions = self.entries(before)
         if among is not None:
             versions = versions.join(among, self._keys, "left_semi")
         newest = top_rows(versions, self._keys, [F.desc("batch_id")])
         return newest.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The id of the last snapshot, if there is one, and the ids of the changes since."""
-        snapshot = self._snapshots.committed(before)[-1:]
-        changes = self.changes.committed(before)
-        return snapshot, [batch_id for batch_id in changes if not snapshot or batch_id > snapshot[0]]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,33 +14,33 @@ def child(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if there is no such folder."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries, fetched as they are needed; none if there is no folder."""
+    file_system, pattern = resolve(spark, child(folder, "*"))
+    entries = file_system.globStatus(pattern) or []
+    for place in reversed(range(len(entries))):
+        yield entries[place].getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def date_files_by_name(spark: SparkSession, folder: str) -> None:
     """Give a folder's files modification times that rise with their names."""
-    file_system, location = _resolve(spark, folder)
-    names = sorted(list_names(spark, folder))
+    file_system, location = resolve(spark, folder)
+    names = sorted(names_descending(spark, folder))
     first_second = int(time.time()) - len(names)
     for second, name in enumerate(names, start=first_second):
         file = location.suffix(f"/{name}")
@@ -47,6 +49,7 @@ def date_files_by_name(spark: SparkSession, folder: str) -> None:
             raise OSError(f"the file system of {folder} cannot set modification times")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

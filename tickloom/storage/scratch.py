@@ -1,17 +1,22 @@
-"""Intermediate results in the cluster's shared folder, where losing an executor cannot lose them."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.storage.folders import child
+from tickloom.storage.folders import child, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_stages: ContextVar[list[str]] = ContextVar("own_stages")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
@@ -24,9 +29,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     For large results that are costly to compute and read several times: later passes scan only the
     columns they need, and the planner knows the true size.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stage = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(stage, mode="errorifexists")
+    _own_stages.get([]).append(stage)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` creates within the block when the block ends.
+
+    A job's result may still read from them, so write or collect it inside the block.
+    """
+    created: list[str] = []
+    token = _own_stages.set(created)
+    try:
+        yield
+    finally:
+        _own_stages.reset(token)
+        for stage in created:
+            file_system, location = resolve(spark, stage)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

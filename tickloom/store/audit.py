@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import identity, json_values
-from tickloom.ingest import plain_layout
+from tickloom.ingest import plain_layout, routing
 from tickloom.ingest.contracts import CONTRACTS, Contract
 from tickloom.ingest.envelopes import ENVELOPE_COLUMNS, LONG_PARTITION_KEY, key_fits
 from tickloom.operators.projection import fenced
@@ -21,15 +23,12 @@ def inspect_payloads(events: DataFrame) -> DataFrame:
     An id must be reproducible by any writer, so the key is read strictly: a string symbol and an
     integer literal, both under their wire keys.
     """
-    is_plain = plain_layout.is_plain_payload("payload", "event_type")
-    marked = events.selectExpr("*", f"{is_plain} AS is_plain")
-    parsed = json_values.with_document(marked, "if(is_plain, null, payload)", "document")
     keys = " ".join(f"WHEN '{c.stream_type}' THEN {_payload_key(c)}" for c in CONTRACTS)
     computed = [
-        f"is_plain OR {json_values.as_object('document')} IS NOT NULL AS payload_is_object",
+        "is_plain OR payload_object IS NOT NULL AS payload_is_object",
         f"CASE event_type {keys} END AS dedup_key",
     ]
-    return fenced(parsed, events.columns, computed)
+    return fenced(routing.decode_payloads(events, "event_type"), events.columns, computed)
 
 
 def with_violations(events: DataFrame) -> DataFrame:
@@ -68,10 +67,10 @@ def audit_event_ids(events: DataFrame) -> DataFrame:
 
 
 def _payload_key(contract: Contract) -> str:
-    def text(name: str, strictly) -> str:
-        place = contract.columns.index(name)
-        plain = plain_layout.member_text(f"{plain_layout.members('payload')}[{place}]")
-        parsed = strictly(json_values.member("document", contract.fields[place].wire_key))
+    def text(name: str, strictly: Callable[[str], str]) -> str:
+        field = contract.field(name)
+        plain = plain_layout.value_text("payload", field)
+        parsed = strictly(json_values.member("payload_value", field.wire_key))
         return f"if(is_plain, {plain}, string({parsed}))"
 
     symbol = text("symbol", json_values.as_string)

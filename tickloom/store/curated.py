@@ -11,7 +11,7 @@ from tickloom.functions import identity, prices, times
 from tickloom.ingest import validation
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.operators.dedup import first_copies
-from tickloom.storage.folders import child
+from tickloom.storage.folders import child, exists
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, table_writer, write_table
 
@@ -71,6 +71,11 @@ def write_quotes(quote_ticks: DataFrame, output_dir: str) -> DataFrame:
     return write_table(curated_quotes(quote_ticks), output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key)
 
 
+def has_trades(spark: SparkSession, output_dir: str) -> bool:
+    """Whether a trade table was written to the end in that folder."""
+    return exists(spark, child(output_dir, TRADE_TABLE, "_SUCCESS"))
+
+
 def read_trades(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(_TRADE_SCHEMA).parquet(child(output_dir, TRADE_TABLE))
 

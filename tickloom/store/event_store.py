@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.operators.dedup import top_rows
 from tickloom.sources.tables import LANDED_EVENTS
-from tickloom.storage.batches import BatchLog
-from tickloom.storage.scratch import materialize
-from tickloom.storage.tables import table_writer
+from tickloom.storage.batches import Journal
+
+# `seq` names the frame that an envelope came from; it is null in rows taken over from elsewhere.
+_SCHEMA = f"{LANDED_EVENTS.schema}, seq bigint, hour_key string"
 
 
 class EventStore:
-    """A store kept in generations. Readers see the newest complete one; older ones are left as is."""
+    """The last complete rewrite of the store plus the appends since. One writer at a time.
+
+    Readers see an append or a rewrite whole or not at all, and stored files are never changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._generations = BatchLog(spark, folder, f"{LANDED_EVENTS.schema}, hour_key string")
+        self._journal = Journal(spark, folder, _SCHEMA)
+
+    def exists(self) -> bool:
+        return self._journal.next_id() > 0
 
     def read(self) -> DataFrame:
-        return self._generations.read_latest()
+        return self._journal.entries().drop("batch_id")
 
     def publish(self, events: DataFrame) -> None:
-        """Make ``events`` the next generation. The last one is served until this one is complete."""
-        self._generations.write(self._generations.next_id(), _filed(events), ["hour_key"])
+        """Make ``events`` the whole content. The old is served until the new is complete."""
+        self._journal.snapshots.write(self._journal.next_id(), _filed(events), ["hour_key"])
 
     def append_new(self, envelopes: DataFrame) -> DataFrame:
         """Append the first envelope, by ``seq``, of each id that is not stored; return those.
@@ -34,15 +41,10 @@ class EventStore:
         """
         stored_ids = self.read().select("event_id").distinct()
         candidates = top_rows(envelopes, ["event_id"], ["seq"])
-        unseen = materialize(candidates.join(stored_ids, "event_id", "left_anti"))
-        events = unseen.drop("seq").withColumn("extras", F.lit(None).cast("string"))
-        generations = self._generations.committed()
-        if generations:
-            writer = table_writer(_filed(events), ["hour_key"])
-            writer.parquet(self._generations.path(generations[-1]), mode="append")
-        else:
-            self.publish(events)
-        return unseen
+        unseen = candidates.join(stored_ids, "event_id", "left_anti")
+        batch_id = self._journal.next_id()
+        self._journal.changes.write(batch_id, _filed(unseen), ["hour_key"])
+        return self._journal.changes.read([batch_id]).select(*envelopes.columns)
 
     def compact(self, events: DataFrame | None = None) -> DataFrame:
         """Publish the earliest row of each id and report per hour what that removed.
@@ -52,8 +54,10 @@ class EventStore:
         before = self.read() if events is None else events
         self.publish(top_rows(before, ["event_id"], ["ingested_at"]))
         had = _filed(before).groupBy("hour_key").agg(F.count("*").alias("rows_before"))
-        has = self.read().groupBy("hour_key").agg(
-            F.count("*").alias("kept"), F.min("event_id").alias("min_event_id")
+        has = (
+            self.read()
+            .groupBy("hour_key")
+            .agg(F.count("*").alias("kept"), F.min("event_id").alias("min_event_id"))
         )
         return had.join(has, "hour_key", "left").selectExpr(
             "hour_key",

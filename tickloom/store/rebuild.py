@@ -16,17 +16,16 @@ def rebuild_from_events(events: DataFrame, output_dir: str) -> DataFrame:
 
     Payloads go through the same contracts as live frames. An event is its earliest passing copy.
     """
-    typed = events.withColumnRenamed("event_type", "stream_type")
-    validated = materialize(validation.validate_payloads(typed))
+    validated = materialize(validate_events(events))
     set_aside = (
         validated.where(~validation.is_accepted())
-        .select(*typed.columns, "reasons")
-        .withColumnRenamed("stream_type", "event_type")
+        .withColumn("event_type", F.col("stream_type"))
+        .select(*events.columns, "reasons")
     )
     trades, quotes, _ = run_together(
         events.sparkSession,
-        lambda: write_table(_earliest(validated, TRADE), output_dir, "trades"),
-        lambda: write_table(_earliest(validated, QUOTE), output_dir, "quotes"),
+        lambda: write_table(earliest_copies(validated, TRADE), output_dir, "trades"),
+        lambda: write_table(earliest_copies(validated, QUOTE), output_dir, "quotes"),
         lambda: write_table(set_aside, output_dir, "set_aside"),
     )
     both = _labelled(trades, TRADE).unionByName(_labelled(quotes, QUOTE), allowMissingColumns=True)
@@ -43,7 +42,13 @@ def rebuild_from_events(events: DataFrame, output_dir: str) -> DataFrame:
     )
 
 
-def _earliest(validated: DataFrame, contract: Contract) -> DataFrame:
+def validate_events(events: DataFrame) -> DataFrame:
+    """Apply the contracts to stored payloads. The envelope's type becomes ``stream_type``."""
+    return validation.validate_payloads(events.withColumnRenamed("event_type", "stream_type"))
+
+
+def earliest_copies(validated: DataFrame, contract: Contract) -> DataFrame:
+    """Each event's earliest passing copy, with the number of those."""
     values = [name for name in contract.columns if name not in contract.key]
     return (
         validated.where(validation.is_accepted_as(contract))

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from tickloom.ingest.contracts import TRADE
 from tickloom.operators.dedup import first_copies
 from tickloom.operators.ordered import Ordering, at_highest, highest
+from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import BatchLog, UpsertTable
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
 from tickloom.streaming.job import StreamJob
 
 _GAP = ("gap_start", "gap_end", "opened_seq")
+_GAP_KEY = ["symbol", "gap_start"]
 
 
 class GapTracker(StreamJob):
     """Opens a gap when a symbol's ids jump, and closes it when every skipped id has come.
 
-    Between batches it remembers only each symbol's highest trade and the trades that have fallen into
-    gaps still open. A gap is a pair of bounds, so its size costs nothing.
+    Between batches it remembers only each symbol's highest trade and the trades that fell into gaps
+    which were still open. A gap is a pair of bounds, so its size costs nothing.
     """
 
+    inputs = (TRADE_TICKS,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.gaps = UpsertTable(
@@ -30,7 +34,7 @@ class GapTracker(StreamJob):
             child(folder, "gaps"),
             """symbol string, gap_start bigint, gap_end bigint, opened_seq bigint, n_filled bigint,
             closed_seq bigint""",
-            ["symbol", "gap_start"],
+            _GAP_KEY,
         )
         self._remembered = BatchLog(
             spark, child(folder, "remembered"), "symbol string, agg_trade_id bigint, seq bigint"
@@ -41,28 +45,22 @@ class GapTracker(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         remembered = self._remembered.read_latest(before=batch_id)
-        rows = _tagged(batch, True).unionByName(_tagged(remembered, False))
+        rows = _tagged(batch, is_new=True).unionByName(_tagged(remembered, is_new=False))
         still_open = self.gaps.current(before=batch_id).where("closed_seq IS NULL")
-
-        with cached(_jumps_and_stragglers(rows, like=batch)) as notable:
-            events = notable.unionByName(
-                _tagged(still_open.select("symbol", *_GAP), False), allowMissingColumns=True
+        old_gaps = _tagged(still_open.select("symbol", *_GAP), is_new=False)
+        # Under the symbol's earliest seq, the highest id comes first in the next batch.
+        tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.min("seq"))
+
+        with (
+            cached(_jumps_and_stragglers(rows, like=batch)) as notable,
+            cached(_by_gap(notable, old_gaps)) as placed,
+        ):
+            fills = placed.where("seq IS NOT NULL").select(*batch.columns)
+            run_together(
+                self.spark,
+                lambda: self.gaps.upsert(batch_id, _changed_gaps(placed)),
+                lambda: self._remembered.write(batch_id, fills.union(tops)),
             )
-            with cached(_by_gap(events, like=notable)) as placed:
-                gaps = placed.groupBy("symbol", *_GAP).agg(
-                    F.count("agg_trade_id").alias("n_filled"),
-                    F.expr("if(gap_start + count(seq) > gap_end, max(seq), null) AS closed_seq"),
-                    F.max("is_new").alias("is_changed"),
-                )
-                closed = gaps.where("closed_seq IS NOT NULL")
-                fills = placed.where("seq IS NOT NULL").join(closed, ["symbol", "gap_start"], "left_anti")
-                # Under the symbol's earliest seq, the highest id comes first in the next batch.
-                tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.min("seq"))
-                run_together(
-                    self.spark,
-                    lambda: self.gaps.upsert(batch_id, gaps.where("is_changed").drop("is_changed")),
-                    lambda: self._remembered.write(batch_id, fills.select(*batch.columns).union(tops)),
-                )
 
     def read(self) -> DataFrame:
         return self.gaps.current()
@@ -73,27 +71,40 @@ def _tagged(rows: DataFrame, is_new: bool) -> DataFrame:
 
 
 def _jumps_and_stragglers(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """A row with the gap's columns for each jump, and the trades below their symbol's highest id."""
+    """A row with the gap's columns per jump, and the trades below their symbol's highest id."""
     scanned = Ordering(["symbol"], ["seq"], like).scan(
         first_copies(rows, TRADE.key), before={"top": highest("agg_trade_id")}
     )
-    jumps = "agg_trade_id > top"
-    return scanned.where(f"if({jumps}, is_new AND agg_trade_id - 1 > top, top IS NOT NULL)").selectExpr(
+    rises = "agg_trade_id > top"
+    is_notable = f"if({rises}, is_new AND agg_trade_id - 1 > top, top IS NOT NULL)"
+    return scanned.where(is_notable).selectExpr(
         "symbol",
         "is_new",
-        f"if({jumps}, null, agg_trade_id) AS agg_trade_id",
-        f"if({jumps}, null, seq) AS seq",
-        f"if({jumps}, top + 1, null) AS gap_start",
-        f"if({jumps}, agg_trade_id - 1, null) AS gap_end",
-        f"if({jumps}, seq, null) AS opened_seq",
+        f"if({rises}, null, agg_trade_id) AS agg_trade_id",
+        f"if({rises}, null, seq) AS seq",
+        f"if({rises}, top + 1, null) AS gap_start",
+        f"if({rises}, agg_trade_id - 1, null) AS gap_end",
+        f"if({rises}, seq, null) AS opened_seq",
     )
 
 
-def _by_gap(events: DataFrame, like: DataFrame) -> DataFrame:
+def _by_gap(notable: DataFrame, old_gaps: DataFrame) -> DataFrame:
     """The gaps, and the stragglers that lie in one with that gap's columns filled in.
 
     Gaps never overlap, so in id order the only one that can hold a trade is the last before it.
     """
-    ordering = Ordering(["symbol"], ["coalesce(gap_start, agg_trade_id)", "int(gap_start IS NULL)"], like)
-    nearest = ordering.scan(events, through={name: at_highest(name, "gap_start") for name in _GAP})
+    gaps_first = ["coalesce(gap_start, agg_trade_id)", "int(gap_start IS NULL)"]
+    nearest = Ordering(["symbol"], gaps_first, like=notable).scan(
+        notable.unionByName(old_gaps, allowMissingColumns=True),
+        through={name: at_highest(name, "gap_start") for name in _GAP},
+    )
     return nearest.where("agg_trade_id IS NULL OR agg_trade_id <= gap_end")
+
+
+def _changed_gaps(placed: DataFrame) -> DataFrame:
+    gaps = placed.groupBy("symbol", *_GAP).agg(
+        F.count("agg_trade_id").alias("n_filled"),
+        F.expr("if(gap_start + count(seq) > gap_end, max(seq), null) AS closed_seq"),
+        F.max("is_new").alias("is_changed"),
+    )
+    return gaps.where("is_changed").drop("is_changed")

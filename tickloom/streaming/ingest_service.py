@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import identity, prices
 from tickloom.ingest import validation
-from tickloom.ingest.backfill import ORIGIN_COLUMNS
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.ingest.counters import COUNTER_SCHEMA, run_counters
+from tickloom.ingest.validation import ORIGIN_COLUMNS
 from tickloom.logs.lines import HEARTBEAT
+from tickloom.sources.tables import FRAMES
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
@@ -39,12 +40,14 @@ class IngestService(StreamJob):
     counters of every collector run are stored as JSON lines under this start's correlation id.
     """
 
+    inputs = (FRAMES,)
+
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
-        rejected_dir: str,
-        checkpoint_dir: str,
+        rejected_dir: str | None = None,
+        checkpoint_dir: str | None = None,
         schema_version: str = identity.DEFAULT_SCHEMA_VERSION,
         correlation_id: str | None = None,
     ) -> None:
@@ -52,11 +55,13 @@ class IngestService(StreamJob):
         super().__init__(spark, output_dir, checkpoint_dir)
         self.schema_version = schema_version
         self.correlation_id = correlation_id or str(uuid.uuid4())
-        tag = "correlation_id string"
+        rejected_dir, tag = rejected_dir or child(output_dir, "rejects"), "correlation_id string"
         self.trades = BatchLog(spark, child(output_dir, "trades"), _TRADE_SCHEMA)
         self.quotes = BatchLog(spark, child(output_dir, "quotes"), _QUOTE_SCHEMA)
-        self.rejects = BatchLog(spark, str(rejected_dir), f"{validation.REJECT_SCHEMA}, {tag}")
-        self.counters = BatchLog(spark, child(output_dir, "counters"), f"{COUNTER_SCHEMA}, {tag}", "json")
+        self.rejects = BatchLog(spark, rejected_dir, f"{validation.REJECT_SCHEMA}, {tag}")
+        self.counters = BatchLog(
+            spark, child(output_dir, "counters"), f"{COUNTER_SCHEMA}, {tag}", "json"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         validated = validation.without_accepted_text(validation.validate_frames(stream))
@@ -70,10 +75,11 @@ class IngestService(StreamJob):
         """The writes of one batch. They are independent, and each may be repeated."""
         trades = validation.accepted_trades(validated, *ORIGIN_COLUMNS)
         quotes = validation.accepted_quotes(validated, *ORIGIN_COLUMNS)
+        rejects = validation.rejected_frames(validated)
         return [
             lambda: self.trades.write(batch_id, self._with_event_id(trades, TRADE)),
             lambda: self.quotes.write(batch_id, self._with_event_id(quotes, QUOTE)),
-            lambda: self.rejects.write(batch_id, self._tagged(validation.rejected_frames(validated))),
+            lambda: self.rejects.write(batch_id, self._tagged(rejects)),
             lambda: self._write_counters(validated, batch_id),
         ]
 
@@ -115,6 +121,8 @@ class IngestService(StreamJob):
 class InterruptedService(StreamJob):
     """A drill: runs a service on its own checkpoint, and fails it between two writes of a batch."""
 
+    inputs = IngestService.inputs
+
     def __init__(self, service: IngestService, batch_id: int = 1, after_steps: int = 1) -> None:
         super().__init__(service.spark, service.folder, service.checkpoint_dir)
         self._service = service

@@ -9,28 +9,30 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.storage.folders import child
+from tickloom.sources.tables import Table
+from tickloom.storage import folders
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 class StreamJob(ABC):
-    """A streaming query whose batches are published under ``folder``.
+    """A streaming query over one stream per table in ``inputs`` that publishes under ``folder``.
 
-    Running a job again with the same folders resumes it. A batch that was cut short is then given to
-    ``write_batch`` again under the same id, so that method must be safe to repeat.
+    Running a job again with the same folders resumes it. A batch that was cut short is then given
+    to ``write_batch`` again under the same id, so that method must be safe to repeat.
     """
 
+    inputs: tuple[Table, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, checkpoint_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.checkpoint_dir = str(checkpoint_dir or child(folder, "checkpoint"))
+        self.checkpoint_dir = str(checkpoint_dir or folders.child(folder, "checkpoint"))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that is a streaming plan."""
-        return stream
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,24 +42,34 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a batch every ``interval``, or without one work off the present input and stop."""
+        # A new checkpoint would number its batches from 0 again, and those count as published.
+        in_use = folders.child(self.folder, "_started")
+        if folders.exists(self.spark, in_use) and not self._has_checkpoint():
+            raise ValueError(f"{self.folder} is in use, but {self.checkpoint_dir} is no checkpoint")
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(stream)
+            self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
         )
         with _streaming_defaults(self.spark):
-            return writer.start()
+            query = writer.start()
+        folders.create_marker(self.spark, in_use)
+        return query
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+    def drain(self, *streams: DataFrame) -> DataFrame:
         """Work off the present input and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(*streams).awaitTermination()
         return self.read()
 
+    def _has_checkpoint(self) -> bool:
+        return folders.exists(self.spark, folders.child(self.checkpoint_dir, "metadata"))
+
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:

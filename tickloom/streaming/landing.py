@@ -10,7 +10,7 @@ from tickloom.ingest import envelopes, validation
 from tickloom.ingest.contracts import TRADE
 from tickloom.ingest.envelopes import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, EnvelopeSettings
 from tickloom.quality.sequences import WATERMARK_DELAY_MS
-from tickloom.sources.tables import TRADE_TICKS
+from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
@@ -25,6 +25,8 @@ class EventLanding(StreamJob):
     The ids live in the state store, so a batch costs the same however much has landed before.
     """
 
+    inputs = (FRAMES,)
+
     def __init__(
         self, spark: SparkSession, folder: str, settings: EnvelopeSettings = EnvelopeSettings()
     ) -> None:
@@ -35,7 +37,8 @@ class EventLanding(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         too_long = validation.is_accepted() & ~envelopes.key_fits("symbol")
-        reasons = F.when(too_long, F.lit([envelopes.LONG_PARTITION_KEY])).otherwise(F.col("reasons"))
+        key_fault = F.lit([envelopes.LONG_PARTITION_KEY])
+        reasons = F.when(too_long, key_fault).otherwise(F.col("reasons"))
         judged = validation.validate_frames(stream).withColumn("reasons", reasons)
 
         is_event = validation.is_accepted()
@@ -70,10 +73,14 @@ class WatermarkedTradeDedup(StreamJob):
     """Passes each trade on once with bounded state, at the price of losing very late ones.
 
     Future-dated rows go to ``future_dated`` and never reach the watermark, where a single one would
-    make every honest trade look late. A ``ProgressLog`` records how many rows were dropped as late.
+    make every honest trade look late. A ``ProgressLog`` records how many rows were dropped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> None:
+    inputs = (TRADE_TICKS,)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS
+    ) -> None:
         super().__init__(spark, folder)
         self._delay_ms = delay_ms
         self.trades = BatchLog(spark, child(folder, "trades"), TRADE_TICKS.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.ingest import validation
+from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.storage.batches import UpsertTable
 from tickloom.storage.folders import child
 from tickloom.streaming.job import StreamJob
@@ -15,6 +16,7 @@ from tickloom.streaming.job import StreamJob
 class SlidingDelay(StreamJob):
     """Delivery delay per symbol in five-minute windows of arrival that start every minute."""
 
+    inputs = (TRADE_TICKS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, slow_above: int = times.SECOND) -> None:
@@ -52,6 +54,7 @@ class RejectAlerts(StreamJob):
     An alert names the leading reason, and is withdrawn if later frames bring the share back down.
     """
 
+    inputs = (FRAMES,)
     output_mode = "update"
     _WINDOW = ["collector_id", "window_start"]
 
@@ -73,19 +76,24 @@ class RejectAlerts(StreamJob):
         reasons = sorted(validation.possible_reasons())
         tallies = ", ".join(f"count_if(array_contains(reasons, '{reason}'))" for reason in reasons)
         window_start = times.period_start("arrived_at", 10 * times.MINUTE).alias("window_start")
-        windows = validation.validate_frames(stream).groupBy("collector_id", window_start).agg(
-            F.count("*").alias("n_frames"),
-            F.count_if(~validation.is_accepted()).alias("n_rejected"),
-            F.expr(f"array({tallies}) AS tallies"),
-        )
-        return windows.selectExpr(
-            "* EXCEPT (tallies)",
-            "n_rejected / n_frames AS reject_share",
-            f"array{tuple(reasons)}[array_position(tallies, array_max(tallies)) - 1] AS top_reason",
+        leading = "array_position(tallies, array_max(tallies)) - 1"
+        return (
+            validation.validate_frames(stream)
+            .groupBy("collector_id", window_start)
+            .agg(
+                F.count("*").alias("n_frames"),
+                F.count_if(~validation.is_accepted()).alias("n_rejected"),
+                F.expr(f"array({tallies}) AS tallies"),
+            )
+            .selectExpr(
+                "* EXCEPT (tallies)",
+                "n_rejected / n_frames AS reject_share",
+                f"array{tuple(reasons)}[{leading}] AS top_reason",
+            )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raised = self.alerts.current(before=batch_id).selectExpr(*self._WINDOW, "true AS was_raised")
+        raised = self.alerts.current(batch_id).selectExpr(*self._WINDOW, "true AS was_raised")
         changes = (
             batch.selectExpr("*", f"NOT ({self._is_alert}) AS is_withdrawn")
             .join(raised, self._WINDOW, "left")

@@ -2,52 +2,40 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
-from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.storage.batches import BatchLog
+from tickloom.storage.folders import child
 
 logger = logging.getLogger(__name__)
 
 _VERDICTS = "verdicts"
-_COLUMNS = {
-    "correlation_id": "string",
-    "batch_no": "bigint",
-    "started_at": "timestamp",
-    "n_input": "bigint",
-    "n_accepted": "bigint",
-    "n_failed": "bigint",
-    "n_dropped_late": "bigint",
-    "duration_ms": "bigint",
-    "rows_per_second": "double",
-    "n_input_total": "bigint",
-    "backlog_rows": "bigint",
-    "state_rows": "bigint",
-    "state_bytes": "bigint",
-}
+_SCHEMA = """correlation_id string, batch_no bigint, started_at timestamp, n_input bigint,
+    n_accepted bigint, n_failed bigint, n_dropped_late bigint, duration_ms bigint,
+    rows_per_second double, n_input_total bigint, backlog_rows bigint, state_rows bigint,
+    state_bytes bigint"""
 
 
 def with_verdict_counts(stream: DataFrame, is_accepted: Column) -> DataFrame:
     """Count accepted and failed rows as they pass, for a ``ProgressLog`` to pick up."""
-    return stream.observe(
-        _VERDICTS, F.count_if(is_accepted).alias("accepted"), F.count_if(~is_accepted).alias("failed")
-    )
+    accepted, failed = F.count_if(is_accepted), F.count_if(~is_accepted)
+    return stream.observe(_VERDICTS, accepted.alias("accepted"), failed.alias("failed"))
 
 
 class ProgressLog:
-    """Stores what Spark reports about each batch. No figure costs a pass over the data."""
+    """Stores what Spark reports about each batch as JSON lines under ``<folder>/progress``."""
 
     def __init__(self, spark: SparkSession, folder: str, correlation_id: str | None = None) -> None:
         self._spark = spark
-        self._records = BatchLog(spark, folder, ", ".join(map(" ".join, _COLUMNS.items())), "json")
+        self._records = BatchLog(spark, child(folder, "progress"), _SCHEMA, "json")
         self.correlation_id = correlation_id or str(uuid.uuid4())
 
     def read(self) -> DataFrame:
@@ -58,7 +46,7 @@ class ProgressLog:
     ) -> None:
         """Record a query's batches until it ends, carrying on from an earlier start's record.
 
-        ``count_landed`` tells how many rows the source holds by now, from which the backlog follows.
+        ``count_landed`` tells how many rows the source holds by now; the backlog follows from it.
         """
         last = {"batch_no": -1, "n_input_total": 0}
         if self._records.committed():
@@ -71,7 +59,10 @@ class ProgressLog:
                 last = self._record(query.recentProgress, last, count_landed)
 
     def _record(
-        self, reports: list[StreamingQueryProgress], last: dict, count_landed: Callable[[], int] | None
+        self,
+        reports: list[StreamingQueryProgress],
+        last: dict,
+        count_landed: Callable[[], int] | None,
     ) -> dict:
         new = [r for r in reports if r.batchId > last["batch_no"] and "addBatch" in r.durationMs]
         if not new:
@@ -82,31 +73,27 @@ class ProgressLog:
             last = self._describe(report, last["n_input_total"] + report.numInputRows, n_landed)
             logger.info("batch finished", extra={"fields": last})
             records.append(last)
-        text = pa.table({name: _as_text([r[name] for r in records]) for name in _COLUMNS})
-        rows = self._spark.createDataFrame(text).selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
-        )
-        self._records.write(last["batch_no"], rows)
+        parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{_SCHEMA}>>")
+        one_row = self._spark.range(1, numPartitions=1)
+        self._records.write(last["batch_no"], one_row.select(F.inline(parsed)))
         return last
 
-    def _describe(self, report: StreamingQueryProgress, n_so_far: int, n_landed: int | None) -> dict:
-        verdicts = report.observedMetrics.get(_VERDICTS)
+    def _describe(
+        self, report: StreamingQueryProgress, n_so_far: int, n_landed: int | None
+    ) -> dict:
+        verdicts, states = report.observedMetrics.get(_VERDICTS), report.stateOperators
         return {
             "correlation_id": self.correlation_id,
             "batch_no": report.batchId,
-            "started_at": datetime.fromisoformat(report.timestamp),
+            "started_at": report.timestamp,
             "n_input": report.numInputRows,
             "n_accepted": verdicts["accepted"] if verdicts else None,
             "n_failed": verdicts["failed"] if verdicts else None,
-            "n_dropped_late": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+            "n_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
             "duration_ms": report.batchDuration,
             "rows_per_second": report.processedRowsPerSecond,
             "n_input_total": n_so_far,
             "backlog_rows": None if n_landed is None else max(n_landed - n_so_far, 0),
-            "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
-            "state_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
+            "state_rows": sum(state.numRowsTotal for state in states),
+            "state_bytes": sum(state.memoryUsedBytes for state in states),
         }
-
-
-def _as_text(values: list) -> pa.Array:
-    return pa.array([None if value is None else str(value) for value in values], pa.string())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import PRICE
 from tickloom.operators.ordered import Ordering, at_highest, highest
+from tickloom.sources.tables import QUOTE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
@@ -25,6 +26,8 @@ class TopOfBook(StreamJob):
     blocks.
     """
 
+    inputs = (QUOTE_TICKS,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.changes = BatchLog(
@@ -38,7 +41,8 @@ class TopOfBook(StreamJob):
         return stream.select("symbol", "update_id", *_VALUES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        quotes = batch.unionByName(self.books.read_latest(before=batch_id), allowMissingColumns=True)
+        standing = self.books.read_latest(before=batch_id)
+        quotes = batch.unionByName(standing, allowMissingColumns=True)
         ordering = Ordering(["symbol"], ["seq"], batch)
         with cached(_stretches(_applied(quotes, ordering), ordering)) as stretches:
             changes = stretches.where("moves").drop("moves")

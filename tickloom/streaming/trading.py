@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions import prices, times
 from tickloom.ingest.contracts import TRADE
 from tickloom.market import bars
+from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import UpsertTable
 from tickloom.storage.folders import child
-from tickloom.storage.scratch import checkpoint
+from tickloom.storage.tables import cached
 from tickloom.store.bar_table import BarTable
 from tickloom.streaming.dedup import first_arrivals
 from tickloom.streaming.job import StreamJob
@@ -22,6 +23,7 @@ from tickloom.streaming.job import StreamJob
 class LiveBars(StreamJob):
     """One-minute bars; each batch publishes the ones it opened or changed."""
 
+    inputs = (TRADE_TICKS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,7 +34,8 @@ class LiveBars(StreamJob):
         return first_arrivals(stream.select(*TRADE.key, "seq", *bars.BAR_INPUTS), TRADE.key)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.add(batch_id, checkpoint(bars.minute_bars(batch)))
+        with cached(bars.minute_bars(batch)) as new_bars:
+            self.bars.add(batch_id, new_bars)
 
     def read(self) -> DataFrame:
         return self.bars.read()
@@ -45,9 +48,12 @@ class TradingSessions(StreamJob):
     session windows cannot publish updates, so the sessions are merged in a stored table.
     """
 
+    inputs = (TRADE_TICKS,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, max_pause: int = 30 * times.SECOND) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, max_pause: int = 30 * times.SECOND
+    ) -> None:
         super().__init__(spark, folder)
         self._max_pause = max_pause
         self.sessions = UpsertTable(
@@ -89,7 +95,8 @@ class TradingSessions(StreamJob):
         Like the sessions themselves, a symbol's pieces are thus bounded by the calendar.
         """
         time = times.trade_time()
-        pieces = trades.groupBy("symbol", times.period_number(time, self._max_pause).alias("slot")).agg(
+        slot = times.period_number(time, self._max_pause).alias("slot")
+        pieces = trades.groupBy("symbol", slot).agg(
             F.min(time).alias("started_at"),
             F.max(time).alias("ended_at"),
             F.count("*").alias("n_trades"),

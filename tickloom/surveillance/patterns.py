@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import prices
 from tickloom.market.ticks import by_trade_id, distinct_trades
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.runs import run_members
 
+QUICK_REPLY_MS = 10_000
+MIN_WASH_TRADES = 4
+
+_RUN = ("symbol", "first_id")
 _TRADE_COLUMNS = ("trade_time_ms", "price", "quantity", "is_buyer_maker")
 
 
@@ -24,7 +29,7 @@ def taker_sweeps(trade_ticks: DataFrame) -> DataFrame:
 
     trades = distinct_trades(trade_ticks, *_TRADE_COLUMNS)
     members = run_members(trades, by_trade_id(trade_ticks), "agg_trade_id", continues)
-    orders = members.groupBy("symbol", "first_id").agg(
+    orders = members.groupBy(*_RUN).agg(
         F.max("agg_trade_id").alias("last_id"),
         F.timestamp_millis(F.max("trade_time_ms")).alias("trade_time"),
         F.max("is_buyer_maker").alias("is_buyer_maker"),
@@ -37,10 +42,31 @@ def taker_sweeps(trade_ticks: DataFrame) -> DataFrame:
 
 
 def ping_pong_trades(
-    trade_ticks: DataFrame, max_pause_ms: int = 10_000, min_trades: int = 4
+    trade_ticks: DataFrame, max_pause_ms: int = QUICK_REPLY_MS, min_trades: int = MIN_WASH_TRADES
 ) -> DataFrame:
     """Quick runs of equal-sized trades that alternate between buying and selling."""
+    members = _alternating_trades(trade_ticks, max_pause_ms)
+    runs = members.groupBy(*_RUN).agg(
+        F.max("agg_trade_id").alias("last_id"),
+        F.count("*").alias("n_trades"),
+        F.max("quantity").alias("quantity"),
+        F.timestamp_millis(F.min("trade_time_ms")).alias("started_at"),
+        F.timestamp_millis(F.max("trade_time_ms")).alias("ended_at"),
+        F.sum(prices.notional()).alias("notional"),
+    )
+    return runs.where(F.col("n_trades") >= min_trades)
+
+
+def ping_pong_members(
+    trade_ticks: DataFrame, max_pause_ms: int = QUICK_REPLY_MS, min_trades: int = MIN_WASH_TRADES
+) -> DataFrame:
+    """The single trades of those runs, each with the ``first_id`` of its run."""
+    members = _alternating_trades(trade_ticks, max_pause_ms)
+    long_runs = members.groupBy(*_RUN).count().where(F.col("count") >= min_trades)
+    return join_lookup(members, long_runs, _RUN, "left_semi")
+
 
+def _alternating_trades(trade_ticks: DataFrame, max_pause_ms: int) -> DataFrame:
     def continues(before: Column, trade: Column) -> Column:
         return (
             (before["is_buyer_maker"] != trade["is_buyer_maker"])
@@ -49,13 +75,4 @@ def ping_pong_trades(
         )
 
     trades = distinct_trades(trade_ticks, *_TRADE_COLUMNS)
-    members = run_members(trades, by_trade_id(trade_ticks), "agg_trade_id", continues)
-    runs = members.groupBy("symbol", "first_id").agg(
-        F.max("agg_trade_id").alias("last_id"),
-        F.count("*").alias("n_trades"),
-        F.max("quantity").alias("quantity"),
-        F.timestamp_millis(F.min("trade_time_ms")).alias("started_at"),
-        F.timestamp_millis(F.max("trade_time_ms")).alias("ended_at"),
-        F.sum(prices.notional()).alias("notional"),
-    )
-    return runs.where(F.col("n_trades") >= min_trades)
+    return run_members(trades, by_trade_id(trade_ticks), "agg_trade_id", continues)
