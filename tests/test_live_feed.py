@@ -1,0 +1,86 @@
+"""The live capture against a scripted connection. Addresses and messages are made up."""
+
+from __future__ import annotations
+
+import time
+from itertools import islice
+
+import pytest
+from pyspark.errors import PySparkException
+
+from tests import rows
+from tickloom.plans import ingestion, operations
+from tickloom.sources.connection import ConnectionPolicy
+from tickloom.sources.live_feed import Capture, capture_feed, feed_addresses
+from tickloom.sources.tables import COLLECTORS, FRAMES
+
+
+class ScriptedFeed:
+    """Takes one step per call: an exception is raised, anything else returned. Then it is quiet."""
+
+    def __init__(self, *steps) -> None:
+        self._steps = list(steps)
+
+    def connect(self, url: str, policy: ConnectionPolicy) -> ScriptedFeed:
+        self.recv(0)
+        return self
+
+    def recv(self, timeout: float):
+        if not self._steps:
+            time.sleep(timeout)
+            raise TimeoutError
+        step = self._steps.pop(0)
+        if isinstance(step, Exception):
+            raise step
+        return step
+
+    def close(self) -> None:
+        pass
+
+
+def test_delays_double_up_to_the_longest():
+    delays = [delay for _, delay in islice(ConnectionPolicy().retries(), 5_000)]
+    assert delays[:8] == [1, 2, 4, 8, 16, 32, 60, 60] and delays[-1] == 60
+    with pytest.raises(ValueError):
+        ConnectionPolicy(first_delay_s=0)
+
+
+def test_addresses_list_every_stream_and_need_a_websocket_scheme(spark):
+    settings = [rows.collector(1, "A,b", "t", "wss://feed.invalid/all/"), rows.collector(2, " ,")]
+    addresses = feed_addresses(rows.dataframe(spark, COLLECTORS, settings))
+    assert rows.values(addresses, "url") == [("wss://feed.invalid/all?streams=a@t/b@t",)]
+    mistyped = rows.dataframe(spark, COLLECTORS, [rows.collector(3, "a", url="https://x.invalid")])
+    with pytest.raises(PySparkException, match="collector 3"):
+        feed_addresses(mistyped).collect()
+
+
+def test_captured_frames_and_logs_feed_the_other_jobs(spark, tmp_path):
+    trade, quote = rows.trade_message(), rows.quote_message()
+    feed = ScriptedFeed(
+        *(OSError("refused"), TimeoutError("no answer"), "open", trade, "{", EOFError("closed")),
+        *("open", quote.encode()),
+    )
+    policy = ConnectionPolicy(first_delay_s=0.01)
+    capture = Capture(str(tmp_path), time.time() + 8, 0.2, policy, feed.connect)
+    fleet = rows.dataframe(spark, COLLECTORS, [rows.collector(7, "abc"), rows.collector(9, "abc")])
+    assert capture_feed(fleet, capture) == 6
+
+    frames = rows.values(FRAMES.read(spark, tmp_path), "collector_id", "seq", "raw")
+    assert [raw for _, _, raw in frames] == [trade, "{", quote] * 2
+    assert len({seq for _, seq, _ in frames}) == 6
+    totals = ingestion.ingest_totals(spark, tmp_path)
+    assert rows.values(totals, "processed", "failed") == [(2, 1)] * 2
+    outages = operations.connection_outages(spark, tmp_path).where("up_at IS NOT NULL")
+    assert rows.values(outages, "n_attempts") == [(1,), (1,), (2,), (2,)]
+    waits = operations.service_logs_load(spark, tmp_path).where("collector_id = 7 AND attempt > 0")
+    assert rows.values(waits, "error", "delay_seconds") == [
+        ("closed", 0.01),
+        ("no answer", 0.02),
+        ("refused", 0.01),
+    ]
+
+
+def test_a_fleet_that_cannot_run_at_once_is_refused(spark, tmp_path):
+    fleet = rows.dataframe(spark, COLLECTORS, [rows.collector(i, "abc") for i in range(50)])
+    with pytest.raises(ValueError, match="room"):
+        capture_feed(fleet, Capture(str(tmp_path), until=0))

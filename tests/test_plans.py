@@ -28,6 +28,6 @@ def test_job_matches_its_sql(spark, request, tables, name):
 @pytest.mark.parametrize("name", PLANS)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)
-    counts = [column for column in result.columns if column in ("n_frames", "n_input")]
+    counts = [column for column in result.columns if column.startswith("n_")]
     for row in result.collect():
         assert counts and not any(row[column] for column in counts)
