@@ -28,7 +28,8 @@ _BUSY, _FLAT = "AUNDA", "XY"
 _ODD_VALUES = [ABSENT, None, True, [], {}, "", "x", "0", "-1", " 7 ", "7.0", 7.0, 7.5, "1e2", "on"]
 _ODD_VALUES += ["1.123456789", "123456789012", 2**63, rows.START_MS * 1000, rows.START_MS // 1000]
 _ODD_MESSAGES = [None, "", "{", "[1]", "null", '"x"', "{}", '{"stream":null}', '{"stream":7}']
-_ODD_MESSAGES += ['{"stream":""}', '{"stream":"a@aggTrade","data":null}', '{"stream":"a@depth","b":[]}']
+_ODD_MESSAGES += ['{"stream":""}', '{"stream":"a@aggTrade","data":null}']
+_ODD_MESSAGES += ['{"stream":"a@depth","b":[]}']
 
 
 def tables(seed: int) -> dict[schemas.Table, list[dict]]:
@@ -88,7 +89,8 @@ def _quotes(random: Random, symbol: str) -> list[dict]:
     for second in sorted(seconds):
         update_id += random.randrange(1, 9)
         price = _price(random, symbol, second)
-        sides = [(price, price + 1)] * 12 + [(price, price), (price, price - 1), (0, price), (price, 0)]
+        sides = [(price, price + 1)] * 12
+        sides += [(price, price), (price, price - 1), (0, price), (price, 0)]
         bid, ask = (price, price) if symbol == _FLAT else random.choice(sides)
         sizes = random.choices([0, 1, 2, 5], k=2)
         quotes.append(rows.quote(0, update_id, second, bid, ask, symbol, *sizes))
@@ -166,13 +168,14 @@ def _log_lines(random: Random) -> list[dict]:
     for line_id in range(400):
         attempt = random.choice([1, 2, 3, 7, 5_000, None, "2"])
         retry = {"attempt": attempt, "delay_seconds": random.choice([1, 2.0, 4, 60.0, None])}
-        progress = {"processed": line_id * 100 + random.choice([0, 0, -900]), "failed": line_id // 9}
+        processed = line_id * 100 + random.choice([0, 0, -900])
         raw = random.choice([rows.trade_payload(), rows.trade_payload(p="0", T=ABSENT), None, "x"])
         failure = {"stream": random.choice(["a@aggTrade", "a@aggTrade", "a@depth", ""]), "raw": raw}
         message, fields = random.choice(
-            [(lines.HEARTBEAT, progress)] * 4
+            [(lines.HEARTBEAT, {"processed": processed, "failed": line_id // 9})] * 4
             + [(lines.HEARTBEAT, {"processed": 1.5}), (lines.CONNECTED, {}), (lines.SHUTDOWN, {})]
-            + [(lines.CONNECTION_CLOSED, retry), (lines.CONNECTION_ERROR, retry | {"error": "reset"})]
+            + [(lines.CONNECTION_CLOSED, retry)]
+            + [(lines.CONNECTION_ERROR, retry | {"error": "reset"})]
             + [(lines.VALIDATION_FAILED, failure | {"error": f"bad price {line_id}"})]
         )
         fields |= random.choice([{}] * 30 + [{"timestamp": "2025-02-30T00:00:00+00:00"}])

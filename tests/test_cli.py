@@ -32,7 +32,7 @@ def test_every_job_is_listed_and_in_the_readme(run):
     assert [name for name in PLANS if f"`{name}`" not in readme] == []
 
 
-def test_a_job_keeps_its_tables_between_runs_in_the_output_folder(spark, run, awkward_dir, tmp_path):
+def test_a_job_keeps_its_tables_in_the_output_folder(spark, run, awkward_dir, tmp_path):
     appended = []
     for _ in range(2):
         run(f"run replay_safe_append --data {awkward_dir} --output {tmp_path}")

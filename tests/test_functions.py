@@ -69,7 +69,8 @@ def test_only_a_whole_json_document_is_read(spark):
     # The broken texts are made up for the test.
     kinds = {' {"a": 1}\n': "object", "[]": "array", '"x"': "string", "null": "null"}
     kinds |= {"true": "boolean", "-1.5": "number", "1e999": "number", "9" * 50: "number"}
-    kinds |= dict.fromkeys(["", " ", "{} x", "{}{}", "1,2", "1],[2", "{'a': 1}", "NaN", "01", "[1,]"])
+    broken = ["", " ", "{} x", "{}{}", "1,2", "1],[2", "{'a': 1}", "NaN", "01", "[1,]"]
+    kinds |= dict.fromkeys(broken)
     texts = spark.range(1).select(F.explode(F.lit(list(kinds))).alias("text"))
     parsed = json_values.with_document(texts, "text", "document")
     assert dict(rows.values(parsed.selectExpr("text", json_values.kind("document")))) == kinds

@@ -1,4 +1,4 @@
-"""Envelopes, backfill, counters, quarantine and subscriptions, on messages made up for the tests."""
+"""Envelopes, backfill, counters, quarantine and subscriptions. All messages are made up."""
 
 from __future__ import annotations
 

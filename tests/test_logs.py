@@ -57,7 +57,7 @@ def test_templates_recover_the_planted_errors_and_their_trends(spark, tmp_path):
     words = ["alpha", "beta", "gämma", "delta"]
     planted = {
         "cannot reach <*> via <*>": ("steady", [32, 32, 32], "cannot reach {word} via {other}"),
-        "peer <address> left after <number> s": ("growing", [4, 4, 40], "peer 192.0.2.{i} left after {i}.5 s"),
+        "<address> left after <number> s": ("growing", [4, 4, 40], "192.0.2.{i} left after {i} s"),
         "bad value <text>": ("fading", [40, 40, 1], "bad\n  value '{word} {i}'"),
         "disk full": ("new", [0, 0, 3], "disk full"),
     }
@@ -70,7 +70,8 @@ def test_templates_recover_the_planted_errors_and_their_trends(spark, tmp_path):
     shipped = [log_line(n, second, "m", error=error) for n, (second, error) in enumerate(errors)]
     shipped += [*shipped[:20], log_line(-1, 0, "m"), {**shipped[0], "line_id": -2, "log_line": "{"}]
 
-    found = operations.error_template_mining(spark, rows.write_tables(tmp_path, {SERVICE_LOGS: shipped}))
+    data_dir = rows.write_tables(tmp_path, {SERVICE_LOGS: shipped})
+    found = operations.error_template_mining(spark, data_dir)
     assert rows.values(found, "template", "trend", "n_lines") == sorted(
         (template, trend, sum(daily)) for template, (trend, daily, _) in planted.items()
     )

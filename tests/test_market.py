@@ -47,7 +47,8 @@ def test_volume_bars_are_cut_exactly(trades):
 
 
 def test_the_rolling_window_is_open_at_its_start_and_shared_within_a_millisecond(trades):
-    ticks = trades(trade(1, 1, 0, "99"), trade(2, 2, 0.001, "2"), trade(3, 3, 300), trade(4, 4, 300))
+    early = [trade(1, 1, 0, price="99"), trade(2, 2, 0.001, price="2")]
+    ticks = trades(*early, trade(3, 3, 300), trade(4, 4, 300))
     rolled = values(trading.rolling_vwap(ticks), "agg_trade_id", "n_trades", "high_price")
     assert rolled == [(1, 1, 99), (2, 2, 99), (3, 3, 10), (4, 3, 10)]
 

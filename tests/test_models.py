@@ -101,8 +101,8 @@ def test_held_out_verdicts_do_not_touch_the_scores(spark, planted_dir, tmp_path)
 
 @ON_BOTH
 def test_anomalies_agree_with_verdicts_that_the_job_never_sees(spark, data_dir, tmp_path):
-    unlabelled_dir = rows.write_tables(tmp_path, {TRADE_TICKS: rows.read_table(data_dir, TRADE_TICKS)})
-    scored = rows.values(learning.trade_anomaly_scores(spark, unlabelled_dir))
+    rows.write_tables(tmp_path, {TRADE_TICKS: rows.read_table(data_dir, TRADE_TICKS)})
+    scored = rows.values(learning.trade_anomaly_scores(spark, tmp_path))
     trades = first_copies(data_dir, TRADE_TICKS, "agg_trade_id")
     assert [row[:2] for row in scored] == sorted(trades)
     assert all(math.isfinite(row[2]) for row in scored)

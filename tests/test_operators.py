@@ -161,7 +161,8 @@ def test_exact_quantiles_with_weights(spark):
 
     def summary(group):
         spread = sorted(time for _, _, time, value in group for _ in range(value + 6))
-        return group[0][0], spread[0], spread[math.ceil(len(spread) / 3) - 1], spread[-1], len(group)
+        third = spread[math.ceil(len(spread) / 3) - 1]
+        return group[0][0], spread[0], third, spread[-1], len(group)
 
     assert values(found) == list(map(summary, by_key(points(11))))
 
@@ -206,6 +207,8 @@ def test_correlations_do_not_depend_on_the_tiling(spark, tile):
 @pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
 def test_lookup_join_gives_the_same_rows_with_and_without_room(spark, monkeypatch, how, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 40)
     data = table(spark, COLUMNS, [*points(15), (None, 0, 0, 0)])
     lookup = table(spark, "key fact", [("hot", 1), ("single", 2), ("unused", 3), (None, 4)])
     assert joins.fits_broadcast(lookup) == bool(limit)

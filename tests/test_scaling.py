@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark import TaskContext
@@ -35,19 +34,18 @@ def plan_of(capsys):
 
 @pytest.fixture
 def skewed(spark):
-    """Nine in ten rows have the same key."""
-    return spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
-
-
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    for name, value in changes.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    try:
-        yield
-    finally:
-        for name in changes:
-            spark.conf.unset(f"spark.sql.{name}")
+    """Nine in ten rows have the same key, and Spark may not hide that by using their small size."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 def largest_task_share(result) -> float:
@@ -70,35 +68,34 @@ def test_filters_and_pruning_reach_the_scan_through_validation(spark, awkward_di
 
 @pytest.mark.parametrize(
     "job, n_tables",
-    [(markets.order_flow_imbalance, 1), (markets.ewma_volatility, 1), (markets.trades_with_quotes, 2)],
+    [
+        (markets.order_flow_imbalance, 1),
+        (markets.ewma_volatility, 1),
+        (markets.trades_with_quotes, 2),
+    ],
 )
 def test_the_passes_of_an_ordered_scan_share_one_read(spark, awkward_dir, plan_of, job, n_tables):
     assert plan_of(job(spark, awkward_dir)).count("FileScan") == n_tables
 
 
-def test_a_hot_key_is_scanned_by_many_tasks(spark, skewed):
-    with settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
-        ordering = Ordering(["key"], ["id"], skewed)
-        assert largest_task_share(ordering.scan(skewed, through={"n": total("1")})) < 0.5
-        assert largest_task_share(ordering.with_previous(skewed, "id")) < 0.5
+def test_a_hot_key_is_scanned_by_many_tasks(skewed):
+    ordering = Ordering(["key"], ["id"], skewed)
+    assert largest_task_share(ordering.scan(skewed, through={"n": total("1")})) < 0.2
+    assert largest_task_share(ordering.with_previous(skewed, "id")) < 0.2
 
 
-def test_a_hot_key_stays_spread_when_its_lookup_is_too_large(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
-        joined = joins.join_lookup(skewed, skewed.groupBy("key").count(), ["key"])
-        assert largest_task_share(joined) < 0.2
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_hot_key_is_joined_by_many_tasks(skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    counts = skewed.groupBy("key").count()
+    assert largest_task_share(skewed.join(counts, "key")) > 0.9
+    assert largest_task_share(joins.join_lookup(skewed, counts, ["key"])) < 0.2
 
 
-def test_probes_crowded_into_one_instant_are_split(spark, skewed, plan_of):
-    small_cluster = {
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.advisoryPartitionSizeInBytes": "10k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }
-    with settings(spark, small_cluster):
-        counted = aggregate_nearby(skewed, skewed, ["key"], "key", (-5, 0), {"n": total("1")})
-        assert "skew=true" in plan_of(counted)
+def test_probes_crowded_into_one_instant_are_answered_by_many_tasks(skewed):
+    counted = aggregate_nearby(skewed, skewed, ["key"], "key", (-5, 0), {"n": total("1")})
+    assert largest_task_share(counted) < 0.2
+    assert rows.values(counted.groupBy("n").count()) == [(1, 4_000), (36_000, 36_000)]
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(skewed):

@@ -59,6 +59,16 @@ def test_a_partition_gets_as_few_files_as_their_size_allows(spark, tmp_path, mon
     assert [len(list(tmp_path.glob(f"t/part={part}/*.parquet"))) for part in (0, 1)] == [2, 1]
 
 
+def test_a_job_replaces_its_own_table_but_never_a_foreign_folder(spark, tmp_path):
+    tables.write_table(spark.range(5), tmp_path, "own")
+    assert values(tables.write_table(spark.range(1), tmp_path, "own")) == [(0,)]
+
+    spark.range(3).write.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(FileExistsError):
+        tables.write_table(spark.range(1), tmp_path, "foreign")
+    assert spark.read.parquet(f"{tmp_path}/foreign").count() == 3
+
+
 def test_only_the_stages_made_within_a_block_are_removed(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     older = scratch.materialize(spark.range(2))

@@ -77,10 +77,8 @@ def test_compaction_keeps_the_earliest_copy_and_the_old_store_until_it_is_done(s
 
 def test_one_key_is_read_from_its_own_bucket(spark, tmp_path):
     keys = ["", "a", "A", "a ", "../x=y", "é" * 256]
-    stored = key_layout.write_by_key(
-        events(spark, *(envelope(quote_payload(), partition_key=k) for k in [*keys, None, "x" * 257])),
-        tmp_path,
-    )
+    keyed = [envelope(quote_payload(), partition_key=key) for key in [*keys, None, "x" * 257]]
+    stored = key_layout.write_by_key(events(spark, *keyed), tmp_path)
     for key in keys:
         assert rows.values(key_layout.events_of_key(stored, key), "partition_key") == [(key,)]
     unusable = spark.read.parquet(f"{tmp_path}/unusable_keys")

@@ -95,7 +95,8 @@ def test_batches_and_a_crash_do_not_change_the_result(
     with crash_after_a_commit(batch_id=1):
         feed.run()
     sql = getattr(streams_sql, statement)
-    assert_matches_sql(feed.run().select(duckdb_over(awkward_dir).sql(sql).columns), sql, awkward_dir)
+    stated_columns = duckdb_over(awkward_dir).sql(sql).columns
+    assert_matches_sql(feed.run().select(stated_columns), sql, awkward_dir)
 
 
 def test_events_land_once_through_a_crash_and_input_that_is_fed_twice(spark, awkward_dir, tmp_path):
@@ -131,8 +132,9 @@ def test_a_restart_completes_a_half_written_batch_and_rereads_nothing_else(spark
 def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, None)])
     feed.run()
+    forgetful = IngestService(spark, feed.job.folder, checkpoint_dir=tmp_path / "new")
     with pytest.raises(ValueError, match="in use"):
-        IngestService(spark, feed.job.folder, checkpoint_dir=tmp_path / "new").start(*feed.streams())
+        forgetful.start(*feed.streams())
     with pytest.raises(ValueError, match="MAJOR.MINOR.PATCH"):
         IngestService(spark, tmp_path, schema_version="1")
 

@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add_command("stream", run_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--input", required=True, action="append", help="a folder of frames or ticks")
+    stream.add_argument("--input", required=True, action="append", help="a folder per input table")
     stream.add_argument("--output", required=True, help="the folder for results and the checkpoint")
 
     for follower in (ingest, stream):

@@ -48,8 +48,7 @@ def subscription_coverage(collectors: DataFrame, frames: DataFrame) -> DataFrame
     )
     return expected.join(observed, pair, "full").selectExpr(
         *pair,
-        """CASE WHEN n_frames IS NULL THEN 'missing' WHEN is_expected THEN 'ok' ELSE 'unexpected' END
-            AS status""",
+        "if(n_frames IS NULL, 'missing', if(is_expected, 'ok', 'unexpected')) AS status",
         "coalesce(n_frames, 0) AS n_frames",
         "last_seen_at",
     )

@@ -23,8 +23,8 @@ _MASKS = (
 def error_trends(service_logs: DataFrame, recent: int = times.DAY) -> DataFrame:
     """Per collector and error template: how often and when it occurred, an example, and its trend.
 
-    The last ``recent`` microseconds of the logs are compared with the time before. ``n_expected`` is
-    the count that the template's earlier share of the collector's lines would give now, so a
+    The last ``recent`` microseconds of the logs are compared with the time before. ``n_expected``
+    is the count that the template's earlier share of the collector's lines would give now, so a
     collector that merely ran longer does not stand out. A template is ``new`` if it never occurred
     before, ``growing`` or ``fading`` if its count is off by a factor of two and by three standard
     deviations of a Poisson count, and otherwise ``steady``.

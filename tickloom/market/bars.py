@@ -67,12 +67,11 @@ def trade_bars(trade_ticks: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
     """Open, high, low, close and volume at several widths, all rolled up from the minute bars."""
     if any(width <= 0 or width % 60 for width in widths_s):
         raise ValueError(f"bar widths must be whole minutes: {widths_s}")
+    width = F.col("width_s").cast("bigint") * times.SECOND
     widened = (
         minute_bars(distinct_trades(trade_ticks, *BAR_INPUTS))
         .withColumn("width_s", F.explode(F.lit(list(widths_s))))
-        .withColumn(
-            "bar_start", times.period_start("bar_start", F.col("width_s").cast("bigint") * times.SECOND)
-        )
+        .withColumn("bar_start", times.period_start("bar_start", width))
     )
     bars = merge_bars(widened, ["symbol", "width_s", "bar_start"]).drop("first", "last", "n_parts")
     return bars.withColumn("vwap", F.expr("double(notional) / double(volume)"))
@@ -91,9 +90,9 @@ def equal_volume_bars(trade_ticks: DataFrame, bars_per_day: int = BARS_PER_DAY)
         trades, before={"earlier": total("quantity")}, overall={"whole_day": total("quantity")}
     )
     # Narrowed first, since a product wider than 38 digits would be rounded.
-    factor = f"{bars_per_day}BD"
-    earlier = f"CAST(coalesce(earlier, 0) AS decimal({37 - len(str(bars_per_day))}, {prices.SCALE}))"
-    return summed.groupBy(*day, F.expr(f"int({earlier} * {factor} div whole_day) AS bar_no")).agg(
+    narrow = f"decimal({37 - len(str(bars_per_day))}, {prices.SCALE})"
+    bar_no = f"int(CAST(coalesce(earlier, 0) AS {narrow}) * {bars_per_day}BD div whole_day)"
+    return summed.groupBy(*day, F.expr(bar_no).alias("bar_no")).agg(
         F.count("*").alias("n_trades"),
         prices.volume().alias("volume"),
         F.timestamp_millis(F.max("trade_time_ms")).alias("ended_at"),

@@ -16,6 +16,7 @@ from tickloom.market.ticks import closing_quotes
 from tickloom.storage.scratch import checkpoint
 
 _ASSET_HOUR = ["hour_start", "asset"]
+_TARGET_HOUR = ["hour_start", "target"]
 
 
 def asset_valuation(quote_ticks: DataFrame, instruments: DataFrame, currency: str) -> DataFrame:
@@ -23,20 +24,20 @@ def asset_valuation(quote_ticks: DataFrame, instruments: DataFrame, currency: st
 
     Among equally short chains the least symbol wins. Assets that no chain reaches get nulls.
     """
-    mid = F.col("mid")
-    books = _hourly_books(quote_ticks, instruments).withColumn("mid", prices.mid_price().cast("double"))
-    links = _conversions(books, selling=mid, buying=1 / mid)
+    mid = prices.mid_price().cast("double")
+    links = _conversions(quote_ticks, instruments, selling=mid, buying=1 / mid)
     assets = links.select(*_ASSET_HOUR).distinct()
 
     valued = assets.where(F.col("asset") == currency).selectExpr(
         *_ASSET_HOUR, "0 AS hops", "string(null) AS via_symbol", "1D AS unit_value"
     )
     for hops in count(1):
-        frontier = valued.where(F.col("hops") == hops - 1)
-        offers = links.join(
-            frontier.selectExpr("hour_start", "asset AS target", "unit_value"), ["hour_start", "target"]
-        ).selectExpr(
-            *_ASSET_HOUR, f"{hops} AS hops", "symbol AS via_symbol", "unit_value * rate AS unit_value"
+        frontier = valued.where(F.col("hops") == hops - 1).withColumnRenamed("asset", "target")
+        offers = links.join(frontier, _TARGET_HOUR).selectExpr(
+            *_ASSET_HOUR,
+            f"{hops} AS hops",
+            "symbol AS via_symbol",
+            "unit_value * rate AS unit_value",
         )
         best = F.min(F.struct("hops", "via_symbol", "unit_value")).alias("best")
         merged = valued.unionByName(offers).groupBy(*_ASSET_HOUR).agg(best)
@@ -53,8 +54,8 @@ def best_conversion_rates(
     Only the best rate per asset survives each step, so routes are never enumerated. A rate above 1
     for the currency itself is an arbitrage loop.
     """
-    books = _hourly_books(quote_ticks, instruments)
-    links = _conversions(books, selling=F.expr("double(bid_price)"), buying=F.expr("1D / ask_price"))
+    bid, ask = F.col("bid_price").cast("double"), F.col("ask_price").cast("double")
+    links = _conversions(quote_ticks, instruments, selling=bid, buying=1 / ask)
     direct = links.where(F.col("target") == currency).selectExpr(
         *_ASSET_HOUR, "rate AS best_rate", "rate AS direct_rate"
     )
@@ -67,7 +68,7 @@ def best_conversion_rates(
     best = best_of(direct)
     for _ in range(max_conversions - 1):
         onward = best.selectExpr("hour_start", "asset AS target", "best_rate")
-        longer = links.join(onward, ["hour_start", "target"]).selectExpr(
+        longer = links.join(onward, _TARGET_HOUR).selectExpr(
             *_ASSET_HOUR, "rate * best_rate AS best_rate"
         )
         best = best_of(direct.unionByName(longer, allowMissingColumns=True))
@@ -76,13 +77,12 @@ def best_conversion_rates(
 
 def triangular_mispricing(quote_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each pair's close per minute beside the price implied through a third asset."""
-    first = instruments.selectExpr("symbol AS first_leg", "base_asset AS a", "quote_asset AS b")
-    second = instruments.selectExpr("symbol AS second_leg", "base_asset AS b", "quote_asset AS c")
-    direct = instruments.selectExpr("symbol AS direct_symbol", "base_asset AS a", "quote_asset AS c")
+    pairs = instruments.select("symbol", "base_asset", "quote_asset")
     triangle = ["direct_symbol", "first_leg", "second_leg"]
     sides = (
-        first.join(second, "b")
-        .join(direct, ["a", "c"])
+        pairs.toDF("first_leg", "a", "b")
+        .join(pairs.toDF("second_leg", "b", "c"), "b")
+        .join(pairs.toDF("direct_symbol", "a", "c"), ["a", "c"])
         .where("a != b AND b != c AND a != c")
         .select(*triangle, F.explode(F.array(*triangle)).alias("symbol"))
     )
@@ -102,15 +102,13 @@ def triangular_mispricing(quote_ticks: DataFrame, instruments: DataFrame) -> Dat
     )
 
 
-def _hourly_books(quote_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    hour_start = F.timestamp_micros(F.col("period") * times.HOUR)
-    closes = closing_quotes(quote_ticks, times.HOUR).withColumn("hour_start", hour_start)
-    return closes.join(instruments, "symbol")
-
-
-def _conversions(books: DataFrame, selling: Column, buying: Column) -> DataFrame:
-    """Both directions of every pair: one unit of ``asset`` gives ``rate`` units of ``target``."""
+def _conversions(
+    quote_ticks: DataFrame, instruments: DataFrame, selling: Column, buying: Column
+) -> DataFrame:
+    """Each hour's pairs in both directions: one ``asset`` gives ``rate`` units of ``target``."""
+    books = closing_quotes(quote_ticks, times.HOUR).join(instruments, "symbol")
+    hour_start = F.timestamp_micros(F.col("period") * times.HOUR).alias("hour_start")
     directions = F.stack(
         F.lit(2), "base_asset", "quote_asset", selling, "quote_asset", "base_asset", buying
-    )
-    return checkpoint(books.select("hour_start", "symbol", directions.alias("asset", "target", "rate")))
+    ).alias("asset", "target", "rate")
+    return checkpoint(books.select(hour_start, "symbol", directions))

@@ -1,4 +1,4 @@
-"""Trades against the quotes that stood at the time. Quotes have no event time, so both go by arrival."""
+"""Trades against the quotes of their time. Quotes have no event time, so both go by arrival."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ ARRIVAL = "unix_micros(arrived_at)"
 
 
 def trades_with_quotes(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
-    """Every trade with the quote standing at its arrival, and where its price lies in that quote."""
+    """Every trade with the quote standing at its arrival, and where its price lies in that."""
     joined = as_of_join(
         distinct_trades(trade_ticks, "seq", "arrived_at", "price"),
         tradable_quotes(quote_ticks, "seq", "arrived_at"),
@@ -52,7 +52,9 @@ def execution_costs(
     The effective spread compares a trade with the mid at its arrival. The realized spread compares
     it with the mid ``horizon`` microseconds later, and so is what the maker keeps.
     """
-    trades = distinct_trades(trade_ticks, "seq", "arrived_at", "price", "quantity", "is_buyer_maker")
+    trades = distinct_trades(
+        trade_ticks, "seq", "arrived_at", "price", "quantity", "is_buyer_maker"
+    )
     probes = trades.select(
         "symbol",
         "seq",

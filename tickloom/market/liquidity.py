@@ -1,7 +1,7 @@
 """The state of the book over time.
 
-A symbol's standing quote at an instant is its highest update id that had arrived by then, so a stale
-quote that comes late never stands.
+A symbol's standing quote at an instant is its highest update id that had arrived by then, so a
+stale quote that comes late never stands.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _END_OF_TIME = 2**63 - 1
 
 
 def quote_snapshots(quote_ticks: DataFrame, max_age: int = 15 * times.MINUTE) -> DataFrame:
-    """The standing quote at every whole minute at which it is at most ``max_age`` microseconds old."""
+    """The standing quote at each whole minute, unless it is over ``max_age`` microseconds old."""
     next_minute = -times.floor_div(-F.unix_micros("arrived_at"), times.MINUTE)
     values = ("arrived_at", "bid_price", "ask_price")
     contenders = (
@@ -49,20 +49,17 @@ def quote_snapshots(quote_ticks: DataFrame, max_age: int = 15 * times.MINUTE) ->
 
 
 def time_weighted_spread(quote_ticks: DataFrame, max_age: int = times.MINUTE) -> DataFrame:
-    """Hourly spread and depth, weighted by how long each quote stood while under ``max_age`` old."""
+    """Hourly spread and depth, weighted by how long each quote stood, up to ``max_age``."""
     hours = F.sequence(
         times.floor_div(F.col("since"), times.HOUR), times.floor_div(F.col("until") - 1, times.HOUR)
     )
+    opens = F.col("hour") * times.HOUR
     shares = (
         _standing_spells(quote_ticks, max_age)
         .withColumn("hour", F.explode(hours))
-        .withColumn(
-            "stood",
-            F.expr(f"least(until, (hour + 1) * {times.HOUR}) - greatest(since, hour * {times.HOUR})"),
-        )
+        .withColumn("stood", F.least("until", opens + times.HOUR) - F.greatest("since", opens))
     )
-    hour_start = F.timestamp_micros(F.col("hour") * times.HOUR).alias("hour_start")
-    return shares.groupBy("symbol", hour_start).agg(
+    return shares.groupBy("symbol", F.timestamp_micros(opens).alias("hour_start")).agg(
         (F.sum("stood") / times.SECOND).alias("covered_s"),
         F.expr("sum(spread_bps * stood) / sum(stood) AS spread_bps"),
         F.expr("sum(depth_qty * stood) / sum(stood) AS depth_qty"),
@@ -80,8 +77,8 @@ def _standing_spells(quote_ticks: DataFrame, max_age: int) -> DataFrame:
         F.expr("double(bid_qty) + double(ask_qty) AS depth_qty"),
     )
     closers = quote_ticks.select("symbol").distinct().withColumn("arrival", F.lit(_END_OF_TIME))
-    ordering = Ordering(["symbol"], ["arrival", "update_id"], quote_ticks.select(arrival, "update_id"))
-    scanned = ordering.scan(
+    arrivals = quote_ticks.select(arrival, "update_id")
+    scanned = Ordering(["symbol"], ["arrival", "update_id"], like=arrivals).scan(
         quotes.unionByName(closers, allowMissingColumns=True),
         before={
             "standing_id": highest("update_id"),

@@ -50,8 +50,8 @@ def by_update_id(quote_ticks: DataFrame) -> Ordering:
 def by_period() -> WindowSpec:
     """A symbol's series after it was reduced to one row per ``period``.
 
-    The calendar bounds such a series, to about half a million minutes a year, and the busiest symbol
-    has no more rows than any other. Tick-level rows need an ``Ordering`` instead.
+    The calendar bounds such a series, to about half a million minutes a year, and the busiest
+    symbol has no more rows than any other. Tick-level rows need an ``Ordering`` instead.
     """
     return Window.partitionBy("symbol").orderBy("period")
 

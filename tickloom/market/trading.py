@@ -23,7 +23,9 @@ def rolling_vwap(trade_ticks: DataFrame, window_ms: int = 300_000) -> DataFrame:
         "high_price": highest("price"),
         "low_price": lowest("price"),
     }
-    rolled = aggregate_nearby(trades, trades, ["symbol"], "trade_time_ms", (1 - window_ms, 0), folds)
+    rolled = aggregate_nearby(
+        trades, trades, ["symbol"], "trade_time_ms", (1 - window_ms, 0), folds, like=trade_ticks
+    )
     return rolled.selectExpr(
         "symbol",
         "agg_trade_id",

@@ -20,7 +20,7 @@ def with_period_return(closes: DataFrame) -> DataFrame:
 
 
 def realized_volatility(quote_ticks: DataFrame) -> DataFrame:
-    """Per symbol and hour: the volatility of one-minute returns and the deepest fall from a peak."""
+    """Per symbol and hour: the volatility of minute returns and the deepest fall from a peak."""
     quotes = tradable_quotes(quote_ticks, "arrived_at").select(
         "symbol",
         "update_id",
@@ -49,7 +49,9 @@ def realized_volatility(quote_ticks: DataFrame) -> DataFrame:
     )
 
 
-def ewma_volatility(trade_ticks: DataFrame, decay: float = 0.94, shock_sigmas: int = 5) -> DataFrame:
+def ewma_volatility(
+    trade_ticks: DataFrame, decay: float = 0.94, shock_sigmas: int = 5
+) -> DataFrame:
     """Each trade's return with the exponentially weighted volatility of its symbol's whole history.
 
     A shock is a return beyond ``shock_sigmas`` times the volatility before it.
@@ -75,11 +77,9 @@ def ewma_volatility(trade_ticks: DataFrame, decay: float = 0.94, shock_sigmas: i
             F.expr("low < high AS has_moved"),
         )
     )
-    weighted_square = f"if(n_before = 1, 1, 1 - {decay}BD) * log_return * log_return"
-    smoothed = with_decaying_sum(returns, ["symbol"], "n_before", weighted_square, decay, "variance")
+    square = f"if(n_before = 1, 1, 1 - {decay}BD) * log_return * log_return"
+    smoothed = with_decaying_sum(returns, ["symbol"], "n_before", square, decay, "variance")
+    is_shock = f"has_moved AND log_return * log_return > {shock_sigmas**2} * previous_variance"
     return smoothed.selectExpr(
-        *TRADE.key,
-        "log_return",
-        "sqrt(variance) AS volatility",
-        f"has_moved AND log_return * log_return > {shock_sigmas**2} * previous_variance AS is_shock",
+        *TRADE.key, "log_return", "sqrt(variance) AS volatility", f"{is_shock} AS is_shock"
     )

@@ -32,8 +32,8 @@ def liquidity_clusters(
     if hours.isEmpty():
         return hours.withColumn("cluster_id", F.lit(0))
     points = hours.withColumn("features", array_to_vector(F.array(*_standardized_logs(hours))))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _standardized_logs(hours: DataFrame) -> list[Column]:

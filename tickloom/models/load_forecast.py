@@ -1,8 +1,8 @@
 """Forecasting each symbol's quote traffic one slot ahead.
 
-Traffic is the market's total times the symbol's share of it. The total wanders from slot to slot and
-surges when an hour opens. A share is steady, but one slot measures it poorly, so the last share is
-pulled towards the long-run one, and the more so the fewer quotes it rests on.
+Traffic is the market's total times the symbol's share of it. The total wanders from slot to slot
+and surges when an hour opens. A share is steady, but one slot measures it poorly, so the last share
+is pulled towards the long-run one, and the more so the fewer quotes it rests on.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ TRAINING_SHARE = Fraction(3, 4)
 
 # Candidates for the expected count at which the last share and the long-run share weigh the same.
 _PULLS = (0, 3, 10, 30, 100, 300, 1_000, 10_000, 100_000)
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def forecast_message_load(quote_ticks: DataFrame, report_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def _error(forecast: Column) -> Column:
 
 def _fit_surge(training: DataFrame) -> float:
     """The log of the factor by which the market's total rises into an hour's first slot."""
-    turns = training.where("turn != 0").select("slot", "turn", "market", "market_previous").distinct()
-    return turns.selectExpr("coalesce(avg(turn * ln(market / market_previous)), 0)").first()[0]
+    rise = "turn * ln(market / market_previous) AS rise"
+    turns = training.where("turn != 0").selectExpr("slot", rise).distinct()
+    return turns.selectExpr("coalesce(avg(rise), 0)").first()[0]
 
 
 def _history(quote_ticks: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def _history(quote_ticks: DataFrame) -> DataFrame:
             {
                 "n_actual": actual,
                 "n_previous": F.lag(actual).over(by_period()),
-                "symbol_so_far": F.sum(actual).over(by_period().rowsBetween(Window.unboundedPreceding, -1)),
+                "symbol_so_far": F.sum(actual).over(by_period().rowsBetween(*_EARLIER)),
             }
         )
         .where("n_previous IS NOT NULL")
@@ -105,9 +107,8 @@ def _calendar(counts: DataFrame) -> DataFrame:
     complete = (
         counts.groupBy("slot")
         .agg(F.sum("count").alias("market"))
-        .withColumns(
-            {"period": F.row_number().over(in_order) - 1, "n_periods": F.count("*").over(everything) - 2}
-        )
+        .withColumn("period", F.row_number().over(in_order) - 1)
+        .withColumn("n_periods", F.count("*").over(everything) - 2)
         .where("period BETWEEN 1 AND n_periods")
     )
     opens_hour = (F.col("slot") % (times.HOUR // SLOT) == 0).cast("int")
@@ -117,6 +118,6 @@ def _calendar(counts: DataFrame) -> DataFrame:
             "is_training": F.expr(f"period * {share.denominator} <= n_periods * {share.numerator}"),
             "turn": opens_hour - F.lag(opens_hour).over(in_order),
             "market_previous": F.lag("market").over(in_order),
-            "market_so_far": F.sum("market").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "market_so_far": F.sum("market").over(in_order.rowsBetween(*_EARLIER)),
         }
     )

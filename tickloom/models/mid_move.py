@@ -30,11 +30,12 @@ def mid_move_predictions(quote_ticks: DataFrame, report_dir: str) -> DataFrame:
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {"previous_mid": F.lag("mid").over(window), "next_mid": F.lead("mid").over(window)}
 
+    bid_share = "coalesce(try_divide(double(bid_qty), double(bid_qty + ask_qty)), 0.5)"
     quotes = tradable_quotes(quote_ticks, "seq", "bid_qty", "ask_qty").select(
         *QUOTE.key,
         "seq",
         prices.mid_units().alias("mid"),
-        F.expr("coalesce(try_divide(double(bid_qty), double(bid_qty + ask_qty)), 0.5) AS bid_share"),
+        F.expr(bid_share).alias("bid_share"),
     )
     moves = (
         by_update_id(quote_ticks)

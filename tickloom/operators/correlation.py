@@ -8,6 +8,7 @@ pair, and Spark merges those over time (Chan, Golub and LeVeque, 1979).
 from __future__ import annotations
 
 import math
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,8 @@ from tickloom.storage.scratch import checkpoint
 SERIES_PER_TILE = 256
 PERIODS_PER_TILE = 2_048
 
-_MOMENTS = """a string, b string, n bigint, mean_x double, mean_y double, xx double, yy double,
-    xy double, min_x double, max_x double, min_y double, max_y double"""
+_MOMENTS = """x string, y string, n bigint, mean_x double, mean_y double, xx double, yy double,
+    xy double, min_x double, min_y double, max_x double, max_y double"""
 
 
 def pairwise_correlations(
@@ -48,48 +49,52 @@ def pairwise_correlations(
             "span": floor_div(F.col("period"), periods_per_tile),
         }
     )
+    moments = _tile_moments(placed).groupBy("x", "y")
+    return (
+        moments.agg(F.sum("n").alias("n"), F.expr(_merged_correlation()).alias("correlation"))
+        .where(F.col("n") >= min_overlap)
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n", "correlation")
+    )
+
+
+def _tile_moments(placed: DataFrame) -> DataFrame:
+    """Per span, the moments of each series ``x`` of the left tile with each ``y`` of the right."""
 
-    def tile_moments(key, rows):
-        table = rows.pivot(index="series", columns="period", values="value")
-        names, values = table.index.to_numpy(), table.to_numpy()
-        tiles = rows.groupby("series")["tile"].first().loc[names].to_numpy()
-        found = []
-        for i in np.flatnonzero(tiles == key[0]):
-            partners = (tiles == key[1]) & ((key[0] != key[1]) | (names > names[i]))
-            shared = ~np.isnan(values[i] + values)
-            partners &= shared.any(axis=1)
-            shared, others = shared[partners], names[partners]
-            in_order = others > names[i]
-            x = np.where(in_order[:, None], values[i], values[partners])
-            y = np.where(in_order[:, None], values[partners], values[i])
-            means = [side.mean(axis=1, where=shared) for side in (x, y)]
-            dx, dy = x - means[0][:, None], y - means[1][:, None]
+    def reduce_tiles(key, rows):
+        left, right, _ = key
+        table = rows.pivot(index=["tile", "series"], columns="period", values="value")
+        tiles, names = (table.index.get_level_values(level).to_numpy() for level in (0, 1))
+        matrix, found = table.to_numpy(), []
+        for i in np.flatnonzero(tiles == left):
+            overlap = ~np.isnan(matrix[i] + matrix)
+            partners = (tiles == right) & overlap.any(axis=1)
+            if left == right:
+                partners &= names > names[i]
+            x, y = np.broadcast_arrays(matrix[i], matrix[partners])
+            shared = {"axis": 1, "where": overlap[partners]}
+            mean_x, mean_y = x.mean(**shared), y.mean(**shared)
+            dx, dy = x - mean_x[:, None], y - mean_y[:, None]
             found += zip(
-                [min(names[i], other) for other in others],
-                [max(names[i], other) for other in others],
-                shared.sum(axis=1),
-                *means,
-                *(product.sum(axis=1, where=shared) for product in (dx * dx, dy * dy, dx * dy)),
-                x.min(axis=1, where=shared, initial=np.inf),
-                x.max(axis=1, where=shared, initial=-np.inf),
-                y.min(axis=1, where=shared, initial=np.inf),
-                y.max(axis=1, where=shared, initial=-np.inf),
+                repeat(names[i]),
+                names[partners],
+                overlap[partners].sum(axis=1),
+                mean_x,
+                mean_y,
+                *(product.sum(**shared) for product in (dx * dx, dy * dy, dx * dy)),
+                *(side.min(**shared, initial=np.inf) for side in (x, y)),
+                *(side.max(**shared, initial=-np.inf) for side in (x, y)),
             )
         return pd.DataFrame(found)
 
-    def merged(product: str, first: str, second: str) -> str:
-        between_tiles = f"sum(n * {first} * {second}) - sum(n * {first}) * sum(n * {second}) / sum(n)"
-        return f"(sum({product}) + if(count(*) = 1, 0, {between_tiles}))"
+    return placed.groupBy("left", "right", "span").applyInPandas(reduce_tiles, _MOMENTS)
 
-    correlation = f"""if(min(min_x) < max(max_x) AND min(min_y) < max(max_y),
-        greatest(-1, least(1, try_divide(
-            {merged("xy", "mean_x", "mean_y")},
-            sqrt({merged("xx", "mean_x", "mean_x")} * {merged("yy", "mean_y", "mean_y")})))),
-        null)"""
-    return (
-        placed.groupBy("left", "right", "span")
-        .applyInPandas(tile_moments, _MOMENTS)
-        .groupBy("a", "b")
-        .agg(F.sum("n").alias("n"), F.expr(correlation).alias("correlation"))
-        .where(F.col("n") >= min_overlap)
-    )
+
+def _merged_correlation() -> str:
+    def product_sum(first: str, second: str) -> str:
+        a, b = f"mean_{first}", f"mean_{second}"
+        between_spans = f"sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n)"
+        return f"(sum({first}{second}) + if(count(*) = 1, 0, {between_spans}))"
+
+    scale = f"sqrt({product_sum('x', 'x')} * {product_sum('y', 'y')})"
+    return f"""if(min(min_x) < max(max_x) AND min(min_y) < max(max_y),
+        greatest(-1, least(1, try_divide({product_sum("x", "y")}, {scale}))), null)"""

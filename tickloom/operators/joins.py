@@ -1,4 +1,7 @@
-"""Joining a large table, in which one key may hold much of the rows, to one row per key."""
+"""Joining a large table, in which one key may hold much of the rows, to one row per key.
+
+All joins here are inner, left, semi or anti joins.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.ranges import shuffle_width
 from tickloom.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-HOT_KEYS = 1_000
-HOT_KEY_SAMPLE = 0.01
+
+# A key is hot if a sample of this share suggests that it has this many rows.
+SAMPLED_SHARE = 0.01
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
 
 # No fixed-width value takes more than this in a row, a wide decimal included.
 _BYTES_PER_VALUE = 24
@@ -20,39 +27,48 @@ _BYTES_PER_VALUE = 24
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that never sends a hot key's rows to one task.
-
-    The lookup is stored and measured. It is broadcast if it is small, and otherwise only the part
-    of it that belongs to the hottest keys is.
-    """
+    """Store and measure the lookup; broadcast it if it is small, and else salt the hot keys."""
     stored = materialize(lookup)
-    join = join_broadcast if fits_broadcast(stored) else join_around_hot_keys
+    join = join_broadcast if fits_broadcast(stored) else join_salted
     return join(rows, stored, keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of strings and fixed-width values is small enough for every executor."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    width = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({width}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    widths = [f"{_BYTES_PER_VALUE * len(table.columns)}L"] + [
+        f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"
+    ]
+    (size,) = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    return size <= MAX_BROADCAST_BYTES
 
 
 def join_broadcast(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """For a lookup that ``fits_broadcast``."""
+    """Only for a lookup that ``fits_broadcast``."""
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
-def join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join the rows of the ``HOT_KEYS`` most frequent keys where they lie, and shuffle the others.
+    """A shuffle join that deals the distinct rows of each hot key out to all tasks.
 
-    The keys are picked from a sample, which affects balance and never the result.
+    Hot keys are picked from a sample of ``rows``, or of a cheaper table ``like`` them. The pick
+    affects balance, never the result. Any beyond ``MAX_HOT_KEYS`` are left to Spark's skew join.
     """
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, 0).groupBy("key").count()
-    is_hot = key_hash.isin([row.key for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)])
-    hot = join_broadcast(rows.where(is_hot), lookup.where(is_hot), keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup, list(keys), how))
+    sample = (rows if like is None else like).select(key_hash.alias("key")).sample(SAMPLED_SHARE, 0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= MIN_HOT_ROWS * SAMPLED_SHARE)
+    hot = [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    n_salts = F.when(key_hash.isin(hot), shuffle_width(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -124,7 +124,8 @@ class Ordering:
             if depth
         ]
         block = Window.partitionBy(*self.keys, _RANGE).orderBy(*forwards)
-        return self._evaluate(blocks, reduce(DataFrame.union, margins), columns(block), rows.columns)
+        handed_on = reduce(DataFrame.union, margins)
+        return self._evaluate(blocks, handed_on, columns(block), rows.columns)
 
     def with_previous(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add ``previous_<name>`` from the row before; null in a key's first row."""
@@ -135,7 +136,7 @@ class Ordering:
         return self.look_around(rows, 1, 0, lagged)
 
     def _last_rows_before(self, blocks: DataFrame, depth: int, order: list[Column]) -> DataFrame:
-        """For each block, copies of the ``depth`` rows before it, even from several small blocks."""
+        """For each block, copies of the ``depth`` rows before it, from however many blocks."""
         tails = top_rows(blocks, [*self.keys, _RANGE], [part.desc() for part in order], depth)
         following = Window.partitionBy(*self.keys).orderBy(*order).rowsBetween(1, depth)
         needed_by = F.array_remove(F.collect_set(_RANGE).over(following), F.col(_RANGE))

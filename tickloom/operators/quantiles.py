@@ -25,11 +25,11 @@ def exact_quantiles(
     """Per key, the values at ascending positions ``ceil(n * q)`` of the integer column ``value``.
 
     The median of an even count is thus its lower middle value. A row counts ``weight`` times.
-    ``sums`` names SQL expressions to add up in the same pass. ``like`` may give a cheaper table with
-    a similar ``value`` column to sample from.
+    ``sums`` names SQL expressions to add up in the same pass. ``like`` may give a cheaper table
+    with a similar ``value`` column to sample from.
 
-    Spark's ``percentile`` holds a group's distinct values in one task's memory. This ranks them with
-    a blocked running count instead.
+    Spark's ``percentile`` holds a group's distinct values in one task's memory. This ranks them
+    with a blocked running count instead.
     """
     sums = sums or {}
     levels = rows.groupBy(*keys, value).agg(
@@ -43,7 +43,8 @@ def exact_quantiles(
         f"min(if(_rank * {q.denominator} >= _count * {q.numerator}, {value}, null)) AS {name}"
         for name, q in quantiles.items()
     ]
-    return ranked.groupBy(*keys).agg(*map(F.expr, picks), *(F.sum(name).alias(name) for name in sums))
+    totals = [f"sum({name}) AS {name}" for name in sums]
+    return ranked.groupBy(*keys).agg(*map(F.expr, picks + totals))
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:

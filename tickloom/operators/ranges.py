@@ -21,7 +21,7 @@ def range_number(like: DataFrame, order: Sequence[str], n_ranges: int | None = N
     a sample of ``like``, whose size depends on the number of ranges alone. They affect balance,
     never results, and become constants of the plan, so a retried task numbers its rows as before.
     """
-    cuts = _boundaries(like, order, n_ranges or _default_count(like.sparkSession))
+    cuts = _boundaries(like, order, n_ranges or shuffle_width(like.sparkSession))
     if len(np.unique(cuts[:, 0])) == len(cuts):
         # No value of the first expression fills a range, so the others need not be compared.
         value, table, table_type = f"({order[0]})", cuts[:, 0], "array<bigint>"
@@ -35,17 +35,18 @@ def range_number(like: DataFrame, order: Sequence[str], n_ranges: int | None = N
     )
 
 
-def _as_longs(order: Sequence[str]) -> str:
-    return ", ".join(f"bigint({part})" for part in order)
-
-
-def _default_count(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """Into how many pieces to cut a hot group, so that hashing them loads all tasks evenly."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = partitions or spark.conf.get("spark.sql.shuffle.partitions")
     tasks = max(int(partitions), spark.sparkContext.defaultParallelism)
     return min(tasks * RANGES_PER_PARTITION, MAX_RANGES)
 
 
+def _as_longs(order: Sequence[str]) -> str:
+    return ", ".join(f"bigint({part})" for part in order)
+
+
 def _boundaries(like: DataFrame, order: Sequence[str], n_ranges: int) -> np.ndarray:
     """Up to ``n_ranges - 1`` distinct positions in ascending order, one per row of the array."""
     fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(like.count(), 1))

@@ -16,10 +16,10 @@ _CHUNK_DECADES = 220
 def with_decaying_sum(
     rows: DataFrame, keys: Sequence[str], position: str, value: str, decay: float, name: str
 ) -> DataFrame:
-    """Add ``s[i] = decay * s[i - 1] + value[i]`` as ``name``, and ``s[i - 1]`` as ``previous_<name>``.
+    """Add ``s[i] = decay * s[i-1] + value[i]`` as ``name``, and ``s[i-1]`` as ``previous_<name>``.
 
     ``position`` numbers a key's rows consecutively from any start of at least 0, and ``value`` is a
-    SQL expression. The recurrence is ``decay^i`` times a plain running sum of ``value[j] / decay^j``.
+    SQL expression. The recurrence is ``decay^i`` times a running sum of ``value[j] / decay^j``.
     Those powers would overflow, so they restart in every chunk of a few thousand rows, and a chunk
     passes its total on to the two chunks in which it is still above zero in double precision.
     """

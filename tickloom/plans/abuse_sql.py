@@ -10,11 +10,13 @@ marked AS (
     SELECT *, NOT coalesce({continues}, false) AS opens
     FROM trades WINDOW w AS (PARTITION BY symbol ORDER BY agg_trade_id)),
 runs AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY symbol ORDER BY agg_trade_id) AS run FROM marked)"""
+    SELECT *, sum(opens::INT) OVER (PARTITION BY symbol ORDER BY agg_trade_id) AS run
+    FROM marked)"""
 
 
 _SAME_ORDER = """agg_trade_id = lag(agg_trade_id) OVER w + 1
-        AND trade_time_ms = lag(trade_time_ms) OVER w AND is_buyer_maker = lag(is_buyer_maker) OVER w"""
+        AND trade_time_ms = lag(trade_time_ms) OVER w
+        AND is_buyer_maker = lag(is_buyer_maker) OVER w"""
 TAKER_SWEEPS = f"""WITH {_runs(_SAME_ORDER)}
 SELECT symbol, min(agg_trade_id) AS first_id, max(agg_trade_id) AS last_id, trade_time,
     is_buyer_maker, count(DISTINCT price) AS n_levels, sum(quantity) AS volume,
@@ -22,7 +24,8 @@ SELECT symbol, min(agg_trade_id) AS first_id, max(agg_trade_id) AS last_id, trad
     (arg_max(price, agg_trade_id) - arg_min(price, agg_trade_id))::DECIMAL(19,8) AS price_move
 FROM runs GROUP BY symbol, run, trade_time, is_buyer_maker HAVING n_levels > 1"""
 
-_QUICK_REVERSAL = """quantity = lag(quantity) OVER w AND is_buyer_maker <> lag(is_buyer_maker) OVER w
+_QUICK_REVERSAL = """quantity = lag(quantity) OVER w
+        AND is_buyer_maker <> lag(is_buyer_maker) OVER w
         AND trade_time_ms - lag(trade_time_ms) OVER w BETWEEN 0 AND 10000"""
 PING_PONG_TRADES = f"""WITH {_runs(_QUICK_REVERSAL)}
 SELECT symbol, min(agg_trade_id) AS first_id, max(agg_trade_id) AS last_id, count(*) AS n_trades,
@@ -32,7 +35,8 @@ FROM runs GROUP BY symbol, run, quantity HAVING n_trades >= 4"""
 PRICE_SPIKES = f"""WITH {TRADES},
 recent AS (
     SELECT *, list_sort(list(price) OVER (
-        PARTITION BY symbol ORDER BY agg_trade_id ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING)) AS past
+        PARTITION BY symbol ORDER BY agg_trade_id ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING
+    )) AS past
     FROM trades)
 SELECT symbol, agg_trade_id, trade_time, price, past[6] AS median_price,
     (price - median_price)::DOUBLE / median_price::DOUBLE AS deviation
@@ -55,7 +59,8 @@ spans AS (
         list_sort(list(price))[(count(*) + 1) // 2] AS price, sum(quantity) AS volume
     FROM placed GROUP BY 1, 2, 3)
 SELECT symbol, make_timestamp(p * 300000000) AS period_start, b.price AS before_price,
-    k.price AS peak_price, a.price AS after_price, b.volume AS before_volume, k.volume AS peak_volume
+    k.price AS peak_price, a.price AS after_price, b.volume AS before_volume,
+    k.volume AS peak_volume
 FROM spans b JOIN spans k USING (symbol, p) JOIN spans a USING (symbol, p)
 WHERE b.side = -1 AND k.side = 0 AND a.side = 1
     AND k.price >= 1.05 * greatest(b.price, a.price)::DECIMAL(25,8)"""

@@ -41,8 +41,8 @@ SELECT stream_type, payload_key,
         THEN 'number' ELSE lower(kind) END AS json_kind,
     count(*) AS n_frames, make_timestamp(min(us)) AS first_seen_at,
     make_timestamp(max(us)) AS last_seen_at,
-    EXISTS (FROM contract_fields WHERE route = stream_type AND payload_key IN (wire_key, field_name))
-        AS in_contract
+    EXISTS (FROM contract_fields
+        WHERE route = stream_type AND payload_key IN (wire_key, field_name)) AS in_contract
 FROM members GROUP BY stream_type, payload_key, json_kind"""
 
 ACCEPTED_FRAME_WARNINGS = f"""WITH {VALIDATED},

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.ingest import backfill, counters, envelopes, quarantine, routing, subscriptions, validation
+from tickloom.ingest import (
+    backfill,
+    counters,
+    envelopes,
+    quarantine,
+    routing,
+    subscriptions,
+    validation,
+)
 from tickloom.ingest.envelopes import EnvelopeSettings
 from tickloom.plans import inputs
 from tickloom.sources.tables import COLLECTORS, FRAMES

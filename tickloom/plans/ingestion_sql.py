@@ -6,8 +6,8 @@ FRAMES_ROUTE = f"WITH {ROUTED} SELECT seq, stream_name, stream_type, route FROM
 
 TRADES_VALIDATE = f"""WITH {VALIDATED}
 SELECT seq, event_type, event_time_ms, symbol, agg_trade_id, price, quantity, first_trade_id,
-    last_trade_id, trade_time_ms, is_buyer_maker, make_timestamp(trade_time_ms * 1000) AS trade_time,
-    notional, dedup_key
+    last_trade_id, trade_time_ms, is_buyer_maker,
+    make_timestamp(trade_time_ms * 1000) AS trade_time, notional, dedup_key
 FROM accepted WHERE route = 'aggTrade'"""
 
 QUOTES_VALIDATE = f"""WITH {VALIDATED}
@@ -65,7 +65,8 @@ QUALIFY reasons IS NULL AND processed % 100 = 0"""
 
 
 def _entries(comma_list: str) -> str:
-    stripped = rf"[regexp_replace(e, '^\s+|\s+$', '', 'g') FOR e IN string_split({comma_list}, ',')]"
+    pieces = f"string_split({comma_list}, ',')"
+    stripped = rf"[regexp_replace(e, '^\s+|\s+$', '', 'g') FOR e IN {pieces}]"
     return f"[e FOR e IN {stripped} IF e <> '']"
 
 

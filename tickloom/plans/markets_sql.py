@@ -64,7 +64,8 @@ SELECT symbol, count(*) AS n_minutes, if(min(x) < max(x), regr_slope(y, x), NULL
 FROM observed GROUP BY symbol HAVING count(*) >= 10"""
 
 QUOTE_SNAPSHOTS = f"""WITH {STANDING},
-grid AS (SELECT DISTINCT symbol, (us // 60000000 + unnest(range(17))) * 60000000 AS tick FROM quotes)
+grid AS (
+    SELECT DISTINCT symbol, (us // 60000000 + unnest(range(17))) * 60000000 AS tick FROM quotes)
 SELECT symbol, make_timestamp(tick) AS snapshot_at, update_id, bid_price, ask_price,
     mid AS mid_price, (tick - us) / 1e3 AS age_ms
 FROM (SELECT q.*, tick FROM grid ASOF JOIN standing q ON grid.symbol = q.symbol AND tick >= us)
@@ -88,7 +89,8 @@ steps AS (
     FROM quotes QUALIFY was IS NOT NULL)
 SELECT symbol, {period("us", 60)} AS minute_start, count(*) AS n_steps,
     sum(if(bid_price >= was.bid, bid_qty, 0) - if(bid_price <= was.bid, was.bids, 0)
-        - if(ask_price <= was.ask, ask_qty, 0) + if(ask_price >= was.ask, was.asks, 0)) AS imbalance,
+        - if(ask_price <= was.ask, ask_qty, 0) + if(ask_price >= was.ask, was.asks, 0)
+    ) AS imbalance,
     count(*) FILTER (bid_price <> was.bid OR ask_price <> was.ask) AS n_price_changes
 FROM steps GROUP BY 1, 2"""
 
@@ -121,7 +123,8 @@ falls AS (
     SELECT symbol, hour_start, max((peak - mid)::DOUBLE / peak::DOUBLE) AS max_drawdown
     FROM peaks GROUP BY ALL),
 moves AS (
-    SELECT symbol, date_trunc('hour', start) AS hour_start, count(*) AS n, sqrt(sum(r * r)) AS volatility
+    SELECT symbol, date_trunc('hour', start) AS hour_start, count(*) AS n,
+        sqrt(sum(r * r)) AS volatility
     FROM returns GROUP BY 1, 2)
 SELECT symbol, hour_start, coalesce(n, 0) AS n_returns, volatility, max_drawdown
 FROM falls LEFT JOIN moves USING (symbol, hour_start)"""
@@ -174,7 +177,8 @@ walks AS (
     WHERE hops < (SELECT count(*) FROM instruments)),
 depths AS (SELECT hour_start, asset, min(hops) AS hops FROM walks GROUP BY ALL),
 parents AS MATERIALIZED (
-    SELECT c.* FROM conversions c JOIN depths d ON d.hour_start = c.hour_start AND d.asset = c.target
+    SELECT c.* FROM conversions c
+        JOIN depths d ON d.hour_start = c.hour_start AND d.asset = c.target
     WHERE c.asset <> 'UNDA'
     QUALIFY row_number() OVER (PARTITION BY c.hour_start, c.asset ORDER BY hops, symbol) = 1),
 valued AS (

@@ -4,7 +4,8 @@ from tickloom.plans.shared_sql import period
 
 
 def _value(key: str, kinds: str = "'VARCHAR'", sql_type: str = "VARCHAR") -> str:
-    text = f"if(json_type(line, '$.{key}') IN ({kinds}), json_extract_string(line, '$.{key}'), NULL)"
+    member = f"line, '$.{key}'"
+    text = f"if(json_type({member}) IN ({kinds}), json_extract_string({member}), NULL)"
     return f"TRY_CAST({text} AS {sql_type})"
 
 
@@ -47,13 +48,14 @@ ended AS (
     FROM runs WINDOW later AS (PARTITION BY correlation_id ORDER BY place DESC))
 SELECT correlation_id, arg_min(line_id, place) AS first_line_id, min(logged_at) AS down_at, up_at,
     (epoch_us(up_at) - epoch_us(min(logged_at))) / 1e6 AS down_s, count(*) AS n_attempts,
-    count(*) FILTER (attempt IS NULL OR delay_seconds IS DISTINCT FROM least(pow(2, attempt - 1), 60))
-        AS n_off_policy
+    count(*) FILTER (attempt IS NULL
+        OR delay_seconds IS DISTINCT FROM least(pow(2, attempt - 1), 60)) AS n_off_policy
 FROM ended WHERE is_drop GROUP BY correlation_id, up_place, up_at"""
 
 HEARTBEAT_THROUGHPUT = f"""WITH {_LINES},
 steps AS (
-    SELECT collector_id, epoch_us(logged_at) AS us, processed - lag(processed) OVER w AS more_processed,
+    SELECT collector_id, epoch_us(logged_at) AS us,
+        processed - lag(processed) OVER w AS more_processed,
         failed - lag(failed) OVER w AS more_failed, us - epoch_us(lag(logged_at) OVER w) AS elapsed
     FROM runs WHERE message = 'heartbeat' AND processed IS NOT NULL AND failed IS NOT NULL
     WINDOW w AS (PARTITION BY correlation_id ORDER BY place))

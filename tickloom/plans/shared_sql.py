@@ -102,11 +102,13 @@ converted AS (
         CASE WHEN json_kind IN ('NULL', 'ARRAY', 'OBJECT') THEN false
             WHEN kind = 'string' THEN json_kind = 'VARCHAR'
             WHEN json_kind = 'BOOLEAN' THEN kind <> 'decimal'
-            WHEN kind = 'boolean' THEN if(is_number, coalesce(number IN (0, 1), false), lower(text) IN
-                ('true', 't', 'yes', 'y', 'on', '1', 'false', 'f', 'no', 'n', 'off', '0'))
+            WHEN kind = 'boolean' THEN if(is_number, coalesce(number IN (0, 1), false),
+                lower(text) IN ('true', 't', 'yes', 'y', 'on', '1',
+                    'false', 'f', 'no', 'n', 'off', '0'))
             WHEN is_number THEN kind = 'decimal' OR coalesce(number = trunc(number), true)
             WHEN kind = 'bigint' THEN regexp_full_match(text, ' *[+-]?\d+(\.0+)? *')
-            ELSE regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') END AS converts,
+            ELSE regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        END AS converts,
         CASE kind WHEN 'bigint' THEN TRY_CAST(number AS BIGINT) IS NOT NULL
             WHEN 'decimal' THEN number = round(number, 8) AND abs(trunc(number)) < pow(10, digits)
             ELSE true END AS fits

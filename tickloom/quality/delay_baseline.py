@@ -39,7 +39,7 @@ def clipped_delay_baseline(
     delay = times.delivery_delay().alias("delay")
     histogram = materialize(trade_ticks.groupBy("symbol", delay).agg(F.count("*").alias("n")))
     start = checkpoint(_moments(histogram).selectExpr("*", "n_kept AS n_rows", "0 AS n_rounds"))
-    join = joins.join_broadcast if joins.fits_broadcast(start) else joins.join_around_hot_keys
+    join = joins.join_broadcast if joins.fits_broadcast(start) else joins.join_salted
     is_small, reach = F.col("n_delays") <= max_delays_in_one_task, deviations * _SLACK
 
     # What is kept is always an interval, so one row per symbol is all the state there is.

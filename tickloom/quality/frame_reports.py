@@ -36,7 +36,7 @@ def route_counts(frames: DataFrame) -> DataFrame:
 def reject_reason_counts(frames: DataFrame) -> DataFrame:
     """Per collector and reason: the frames that carry it, and those that fail for it alone."""
     reasons = validation.validate_frames(frames).selectExpr(
-        "collector_id", "seq", "arrived_at", "size(reasons) = 1 AS sole", "explode(reasons) AS reason"
+        "*", "size(reasons) = 1 AS sole", "explode(reasons) AS reason"
     )
     return reasons.groupBy("collector_id", "reason").agg(
         F.count("*").alias("n_frames"),

@@ -27,10 +27,9 @@ def hourly_ingest_lag(events: DataFrame) -> DataFrame:
     """Exact quantiles of the ingest lag of stored trades, per source and hour."""
     lags = events.where(
         f"event_type = '{TRADE.stream_type}' AND source IS NOT NULL AND occurred_at IS NOT NULL"
-    ).select(
-        "source", times.period_start("ingested_at", times.HOUR).alias("hour"), ingest_lag().alias("lag")
-    )
-    summary = exact_quantiles(lags, ["source", "hour"], "lag", _LAG_QUANTILES, sums={"n_events": "1"})
+    ).withColumns({"hour": times.period_start("ingested_at", times.HOUR), "lag": ingest_lag()})
+    key = ["source", "hour"]
+    summary = exact_quantiles(lags, key, "lag", _LAG_QUANTILES, sums={"n_events": "1"})
     return summary.select(
         "source",
         times.hour_key("hour").alias("hour_key"),

@@ -29,7 +29,7 @@ def hourly_event_sketches(trade_ticks: DataFrame, quote_ticks: DataFrame) -> Dat
 
 
 def distinct_event_estimates(sketches: DataFrame) -> DataFrame:
-    """Rows and estimated distinct events per hour, per day and for ``all``, from hourly sketches."""
+    """Rows and estimated distinct events per hour, per day and in ``all``, from hourly sketches."""
     periods = F.array(
         times.hour_key("hour_start"), times.utc_date("hour_start").cast("string"), F.lit("all")
     )

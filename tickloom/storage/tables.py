@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tickloom.storage.folders import child
+from tickloom.storage import folders
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -41,12 +41,25 @@ def write_table(
 
     A rerun replaces that table and leaves the rest of the folder alone.
     """
-    path = child(folder, name)
+    path = claim_table(rows.sparkSession, folder, name)
     writer = table_writer(rows, partition_by, sort_by)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def claim_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that may be replaced: a new one, or one that was claimed here before.
+
+    A mistyped output folder thus fails the job rather than costing someone else their data.
+    """
+    path, claim = folders.child(folder, name), folders.child(folder, "_tables", name)
+    if not folders.exists(spark, claim):
+        if folders.exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier batch job")
+        folders.create_marker(spark, claim)
+    return path
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows while several outputs are written from them. Lost blocks are recomputed."""

@@ -44,7 +44,7 @@ def with_violations(events: DataFrame) -> DataFrame:
 
 
 def check_envelopes(events: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``sound_envelopes`` and ``broken_envelopes``; return the latter with their violations."""
+    """Write ``sound_envelopes`` and ``broken_envelopes``; return the latter, with violations."""
     checked = with_violations(events)
     sound = checked.where("violations = ''").select(*ENVELOPE_COLUMNS)
     _, broken = run_together(
@@ -56,7 +56,7 @@ def check_envelopes(events: DataFrame, output_dir: str) -> DataFrame:
 
 
 def audit_event_ids(events: DataFrame) -> DataFrame:
-    """The envelopes whose id is a ``mismatch`` or ``unverifiable``; a replay would land them twice."""
+    """The envelopes whose id is a ``mismatch`` or ``unverifiable``, and so not replay-safe."""
     expected = identity.event_id(F.col("event_type"), F.col("dedup_key"), F.col("schema_version"))
     return (
         inspect_payloads(events)

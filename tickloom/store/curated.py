@@ -21,11 +21,12 @@ FIRST_LOAD = "initial"
 
 _TRADE_SCHEMA = f"""symbol string, agg_trade_id bigint, seq bigint, price {prices.PRICE},
     quantity {prices.QUANTITY}, is_buyer_maker boolean, trade_time timestamp, hour_key string,
-    notional {prices.NOTIONAL}, dedup_key string, event_id string, n_copies bigint, load_id string"""
+    notional {prices.NOTIONAL}, dedup_key string, event_id string, n_copies bigint,
+    load_id string"""
 
 
 def curated_trades(trade_ticks: DataFrame) -> DataFrame:
-    """Each trade's first copy by ``seq``, with event time, notional, ids and its number of copies."""
+    """Each trade's first copy by ``seq``, with event time, notional, ids and number of copies."""
     return first_copies(trade_ticks, TRADE.key, count_as="n_copies").select(
         *TRADE.key,
         "seq",
@@ -68,7 +69,8 @@ def write_trades(trade_ticks: DataFrame, output_dir: str) -> DataFrame:
 
 def write_quotes(quote_ticks: DataFrame, output_dir: str) -> DataFrame:
     """Build the quote table anew and return it."""
-    return write_table(curated_quotes(quote_ticks), output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key)
+    quotes = curated_quotes(quote_ticks)
+    return write_table(quotes, output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key)
 
 
 def has_trades(spark: SparkSession, output_dir: str) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.ingest.envelopes import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from tickloom.storage.folders import child
-from tickloom.storage.tables import table_writer
+from tickloom.storage.tables import claim_table, table_writer
 
 DEFAULT_PREFIX = "Events"
 
@@ -30,16 +30,18 @@ def write_hourly_files(envelopes: DataFrame, base_dir: str, prefix: str = DEFAUL
         {"payload": F.parse_json("payload"), "hour_key": times.hour_key("ingested_at")}
     )
     writer = table_writer(lines, ["hour_key"]).options(**_WRITE_OPTIONS)
-    writer.json(child(base_dir, prefix), mode="overwrite")
+    writer.json(claim_table(envelopes.sparkSession, base_dir, prefix), mode="overwrite")
 
 
-def read_hourly_files(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def read_hourly_files(
+    spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
     return spark.read.json(child(base_dir, prefix), _LINE_SCHEMA, mode="FAILFAST")
 
 
 def manifest(events: DataFrame) -> DataFrame:
     """Per hour and event type: lines, distinct ids and keys, and the span of times."""
-    # An id belongs to one key, so distinct ids add up over keys. That saves a second distinct count.
+    # An id belongs to one key, so distinct ids add up over keys, which saves a second such count.
     per_key = events.groupBy("hour_key", "event_type", "partition_key").agg(
         F.count("*").alias("n_events"),
         F.count_distinct("event_id").alias("n_ids"),

@@ -1,8 +1,8 @@
 """A copy of the event store for consumers that follow one symbol.
 
 Keys may be empty, very long or differ by case alone, which folder names cannot express. Events are
-therefore filed under a hash bucket of the key and sorted by key within each file: a reader opens one
-bucket, and Parquet statistics skip the other keys in it.
+therefore filed under a hash bucket of the key and sorted by key within each file: a reader opens
+one bucket, and Parquet statistics skip the other keys in it.
 """
 
 from __future__ import annotations

@@ -11,7 +11,9 @@ from tickloom.operators.dedup import top_rows
 from tickloom.store.rebuild import earliest_copies, validate_events
 
 
-def reconcile_events(events: DataFrame, trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
+def reconcile_events(
+    events: DataFrame, trade_ticks: DataFrame, quote_ticks: DataFrame
+) -> DataFrame:
     """Count events per stream type and hour by how the two sides compare.
 
     An event's first tick is set against its earliest valid envelope. It is matching or differing

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``seq``, emitted once, in the batch that first holds the key.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies within a batch. This is an aggregate
+    ``dropDuplicates`` would keep any one of the copies within a batch. This is an aggregate
     in update mode instead. A key is new while the first and the latest batch that held it are the
     same, and a batch's timestamp is kept in the checkpoint, so a retry decides alike.
     """
     values = [name for name in stream.columns if name not in keys]
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*keys).agg(
         *(F.min_by(name, "seq").alias(name) for name in values),
         (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
     )

@@ -25,7 +25,7 @@ RAMP_SPANS = {"before": (-8, -3), "peak": (0, 0), "after": (3, 8)}
 def price_spikes(
     trade_ticks: DataFrame, history: int = 11, tolerance: Decimal = Decimal("0.03")
 ) -> DataFrame:
-    """Trades priced more than ``tolerance`` away from the median of the ``history`` trades before."""
+    """Trades priced over ``tolerance`` away from the median of the ``history`` trades before."""
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         return {f"back_{n}": F.lag("price", n).over(window) for n in range(1, history + 1)}
@@ -61,7 +61,7 @@ def trades_outside_quotes(
     trades = distinct_trades(trade_ticks, "arrived_at", "price")
     quotes = tradable_quotes(quote_ticks, "arrived_at")
     return (
-        aggregate_nearby(trades, quotes, ["symbol"], ARRIVAL, (-reach, reach), folds)
+        aggregate_nearby(trades, quotes, ["symbol"], ARRIVAL, (-reach, reach), folds, trade_ticks)
         .where("price < lowest_bid OR price > highest_ask")
         .selectExpr(
             *TRADE.key,
@@ -75,8 +75,8 @@ def trades_outside_quotes(
 def price_ramp_reversals(trade_ticks: DataFrame, rise: Decimal = Decimal("1.05")) -> DataFrame:
     """Five-minute periods whose median price is ``rise`` times that of the half hours around them.
 
-    Every trade belongs to thirteen spans, so exact medians are taken only for the few periods that a
-    cheaper bound cannot rule out.
+    Every trade belongs to thirteen spans, so exact medians are taken only for the few periods that
+    a cheaper bound cannot rule out.
     """
     units = prices.price_units("price").alias("units")
     period = times.period_number(times.trade_time(), RAMP_PERIOD).alias("period")
@@ -113,8 +113,9 @@ def _candidate_spans(levels: DataFrame, rise: Decimal) -> DataFrame:
     against those cannot stand out against the span.
     """
     medians = exact_quantiles(levels, ["symbol", "period"], "units", {"median": MEDIAN}, "n_trades")
+    median_price = prices.price_of_units(F.col("median"))
     bounds = {
-        f"{span}_price": prices.price_of_units(F.min("median").over(by_period().rangeBetween(*ends)))
+        f"{span}_price": F.min(median_price).over(by_period().rangeBetween(*ends))
         for span, ends in RAMP_SPANS.items()
     }
     offsets = ", ".join(
@@ -125,8 +126,8 @@ def _candidate_spans(levels: DataFrame, rise: Decimal) -> DataFrame:
     return (
         medians.withColumns(bounds)
         .where(_stands_out(rise))
-        .selectExpr("symbol", "period AS peak_period", f"inline(array({offsets})) AS (span, offset)")
-        .selectExpr("symbol", "peak_period", "span", "peak_period + offset AS period")
+        .selectExpr("symbol", "period", f"inline(array({offsets})) AS (span, offset)")
+        .selectExpr("symbol", "period AS peak_period", "span", "period + offset AS period")
     )
 
 
