@@ -11,6 +11,7 @@ from tests import rows
 from tests.rows import frame, trade_message
 from tickloom import cli
 from tickloom.plans.catalog import PLANS
+from tickloom.sources.live_feed import feed_addresses
 from tickloom.sources.tables import FRAMES
 from tickloom.streaming.trading import LiveBars
 
@@ -44,11 +45,12 @@ def test_without_an_output_folder_a_job_shows_a_preview(run, awkward_dir):
     assert "malformed_json" in run(f"run route_counts --data {awkward_dir}")
 
 
-def test_backfill_stores_its_control_totals(spark, run, tmp_path):
+def test_backfill_stores_its_totals_and_feeds_further_jobs(spark, run, tmp_path):
     rows.land(tmp_path / "in", FRAMES, [frame(1, trade_message()), frame(2, "")])
     assert "2025-01-31T22" in run(f"backfill --input {tmp_path}/in --output {tmp_path}/out")
     totals = spark.read.parquet(f"{tmp_path}/out/control_totals")
     assert rows.values(totals, "n_trades", "n_rejected") == [(1, 1)]
+    assert "10.50000000" in run(f"run trade_bars --data {tmp_path}/out")
 
 
 def test_the_service_resumes_logs_json_and_feeds_further_streams(spark, run, tmp_path):
@@ -57,7 +59,7 @@ def test_the_service_resumes_logs_json_and_feeds_further_streams(spark, run, tmp
         batch = [frame(start, trade_message(a=start, p=price)), frame(start + 10, "")]
         rows.land(tmp_path / "in", FRAMES, batch)
         printed = run(f"--correlation-id start-{start} ingest --input {tmp_path}/in {folders}")
-        run(f"stream trade_bars --input {tmp_path}/out/trades --output {tmp_path}/bars")
+        run(f"stream trade_bars --data {tmp_path}/out --output {tmp_path}/bars")
 
     (beat,) = (json.loads(line) for line in printed.splitlines() if '"heartbeat"' in line)
     assert (beat["correlation_id"], beat["processed"], beat["failed"]) == ("start-1", 2, 2)
@@ -65,6 +67,9 @@ def test_the_service_resumes_logs_json_and_feeds_further_streams(spark, run, tmp
     assert rows.values(bars, "open_price", "close_price", "n_trades") == [(5, 7, 2)]
 
 
-def test_a_stream_needs_all_its_inputs(run, tmp_path):
-    with pytest.raises(SystemExit, match="trade_ticks and quote_ticks"):
-        run(f"stream trade_quote_join --input {tmp_path} --output {tmp_path}")
+def test_a_single_collector_needs_no_table(run, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "capture_feed", lambda fleet, _: feed_addresses(fleet).first().url)
+    printed = run(f"capture --data {tmp_path} --url wss://feed.invalid --symbols ABC")
+    assert "wss://feed.invalid?streams=abc@aggTrade/abc@bookTicker" in printed
+    with pytest.raises(SystemExit, match="go together"):
+        run(f"capture --data {tmp_path} --symbols ABC")

@@ -66,7 +66,7 @@ def test_backfill_keeps_first_copies_files_them_by_hour_and_can_be_rerun(spark,
             ("2025-01-31T22", 3, 1, 1, 0, 1, Decimal(0)),
             ("2025-01-31T23", 2, 1, 0, 1, 0, Decimal(21)),
         ]
-        trades = spark.read.parquet(f"{tmp_path}/out/trades/hour_key=2025-01-31T22")
+        trades = spark.read.parquet(f"{tmp_path}/out/trade_ticks.parquet/hour_key=2025-01-31T22")
         assert rows.values(trades, "seq", "price") == [(2, Decimal("10.5"))]
         rejects = spark.read.parquet(f"{tmp_path}/out/rejects")
         assert rows.values(rejects, "seq", "reasons", "raw") == [
@@ -88,7 +88,8 @@ def test_heartbeats_count_each_run_on_its_own(spark):
 
 def test_redrive_releases_microsecond_trades_and_keeps_every_other_reject(spark, tmp_path):
     micros = START_MS * 1000 + 999
-    remaining = [trade_message(T=START_MS // 1000), trade_message(T=micros, p="0"), None]
+    remaining = [trade_message(T=START_MS // 1000), trade_message(T=-(2**63))]
+    remaining += [trade_message(T=micros, p="0"), None]
     frames = rows.frames_of(spark, trade_message(), trade_message(T=micros), *remaining)
     rejects = quarantine.quarantine_rejects(frames, tmp_path)
 

@@ -188,7 +188,7 @@ def test_correlations_do_not_depend_on_the_tiling(spark, tile):
     random = Random(14)
     series = {
         name: {period: random.gauss(0, 1) for period in random.sample(range(-10, 30), count)}
-        for name, count in zip(["", "a", "b", "c", "Ｚ", "𝒳", "few"], [30, 40, 25, 20, 30, 30, 3])
+        for name, count in {"": 30, "a": 40, "a\0": 25, "c": 20, "Ｚ": 30, "𝒳": 30, "z": 3}.items()
     }
     series["flat"] = dict.fromkeys(range(30), 0.1)
     data = [(name, period, x) for name, xs in series.items() for period, x in xs.items()]

@@ -14,9 +14,10 @@ from tests.compare import assert_matches_sql, duckdb_over
 from tests.rows import at, frame, quote_message, trade, trade_message
 from tickloom.plans import streams, streams_sql
 from tickloom.plans.shared_sql import ENVELOPES
-from tickloom.sources.streams import file_stream, replay_in_order
+from tickloom.sources.streams import replay_in_order
 from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.storage import folders
+from tickloom.streaming.event_files import HourlyEventFiles
 from tickloom.streaming.gap_tracker import GapTracker
 from tickloom.streaming.ingest_service import IngestService, InterruptedService
 from tickloom.streaming.landing import EventLanding, WatermarkedTradeDedup
@@ -31,16 +32,16 @@ class Feed:
     """Landing folders for a job, which is started anew on every run and takes a file per batch."""
 
     def __init__(self, spark, folder, job_class):
-        self._spark, self._folder = spark, folder
+        self._folder = folder
         self.job = job_class(spark, folder / "job")
 
     def land(self, *batches, table=None) -> Feed:
         table = table or self.job.inputs[0]
-        rows.land(self._folder / table.name, table, *batches)
+        rows.land(self._folder / table.stored_name, table, *batches)
         return self
 
     def streams(self):
-        return [file_stream(self._spark, t, self._folder / t.name, 1) for t in self.job.inputs]
+        return self.job.streams_in(self._folder, files_per_batch=1)
 
     def run(self):
         return self.job.drain(*self.streams())
@@ -129,6 +130,17 @@ def test_a_restart_completes_a_half_written_batch_and_rereads_nothing_else(spark
     assert (counters["correlation_id"], counters["received"]) == (feed.job.correlation_id, 4)
 
 
+def test_hourly_files_grow_across_restarts_without_repeating_a_line(spark, tmp_path):
+    feed = Feed(spark, tmp_path, HourlyEventFiles)
+    feed.land([frame(1, trade_message(), 0.000001), frame(2, "")]).run()
+    lines = feed.land([frame(3, quote_message(), 1), frame(4, trade_message(), 3_600)]).run()
+    assert rows.values(lines, "hour_key", "ingested_at") == [
+        ("2025-01-31T22", at(0.000001)),
+        ("2025-01-31T22", at(1)),
+        ("2025-01-31T23", at(3_600)),
+    ]
+
+
 def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, None)])
     feed.run()

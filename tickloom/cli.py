@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import identity
 from tickloom.ingest.backfill import backfill
@@ -22,7 +22,7 @@ from tickloom.session import build_session
 from tickloom.sources.connection import ENVIRONMENTS, ConnectionPolicy
 from tickloom.sources.live_feed import Capture, capture_feed
 from tickloom.sources.streams import file_stream
-from tickloom.sources.tables import COLLECTORS
+from tickloom.sources.tables import COLLECTORS, FRAMES
 from tickloom.storage.scratch import temporary_stages
 from tickloom.storage.tables import write_table
 from tickloom.streaming.ingest_service import IngestService
@@ -80,16 +80,13 @@ def run_ingest(options: argparse.Namespace) -> None:
         options.correlation_id,
     )
     logger.info(lines.STARTING, extra={"fields": {"url": options.input}})
-    _follow(service, [options.input], options)
+    _follow(service, [file_stream(spark, FRAMES, options.input, options.files_per_batch)], options)
 
 
 def run_stream(options: argparse.Namespace) -> None:
-    """Run another streaming job on landing folders, resuming where it stopped."""
-    job_class = STREAMS[options.job]
-    if len(options.input) != len(job_class.inputs):
-        tables = " and ".join(table.name for table in job_class.inputs)
-        raise SystemExit(f"{options.job} needs one --input each for {tables}")
-    _follow(job_class(_session(options), options.output), options.input, options)
+    """Follow a folder of growing tables with another streaming job, resuming where it stopped."""
+    job = STREAMS[options.job](_session(options), options.output)
+    _follow(job, job.streams_in(options.data, options.files_per_batch), options)
 
 
 def run_capture(options: argparse.Namespace) -> None:
@@ -97,17 +94,25 @@ def run_capture(options: argparse.Namespace) -> None:
     policy = ConnectionPolicy(
         options.ping_interval, options.ping_timeout, options.first_delay, options.longest_delay
     )
-    collectors = COLLECTORS.read(_session(options), options.data)
+    collectors = _collectors(options)
     capture = Capture(options.data, until=time.time() + options.seconds, policy=policy)
     n_frames = capture_feed(collectors, capture)
     logger.info("capture finished", extra={"fields": {"n_frames": n_frames}})
 
 
-def _follow(job: StreamJob, paths: Sequence[str], options: argparse.Namespace) -> None:
-    streams = [
-        file_stream(job.spark, table, path, options.files_per_batch)
-        for table, path in zip(job.inputs, paths)
-    ]
+def _collectors(options: argparse.Namespace) -> DataFrame:
+    """The one collector that the options describe, or else the fleet in the stored table."""
+    if bool(options.url) != bool(options.symbols):
+        raise SystemExit("--url and --symbols go together")
+    spark = _session(options)
+    if not options.url:
+        return COLLECTORS.read(spark, options.data)
+    names = (options.service_name, options.environment)
+    subscription = (options.url, options.symbols, options.stream_types)
+    return spark.createDataFrame([(1, *names, *subscription)], COLLECTORS.schema)
+
+
+def _follow(job: StreamJob, streams: Sequence[DataFrame], options: argparse.Namespace) -> None:
     query = job.start(*streams, interval=options.interval)
     try:
         ProgressLog(job.spark, job.folder, options.correlation_id).follow(query)
@@ -171,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add_command("stream", run_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--input", required=True, action="append", help="a folder per input table")
+    stream.add_argument("--data", required=True, help="the folder of input tables")
     stream.add_argument("--output", required=True, help="the folder for results and the checkpoint")
 
     for follower in (ingest, stream):
@@ -179,7 +184,10 @@ def _parser() -> argparse.ArgumentParser:
         follower.add_argument("--files-per-batch", type=int, help="default: sized to the cores")
 
     capture, policy = add_command("capture", run_capture), ConnectionPolicy()
-    capture.add_argument("--data", required=True, help="holds collectors, and receives frames")
+    capture.add_argument("--data", required=True, help="the folder for frames and service_logs")
+    capture.add_argument("--url", help="the feed's address; default: use the collectors table")
+    capture.add_argument("--symbols", help="a comma list, to go with --url")
+    capture.add_argument("--stream-types", help="a comma list; default: trades and best quotes")
     capture.add_argument("--seconds", type=float, default=float("inf"), help="default: no end")
     capture.add_argument("--ping-interval", type=float, default=policy.ping_interval_s)
     capture.add_argument("--ping-timeout", type=float, default=policy.ping_timeout_s)

@@ -18,7 +18,7 @@ CLOCK_TOLERANCE = 60 * SECOND
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def period_number(time: Column | str, width: int) -> Column:

@@ -13,13 +13,13 @@ from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.ingest.validation import ORIGIN_COLUMNS
 from tickloom.operators.dedup import top_rows
 from tickloom.operators.projection import on_all_cores
-from tickloom.sources.tables import FRAMES
+from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS, Table
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, write_table
 
 
 def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Write ``trades``, ``quotes`` and ``rejects`` into ``output_dir``; a rerun replaces them.
+    """Write the two tick tables and ``rejects`` into ``output_dir``; a rerun replaces them.
 
     Of each event the frame with the lowest ``seq`` is kept. Trades are filed by the hour in which
     they traded, quotes by the hour in which they arrived. Returns control totals per arrival hour,
@@ -28,16 +28,16 @@ def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame
     frames = on_all_cores(FRAMES.read_path(spark, input_path), "seq")
     validated = materialize(validation.without_accepted_text(validation.validate_frames(frames)))
 
-    def write_hourly(events: DataFrame, name: str, time: str) -> DataFrame:
+    def write_hourly(events: DataFrame, table: Table, time: str) -> DataFrame:
         filed = events.withColumn("hour_key", times.hour_key(time))
-        return write_table(filed, output_dir, name, ["hour_key"], ["symbol"])
+        return write_table(filed, output_dir, table.stored_name, ["hour_key"], ["symbol"])
 
     trades = validation.accepted_trades(_first_frames(validated, TRADE), *ORIGIN_COLUMNS)
     quotes = validation.accepted_quotes(_first_frames(validated, QUOTE), *ORIGIN_COLUMNS)
     written = run_together(
         spark,
-        lambda: write_hourly(trades, "trades", "trade_time"),
-        lambda: write_hourly(quotes, "quotes", "arrived_at"),
+        lambda: write_hourly(trades, TRADE_TICKS, "trade_time"),
+        lambda: write_hourly(quotes, QUOTE_TICKS, "arrived_at"),
         lambda: write_table(validation.rejected_frames(validated), output_dir, "rejects"),
     )
     return _control_totals(validated, *written)

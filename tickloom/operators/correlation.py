@@ -21,7 +21,7 @@ from tickloom.storage.scratch import checkpoint
 SERIES_PER_TILE = 256
 PERIODS_PER_TILE = 2_048
 
-_MOMENTS = """x string, y string, n bigint, mean_x double, mean_y double, xx double, yy double,
+_MOMENTS = """x binary, y binary, n bigint, mean_x double, mean_y double, xx double, yy double,
     xy double, min_x double, min_y double, max_x double, max_y double"""
 
 
@@ -36,7 +36,8 @@ def pairwise_correlations(
     ``points`` has one row per ``series`` and integer ``period``, with a ``value``. The correlation
     is null if either side is constant over those periods.
     """
-    points = checkpoint(points.select("series", "period", "value"))
+    # Names travel as bytes, because pandas compares strings only up to a NUL character.
+    points = checkpoint(points.selectExpr("binary(series) AS series", "period", "value"))
     n_tiles = max(1, math.ceil(points.select("series").distinct().count() / series_per_tile))
     placed = points.select(
         "*",
@@ -53,7 +54,7 @@ def pairwise_correlations(
     return (
         moments.agg(F.sum("n").alias("n"), F.expr(_merged_correlation()).alias("correlation"))
         .where(F.col("n") >= min_overlap)
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n", "correlation")
+        .selectExpr("string(least(x, y)) AS a", "string(greatest(x, y)) AS b", "n", "correlation")
     )
 
 
@@ -62,14 +63,13 @@ def _tile_moments(placed: DataFrame) -> DataFrame:
 
     def reduce_tiles(key, rows):
         left, right, _ = key
-        table = rows.pivot(index=["tile", "series"], columns="period", values="value")
+        table = rows.pivot(index=["tile", "series"], columns="period", values="value").sort_index()
         tiles, names = (table.index.get_level_values(level).to_numpy() for level in (0, 1))
         matrix, found = table.to_numpy(), []
         for i in np.flatnonzero(tiles == left):
             overlap = ~np.isnan(matrix[i] + matrix)
             partners = (tiles == right) & overlap.any(axis=1)
-            if left == right:
-                partners &= names > names[i]
+            partners[: i + 1] = False
             x, y = np.broadcast_arrays(matrix[i], matrix[partners])
             shared = {"axis": 1, "where": overlap[partners]}
             mean_x, mean_y = x.mean(**shared), y.mean(**shared)

@@ -17,6 +17,7 @@ from tickloom.plans import (
     stores,
     streams,
 )
+from tickloom.streaming.event_files import HourlyEventFiles
 from tickloom.streaming.gap_tracker import GapTracker
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.landing import EventLanding, WatermarkedTradeDedup
@@ -35,6 +36,7 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 # The jobs that can follow a landing folder for good, beside the ingestion service.
 STREAMS: dict[str, type[StreamJob]] = {
     "event_dedup": EventLanding,
+    "hourly_event_files": HourlyEventFiles,
     "watermark_dedup": WatermarkedTradeDedup,
     "reject_alerts": RejectAlerts,
     "sliding_lag": SlidingDelay,

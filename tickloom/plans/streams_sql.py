@@ -3,8 +3,10 @@
 from tickloom.plans.ingestion_sql import INGEST_TOTALS
 from tickloom.plans.markets_sql import TRADE_BARS
 from tickloom.plans.shared_sql import TRADES, VALIDATED, period
+from tickloom.plans.stores_sql import HOURLY_EVENT_FILES
 
 INGEST_STREAM = INGEST_TOTALS
+STREAM_HOURLY_EVENT_FILES = HOURLY_EVENT_FILES
 
 INGEST_RESTART = f"""WITH {VALIDATED}
 SELECT seq, run_id,

@@ -17,12 +17,16 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def stored_name(self) -> str:
+        return f"{self.name}.parquet"
+
     def path_in(self, data_dir: str) -> str:
-        return child(data_dir, f"{self.name}.parquet")
+        return child(data_dir, self.stored_name)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read one file or a folder of files."""
-        return spark.read.schema(self.schema).parquet(path)
+        """Read one file, or all files under a folder however they are filed there."""
+        return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of tables."""

@@ -13,24 +13,25 @@ from tickloom.storage.tables import claim_table, table_writer
 DEFAULT_PREFIX = "Events"
 
 # Spark's default format would cut times to milliseconds.
-_WRITE_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-    "partitionOverwriteMode": "dynamic",
-}
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _LINE_SCHEMA = ENVELOPE_SCHEMA.replace("payload string", "payload variant") + ", hour_key string"
 
 
+def as_lines(envelopes: DataFrame) -> DataFrame:
+    """The envelope fields, with the payload as a nested object, and the hour to file them under."""
+    return envelopes.select(*ENVELOPE_COLUMNS).withColumns(
+        {"payload": F.parse_json("payload"), "hour_key": times.hour_key("ingested_at")}
+    )
+
+
 def write_hourly_files(envelopes: DataFrame, base_dir: str, prefix: str = DEFAULT_PREFIX) -> None:
-    """Write ``<base_dir>/<prefix>/hour_key=<hour>/*.json`` with the payload as a nested object.
+    """Write ``<base_dir>/<prefix>/hour_key=<hour>/*.json``.
 
     Pass whole hours: each hour in ``envelopes`` is replaced, and all others stay.
     """
-    lines = envelopes.select(*ENVELOPE_COLUMNS).withColumns(
-        {"payload": F.parse_json("payload"), "hour_key": times.hour_key("ingested_at")}
-    )
-    writer = table_writer(lines, ["hour_key"]).options(**_WRITE_OPTIONS)
-    writer.json(claim_table(envelopes.sparkSession, base_dir, prefix), mode="overwrite")
+    path = claim_table(envelopes.sparkSession, base_dir, prefix)
+    writer = table_writer(as_lines(envelopes), ["hour_key"])
+    writer.options(partitionOverwriteMode="dynamic", **JSON_OPTIONS).json(path, mode="overwrite")
 
 
 def read_hourly_files(

@@ -12,13 +12,13 @@ from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import BatchLog, UpsertTable
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 
 _GAP = ("gap_start", "gap_end", "opened_seq")
 _GAP_KEY = ["symbol", "gap_start"]
 
 
-class GapTracker(StreamJob):
+class GapTracker(BatchwiseJob):
     """Opens a gap when a symbol's ids jump, and closes it when every skipped id has come.
 
     Between batches it remembers only each symbol's highest trade and the trades that fell into gaps

@@ -16,11 +16,11 @@ from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.ingest.counters import COUNTER_SCHEMA, run_counters
 from tickloom.ingest.validation import ORIGIN_COLUMNS
 from tickloom.logs.lines import HEARTBEAT
-from tickloom.sources.tables import FRAMES
+from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.progress import with_verdict_counts
 
 logger = logging.getLogger(__name__)
@@ -33,11 +33,12 @@ _QUOTE_SCHEMA = f"""{_COMMON}, {QUOTE.schema}, spread {prices.SPREAD}, mid_price
 _TOTALS = ("processed", "failed", "agg_trades", "book_tickers")
 
 
-class IngestService(StreamJob):
+class IngestService(BatchwiseJob):
     """Sends every frame to exactly one of ``trades``, ``quotes`` and ``rejects``.
 
     No frame is dropped for being late or repeated, and none can stop the job. After each batch the
     counters of every collector run are stored as JSON lines under this start's correlation id.
+    Trades and quotes are stored as the tick tables, so other jobs can read ``output_dir``.
     """
 
     inputs = (FRAMES,)
@@ -56,8 +57,8 @@ class IngestService(StreamJob):
         self.schema_version = schema_version
         self.correlation_id = correlation_id or str(uuid.uuid4())
         rejected_dir, tag = rejected_dir or child(output_dir, "rejects"), "correlation_id string"
-        self.trades = BatchLog(spark, child(output_dir, "trades"), _TRADE_SCHEMA)
-        self.quotes = BatchLog(spark, child(output_dir, "quotes"), _QUOTE_SCHEMA)
+        self.trades = BatchLog(spark, TRADE_TICKS.path_in(output_dir), _TRADE_SCHEMA)
+        self.quotes = BatchLog(spark, QUOTE_TICKS.path_in(output_dir), _QUOTE_SCHEMA)
         self.rejects = BatchLog(spark, rejected_dir, f"{validation.REJECT_SCHEMA}, {tag}")
         self.counters = BatchLog(
             spark, child(output_dir, "counters"), f"{COUNTER_SCHEMA}, {tag}", "json"
@@ -118,7 +119,7 @@ class IngestService(StreamJob):
         logger.info(HEARTBEAT, extra={"fields": fields})
 
 
-class InterruptedService(StreamJob):
+class InterruptedService(BatchwiseJob):
     """A drill: runs a service on its own checkpoint, and fails it between two writes of a batch."""
 
     inputs = IngestService.inputs

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources.streams import file_stream
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
 
@@ -18,8 +19,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 class StreamJob(ABC):
     """A streaming query over one stream per table in ``inputs`` that publishes under ``folder``.
 
-    Running a job again with the same folders resumes it. A batch that was cut short is then given
-    to ``write_batch`` again under the same id, so that method must be safe to repeat.
+    Running a job again with the same folders resumes it.
     """
 
     inputs: tuple[Table, ...]
@@ -35,13 +35,20 @@ class StreamJob(ABC):
         """The part of the work that is a streaming plan."""
 
     @abstractmethod
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish one batch of the transformed stream."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Tell the writer where the transformed stream goes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """What the job has published so far."""
 
+    def streams_in(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's inputs, followed where they lie in a folder of tables."""
+        return [
+            file_stream(self.spark, table, table.path_in(data_dir), files_per_batch)
+            for table in self.inputs
+        ]
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a batch every ``interval``, or without one work off the present input and stop."""
         # A new checkpoint would number its batches from 0 again, and those count as published.
@@ -51,9 +58,8 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            self.sink(self.transform(*streams).writeStream)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
         )
@@ -71,6 +77,21 @@ class StreamJob(ABC):
         return folders.exists(self.spark, folders.child(self.checkpoint_dir, "metadata"))
 
 
+class BatchwiseJob(StreamJob):
+    """A job that publishes each batch itself, to several tables or as changes to earlier rows.
+
+    After a restart, a batch that was cut short is given to ``write_batch`` again under the same id,
+    so that method must be safe to repeat.
+    """
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.write_batch)
+
+    @abstractmethod
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish one batch of the transformed stream."""
+
+
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""

@@ -15,11 +15,11 @@ from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
 from tickloom.streaming.dedup import thin_copies
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.progress import with_verdict_counts
 
 
-class EventLanding(StreamJob):
+class EventLanding(BatchwiseJob):
     """Appends each event's envelope to ``events`` once, however late its replays come.
 
     The ids live in the state store, so a batch costs the same however much has landed before.
@@ -69,7 +69,7 @@ class EventLanding(StreamJob):
         return self.events.read_all()
 
 
-class WatermarkedTradeDedup(StreamJob):
+class WatermarkedTradeDedup(BatchwiseJob):
     """Passes each trade on once with bounded state, at the price of losing very late ones.
 
     Future-dated rows go to ``future_dated`` and never reach the watermark, where a single one would

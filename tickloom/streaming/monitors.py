@@ -10,10 +10,10 @@ from tickloom.ingest import validation
 from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.storage.batches import UpsertTable
 from tickloom.storage.folders import child
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 
 
-class SlidingDelay(StreamJob):
+class SlidingDelay(BatchwiseJob):
     """Delivery delay per symbol in five-minute windows of arrival that start every minute."""
 
     inputs = (TRADE_TICKS,)
@@ -48,7 +48,7 @@ class SlidingDelay(StreamJob):
         return self.windows.current()
 
 
-class RejectAlerts(StreamJob):
+class RejectAlerts(BatchwiseJob):
     """Alerts on ten-minute windows in which a collector has more than one in ``one_in`` rejected.
 
     An alert names the leading reason, and is withdrawn if later frames bring the share back down.

@@ -11,14 +11,14 @@ from tickloom.sources.tables import QUOTE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 
 _QUOTE = f"symbol string, update_id bigint, seq bigint, bid_price {PRICE}, ask_price {PRICE}"
 _VALUES = ("seq", "bid_price", "ask_price")
 _PREVIOUS = ("previous_bid", "previous_ask")
 
 
-class TopOfBook(StreamJob):
+class TopOfBook(BatchwiseJob):
     """Appends a row to ``changes`` whenever an update that is not stale moves the bid or the ask.
 
     A per-key state function would pull all of a busy symbol's rows through one task. The state here

@@ -17,10 +17,10 @@ from tickloom.storage.folders import child
 from tickloom.storage.tables import cached
 from tickloom.store.bar_table import BarTable
 from tickloom.streaming.dedup import first_arrivals
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import BatchwiseJob
 
 
-class LiveBars(StreamJob):
+class LiveBars(BatchwiseJob):
     """One-minute bars; each batch publishes the ones it opened or changed."""
 
     inputs = (TRADE_TICKS,)
@@ -41,7 +41,7 @@ class LiveBars(StreamJob):
         return self.bars.read()
 
 
-class TradingSessions(StreamJob):
+class TradingSessions(BatchwiseJob):
     """Spells of trading without a pause above ``max_pause`` microseconds.
 
     A late trade may join two sessions, and the one that was absorbed is then withdrawn. Spark's
