@@ -19,7 +19,7 @@ from tickloom.operators.components import component_roots
 from tickloom.operators.correlation import pairwise_correlations
 from tickloom.operators.dedup import first_copies, top_rows
 from tickloom.operators.ordered import Ordering, at_highest, highest, lowest, total
-from tickloom.operators.quantiles import exact_quantiles, with_rank
+from tickloom.operators.quantiles import binned_quantiles, exact_quantiles, is_among_first
 from tickloom.operators.ranges import range_number
 from tickloom.operators.runs import run_members
 from tickloom.operators.sliding import aggregate_nearby
@@ -167,11 +167,18 @@ def test_exact_quantiles_with_weights(spark):
     assert values(found) == list(map(summary, by_key(points(11))))
 
 
-def test_rank_over_all_rows(spark):
-    ranked = with_rank(table(spark, COLUMNS, points(12)), ["~value", "seq"])
-    ordered = sorted(points(12), key=lambda row: (-row[3], row[1]))
-    expected = [(rank, row[1], len(ordered)) for rank, row in enumerate(ordered, start=1)]
-    assert values(ranked, "rank", "seq", "n_ranked") == expected
+def test_binned_quantiles_are_within_half_a_step(spark):
+    data = table(spark, "key x", [(key, time / 7) for key, _, time, _ in points(16)])
+    found = binned_quantiles(data, ["key"], "x", 0.01, {"median": 0.5})
+    medians = {g[0][0]: statistics.median(row[2] / 7 for row in g) for g in by_key(points(16))}
+    assert dict(values(found)) == pytest.approx(medians, abs=0.005)
+
+
+@pytest.mark.parametrize("count", [0, 1, 133, 400])
+def test_exactly_the_first_rows_of_an_order_are_picked(spark, count):
+    data = table(spark, COLUMNS, points(12))
+    picked = data.where(is_among_first(data, ["~value", "seq"], lambda n: min(n, count)))
+    assert values(picked) == sorted(sorted(points(12), key=lambda row: (-row[3], row[1]))[:count])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -71,10 +71,11 @@ def test_filters_and_pruning_reach_the_scan_through_validation(spark, awkward_di
     [
         (markets.order_flow_imbalance, 1),
         (markets.ewma_volatility, 1),
+        (markets.largest_trades, 1),
         (markets.trades_with_quotes, 2),
     ],
 )
-def test_the_passes_of_an_ordered_scan_share_one_read(spark, awkward_dir, plan_of, job, n_tables):
+def test_the_passes_of_a_job_share_one_read(spark, awkward_dir, plan_of, job, n_tables):
     assert plan_of(job(spark, awkward_dir)).count("FileScan") == n_tables
 
 
@@ -84,6 +85,12 @@ def test_a_hot_key_is_scanned_by_many_tasks(skewed):
     assert largest_task_share(ordering.with_previous(skewed, "id")) < 0.2
 
 
+def test_further_work_within_blocks_needs_no_shuffle(skewed, plan_of):
+    scanned = Ordering(["key"], ["id"], skewed).scan(skewed, {"n": total("1")}, block_as="block")
+    grouped = scanned.groupBy("key", "block").max("n")
+    assert plan_of(grouped).count("Exchange") == plan_of(scanned).count("Exchange")
+
+
 @pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
 def test_a_hot_key_is_joined_by_many_tasks(skewed, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -141,6 +142,14 @@ def test_hourly_files_grow_across_restarts_without_repeating_a_line(spark, tmp_p
     ]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, HourlyEventFiles)
+    feed.land([frame(1, trade_message())]).run()
+    feed.land([frame(2, trade_message())])
+    os.utime(max(tmp_path.glob("frames.parquet/*")), (1, 1))
+    assert feed.run().count() == 2
+
+
 def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, None)])
     feed.run()

@@ -45,7 +45,9 @@ def largest_trades(trade_ticks: DataFrame, per_day: int = 10) -> DataFrame:
     trades = distinct_trades(trade_ticks, *BAR_INPUTS).withColumns(
         {"trade_date": times.utc_date(times.trade_time()), "notional": prices.notional()}
     )
-    turnover = trades.groupBy(*day).agg(F.sum("notional").alias("turnover"))
+    # Summed by side first: reading the same columns lets both branches share one de-duplication.
+    sides = trades.groupBy(*day, "is_buyer_maker").agg(F.expr("sum(double(notional)) AS turnover"))
+    turnover = sides.groupBy(*day).agg(F.sum("turnover").alias("turnover"))
     largest = top_rows(trades, day, [F.desc("notional"), "agg_trade_id"], per_day, "size_rank")
     return largest.join(turnover, day).select(
         *day,
@@ -54,7 +56,7 @@ def largest_trades(trade_ticks: DataFrame, per_day: int = 10) -> DataFrame:
         times.trade_time().alias("trade_time"),
         "is_buyer_maker",
         "notional",
-        F.expr("double(notional) / double(turnover) AS day_share"),
+        F.expr("double(notional) / turnover AS day_share"),
     )
 
 

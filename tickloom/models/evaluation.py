@@ -14,8 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.quantiles import with_rank
+from tickloom.operators.quantiles import is_among_first
 from tickloom.storage.folders import child
+from tickloom.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +37,11 @@ class LogisticModel:
         return F.expr(f"1 / (1 + exp(-({self.intercept}D{''.join(terms)})))")
 
 
-def with_training_flag(examples: DataFrame, like: DataFrame) -> DataFrame:
-    """Add ``is_training``, true for the earliest examples by ``seq``: tests lie in the future."""
-    is_early = f"rank * {TRAINING_SHARE.denominator} <= n_ranked * {TRAINING_SHARE.numerator}"
-    ranked = with_rank(examples, ["seq"], like)
-    return ranked.selectExpr(*examples.columns, f"{is_early} AS is_training")
+def with_training_flag(examples: DataFrame) -> DataFrame:
+    """Store the examples and mark the earliest by ``seq`` ``is_training``: tests lie after them."""
+    stored = materialize(examples)
+    is_early = is_among_first(stored, ["seq"], lambda n: math.floor(n * TRAINING_SHARE))
+    return stored.withColumn("is_training", is_early)
 
 
 def fit_logistic(training: DataFrame, features: list[str], label: str) -> LogisticModel:

@@ -11,7 +11,6 @@ from tickloom.functions import prices
 from tickloom.ingest.contracts import QUOTE
 from tickloom.market.ticks import by_update_id, tradable_quotes
 from tickloom.models import evaluation
-from tickloom.storage.scratch import materialize
 
 _FEATURES = {
     "pressure": "bid_share - 0.5",
@@ -43,7 +42,7 @@ def mid_move_predictions(quote_ticks: DataFrame, report_dir: str) -> DataFrame:
         .where("next_mid != mid")
         .withColumn("went_up", F.expr("next_mid > mid"))
     )
-    examples = materialize(evaluation.with_training_flag(moves, like=quote_ticks)).withColumns(
+    examples = evaluation.with_training_flag(moves).withColumns(
         {name: F.expr(sql) for name, sql in _FEATURES.items()}
     )
 

@@ -9,12 +9,15 @@ from tickloom.functions import times
 from tickloom.ingest.contracts import TRADE
 from tickloom.market.ticks import by_period, by_trade_id, distinct_trades
 from tickloom.operators.joins import join_lookup
+from tickloom.operators.quantiles import binned_quantiles
 from tickloom.storage.scratch import materialize
 from tickloom.surveillance.patterns import QUICK_REPLY_MS
 
 NEIGHBOURS = 3
 LEVEL_PERIOD = 5 * times.MINUTE
 LEVEL_PERIODS_AROUND = 8
+# Usual prices and sizes are found to within a tenth of a percent.
+LOG_STEP = 0.001
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -65,18 +68,17 @@ def _neighbourhood(window: WindowSpec) -> dict[str, Column]:
 
 def _price_levels(trades: DataFrame) -> DataFrame:
     """The higher of the usual prices before and after each period; null without either."""
-    median = F.percentile_approx("price", 0.5)
-    medians = trades.groupBy("symbol", "period").agg(median.alias("usual"))
+    medians = binned_quantiles(trades, ["symbol", "period"], "price", LOG_STEP, {"usual": 0.5})
 
     def level(first: int, last: int) -> Column:
-        return F.percentile_approx("usual", 0.5).over(by_period().rangeBetween(first, last))
+        return F.percentile("usual", 0.5).over(by_period().rangeBetween(first, last))
 
     around = F.greatest(level(-LEVEL_PERIODS_AROUND, -2), level(2, LEVEL_PERIODS_AROUND))
     return medians.select("symbol", "period", around.alias("level"))
 
 
 def _size_norms(trades: DataFrame) -> DataFrame:
-    quartiles = F.percentile_approx("quantity", [0.25, 0.5, 0.75]).alias("quartiles")
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, {_LEAST_SIZE_SPREAD})"
-    sizes = trades.groupBy("symbol").agg(quartiles)
-    return sizes.selectExpr("symbol", "quartiles[1] AS usual_size", f"{spread} AS size_spread")
+    quartiles = {"small": 0.25, "usual_size": 0.5, "large": 0.75}
+    spread = f"greatest((large - small) / {_NORMAL_IQR}, {_LEAST_SIZE_SPREAD}) AS size_spread"
+    sizes = binned_quantiles(trades, ["symbol"], "quantity", LOG_STEP, quartiles)
+    return sizes.selectExpr("symbol", "usual_size", spread)

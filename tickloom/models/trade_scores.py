@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tickloom.ingest.contracts import TRADE
 from tickloom.models import evaluation
-from tickloom.models.trade_features import trade_features
+from tickloom.models.trade_features import LOG_STEP, trade_features
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.quantiles import with_rank
+from tickloom.operators.quantiles import binned_quantiles, is_among_first
 from tickloom.storage.scratch import materialize
 from tickloom.surveillance.cases import latest_labels
 
@@ -22,6 +23,8 @@ _RAMPS = {
     "price_lift": [(0.01, 0.03), (0.03, 0.07)],
     "mirrors": [(0, 1), (1, 2)],
 }
+# What is added to a symbol's usual value of each price measure, so that calm ones have some room.
+_ALLOWANCES = {"price_jump": 0.002, "price_lift": 0.01}
 _SCORE_STEPS = 1_000_000
 
 
@@ -39,8 +42,7 @@ def suspicious_trade_scores(
         for place, (low, high) in enumerate(bounds)
     }
     trades = materialize(trade_features(trade_ticks)).withColumns(ramps)
-    judged = trades.join(latest_labels(trade_labels), TRADE.key)
-    labelled = materialize(evaluation.with_training_flag(judged, like=trades))
+    labelled = evaluation.with_training_flag(trades.join(latest_labels(trade_labels), TRADE.key))
 
     model = evaluation.fit_logistic(labelled.where("is_training"), list(ramps), "label")
     tested = labelled.where("NOT is_training").withColumn("score", model.probability())
@@ -59,20 +61,16 @@ def trade_anomaly_scores(trade_ticks: DataFrame, flag_one_in: int = 100) -> Data
     Price measures are scaled by what is usual for the symbol, so a jumpy one needs a larger jump.
     """
     features = materialize(trade_features(trade_ticks))
-    usual = features.groupBy("symbol").agg(
-        F.expr("percentile_approx(price_jump, 0.75) + 0.002 AS usual_jump"),
-        F.expr("percentile_approx(price_lift, 0.75) + 0.01 AS usual_lift"),
-    )
-    distance = """sqrt(
-        pow(if(size_z > 0, size_z, size_z / 2), 2) + pow(price_jump / usual_jump, 2)
-        + pow(price_lift / usual_lift, 2) + pow(2.5 * mirrors, 2))"""
-    scored = materialize(
-        join_lookup(features, usual, ["symbol"]).selectExpr(
-            *TRADE.key, "seq", f"bigint({distance} * {_SCORE_STEPS}) AS steps"
-        )
-    )
-    return with_rank(scored, ["~steps", "seq"]).selectExpr(
-        *TRADE.key,
-        f"steps / {_SCORE_STEPS} AS anomaly_score",
-        f"(rank - 1) * {flag_one_in} < n_ranked AS is_flagged",
-    )
+    scaled = features
+    for name, allowance in _ALLOWANCES.items():
+        usual = binned_quantiles(features, ["symbol"], name, LOG_STEP, {"usual": 0.75})
+        relative = F.col(name) / (F.col("usual") + allowance)
+        scaled = join_lookup(scaled, usual, ["symbol"]).withColumn(name, relative).drop("usual")
+
+    distance = """sqrt(pow(if(size_z > 0, size_z, size_z / 2), 2) + pow(price_jump, 2)
+        + pow(price_lift, 2) + pow(2.5 * mirrors, 2))"""
+    steps = f"bigint({distance} * {_SCORE_STEPS}) AS steps"
+    scored = materialize(scaled.selectExpr(*TRADE.key, "seq", steps))
+    is_flagged = is_among_first(scored, ["~steps", "seq"], lambda n: math.ceil(n / flag_one_in))
+    score = F.col("steps") / _SCORE_STEPS
+    return scored.select(*TRADE.key, score.alias("anomaly_score"), is_flagged.alias("is_flagged"))

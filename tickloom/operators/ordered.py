@@ -72,8 +72,13 @@ class Ordering:
         through: Mapping[str, Fold] | None = None,
         before: Mapping[str, Fold] | None = None,
         overall: Mapping[str, Fold] | None = None,
+        block_as: str | None = None,
     ) -> DataFrame:
-        """Add a column per fold: ``through`` the row, ``before`` it, or ``overall`` for its key."""
+        """Add a column per fold: ``through`` the row, ``before`` it, or ``overall`` for its key.
+
+        ``block_as`` names a column for the block's number. Further windows and groupings by the
+        keys and that column need no shuffle.
+        """
         through, before, overall = through or {}, before or {}, overall or {}
         running = _Accumulators({**through, **before}, "_running")
         complete = _Accumulators(overall, "_complete")
@@ -105,7 +110,8 @@ class Ordering:
             | {name: complete.result(name).over(up_to_row) for name in overall}
         )
         own = blocks.selectExpr("*", *running.inputs())
-        return self._evaluate(own, handed_on, results, rows.columns)
+        scanned = self._evaluate(own, handed_on, results, blocks.columns)
+        return scanned.withColumnRenamed(_RANGE, block_as) if block_as else scanned.drop(_RANGE)
 
     def look_around(
         self,

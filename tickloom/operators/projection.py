@@ -1,4 +1,4 @@
-"""Computing costly columns once, and on all cores."""
+"""Computing costly columns once, and in a fitting number of tasks."""
 
 from __future__ import annotations
 
@@ -26,3 +26,12 @@ def on_all_cores(rows: DataFrame, *by: str, scan: DataFrame | None = None) -> Da
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
     return rows if 2 * splits > cores else rows.repartition(cores, *by)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a large scan in two tasks per core, without a shuffle.
+
+    For sketches: one task merges a group's partial sketches, of which every task makes one, so
+    their number should follow the cluster's size and not the input's.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,14 +1,16 @@
-"""Exact quantiles and ranks of groups that are too large for one task."""
+"""Quantiles and cut points of groups that are too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.dedup import top_rows
 from tickloom.operators.ordered import Ordering, total
+from tickloom.operators.ranges import range_number
 
 MEDIAN = Fraction(1, 2)
 
@@ -20,13 +22,11 @@ def exact_quantiles(
     quantiles: Mapping[str, Fraction],
     weight: str = "1",
     sums: Mapping[str, str] | None = None,
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the values at ascending positions ``ceil(n * q)`` of the integer column ``value``.
 
     The median of an even count is thus its lower middle value. A row counts ``weight`` times.
-    ``sums`` names SQL expressions to add up in the same pass. ``like`` may give a cheaper table
-    with a similar ``value`` column to sample from.
+    ``sums`` names SQL expressions to add up in the same pass.
 
     Spark's ``percentile`` holds a group's distinct values in one task's memory. This ranks them
     with a blocked running count instead.
@@ -36,7 +36,7 @@ def exact_quantiles(
         F.expr(f"sum({weight}) AS _weight"),
         *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()),
     )
-    ranked = Ordering(keys, [value], rows if like is None else like).scan(
+    ranked = Ordering(keys, [value], like=rows).scan(
         levels, through={"_rank": total("_weight")}, overall={"_count": total("_weight")}
     )
     picks = [
@@ -47,7 +47,35 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(*map(F.expr, picks + totals))
 
 
-def with_rank(rows: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Add ``rank``, the position from 1 in a unique ``order``, and ``n_ranked``, the row count."""
-    ordering = Ordering([], order, rows if like is None else like)
-    return ordering.scan(rows, through={"rank": total("1")}, overall={"n_ranked": total("1")})
+def binned_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, step: float, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per key, quantiles of a ``value`` of limited range, such as a logarithm, to within ``step``.
+
+    A key is reduced to at most one row per step. Unlike a sketch's, the result does not depend on
+    the order in which tasks finish.
+    """
+    bins = rows.groupBy(*keys, F.rint(F.col(value) / step).alias("_bin")).count()
+    return bins.groupBy(*keys).agg(
+        *((F.percentile("_bin", q, F.col("count")) * step).alias(n) for n, q in quantiles.items())
+    )
+
+
+def is_among_first(rows: DataFrame, order: Sequence[str], how_many: Callable[[int], int]) -> Column:
+    """A condition that holds for exactly the first ``how_many(n)`` of ``n`` rows in a unique order.
+
+    Counting the rows in each range of the order shows where the cut falls, and only that range is
+    sorted. ``rows`` are read several times, so they should be stored.
+    """
+    position = F.array(*(F.expr(part).cast("bigint") for part in order))
+    placed = rows.select(range_number(rows, order).alias("range"), position.alias("position"))
+    sizes = sorted(placed.groupBy("range").count().collect())
+    rank = how_many(sum(size for _, size in sizes))
+    for number, size in sizes:
+        if 0 < rank <= size:
+            within = placed.where(F.col("range") == number)
+            first = top_rows(within, ["range"], ["position"], rank)
+            (cut,) = first.agg(F.max("position")).first()
+            return position <= F.lit(cut).cast("array<bigint>")
+        rank -= size
+    return F.lit(rank > 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.ingest.contracts import TRADE
 from tickloom.ingest.envelopes import ingest_lag
+from tickloom.operators.projection import in_few_tasks
 from tickloom.operators.quantiles import MEDIAN, exact_quantiles
 
 # The envelope's lag is negative, so the slow tail is at the low end.
@@ -42,9 +43,8 @@ def approximate_delay_quantiles(trade_ticks: DataFrame, rank_error: float = 0.00
     """Median and tail delay per symbol and overall, from mergeable sketches in one pass."""
     delay = times.delivery_delay() / times.MILLISECOND
     estimates = F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), round(1 / rank_error))
-    summary = trade_ticks.rollup("symbol").agg(
-        F.count("*").alias("n_rows"), estimates.alias("estimates")
-    )
+    groups = in_few_tasks(trade_ticks).rollup("symbol")
+    summary = groups.agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
     return summary.selectExpr(
         "if(symbol IS NULL, 'all', 'symbol') AS scope",
         "coalesce(symbol, '') AS symbol",

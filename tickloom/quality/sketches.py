@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
+from tickloom.operators.projection import in_few_tasks
 
 # 2^17 registers: a standard error of 0.3 percent in at most 128 KiB.
 HLL_LOG_REGISTERS = 17
@@ -16,7 +17,7 @@ def hourly_event_sketches(trade_ticks: DataFrame, quote_ticks: DataFrame) -> Dat
     """Per stream type and hour of arrival: the row count and a HyperLogLog sketch of the events."""
 
     def events(ticks: DataFrame, contract: Contract) -> DataFrame:
-        return ticks.select(
+        return in_few_tasks(ticks).select(
             F.lit(contract.stream_type).alias("stream_type"),
             times.period_start("arrived_at", times.HOUR).alias("hour_start"),
             F.xxhash64(*contract.key).alias("event"),
@@ -52,7 +53,8 @@ def frequent_trade_sizes(trade_ticks: DataFrame, one_in: int = 200, min_rows: in
     """
     sizes = F.expr(f"approx_top_k(quantity, {2 * one_in}, {20 * one_in})")
     return (
-        trade_ticks.groupBy("symbol")
+        in_few_tasks(trade_ticks)
+        .groupBy("symbol")
         .agg(F.count("*").alias("symbol_rows"), sizes.alias("sizes"))
         .selectExpr("symbol", "symbol_rows", "inline(sizes) AS (quantity, approx_rows)")
         .where(f"approx_rows >= {min_rows} AND approx_rows * {one_in} >= symbol_rows")

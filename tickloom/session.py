@@ -15,6 +15,8 @@ SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond this many groups a task sorts its input to build sketches; the default is only 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,12 +13,15 @@ BYTES_PER_CORE = 128 * 1024 * 1024
 MIN_ROWS_PER_FILE = 5_000
 MAX_ROWS_PER_FILE = 1_000_000
 
+# By default Spark ignores a file that is dated over a week before the newest one it has read.
+_ANY_AGE = "36500d"
+
 
 def file_stream(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a landing folder, or read a single file, where it lies. Older files come first."""
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -126,7 +126,7 @@ class UpsertTable(Journal):
         self._snapshot_every = snapshot_every
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Insert or replace rows by key. A row with ``is_withdrawn`` set takes its key away."""
+        """Insert or replace rows, one per key. One with ``is_withdrawn`` set takes its key away."""
         if "is_withdrawn" not in rows.columns:
             rows = rows.withColumn("is_withdrawn", F.lit(False))
         self.changes.write(batch_id, rows)
@@ -139,5 +139,6 @@ class UpsertTable(Journal):
         versions = self.entries(before)
         if among is not None:
             versions = versions.join(among, self._keys, "left_semi")
-        newest = top_rows(versions, self._keys, [F.desc("batch_id")])
-        return newest.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")
+        if sum(map(len, self.parts(before))) > 1:
+            versions = top_rows(versions, self._keys, [F.desc("batch_id")])
+        return versions.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")

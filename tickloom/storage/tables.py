@@ -9,24 +9,33 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.storage import folders
 
 MAX_ROWS_PER_FILE = 5_000_000
+# A partition too small to be split may still use this many tasks, or few cores would write.
+LANES = 4
 
 
 def table_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrameWriter:
     """A writer that gathers small partitions into one file each and splits large ones.
 
     The rebalance hint lets adaptive execution give a busy hour as many tasks as its size needs,
-    where ``repartition`` would send all of it to one.
+    where ``repartition`` would send all of it to one. ``derive`` adds bulky columns after that.
     """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        laned = rows.withColumn("_lane", F.spark_partition_id() % LANES)
+        rows = laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    if derive:
+        rows = derive(rows)
     return rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
@@ -36,15 +45,17 @@ def write_table(
     name: str,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Make ``rows`` the content of the table ``name`` in ``folder`` and return it as stored.
 
     A rerun replaces that table and leaves the rest of the folder alone.
     """
     path = claim_table(rows.sparkSession, folder, name)
-    writer = table_writer(rows, partition_by, sort_by)
+    writer = table_writer(rows, partition_by, sort_by, derive)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    schema = (derive(rows) if derive else rows).schema
+    return rows.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def claim_table(spark: SparkSession, folder: str, name: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,52 +26,25 @@ _TRADE_SCHEMA = f"""symbol string, agg_trade_id bigint, seq bigint, price {price
     load_id string"""
 
 
-def curated_trades(trade_ticks: DataFrame) -> DataFrame:
-    """Each trade's first copy by ``seq``, with event time, notional, ids and number of copies."""
-    return first_copies(trade_ticks, TRADE.key, count_as="n_copies").select(
-        *TRADE.key,
-        "seq",
-        "price",
-        "quantity",
-        "is_buyer_maker",
-        times.trade_time().alias("trade_time"),
-        times.hour_key(times.trade_time()).alias("hour_key"),
-        prices.notional().alias("notional"),
-        identity.dedup_key(*TRADE.key).alias("dedup_key"),
-        _event_id(TRADE).alias("event_id"),
-        "n_copies",
-    )
-
-
-def curated_quotes(quote_ticks: DataFrame) -> DataFrame:
-    """Each quote's first copy by ``seq``, with spread, mid price, id and its number of copies."""
-    return first_copies(quote_ticks, QUOTE.key, count_as="n_copies").select(
-        *QUOTE.key,
-        "seq",
-        "arrived_at",
-        times.hour_key("arrived_at").alias("hour_key"),
-        "bid_price",
-        "bid_qty",
-        "ask_price",
-        "ask_qty",
-        prices.spread().alias("spread"),
-        prices.mid_price().alias("mid_price"),
-        prices.is_crossed().alias("is_crossed"),
-        _event_id(QUOTE).alias("event_id"),
-        "n_copies",
-    )
-
-
 def write_trades(trade_ticks: DataFrame, output_dir: str) -> DataFrame:
-    """Build the trade table anew and return it. ``load_id`` records which load brought a row."""
-    trades = curated_trades(trade_ticks).withColumn("load_id", F.lit(FIRST_LOAD))
-    return write_table(trades, output_dir, TRADE_TABLE, ["hour_key"], TRADE.key)
+    """Build the trade table anew and return it.
+
+    A trade is its first copy by ``seq``, with its event time, notional, ids and number of copies.
+    ``load_id`` records which load brought it.
+    """
+    derive = partial(_curated_trades, load_id=FIRST_LOAD)
+    trades = _first_trades(trade_ticks)
+    return write_table(trades, output_dir, TRADE_TABLE, ["hour_key"], TRADE.key, derive)
 
 
 def write_quotes(quote_ticks: DataFrame, output_dir: str) -> DataFrame:
-    """Build the quote table anew and return it."""
-    quotes = curated_quotes(quote_ticks)
-    return write_table(quotes, output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key)
+    """Build the quote table anew and return it.
+
+    A quote is its first copy by ``seq``, with its spread, mid price, id and number of copies.
+    """
+    quotes = first_copies(quote_ticks, QUOTE.key, count_as="n_copies")
+    filed = quotes.withColumn("hour_key", times.hour_key("arrived_at"))
+    return write_table(filed, output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key, _curated_quotes)
 
 
 def has_trades(spark: SparkSession, output_dir: str) -> bool:
@@ -91,12 +65,10 @@ def merge_trades(frames: DataFrame, output_dir: str) -> str:
     spark, load_id = frames.sparkSession, uuid.uuid4().hex
     checked = validation.without_accepted_text(validation.validate_frames(frames))
     validated = materialize(checked.where(~validation.is_accepted_as(QUOTE)))
-    unseen = (
-        curated_trades(validation.accepted_trades(validated, "seq"))
-        .join(read_trades(spark, output_dir), TRADE.key, "left_anti")
-        .withColumn("load_id", F.lit(load_id))
-    )
-    writer = table_writer(unseen, ["hour_key"], TRADE.key)
+    incoming = _first_trades(validation.accepted_trades(validated, "seq"))
+    unseen = incoming.join(read_trades(spark, output_dir), TRADE.key, "left_anti")
+    derive = partial(_curated_trades, load_id=load_id)
+    writer = table_writer(unseen, ["hour_key"], TRADE.key, derive)
     rejects = validation.rejected_frames(validated)
     run_together(
         spark,
@@ -117,6 +89,46 @@ def merge_summary(trades: DataFrame, load_id: str) -> DataFrame:
     )
 
 
+def _first_trades(trade_ticks: DataFrame) -> DataFrame:
+    trades = first_copies(trade_ticks, TRADE.key, count_as="n_copies")
+    return trades.withColumn("hour_key", times.hour_key(times.trade_time()))
+
+
+def _curated_trades(trades: DataFrame, load_id: str) -> DataFrame:
+    return trades.select(
+        *TRADE.key,
+        "seq",
+        "price",
+        "quantity",
+        "is_buyer_maker",
+        times.trade_time().alias("trade_time"),
+        "hour_key",
+        prices.notional().alias("notional"),
+        identity.dedup_key(*TRADE.key).alias("dedup_key"),
+        _event_id(TRADE).alias("event_id"),
+        "n_copies",
+        F.lit(load_id).alias("load_id"),
+    )
+
+
+def _curated_quotes(quotes: DataFrame) -> DataFrame:
+    return quotes.select(
+        *QUOTE.key,
+        "seq",
+        "arrived_at",
+        "hour_key",
+        "bid_price",
+        "bid_qty",
+        "ask_price",
+        "ask_qty",
+        prices.spread().alias("spread"),
+        prices.mid_price().alias("mid_price"),
+        prices.is_crossed().alias("is_crossed"),
+        _event_id(QUOTE).alias("event_id"),
+        "n_copies",
+    )
+
+
 def _event_id(contract: Contract) -> Column:
     return identity.event_id(
         F.lit(contract.stream_type),

@@ -72,12 +72,11 @@ def _tagged(rows: DataFrame, is_new: bool) -> DataFrame:
 
 def _jumps_and_stragglers(rows: DataFrame, like: DataFrame) -> DataFrame:
     """A row with the gap's columns per jump, and the trades below their symbol's highest id."""
-    scanned = Ordering(["symbol"], ["seq"], like).scan(
-        first_copies(rows, TRADE.key), before={"top": highest("agg_trade_id")}
-    )
+    ordering = Ordering(["symbol"], ["seq"], like)
+    scanned = ordering.scan(rows, before={"top": highest("agg_trade_id")})
     rises = "agg_trade_id > top"
     is_notable = f"if({rises}, is_new AND agg_trade_id - 1 > top, top IS NOT NULL)"
-    return scanned.where(is_notable).selectExpr(
+    return first_copies(scanned.where(is_notable), TRADE.key).selectExpr(
         "symbol",
         "is_new",
         f"if({rises}, null, agg_trade_id) AS agg_trade_id",

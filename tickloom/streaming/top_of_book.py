@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import PRICE
@@ -43,47 +43,58 @@ class TopOfBook(BatchwiseJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         standing = self.books.read_latest(before=batch_id)
         quotes = batch.unionByName(standing, allowMissingColumns=True)
-        ordering = Ordering(["symbol"], ["seq"], batch)
-        with cached(_stretches(_applied(quotes, ordering), ordering)) as stretches:
-            changes = stretches.where("moves").drop("moves")
-            pending = F.expr("if(moves, 0, n_size_updates)")
-            books = stretches.groupBy("symbol").agg(
-                F.max("update_id").alias("update_id"),
-                *(F.max_by(name, "update_id").alias(name) for name in _VALUES),
-                F.max_by(pending, "update_id").alias("n_pending"),
-            )
+        with cached(_stretches(_applied(quotes, like=batch), within=["symbol", "block"])) as pieces:
+            # Only a block's first and last stretch can go on in another block.
+            is_whole = F.expr("moves AND last_move IS NOT NULL")
+            rejoined = _stretches(pieces.where(~is_whole), within=["symbol"])
+            stretches = pieces.where(is_whole).drop("block").unionByName(rejoined)
+            changes = stretches.where("moves").drop("moves", "last_move")
             run_together(
                 self.spark,
                 lambda: self.changes.write(batch_id, changes),
-                lambda: self.books.write(batch_id, books),
+                lambda: self.books.write(batch_id, _books(stretches)),
             )
 
     def read(self) -> DataFrame:
         return self.changes.read_all()
 
 
-def _applied(quotes: DataFrame, ordering: Ordering) -> DataFrame:
-    """The rows that raise their symbol's update id, and whether each ``moves`` a price."""
+def _applied(quotes: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows that raise their symbol's update id. Each ``moves`` a price or updates the sizes."""
     first_copy_of_highest = "struct(update_id, ~seq)"
-    scanned = ordering.scan(
+    scanned = Ordering(["symbol"], ["seq"], like).scan(
         quotes,
         before={
             "standing_id": highest("update_id"),
             "previous_bid": at_highest("bid_price", first_copy_of_highest),
             "previous_ask": at_highest("ask_price", first_copy_of_highest),
         },
+        block_as="block",
     )
     moves = "n_pending IS NULL AND NOT (bid_price <=> previous_bid AND ask_price <=> previous_ask)"
-    applied = scanned.where("standing_id IS NULL OR update_id > standing_id")
-    return applied.selectExpr("* EXCEPT (standing_id)", f"{moves} AS moves")
+    return scanned.where("standing_id IS NULL OR update_id > standing_id").selectExpr(
+        "*", f"{moves} AS moves", "if(moves, 0, coalesce(n_pending, 1)) AS n_size_updates"
+    )
 
 
-def _stretches(applied: DataFrame, ordering: Ordering) -> DataFrame:
-    """Each price move with the size updates before it, and each symbol's unfinished stretch."""
-    labelled = ordering.scan(applied, before={"last_move": highest("if(moves, update_id, null)")})
-    stretches = labelled.groupBy("symbol", "last_move").agg(
-        F.max("update_id").alias("update_id"),
-        *(F.max_by(name, "update_id").alias(name) for name in (*_VALUES, *_PREVIOUS, "moves")),
-        F.expr("sum(if(moves, 0, coalesce(n_pending, 1))) AS n_size_updates"),
+def _stretches(rows: DataFrame, within: list[str]) -> DataFrame:
+    """Each price move with the size updates before it, and any that trail the last move."""
+    earlier = Window.partitionBy(*within).orderBy("update_id")
+    last_move = F.expr("max(if(moves, update_id, null))").over(
+        earlier.rowsBetween(Window.unboundedPreceding, -1)
     )
-    return stretches.drop("last_move")
+    stretches = rows.withColumn("last_move", last_move).groupBy(*within, "last_move")
+    return stretches.agg(
+        *_newest(*_VALUES, *_PREVIOUS, "moves"), F.sum("n_size_updates").alias("n_size_updates")
+    )
+
+
+def _books(stretches: DataFrame) -> DataFrame:
+    """Each symbol's standing quote, with the size updates since its last move."""
+    pending = stretches.withColumn("n_pending", F.expr("if(moves, 0, n_size_updates)"))
+    return pending.groupBy("symbol").agg(*_newest(*_VALUES, "n_pending"))
+
+
+def _newest(*names: str) -> list[Column]:
+    values = (F.max_by(name, "update_id").alias(name) for name in names)
+    return [F.max("update_id").alias("update_id"), *values]
