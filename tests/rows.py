@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -127,8 +126,7 @@ def instrument(base: str, quote_asset: str) -> dict:
 
 
 def as_arrow(table: Table, rows: Iterable[Mapping]) -> pa.Table:
-    columns = (column.split() for column in re.split(r",\s", table.schema))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     return pa.Table.from_pylist(list(rows), schema)
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
+import shlex
+import signal
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,7 @@ import pytest
 from tests import rows
 from tests.rows import frame, trade_message
 from tickloom import cli
+from tickloom.logs import lines
 from tickloom.plans.catalog import PLANS
 from tickloom.sources.live_feed import feed_addresses
 from tickloom.sources.tables import FRAMES
@@ -21,7 +25,7 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run_command(command: str) -> str:
-        cli.main(command.split())
+        cli.main(shlex.split(command))
         return capsys.readouterr().out
 
     return run_command
@@ -33,11 +37,12 @@ def test_every_job_is_listed_and_in_the_readme(run):
     assert [name for name in PLANS if f"`{name}`" not in readme] == []
 
 
-def test_a_job_keeps_its_tables_in_the_output_folder(spark, run, awkward_dir, tmp_path):
+def test_jobs_share_the_store_in_their_output_folder(spark, run, awkward_dir, tmp_path):
     appended = []
     for _ in range(2):
         run(f"run replay_safe_append --data {awkward_dir} --output {tmp_path}")
         appended.append(spark.read.parquet(f"{tmp_path}/result").count())
+        run(f"run event_store_compact --data {awkward_dir} --output {tmp_path}")
     assert appended[0] > 0 and appended[1] == 0
 
 
@@ -67,6 +72,18 @@ def test_the_service_resumes_logs_json_and_feeds_further_streams(spark, run, tmp
     assert rows.values(bars, "open_price", "close_price", "n_trades") == [(5, 7, 2)]
 
 
+def test_a_signal_stops_a_running_stream_cleanly(run, monkeypatch, awkward_dir, tmp_path):
+    write_batch = LiveBars.write_batch
+
+    def signal_and_write(*arguments):
+        os.kill(os.getpid(), signal.SIGINT)
+        write_batch(*arguments)
+
+    monkeypatch.setattr(LiveBars, "write_batch", signal_and_write)
+    printed = run(f"stream trade_bars --data {awkward_dir} --output {tmp_path} --interval '1 hour'")
+    assert json.loads(printed.splitlines()[-1])["message"] == lines.SHUTDOWN
+
+
 def test_a_single_collector_needs_no_table(run, monkeypatch, tmp_path):
     monkeypatch.setattr(cli, "capture_feed", lambda fleet, _: feed_addresses(fleet).first().url)
     printed = run(f"capture --data {tmp_path} --url wss://feed.invalid --symbols ABC")

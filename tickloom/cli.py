@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 import sys
+import threading
 import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import identity
@@ -39,6 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.command(options)
         except KeyboardInterrupt:
             logger.info(lines.STOPPED)
+            raise SystemExit(128 + signal.SIGINT) from None
+        except Exception as error:
+            logger.exception("job failed", extra={"fields": {"error": error}})
+            raise
 
 
 def list_jobs(options: argparse.Namespace) -> None:
@@ -113,11 +120,27 @@ def _collectors(options: argparse.Namespace) -> DataFrame:
 
 
 def _follow(job: StreamJob, streams: Sequence[DataFrame], options: argparse.Namespace) -> None:
+    """Run a stream until it ends or a signal stops it. The next start repeats a batch cut short."""
     query = job.start(*streams, interval=options.interval)
+    stop_requested = threading.Event()
+
+    def stop(*_) -> None:
+        stop_requested.set()
+        # This thread is in the middle of a call to the JVM, and so cannot make another.
+        threading.Thread(target=query.stop).start()
+
+    handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         ProgressLog(job.spark, job.folder, options.correlation_id).follow(query)
+    except StreamingQueryException:
+        if not stop_requested.is_set():
+            raise
     finally:
         query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if stop_requested.is_set():
+        logger.info(lines.SHUTDOWN)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

@@ -1,4 +1,8 @@
-"""Building and maintaining the event store and the curated tables."""
+"""Building and maintaining the event store and the curated tables.
+
+The input tables are never changed. Appending and compaction work on the store in ``output_dir``,
+which starts as a copy of ``landed_events``.
+"""
 
 from __future__ import annotations
 
@@ -30,9 +34,8 @@ def hourly_event_files(
 def replay_safe_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the frames' unseen events to a copy of the event store, and list what was appended."""
-    folder = output_dir or new_folder(spark, "event-store")
-    store = EventStore(spark, folder)
+    """Append the frames' unseen events to the event store, and list what was appended."""
+    store = EventStore(spark, output_dir or new_folder(spark, "event-store"))
     if not store.exists():
         store.publish(LANDED_EVENTS.read(spark, data_dir))
     appended = store.append_new(envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings()))
@@ -45,8 +48,8 @@ def event_store_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the event store without repeated ids, and report per hour what went."""
-    folder = output_dir or new_folder(spark, "event-store")
-    return EventStore(spark, folder).compact(LANDED_EVENTS.read(spark, data_dir))
+    store = EventStore(spark, output_dir or new_folder(spark, "event-store"))
+    return store.compact(None if store.exists() else LANDED_EVENTS.read(spark, data_dir))
 
 
 def partition_key_layout(

@@ -31,7 +31,7 @@ def file_stream(
         # The file source takes a folder or a pattern, so the file is named as a pattern.
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(str(path), recursiveFileLookup=True)
+    return reader.parquet(str(path)).selectExpr(*table.columns)
 
 
 def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """Each column's name with its type."""
+        return dict(column.split() for column in re.split(r",\s", self.schema))
+
     @property
     def stored_name(self) -> str:
         return f"{self.name}.parquet"
@@ -25,8 +31,8 @@ class Table:
         return child(data_dir, self.stored_name)
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read one file, or all files under a folder however they are filed there."""
-        return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        """Read one file or a folder of files, without further columns that it is filed by."""
+        return spark.read.schema(self.schema).parquet(path).selectExpr(*self.columns)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder of tables."""

@@ -47,6 +47,7 @@ class ProgressLog:
         """Record a query's batches until it ends, carrying on from an earlier start's record.
 
         ``count_landed`` tells how many rows the source holds by now; the backlog follows from it.
+        A killed process loses the records of its last ``poll_s`` seconds, though none of the data.
         """
         last = {"batch_no": -1, "n_input_total": 0}
         if self._records.committed():
