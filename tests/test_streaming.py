@@ -150,6 +150,12 @@ def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
     assert feed.run().count() == 2
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
+    before = spark.conf.getAll
+    Feed(spark, tmp_path, SlidingDelay).land([trade(1, 1)]).run()
+    assert spark.conf.getAll == before
+
+
 def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, None)])
     feed.run()

@@ -16,7 +16,11 @@ _LINE_ORDER = ["unix_micros(logged_at)", "line_id"]
 
 
 def run_summaries(service_logs: DataFrame) -> DataFrame:
-    """One row per correlation id: lifetime, progress, failures, drops and how the run ended."""
+    """One row per correlation id: lifetime, progress, failures, drops and how the run ended.
+
+    ``processed`` is the highest total in its heartbeats. A run without a ``clean_stop`` crashed, is
+    still going, or lost its last lines.
+    """
     message, position = F.col("message"), F.struct("logged_at", "line_id")
     progress = F.max(F.when(message == lines.HEARTBEAT, F.col("processed")))
     return (
@@ -75,7 +79,11 @@ def connection_outages(
 
 
 def heartbeat_throughput(service_logs: DataFrame) -> DataFrame:
-    """Hourly message and failure rates per collector, from the totals in successive heartbeats."""
+    """Hourly message and failure rates per collector, from the totals in successive heartbeats.
+
+    The step between two heartbeats of a run counts in the hour of the later one. A step in which a
+    total falls is skipped.
+    """
     beats = materialize(
         lines.run_lines(service_logs, "processed", "failed")
         .where(F.col("message") == lines.HEARTBEAT)

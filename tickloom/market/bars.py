@@ -64,7 +64,11 @@ def merge_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def trade_bars(trade_ticks: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:
-    """Open, high, low, close and volume at several widths, all rolled up from the minute bars."""
+    """Open, high, low, close and volume at several widths, all rolled up from the minute bars.
+
+    Periods are cut on trade time, and one without trades has no bar. Open and close belong to the
+    first and last trade by time, then id. ``buy_volume`` is what takers bought.
+    """
     if any(width <= 0 or width % 60 for width in widths_s):
         raise ValueError(f"bar widths must be whole minutes: {widths_s}")
     width = F.col("width_s").cast("bigint") * times.SECOND

@@ -16,7 +16,11 @@ from tickloom.storage.scratch import checkpoint
 def return_correlations(
     quote_ticks: DataFrame, width: int = 5 * times.MINUTE, min_periods: int = 10
 ) -> DataFrame:
-    """The correlation of mid-price returns for each pair of symbols with enough shared periods."""
+    """The correlation of mid-price returns for each pair of symbols with enough shared periods.
+
+    A return is the log change of the closing mid between adjacent periods of ``width``
+    microseconds. Nothing is filled in, so a quiet symbol has fewer periods rather than false zeros.
+    """
     closes = closing_quotes(quote_ticks, width).withColumn("close", prices.mid_units())
     returns = (
         with_period_return(closes)
@@ -28,7 +32,10 @@ def return_correlations(
 
 
 def comovement_groups(quote_ticks: DataFrame, min_correlation: float = 0.7) -> DataFrame:
-    """Group symbols that chains of strong correlations connect; a group is named by its least."""
+    """Group symbols that chains of strong correlations connect; a group is named by its least.
+
+    Every quoted symbol gets a row, with its own ``n_links``. One without any is a group by itself.
+    """
     strong = return_correlations(quote_ticks).where(F.col("correlation") >= min_correlation)
     links = checkpoint(strong.selectExpr("symbol_a AS a", "symbol_b AS b"))
     facts = (

@@ -76,7 +76,11 @@ def best_conversion_rates(
 
 
 def triangular_mispricing(quote_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each pair's close per minute beside the price implied through a third asset."""
+    """Each pair's close per minute beside the price implied through a third asset.
+
+    The pair A/C is compared with A/B times B/C, as listed and never inverted, in each minute in
+    which all three were quoted. A ``price_ratio`` far from 1 is arbitrage or a faulty feed.
+    """
     pairs = instruments.select("symbol", "base_asset", "quote_asset")
     triangle = ["direct_symbol", "first_leg", "second_leg"]
     sides = (

@@ -14,7 +14,11 @@ ARRIVAL = "unix_micros(arrived_at)"
 
 
 def trades_with_quotes(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
-    """Every trade with the quote standing at its arrival, and where its price lies in that."""
+    """Every trade with the quote standing at its arrival, and where its price lies in that.
+
+    The standing quote is the highest tradable update that had arrived, however long before.
+    ``quote_age_ms`` lets a consumer discard stale matches.
+    """
     joined = as_of_join(
         distinct_trades(trade_ticks, "seq", "arrived_at", "price"),
         tradable_quotes(quote_ticks, "seq", "arrived_at"),

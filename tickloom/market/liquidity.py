@@ -17,7 +17,11 @@ _END_OF_TIME = 2**63 - 1
 
 
 def quote_snapshots(quote_ticks: DataFrame, max_age: int = 15 * times.MINUTE) -> DataFrame:
-    """The standing quote at each whole minute, unless it is over ``max_age`` microseconds old."""
+    """The standing quote at each whole minute, unless it is over ``max_age`` microseconds old.
+
+    Only the highest update before each minute can ever be seen, so quotes are reduced to those
+    first.
+    """
     next_minute = -times.floor_div(-F.unix_micros("arrived_at"), times.MINUTE)
     values = ("arrived_at", "bid_price", "ask_price")
     contenders = (
@@ -49,7 +53,11 @@ def quote_snapshots(quote_ticks: DataFrame, max_age: int = 15 * times.MINUTE) ->
 
 
 def time_weighted_spread(quote_ticks: DataFrame, max_age: int = times.MINUTE) -> DataFrame:
-    """Hourly spread and depth, weighted by how long each quote stood, up to ``max_age``."""
+    """Hourly spread and depth, weighted by how long each quote stood, up to ``max_age``.
+
+    ``covered_s`` is the part of the hour that had such a fresh quote. The spread is in basis points
+    of the mid, and the depth is the size on both sides together.
+    """
     hours = F.sequence(
         times.floor_div(F.col("since"), times.HOUR), times.floor_div(F.col("until") - 1, times.HOUR)
     )
@@ -95,7 +103,12 @@ def _standing_spells(quote_ticks: DataFrame, max_age: int) -> DataFrame:
 
 
 def order_flow_imbalance(quote_ticks: DataFrame) -> DataFrame:
-    """Net buying pressure per symbol and minute (Cont, Kukanov and Stoikov, 2014)."""
+    """Net buying pressure per symbol and minute (Cont, Kukanov and Stoikov, 2014).
+
+    Each quote is compared with the update before it. Size that joins the bid or leaves the ask
+    counts as buying, the reverse as selling, and the step belongs to the minute in which the newer
+    quote arrived.
+    """
     quotes = tradable_quotes(quote_ticks, "arrived_at", "bid_qty", "ask_qty")
     steps = (
         by_update_id(quote_ticks)

@@ -14,7 +14,11 @@ from tickloom.operators.sliding import aggregate_nearby
 
 
 def rolling_vwap(trade_ticks: DataFrame, window_ms: int = 300_000) -> DataFrame:
-    """For every trade, its symbol's volume, average price and range over the trailing window."""
+    """For every trade, its symbol's volume, average price and range over the trailing window.
+
+    The window holds the ``window_ms`` milliseconds of trade time up to and including the trade's
+    own, so trades of one millisecond get equal values.
+    """
     trades = distinct_trades(trade_ticks, "trade_time_ms", "price", "quantity")
     folds = {
         "n_trades": total("1"),
@@ -40,7 +44,10 @@ def rolling_vwap(trade_ticks: DataFrame, window_ms: int = 300_000) -> DataFrame:
 
 
 def largest_trades(trade_ticks: DataFrame, per_day: int = 10) -> DataFrame:
-    """Each symbol's largest trades of a day by notional, with their share of its turnover."""
+    """Each symbol's largest trades of a day by notional, with their share of its turnover.
+
+    Among trades of equal notional, the lower id ranks first.
+    """
     day = ["symbol", "trade_date"]
     trades = distinct_trades(trade_ticks, *BAR_INPUTS).withColumns(
         {"trade_date": times.utc_date(times.trade_time()), "notional": prices.notional()}
@@ -61,7 +68,12 @@ def largest_trades(trade_ticks: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def price_impact(trade_ticks: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Per symbol, the least-squares line of a minute's return in basis points on its net volume."""
+    """Per symbol, the least-squares line of a minute's return in basis points on its net volume.
+
+    Net volume is what takers bought less what they sold, and the return runs from the last minute
+    that had trades. A steep ``slope`` means a thin market. A figure is null where the data do not
+    vary enough to define it.
+    """
     minutes = (
         distinct_trades(trade_ticks, *BAR_INPUTS)
         .groupBy("symbol", times.period_number(times.trade_time(), times.MINUTE).alias("period"))

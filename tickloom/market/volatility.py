@@ -20,7 +20,12 @@ def with_period_return(closes: DataFrame) -> DataFrame:
 
 
 def realized_volatility(quote_ticks: DataFrame) -> DataFrame:
-    """Per symbol and hour: the volatility of minute returns and the deepest fall from a peak."""
+    """Per symbol and hour: the volatility of minute returns and the deepest fall from a peak.
+
+    ``volatility`` is the root of the summed squared log returns of the closing mids.
+    ``max_drawdown`` looks at every quote, and is relative to the highest mid before it in the same
+    hour.
+    """
     quotes = tradable_quotes(quote_ticks, "arrived_at").select(
         "symbol",
         "update_id",

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.session import planned_cores
+
 
 def fenced(rows: DataFrame, passed: Sequence[str], computed: Sequence[str]) -> DataFrame:
     """Select ``passed`` columns and ``computed`` expressions, keeping filters on the latter above.
@@ -34,4 +36,4 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     For sketches: one task merges a group's partial sketches, of which every task makes one, so
     their number should follow the cluster's size and not the input's.
     """
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(2 * planned_cores(rows.sparkSession))

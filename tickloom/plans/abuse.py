@@ -10,37 +10,37 @@ from tickloom.surveillance import cases, off_market, patterns, quoting
 
 
 def taker_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggressive orders that swept several price levels."""
+    """Aggressive orders that swept several price levels, rebuilt from the trades they left."""
     return patterns.taker_sweeps(TRADE_TICKS.read(spark, data_dir))
 
 
 def ping_pong_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that look like wash trading."""
+    """Quick runs of equal trades back and forth, a sign of wash trading."""
     return patterns.ping_pong_trades(TRADE_TICKS.read(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades far from the median of the trades before them."""
+    """Off-market prints: trades far from the median of the trades before them."""
     return off_market.price_spikes(TRADE_TICKS.read(spark, data_dir))
 
 
 def trades_outside_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades outside everything quoted around them."""
+    """Trades outside everything quoted around them, where the two feeds contradict each other."""
     return off_market.trades_outside_quotes(*inputs.ticks(spark, data_dir))
 
 
 def price_ramp_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods shaped like a pump and dump."""
+    """Periods priced well above the time before and after, as in a pump and dump."""
     return off_market.price_ramp_reversals(TRADE_TICKS.read(spark, data_dir))
 
 
 def crossed_quote_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of quotes with a negative spread."""
+    """Runs of quotes with a negative spread, in which the book cannot be trusted."""
     return quoting.crossed_quote_episodes(QUOTE_TICKS.read(spark, data_dir))
 
 
 def quote_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes of possible quote stuffing."""
+    """Minutes with far more quotes than before, a sign of quote stuffing."""
     trades, quotes = inputs.ticks(spark, data_dir)
     return quoting.quote_bursts(quotes, trades)
 

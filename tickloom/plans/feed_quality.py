@@ -21,32 +21,32 @@ from tickloom.storage.tables import write_table
 
 
 def frames_peek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five messages of every stream."""
+    """The first five messages of every stream, to see what each one sends."""
     return frame_reports.first_frames(inputs.frames(spark, data_dir))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames and accepted frames per route, zeros included."""
+    """Frames and accepted frames per route, zeros included, as a first look at the feed."""
     return frame_reports.route_counts(inputs.frames(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rules fail at which collector."""
+    """Which rules fail at which collector, and how many frames fixing each would save."""
     return frame_reports.reject_reason_counts(inputs.frames(spark, data_dir))
 
 
 def field_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each contract field was spelt, and whether it converted."""
+    """How each field was spelt and whether it converted, to see what the lax rules let in."""
     return frame_reports.field_coercion_report(inputs.frames(spark, data_dir))
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payload keys and JSON kinds that each stream type really sends."""
+    """The payload keys and JSON kinds really sent, to catch changes of the venue's schema."""
     return frame_reports.payload_key_drift(inputs.frames(spark, data_dir))
 
 
 def accepted_frame_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted frames that look wrong all the same."""
+    """Accepted frames that look wrong in ways that the contracts do not check."""
     return frame_reports.accepted_frame_warnings(inputs.frames(spark, data_dir))
 
 
@@ -56,37 +56,37 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_feed_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of two collectors gets their shared events first."""
+    """Which of two collectors gets their shared events first, to pick the faster route."""
     return collectors.redundant_feed_race(inputs.frames(spark, data_dir))
 
 
 def sequence_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose venue id fell."""
+    """Messages whose venue id fell, which shows reordering and replays on the way."""
     return sequences.sequence_regressions(*inputs.ticks(spark, data_dir))
 
 
 def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades that a ten-minute watermark could drop."""
+    """Trades that a ten-minute watermark could drop, with real losses told from replays."""
     return sequences.late_trades(TRADE_TICKS.read(spark, data_dir))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of trade ids to fetch again."""
+    """Ranges of trade ids that never arrived, so that they can be fetched again."""
     return sequences.trade_id_gaps(TRADE_TICKS.read(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events whose copies disagree."""
+    """Events whose copies disagree, so that de-duplication discards data."""
     return sequences.duplicate_conflicts(*inputs.ticks(spark, data_dir))
 
 
 def ingest_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact hourly quantiles of the stored trades' ingest lag."""
+    """Exact hourly quantiles of the stored trades' ingest lag, to hold each feed to account."""
     return latency.hourly_ingest_lag(LANDED_EVENTS.read(spark, data_dir))
 
 
 def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of delivery delay, per symbol and overall."""
+    """Quantiles of delivery delay per symbol and overall, estimated in one cheap pass."""
     return latency.approximate_delay_quantiles(TRADE_TICKS.read(spark, data_dir))
 
 
@@ -98,7 +98,7 @@ def lag_baseline_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_events_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store hourly sketches of the events, and estimate distinct events from them."""
+    """Store hourly sketches, and estimate distinct events and so the replay rate from them."""
     folder = output_dir or new_folder(spark, "sketches")
     hourly = sketches.hourly_event_sketches(*inputs.ticks(spark, data_dir))
     stored = write_table(hourly, folder, "hourly_sketches")

@@ -22,7 +22,7 @@ from tickloom.storage.tables import write_table
 
 
 def frames_route(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the decoded frames, and list where each one is routed."""
+    """Store the decoded frames, and list which contract each goes to or why none applies."""
     folder = output_dir or new_folder(spark, "decoded")
     decoded = routing.route_frames(inputs.frames(spark, data_dir))
     stored = write_table(decoded, folder, "decoded_frames")
@@ -44,7 +44,7 @@ def quotes_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejects_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the frames that fail, and list them with their reasons."""
+    """Store the frames that fail with their reasons, so that they can be examined or retried."""
     folder = output_dir or new_folder(spark, "rejected")
     frames = inputs.frames(spark, data_dir)
     rejects = quarantine.quarantine_rejects(frames, folder)
@@ -88,12 +88,12 @@ def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's counters at every hundredth accepted frame."""
+    """Each run's counters at every hundredth accepted frame, to follow how it progressed."""
     return counters.heartbeats(inputs.frames(spark, data_dir))
 
 
 def subscriptions_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streams that each collector subscribes to, in order."""
+    """The streams that each collector's settings really subscribe to, in order."""
     return subscriptions.expand_subscriptions(COLLECTORS.read(spark, data_dir))
 
 

@@ -12,14 +12,14 @@ from tickloom.storage.scratch import new_folder
 def suspicious_trade_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every trade scored by a model of the verdicts given so far."""
+    """Every trade scored by a model of the verdicts so far, to decide what to inspect next."""
     folder = output_dir or new_folder(spark, "model")
     trades, labels = TRADE_TICKS.read(spark, data_dir), TRADE_LABELS.read(spark, data_dir)
     return trade_scores.suspicious_trade_scores(trades, labels, folder)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade scored by how unusual it is, the top percent flagged."""
+    """Every trade scored without verdicts, to find new kinds of abuse; the top percent flagged."""
     return trade_scores.trade_anomaly_scores(TRADE_TICKS.read(spark, data_dir))
 
 
@@ -31,14 +31,14 @@ def mid_move_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def symbol_liquidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbol-hours in four liquidity regimes."""
+    """Symbol-hours in four liquidity regimes, so that like can be compared with like."""
     return liquidity_regimes.liquidity_clusters(QUOTE_TICKS.read(spark, data_dir))
 
 
 def message_load_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Held-out forecasts of each symbol's quote traffic ten minutes ahead."""
+    """Held-out forecasts of each symbol's quote traffic ten minutes ahead, to plan capacity."""
     folder = output_dir or new_folder(spark, "model")
     quotes = QUOTE_TICKS.read(spark, data_dir)
     return load_forecast.forecast_message_load(quotes, folder)

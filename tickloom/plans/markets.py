@@ -12,22 +12,22 @@ COMMON_CURRENCY = "UNDA"
 
 
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price bars by minute, hour and day."""
+    """Price and volume bars by minute, hour and day, for charts and research."""
     return bars.trade_bars(TRADE_TICKS.read(spark, data_dir))
 
 
 def equal_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty bars of about equal volume per symbol and day."""
+    """Fifty bars of about equal volume per symbol and day, to see when the flow was one-sided."""
     return bars.equal_volume_bars(TRADE_TICKS.read(spark, data_dir))
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing five minutes' volume, average price and range at every trade."""
+    """The trailing five minutes' average price, volume and range, as a yardstick for each trade."""
     return trading.rolling_vwap(TRADE_TICKS.read(spark, data_dir))
 
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest trades per symbol and day."""
+    """The ten largest trades per symbol and day, and how much of its turnover they make up."""
     return trading.largest_trades(TRADE_TICKS.read(spark, data_dir))
 
 
@@ -37,7 +37,7 @@ def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing quote at every minute."""
+    """The standing quote at every minute, for consumers that need a regular series."""
     return liquidity.quote_snapshots(QUOTE_TICKS.read(spark, data_dir))
 
 
@@ -47,53 +47,53 @@ def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net buying pressure per symbol and minute."""
+    """Net buying pressure per symbol and minute, read from the quotes alone."""
     return liquidity.order_flow_imbalance(QUOTE_TICKS.read(spark, data_dir))
 
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade with the quote that stood when it arrived."""
+    """Every trade with the quote that stood when it arrived, to judge its price by."""
     return execution.trades_with_quotes(*inputs.ticks(spark, data_dir))
 
 
 def execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective and realized spreads per symbol and hour."""
+    """What takers pay and makers keep per symbol and hour: effective and realized spreads."""
     return execution.execution_costs(*inputs.ticks(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volatility and drawdown from quotes."""
+    """Each symbol's hourly risk: volatility and the deepest fall, from quotes."""
     return volatility.realized_volatility(QUOTE_TICKS.read(spark, data_dir))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted volatility at every trade."""
+    """Exponentially weighted volatility at every trade, to tell shocks from usual moves."""
     return volatility.ewma_volatility(TRADE_TICKS.read(spark, data_dir))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations of five-minute returns between symbols."""
+    """Correlations of five-minute returns between symbols, to find shared risk."""
     return comovement.return_correlations(QUOTE_TICKS.read(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that move together."""
+    """Groups of symbols that move together, directly or through chains."""
     return comovement.comovement_groups(QUOTE_TICKS.read(spark, data_dir))
 
 
 def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's hourly value in the common currency."""
+    """Every asset's hourly value in the common currency, so that amounts can be compared."""
     quotes, instruments = QUOTE_TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     return cross_rates.asset_valuation(quotes, instruments, COMMON_CURRENCY)
 
 
 def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's best hourly rate into the common currency."""
+    """Every asset's best hourly rate into the common currency, which exposes arbitrage loops."""
     quotes, instruments = QUOTE_TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     return cross_rates.best_conversion_rates(quotes, instruments, COMMON_CURRENCY)
 
 
 def triangular_mispricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's price beside the price implied through a third asset."""
+    """Each pair's price beside that through a third asset, to reveal arbitrage or a bad feed."""
     quotes, instruments = QUOTE_TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     return cross_rates.triangular_mispricing(quotes, instruments)

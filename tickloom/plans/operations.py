@@ -12,24 +12,24 @@ from tickloom.storage.scratch import new_folder
 def service_logs_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the log lines into a typed table."""
+    """Load the log lines into a typed, searchable table, setting unreadable ones aside."""
     folder = output_dir or new_folder(spark, "logs")
     loaded = lines.load_logs(inputs.service_logs(spark, data_dir), folder)
     return loaded.drop("further_keys", "day")
 
 
 def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collector run's life in one row."""
+    """Each collector run's life in one row, to find those that struggled or crashed."""
     return runs.run_summaries(inputs.service_logs(spark, data_dir))
 
 
 def connection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells without a connection, with their retries."""
+    """Spells without a connection, when data was lost, and whether retries kept to the policy."""
     return runs.connection_outages(inputs.service_logs(spark, data_dir))
 
 
 def heartbeat_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly message and failure rates per collector."""
+    """Hourly message and failure rates per collector, to see load without reading the frames."""
     return runs.heartbeat_throughput(inputs.service_logs(spark, data_dir))
 
 

@@ -24,7 +24,7 @@ NEXT_SCHEMA_VERSION = "2.0.0"
 def hourly_event_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the envelopes as hourly JSON files, and give a manifest read back from them."""
+    """Write hourly JSON files for consumers outside Spark, and give a manifest read from them."""
     folder = output_dir or new_folder(spark, "event-files")
     envelopes = envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings())
     hourly_files.write_hourly_files(envelopes, folder)
@@ -55,7 +55,7 @@ def event_store_compact(
 def partition_key_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the event store by partition key, and report each key's load."""
+    """Rewrite the event store so that one key is cheap to read, and report each key's load."""
     folder = output_dir or new_folder(spark, "by-key")
     events = LANDED_EVENTS.read(spark, data_dir)
     return key_layout.key_load(key_layout.write_by_key(events, folder))
@@ -70,14 +70,14 @@ def envelope_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def event_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored envelopes whose id does not follow from their payload."""
+    """The stored envelopes whose id does not follow from their payload and so stops no replay."""
     return audit.audit_event_ids(LANDED_EVENTS.read(spark, data_dir))
 
 
 def event_store_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild typed trades and quotes from the stored envelopes."""
+    """Rebuild typed trades and quotes from the stored payloads, as after a table was lost."""
     folder = output_dir or new_folder(spark, "rebuilt")
     events = LANDED_EVENTS.read(spark, data_dir)
     return rebuild.rebuild_from_events(events, folder)
@@ -99,14 +99,14 @@ def schema_version_migrate(
 
 
 def trades_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the curated trade table."""
+    """Build the trade table for analysts: one row per trade, filed by the hour it traded in."""
     folder = output_dir or new_folder(spark, "curated")
     ticks = TRADE_TICKS.read(spark, data_dir)
     return curated.write_trades(ticks, folder).drop("load_id")
 
 
 def quotes_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the curated quote table."""
+    """Build the quote table for analysts: one row per update, filed by its hour of arrival."""
     folder = output_dir or new_folder(spark, "curated")
     return curated.write_quotes(QUOTE_TICKS.read(spark, data_dir), folder)
 
@@ -135,7 +135,7 @@ def latest_quote_upsert(
 def bars_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the trades hour by hour into stored one-minute bars."""
+    """Load the trades hour by hour into stored minute bars, restating those that get late ones."""
     folder = output_dir or new_folder(spark, "bars")
     loader = HourlyBarLoader(spark, folder)
     loader.refresh(TRADE_TICKS.read(spark, data_dir))

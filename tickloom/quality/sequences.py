@@ -17,7 +17,10 @@ WATERMARK_DELAY_MS = 600_000
 
 
 def sequence_regressions(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
-    """Every row whose venue id is below that of its symbol's row just before it."""
+    """Every row whose venue id is below that of its symbol's row just before it.
+
+    Rows are taken in ``seq`` order, replays included. An id that merely repeats has not fallen.
+    """
     ids = _regressions(trade_ticks, TRADE).unionByName(_regressions(quote_ticks, QUOTE))
     return ids.withColumn("fell_by", F.col("previous_id") - F.col("venue_id"))
 
@@ -57,7 +60,11 @@ def late_trades(trade_ticks: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> D
 
 
 def trade_id_gaps(trade_ticks: DataFrame) -> DataFrame:
-    """The ranges of trade ids that never arrived, with the times of the trades on either side."""
+    """The ranges of trade ids that never arrived, with the times of the trades on either side.
+
+    A trade that came late leaves no gap, and nothing is known beyond a symbol's lowest and highest
+    id.
+    """
     trades = distinct_trades(trade_ticks, "trade_time_ms")
     compared = by_trade_id(trade_ticks).with_previous(trades, "agg_trade_id", "trade_time_ms")
     return compared.where("previous_agg_trade_id + 1 < agg_trade_id").selectExpr(
@@ -92,7 +99,11 @@ def fill_range_breaks(trade_ticks: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(trade_ticks: DataFrame, quote_ticks: DataFrame) -> DataFrame:
-    """The events whose copies disagree, so that keeping one would silently discard data."""
+    """The events whose copies disagree, so that keeping one would silently discard data.
+
+    ``first_seq`` is the copy that de-duplication keeps, and ``conflict_seq`` the first that differs
+    from it in any contract field. ``differing_fields`` lists all such fields.
+    """
     return _conflicts(trade_ticks, TRADE).unionByName(_conflicts(quote_ticks, QUOTE))
 
 

@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A cluster that grows on demand has hardly any executors while a job is being planned.
+MIN_CLUSTER_CORES = 200
+
 
 def build_session(
     app_name: str = "tickloom",
@@ -35,3 +38,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def planned_cores(spark: SparkSession) -> int:
+    """How many tasks to expect to run at once. ``spark.default.parallelism`` can say so."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, MIN_CLUSTER_CORES)

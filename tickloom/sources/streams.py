@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import planned_cores
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
 
@@ -25,8 +26,7 @@ def file_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", planned_cores(spark) * BYTES_PER_CORE)
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so the file is named as a pattern.
         parent, slash, name = str(path).rpartition("/")
@@ -42,7 +42,7 @@ def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> DataF
     """
     spark, n_rows = rows.sparkSession, rows.count()
     worthwhile = max(1, n_rows // (min_batches * MIN_ROWS_PER_FILE))
-    files_per_batch = min(spark.sparkContext.defaultParallelism, worthwhile)
+    files_per_batch = min(planned_cores(spark), worthwhile)
     is_ready = folders.child(folder, "_ordered")
     if not folders.exists(spark, is_ready):
         n_files = max(min_batches * files_per_batch, math.ceil(n_rows / MAX_ROWS_PER_FILE))

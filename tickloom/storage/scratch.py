@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_single_machine
 from tickloom.storage.folders import child, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -64,7 +65,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder()
 

@@ -9,11 +9,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.session import planned_cores
 from tickloom.sources.streams import file_stream
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that remembers every event must live on disk rather than on the heap.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -63,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(**trigger)
         )
-        with _streaming_defaults(self.spark):
+        with _stream_settings(self.spark):
             query = writer.start()
         folders.create_marker(self.spark, in_use)
         return query
@@ -93,22 +100,19 @@ class BatchwiseJob(StreamJob):
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    defaults = {
-        # State that remembers every event must live on disk rather than on the heap.
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        # Batches are sized per core, and state partitions are never coalesced.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session's settings for the moment in which a starting query copies them."""
+    settings = {name: spark.conf.get(name, None) or value for name, value in _DEFAULTS.items()}
+    # Batches are sized to the cores, not to the whole input, and state partitions never coalesce.
+    settings["spark.sql.shuffle.partitions"] = str(planned_cores(spark))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -25,7 +25,11 @@ RAMP_SPANS = {"before": (-8, -3), "peak": (0, 0), "after": (3, 8)}
 def price_spikes(
     trade_ticks: DataFrame, history: int = 11, tolerance: Decimal = Decimal("0.03")
 ) -> DataFrame:
-    """Trades priced over ``tolerance`` away from the median of the ``history`` trades before."""
+    """Trades priced over ``tolerance`` away from the median of the ``history`` trades before.
+
+    Trades are taken in id order, and those with less history are never flagged. A median is not
+    moved by the spikes themselves. ``deviation`` is the signed distance as a share of it.
+    """
 
     def recent(window: WindowSpec) -> dict[str, Column]:
         return {f"back_{n}": F.lag("price", n).over(window) for n in range(1, history + 1)}
@@ -52,7 +56,11 @@ def price_spikes(
 def trades_outside_quotes(
     trade_ticks: DataFrame, quote_ticks: DataFrame, reach: int = 5 * times.SECOND
 ) -> DataFrame:
-    """Trades priced outside everything quoted within ``reach`` microseconds of their arrival."""
+    """Trades priced outside everything quoted within ``reach`` microseconds of their arrival.
+
+    ``excess`` is how far the price lies above the highest ask or, negative, below the lowest bid. A
+    trade without any quote nearby cannot be judged and is left out.
+    """
     folds = {
         "n_quotes": total("1"),
         "lowest_bid": lowest("bid_price"),

@@ -18,7 +18,11 @@ _TRADE_COLUMNS = ("trade_time_ms", "price", "quantity", "is_buyer_maker")
 
 
 def taker_sweeps(trade_ticks: DataFrame) -> DataFrame:
-    """Orders that took several price levels: consecutive ids on one side in one millisecond."""
+    """Orders that took several price levels: consecutive ids on one side in one millisecond.
+
+    ``n_levels`` counts the distinct prices, and ``price_move`` is how far the order pushed the
+    price.
+    """
 
     def continues(before: Column, trade: Column) -> Column:
         return (
@@ -44,7 +48,11 @@ def taker_sweeps(trade_ticks: DataFrame) -> DataFrame:
 def ping_pong_trades(
     trade_ticks: DataFrame, max_pause_ms: int = QUICK_REPLY_MS, min_trades: int = MIN_WASH_TRADES
 ) -> DataFrame:
-    """Quick runs of equal-sized trades that alternate between buying and selling."""
+    """Quick runs of equal-sized trades that alternate between buying and selling.
+
+    Such a run shows volume without changing anyone's position. Trades are taken in id order, and
+    each must come at most ``max_pause_ms`` after the one before.
+    """
     members = _alternating_trades(trade_ticks, max_pause_ms)
     runs = members.groupBy(*_RUN).agg(
         F.max("agg_trade_id").alias("last_id"),

@@ -11,7 +11,10 @@ from tickloom.operators.ordered import highest
 
 
 def crossed_quote_episodes(quote_ticks: DataFrame) -> DataFrame:
-    """Each unbroken run of quotes with the ask below the bid, and when the book recovered."""
+    """Each unbroken run of quotes with the ask below the bid, and when the book recovered.
+
+    Quotes are taken in update order. ``recovered_at`` is null while the book is still crossed.
+    """
     quotes = distinct_quotes(quote_ticks, "arrived_at", "bid_price", "ask_price").withColumn(
         "crossed", prices.is_crossed()
     )
