@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -135,6 +136,16 @@ def test_reconciliation_tells_the_four_cases_apart(spark):
     assert rows.values(counts) == [("bookTicker", "2025-01-31T22", 1, 1, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [stores.trades_curate, stores.quotes_curate])
+def test_curated_files_are_sorted_and_a_rerun_changes_no_row(spark, awkward_dir, tmp_path, job):
+    first = rows.values(job(spark, awkward_dir, tmp_path))
+    assert rows.values(job(spark, awkward_dir, tmp_path)) == first
+    files = list(tmp_path.glob("*/hour_key=*/*.parquet"))
+    symbols = [pq.ParquetFile(file).read(["symbol"])["symbol"].to_pylist() for file in files]
+    assert sum(map(len, symbols)) == len(first)
+    assert symbols == list(map(sorted, symbols))
+
+
 def test_a_merge_adds_files_only_to_hours_with_new_trades(spark, tmp_path):
     curated.write_trades(rows.dataframe(spark, TRADE_TICKS, [rows.trade(1, 1)]), tmp_path)
     first_hour = tmp_path / "trades" / "hour_key=2025-01-31T22"

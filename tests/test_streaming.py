@@ -181,6 +181,7 @@ def test_the_watermark_drops_and_forgets_but_ignores_future_dated_rows(spark, tm
     figures = rows.values(progress.read(), "batch_no", "n_dropped_late", "state_rows")
     assert sum(dropped for _, dropped, _ in figures) == 2
     assert figures[-1][2] == 2
+    assert rows.values(progress.read().groupBy().sum("n_input", "n_failed")) == [(9, 1)]
 
 
 def test_the_watermark_passes_every_timely_trade_once(spark, awkward_dir):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
+from fractions import Fraction
 from random import Random
 
 import pytest
@@ -128,6 +130,38 @@ def test_values_that_do_not_convert_or_fit_are_refused(spark, field, fault):
     assert dict(zip(tokens, found)) == dict.fromkeys(tokens, (None, [f"{fault}:{field}"]))
 
 
+def test_random_numbers_convert_as_exact_arithmetic_says(spark):
+    random = Random(2)
+
+    def digits(longest: int) -> str:
+        return "".join(random.choices("0000159", k=random.randrange(longest + 1)))
+
+    def token() -> str:
+        whole, fraction = digits(random.choice([3, 13, 21])), random.choice(["", "." + digits(11)])
+        if random.random() < 0.3:
+            return f"{random.choice(['', '-'])}{int(whole or 0)}{fraction.rstrip('.')}"
+        exponent = random.choice(["", "", f"e{random.randrange(-25, 25)}", f"E+{digits(2)}"])
+        return f'"{random.choice(["", "", " ", "+", "-"])}{whole}{fraction}{exponent}"'
+
+    def outcome(token: str, quoted_form: str, unit: Fraction, limit: int):
+        if token.startswith('"') and not re.fullmatch(f'" ?[+-]?{quoted_form}"', token):
+            return WRONG_TYPE
+        number = Fraction(Decimal(token.strip('"')))
+        if number % unit:
+            return WRONG_TYPE if unit == 1 else OUT_OF_CONTRACT
+        return number if abs(number) < limit else OUT_OF_CONTRACT
+
+    tokens = [token() for _ in range(3_000)]
+    for field, *rules in [
+        ("agg_trade_id", r"\d+(\.0+)?", Fraction(1), 2**63),
+        ("quantity", r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", Fraction(1, 10**8), 10**11),
+    ]:
+        found = validated(spark, [with_token(field, token) for token in tokens], field, "reasons")
+        for text, (value, reasons) in zip(tokens, found):
+            verdict = reasons[0].partition(":")[0] if value is None else Fraction(value)
+            assert verdict == outcome(text, *rules), text
+
+
 def test_a_frame_carries_all_its_reasons_in_order(spark):
     found = [reasons for (reasons,) in validated(spark, VERDICTS, "reasons")]
     assert dict(zip(VERDICTS, map(",".join, found))) == VERDICTS

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.logs.lines import readable_lines
+from tickloom.operators.joins import join_lookup, join_salted
 from tickloom.storage.scratch import checkpoint, materialize
 
 WILDCARD = "<*>"
@@ -61,7 +62,7 @@ def error_trends(service_logs: DataFrame, recent: int = times.DAY) -> DataFrame:
             F.min("example").alias("example"),
         )
     )
-    return counted.join(activity, "collector_id").selectExpr(
+    return join_lookup(counted, activity, ["collector_id"]).selectExpr(
         "* EXCEPT (recent_per_earlier)",
         "coalesce((n_lines - n_recent) * recent_per_earlier, 0) AS n_expected",
         """CASE
@@ -92,11 +93,9 @@ def learn_templates(shapes: DataFrame, min_variants: int = 3, passes: int = 2) -
         blanks = _variable_places(mapping.select("template").distinct(), min_variants)
         blanked = f"""array_join(transform(split(template, ' '),
             (word, place) -> if(array_contains(places, place), '{WILDCARD}', word)), ' ')"""
-        mapping = checkpoint(
-            mapping.join(blanks, F.xxhash64("template") == blanks.text_id, "left").selectExpr(
-                "shape", f"{blanked} AS template"
-            )
-        )
+        texts = mapping.withColumn("text_id", F.xxhash64("template"))
+        marked = join_salted(texts, blanks, ["text_id"], "left")
+        mapping = checkpoint(marked.selectExpr("shape", f"{blanked} AS template"))
     return mapping
 
 
@@ -113,5 +112,5 @@ def _variable_places(texts: DataFrame, min_variants: int) -> DataFrame:
         .selectExpr("text_id", "place", "whole ^ word AS context")
     )
     crowded = words.groupBy("place", "context").count().where(F.col("count") >= min_variants)
-    variable = words.join(crowded, ["place", "context"], "left_semi")
+    variable = join_salted(words, crowded, ["place", "context"], "left_semi")
     return variable.groupBy("text_id").agg(F.collect_set("place").alias("places"))

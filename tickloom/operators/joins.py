@@ -1,4 +1,4 @@
-"""Joining a large table, in which one key may hold much of the rows, to one row per key.
+"""Joining a large table, in which one key may hold much of the rows, to few rows per key.
 
 All joins here are inner, left, semi or anti joins.
 """

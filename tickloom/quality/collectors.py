@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.ingest import validation
 from tickloom.ingest.contracts import TRADE
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordered import Ordering, total
 from tickloom.operators.quantiles import MEDIAN, exact_quantiles
 from tickloom.sources.connection import ConnectionPolicy
@@ -71,10 +72,9 @@ def _frames_during(silences: DataFrame, frames: DataFrame) -> DataFrame:
     # Only in seconds that hold the end of a silence do the frames need their exact times.
     second = F.expr(f"instant - pmod(instant, {times.SECOND})")
     watched = ends.select(second.alias("second"), F.lit(True).alias("is_watched")).distinct()
+    instants = frames.select(F.unix_micros("arrived_at").alias("instant"))
     arrivals = (
-        frames.select(F.unix_micros("arrived_at").alias("instant"))
-        .withColumn("second", second)
-        .join(watched, "second", "left")
+        join_lookup(instants.withColumn("second", second), watched, ["second"], "left")
         .groupBy(F.expr("if(is_watched, instant, second) AS instant"))
         .agg(F.count("*").alias("n_frames"))
     )

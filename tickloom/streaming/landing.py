@@ -87,14 +87,16 @@ class WatermarkedTradeDedup(BatchwiseJob):
         self.future_dated = BatchLog(spark, child(folder, "future_dated"), TRADE_TICKS.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        is_future = times.is_future_dated()
+        credible = with_verdict_counts(stream, ~is_future).where(~is_future)
         # With the event time in the key, a key is forgotten once the watermark has passed it.
         timely = (
-            thin_copies(stream.where(~times.is_future_dated()), [*TRADE.key, "trade_time_ms"])
+            thin_copies(credible, [*TRADE.key, "trade_time_ms"])
             .withColumn("trade_time", times.trade_time())
             .withWatermark("trade_time", f"{self._delay_ms} milliseconds")
             .dropDuplicates([*TRADE.key, "trade_time"])
         )
-        return timely.drop("trade_time").unionByName(stream.where(times.is_future_dated()))
+        return timely.drop("trade_time").unionByName(stream.where(is_future))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_future = times.is_future_dated()

@@ -71,7 +71,7 @@ class ProgressLog:
         n_landed = count_landed() if count_landed else None
         records = []
         for report in new:
-            last = self._describe(report, last["n_input_total"] + report.numInputRows, n_landed)
+            last = self._describe(report, last["n_input_total"], n_landed)
             logger.info("batch finished", extra={"fields": last})
             records.append(last)
         parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{_SCHEMA}>>")
@@ -80,19 +80,22 @@ class ProgressLog:
         return last
 
     def _describe(
-        self, report: StreamingQueryProgress, n_so_far: int, n_landed: int | None
+        self, report: StreamingQueryProgress, n_before: int, n_landed: int | None
     ) -> dict:
         verdicts, states = report.observedMetrics.get(_VERDICTS), report.stateOperators
+        # Spark counts a source once for every branch of the plan that reads it.
+        n_input = verdicts["accepted"] + verdicts["failed"] if verdicts else report.numInputRows
+        n_so_far = n_before + n_input
         return {
             "correlation_id": self.correlation_id,
             "batch_no": report.batchId,
             "started_at": report.timestamp,
-            "n_input": report.numInputRows,
+            "n_input": n_input,
             "n_accepted": verdicts["accepted"] if verdicts else None,
             "n_failed": verdicts["failed"] if verdicts else None,
             "n_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
             "duration_ms": report.batchDuration,
-            "rows_per_second": report.processedRowsPerSecond,
+            "rows_per_second": n_input * 1_000 / max(report.batchDuration, 1),
             "n_input_total": n_so_far,
             "backlog_rows": None if n_landed is None else max(n_landed - n_so_far, 0),
             "state_rows": sum(state.numRowsTotal for state in states),

@@ -11,6 +11,7 @@ from tickloom.functions import prices, times
 from tickloom.ingest.contracts import TRADE
 from tickloom.market.execution import ARRIVAL
 from tickloom.market.ticks import by_period, by_trade_id, distinct_trades, tradable_quotes
+from tickloom.operators.joins import join_lookup
 from tickloom.operators.ordered import highest, lowest, total
 from tickloom.operators.quantiles import MEDIAN, exact_quantiles
 from tickloom.operators.sliding import aggregate_nearby
@@ -93,7 +94,7 @@ def price_ramp_reversals(trade_ticks: DataFrame, rise: Decimal = Decimal("1.05")
         .groupBy("symbol", period, units)
         .agg(F.count("*").alias("n_trades"), F.sum("quantity").alias("quantity"))
     )
-    members = materialize(levels.join(_candidate_spans(levels, rise), ["symbol", "period"]))
+    members = materialize(join_lookup(levels, _candidate_spans(levels, rise), ["symbol", "period"]))
     spans = exact_quantiles(
         members,
         ["symbol", "peak_period", "span"],
