@@ -50,6 +50,12 @@ def test_without_an_output_folder_a_job_shows_a_preview(run, awkward_dir):
     assert "malformed_json" in run(f"run route_counts --data {awkward_dir}")
 
 
+def test_options_reach_the_jobs_that_take_them(run, awkward_dir):
+    assert "|east-feed|" in run(f"run envelopes_build --data {awkward_dir} --source east-feed")
+    with pytest.raises(ValueError, match="MAJOR.MINOR.PATCH"):
+        run(f"run schema_version_migrate --data {awkward_dir} --target-version 3")
+
+
 def test_backfill_stores_its_totals_and_feeds_further_jobs(spark, run, tmp_path):
     rows.land(tmp_path / "in", FRAMES, [frame(1, trade_message()), frame(2, "")])
     assert "2025-01-31T22" in run(f"backfill --input {tmp_path}/in --output {tmp_path}/out")

@@ -24,6 +24,7 @@ from tickloom.streaming.ingest_service import IngestService, InterruptedService
 from tickloom.streaming.landing import EventLanding, WatermarkedTradeDedup
 from tickloom.streaming.monitors import RejectAlerts, SlidingDelay
 from tickloom.streaming.progress import ProgressLog
+from tickloom.streaming.spike_alerts import PriceSpikeAlerts
 from tickloom.streaming.top_of_book import TopOfBook
 from tickloom.streaming.trade_quote_join import TradeQuoteJoin
 from tickloom.streaming.trading import LiveBars, TradingSessions
@@ -85,6 +86,7 @@ def crash_after_a_commit(batch_id: int):
         (TradingSessions, "STREAM_TRADE_SESSIONS", True),
         (TopOfBook, "STREAM_TOP_OF_BOOK", True),
         (GapTracker, "STREAM_GAP_TRACKER", True),
+        (PriceSpikeAlerts, "STREAM_PRICE_SPIKES", True),
     ],
 )
 def test_batches_and_a_crash_do_not_change_the_result(

@@ -10,17 +10,19 @@ import sys
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions import identity
 from tickloom.ingest.backfill import backfill
+from tickloom.ingest.envelopes import EnvelopeSettings
 from tickloom.logs import lines
 from tickloom.logs.output import LineFormatter
-from tickloom.plans.catalog import PLANS, STREAMS, run_plan
+from tickloom.plans.catalog import PLANS, STREAMS
+from tickloom.plans.markets import COMMON_CURRENCY
+from tickloom.plans.stores import NEXT_SCHEMA_VERSION
 from tickloom.session import build_session
 from tickloom.sources.connection import ENVIRONMENTS, ConnectionPolicy
 from tickloom.sources.live_feed import Capture, capture_feed
@@ -57,9 +59,17 @@ def list_jobs(options: argparse.Namespace) -> None:
 
 def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
+    plan = PLANS[options.job]
+    parameters = _taken_by(
+        plan,
+        output_dir=options.output,
+        settings=EnvelopeSettings(options.source, options.schema_version),
+        target_version=options.target_version,
+        currency=options.currency,
+    )
     spark = _session(options)
     with temporary_stages(spark):
-        result = run_plan(options.job, spark, options.data, options.output)
+        result = plan(spark, options.data, **parameters)
         if options.output:
             write_table(result, options.output, "result")
         else:
@@ -92,7 +102,9 @@ def run_ingest(options: argparse.Namespace) -> None:
 
 def run_stream(options: argparse.Namespace) -> None:
     """Follow a folder of growing tables with another streaming job, resuming where it stopped."""
-    job = STREAMS[options.job](_session(options), options.output)
+    job_class = STREAMS[options.job]
+    settings = EnvelopeSettings(options.source, options.schema_version)
+    job = job_class(_session(options), options.output, **_taken_by(job_class, settings=settings))
     _follow(job, job.streams_in(options.data, options.files_per_batch), options)
 
 
@@ -107,6 +119,11 @@ def run_capture(options: argparse.Namespace) -> None:
     logger.info("capture finished", extra={"fields": {"n_frames": n_frames}})
 
 
+def _taken_by(job: Callable, **offered) -> dict:
+    taken = inspect.signature(job).parameters
+    return {name: value for name, value in offered.items() if name in taken}
+
+
 def _collectors(options: argparse.Namespace) -> DataFrame:
     """The one collector that the options describe, or else the fleet in the stored table."""
     if bool(options.url) != bool(options.symbols):
@@ -185,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=PLANS, metavar="JOB", help="a name that `list` prints")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="the folder for its tables and result; default: a preview")
+    job.add_argument("--currency", default=COMMON_CURRENCY, help="the asset to value others in")
+    job.add_argument("--target-version", default=NEXT_SCHEMA_VERSION, help="for a migration")
 
     batch = add_command("backfill", run_backfill)
     batch.add_argument("--input", required=True, help="a frame file or a folder of them")
@@ -195,13 +214,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True, help="the folder for trades, quotes, counters")
     ingest.add_argument("--rejected", required=True, help="the folder for failed frames")
     ingest.add_argument("--checkpoint", required=True, help="the folder that keeps the progress")
-    ingest.add_argument("--schema-version", default=identity.DEFAULT_SCHEMA_VERSION)
 
     stream = add_command("stream", run_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--data", required=True, help="the folder of input tables")
     stream.add_argument("--output", required=True, help="the folder for results and the checkpoint")
 
+    for stamping in (job, ingest, stream):
+        stamping.add_argument("--schema-version", default=EnvelopeSettings.schema_version)
+    for wrapping in (job, stream):
+        wrapping.add_argument("--source", default=EnvelopeSettings.source, help="names the feed")
     for follower in (ingest, stream):
         follower.add_argument("--interval", help="like '10 seconds'; default: stop once caught up")
         follower.add_argument("--files-per-batch", type=int, help="default: sized to the cores")

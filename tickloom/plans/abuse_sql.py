@@ -32,8 +32,7 @@ SELECT symbol, min(agg_trade_id) AS first_id, max(agg_trade_id) AS last_id, coun
     quantity, min(trade_time) AS started_at, max(trade_time) AS ended_at, sum(notional) AS notional
 FROM runs GROUP BY symbol, run, quantity HAVING n_trades >= 4"""
 
-PRICE_SPIKES = f"""WITH {TRADES},
-recent AS (
+SPIKES_IN_TRADES = """WITH recent AS (
     SELECT *, list_sort(list(price) OVER (
         PARTITION BY symbol ORDER BY agg_trade_id ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING
     )) AS past
@@ -42,6 +41,7 @@ SELECT symbol, agg_trade_id, trade_time, price, past[6] AS median_price,
     (price - median_price)::DOUBLE / median_price::DOUBLE AS deviation
 FROM recent
 WHERE len(past) = 11 AND abs(price - past[6])::DECIMAL(25,8) * 100 > past[6]::DECIMAL(25,8) * 3"""
+PRICE_SPIKES = f"WITH {TRADES} SELECT * FROM ({SPIKES_IN_TRADES})"
 
 TRADES_OUTSIDE_QUOTES = f"""WITH {TRADES}, {QUOTES},
 slots AS (SELECT *, us // 5000000 + unnest([-1, 0, 1]) AS slot FROM trades)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickloom.plans import (
     abuse,
@@ -22,6 +22,7 @@ from tickloom.streaming.gap_tracker import GapTracker
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.landing import EventLanding, WatermarkedTradeDedup
 from tickloom.streaming.monitors import RejectAlerts, SlidingDelay
+from tickloom.streaming.spike_alerts import PriceSpikeAlerts
 from tickloom.streaming.top_of_book import TopOfBook
 from tickloom.streaming.trade_quote_join import TradeQuoteJoin
 from tickloom.streaming.trading import LiveBars, TradingSessions
@@ -44,13 +45,6 @@ STREAMS: dict[str, type[StreamJob]] = {
     "trade_sessions": TradingSessions,
     "top_of_book": TopOfBook,
     "gap_tracker": GapTracker,
+    "price_spikes": PriceSpikeAlerts,
     "trade_quote_join": TradeQuoteJoin,
 }
-
-
-def run_plan(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Run a job by name, giving it the ``output_dir`` if it is one that writes tables."""
-    plan = PLANS[name]
-    if "output_dir" in inspect.signature(plan).parameters:
-        return plan(spark, data_dir, output_dir=output_dir)
-    return plan(spark, data_dir)

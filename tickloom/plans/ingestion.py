@@ -68,11 +68,16 @@ def rejects_redrive(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def envelopes_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def envelopes_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: EnvelopeSettings = EnvelopeSettings(),
+) -> DataFrame:
     """Every accepted frame in its envelope, with its event id and ingest lag."""
     folder = output_dir or new_folder(spark, "rejected")
     frames = inputs.frames(spark, data_dir)
-    return envelopes.build_envelopes(frames, folder, EnvelopeSettings())
+    return envelopes.build_envelopes(frames, folder, settings)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

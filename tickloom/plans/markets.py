@@ -81,16 +81,20 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement.comovement_groups(QUOTE_TICKS.read(spark, data_dir))
 
 
-def asset_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_valuation(
+    spark: SparkSession, data_dir: str, currency: str = COMMON_CURRENCY
+) -> DataFrame:
     """Every asset's hourly value in the common currency, so that amounts can be compared."""
     quotes, instruments = QUOTE_TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    return cross_rates.asset_valuation(quotes, instruments, COMMON_CURRENCY)
+    return cross_rates.asset_valuation(quotes, instruments, currency)
 
 
-def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_conversion_rates(
+    spark: SparkSession, data_dir: str, currency: str = COMMON_CURRENCY
+) -> DataFrame:
     """Every asset's best hourly rate into the common currency, which exposes arbitrage loops."""
     quotes, instruments = QUOTE_TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    return cross_rates.best_conversion_rates(quotes, instruments, COMMON_CURRENCY)
+    return cross_rates.best_conversion_rates(quotes, instruments, currency)
 
 
 def triangular_mispricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,23 +22,29 @@ NEXT_SCHEMA_VERSION = "2.0.0"
 
 
 def hourly_event_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: EnvelopeSettings = EnvelopeSettings(),
 ) -> DataFrame:
     """Write hourly JSON files for consumers outside Spark, and give a manifest read from them."""
     folder = output_dir or new_folder(spark, "event-files")
-    envelopes = envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings())
+    envelopes = envelopes_of(inputs.frames(spark, data_dir), settings)
     hourly_files.write_hourly_files(envelopes, folder)
     return hourly_files.manifest(hourly_files.read_hourly_files(spark, folder))
 
 
 def replay_safe_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: EnvelopeSettings = EnvelopeSettings(),
 ) -> DataFrame:
     """Append the frames' unseen events to the event store, and list what was appended."""
     store = EventStore(spark, output_dir or new_folder(spark, "event-store"))
     if not store.exists():
         store.publish(LANDED_EVENTS.read(spark, data_dir))
-    appended = store.append_new(envelopes_of(inputs.frames(spark, data_dir), EnvelopeSettings()))
+    appended = store.append_new(envelopes_of(inputs.frames(spark, data_dir), settings))
     return appended.select(
         "event_id", "seq", "event_type", "partition_key", "occurred_at", "ingested_at"
     )
@@ -90,12 +96,15 @@ def event_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_migrate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_version: str = NEXT_SCHEMA_VERSION,
 ) -> DataFrame:
     """Move the stored envelopes to the next schema version, and list the new ids."""
     folder = output_dir or new_folder(spark, "migrated")
     events = LANDED_EVENTS.read(spark, data_dir)
-    return migration.migrate_envelopes(events, folder, NEXT_SCHEMA_VERSION)
+    return migration.migrate_envelopes(events, folder, target_version)
 
 
 def trades_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the streaming plans with one right answer end up with, stated for DuckDB."""
 
+from tickloom.plans.abuse_sql import SPIKES_IN_TRADES
 from tickloom.plans.ingestion_sql import INGEST_TOTALS
 from tickloom.plans.markets_sql import TRADE_BARS
 from tickloom.plans.shared_sql import TRADES, VALIDATED, period
@@ -77,6 +78,12 @@ FROM gaps LEFT JOIN trades
     ON trades.symbol = gaps.symbol AND agg_trade_id BETWEEN gap_start AND gap_end
 GROUP BY 1, 2, 3, 4"""
 
+STREAM_PRICE_SPIKES = f"""WITH trades AS (
+    SELECT *, make_timestamp(trade_time_ms * 1000) AS trade_time FROM trade_ticks
+    QUALIFY coalesce(agg_trade_id > max(agg_trade_id) OVER (
+        PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+SELECT symbol, agg_trade_id, price, trade_time, median_price, deviation FROM ({SPIKES_IN_TRADES})"""
+
 STREAM_TRADE_QUOTE_JOIN = """WITH offered AS (
     SELECT *, epoch_us(arrived_at) AS us, us // 1000000 + unnest([0, 1]) AS slot FROM quote_ticks)
 SELECT t.seq, t.symbol, agg_trade_id, price, update_id, bid_price, ask_price

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,7 +13,7 @@ from tickloom.ingest.contracts import TRADE
 from tickloom.market.execution import ARRIVAL
 from tickloom.market.ticks import by_period, by_trade_id, distinct_trades, tradable_quotes
 from tickloom.operators.joins import join_lookup
-from tickloom.operators.ordered import highest, lowest, total
+from tickloom.operators.ordered import Ordering, highest, lowest, total
 from tickloom.operators.quantiles import MEDIAN, exact_quantiles
 from tickloom.operators.sliding import aggregate_nearby
 from tickloom.storage.scratch import materialize
@@ -23,35 +24,43 @@ RAMP_PERIOD = 5 * times.MINUTE
 RAMP_SPANS = {"before": (-8, -3), "peak": (0, 0), "after": (3, 8)}
 
 
-def price_spikes(
-    trade_ticks: DataFrame, history: int = 11, tolerance: Decimal = Decimal("0.03")
-) -> DataFrame:
-    """Trades priced over ``tolerance`` away from the median of the ``history`` trades before.
+@dataclass(frozen=True)
+class SpikeRule:
+    """A price may lie at most ``tolerance`` from the median of the ``history`` trades before it.
 
-    Trades are taken in id order, and those with less history are never flagged. A median is not
-    moved by the spikes themselves. ``deviation`` is the signed distance as a share of it.
+    Unlike a mean, that median is not moved by the spikes themselves.
     """
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
-        return {f"back_{n}": F.lag("price", n).over(window) for n in range(1, history + 1)}
+    history: int = 11
+    tolerance: Decimal = Decimal("0.03")
+
+    def breaches(self, trades: DataFrame, ordering: Ordering) -> DataFrame:
+        """The trades with a full history that break the rule, and their relative ``deviation``."""
+        names = [f"back_{n}" for n in range(1, self.history + 1)]
+
+        def recent(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lag("price", n).over(window) for n, name in enumerate(names, start=1)}
+
+        median, excess = F.col("median_price"), F.col("price") - F.col("median_price")
+        return (
+            ordering.look_around(trades, self.history, 0, recent)
+            .where(F.isnotnull(names[-1]))
+            .withColumn("median_price", F.sort_array(F.array(*names))[(self.history - 1) // 2])
+            .where(F.abs(excess) > median * self.tolerance)
+            .select(
+                *TRADE.key,
+                times.trade_time().alias("trade_time"),
+                "price",
+                "median_price",
+                (excess.cast("double") / median.cast("double")).alias("deviation"),
+            )
+        )
+
 
+def price_spikes(trade_ticks: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """The trades that break the rule when each symbol's are taken in id order."""
     trades = distinct_trades(trade_ticks, "trade_time_ms", "price")
-    earlier = F.array(*(f"back_{n}" for n in range(1, history + 1)))
-    median, excess = F.col("median_price"), F.col("price") - F.col("median_price")
-    return (
-        by_trade_id(trade_ticks)
-        .look_around(trades, history, 0, recent)
-        .where(F.isnotnull(f"back_{history}"))
-        .withColumn("median_price", F.sort_array(earlier)[(history - 1) // 2])
-        .where(F.abs(excess) > median * tolerance)
-        .select(
-            *TRADE.key,
-            times.trade_time().alias("trade_time"),
-            "price",
-            "median_price",
-            (excess.cast("double") / median.cast("double")).alias("deviation"),
-        )
-    )
+    return rule.breaches(trades, by_trade_id(trade_ticks))
 
 
 def trades_outside_quotes(
