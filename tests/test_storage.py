@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.rows import values
-from tickloom.storage import scratch, tables
+from tickloom.storage import folders, scratch, tables
 from tickloom.storage.batches import BatchLog, UpsertTable
 
 
@@ -69,6 +69,14 @@ def test_a_job_replaces_its_own_table_but_never_a_foreign_folder(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/foreign").count() == 3
 
 
+def test_files_are_dated_by_their_number_even_where_it_gains_a_digit(spark, tmp_path):
+    files = [tmp_path / f"part-{number:05}-x" for number in (9, 99_999, 100_000)]
+    for file in files:
+        file.touch()
+    folders.date_files_by_number(spark, tmp_path)
+    assert sorted(files[::-1], key=lambda file: file.stat().st_mtime) == files
+
+
 def test_only_the_stages_made_within_a_block_are_removed(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     older = scratch.materialize(spark.range(2))

@@ -240,6 +240,20 @@ def test_a_gap_closes_with_its_last_missing_id_and_stays_closed(spark, tmp_path)
     assert history == [(0, 0, None), (1, 1, None), (2, 2, 7)]
 
 
+@pytest.mark.parametrize("job_class", [TopOfBook, GapTracker, PriceSpikeAlerts, LiveBars])
+def test_copies_that_land_late_under_a_lower_seq_change_nothing(spark, tmp_path, job_class):
+    def tick(seq: int, venue_id: int) -> dict:
+        price = 20 if venue_id == 13 else 10
+        if job_class is TopOfBook:
+            return rows.quote(seq, venue_id, bid=price, ask=price)
+        return trade(seq, venue_id, price=price)
+
+    feed = Feed(spark, tmp_path, job_class)
+    published = rows.values(feed.land([tick(100 + i, i) for i in [*range(15), 20]]).run())
+    slower_collector = [tick(i, i) for i in range(15) if i != 5]
+    assert published and rows.values(feed.land(slower_collector).run()) == published
+
+
 def test_a_replay_continues_seq_from_batch_to_batch(spark, tmp_path):
     shuffled = spark.range(60_000).selectExpr("id * 7919 % 60000 AS seq")
     spans = []

@@ -46,8 +46,8 @@ def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> DataF
     is_ready = folders.child(folder, "_ordered")
     if not folders.exists(spark, is_ready):
         n_files = max(min_batches * files_per_batch, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-        rows.repartitionByRange(n_files, "seq").write.parquet(folder)
-        folders.date_files_by_name(spark, folder)
+        rows.repartitionByRange(n_files, "seq").write.option("maxRecordsPerFile", 0).parquet(folder)
+        folders.date_files_by_number(spark, folder)
         folders.create_marker(spark, is_ready)
     elif spark.read.schema(rows.schema).parquet(folder).count() != n_rows:
         raise ValueError(f"{folder} holds a replay of other rows")

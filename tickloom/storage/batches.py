@@ -99,9 +99,9 @@ class Journal:
         snapshot = self.snapshots.latest(before)
         return snapshot, self.changes.committed(before, after=max(snapshot, default=None))
 
-    def entries(self, before: int | None = None) -> DataFrame:
-        """The rows of those parts, each with its ``batch_id``."""
-        snapshot, later = self.parts(before)
+    def entries(self, parts: tuple[list[int], list[int]] | None = None) -> DataFrame:
+        """The rows of the current parts or of given ones, each with its ``batch_id``."""
+        snapshot, later = parts or self.parts()
         changes = self.changes.read(later)
         return changes.unionByName(self.snapshots.read(snapshot)) if snapshot else changes
 
@@ -136,9 +136,10 @@ class UpsertTable(Journal):
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows as the batches ``before`` an id left them; only those ``among`` some keys."""
-        versions = self.entries(before)
+        parts = self.parts(before)
+        versions = self.entries(parts)
         if among is not None:
             versions = versions.join(among, self._keys, "left_semi")
-        if sum(map(len, self.parts(before))) > 1:
+        if sum(map(len, parts)) > 1:
             versions = top_rows(versions, self._keys, [F.desc("batch_id")])
         return versions.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")

@@ -37,10 +37,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def date_files_by_name(spark: SparkSession, folder: str) -> None:
-    """Give a folder's files modification times that rise with their names."""
+def date_files_by_number(spark: SparkSession, folder: str) -> None:
+    """Give the files of one write modification times that rise with their part numbers."""
     file_system, location = resolve(spark, folder)
-    names = sorted(names_descending(spark, folder))
+    names = sorted(names_descending(spark, folder), key=lambda name: (len(name), name))
     first_second = int(time.time()) - len(names)
     for second, name in enumerate(names, start=first_second):
         file = location.suffix(f"/{name}")

@@ -12,7 +12,7 @@ from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import BatchLog, UpsertTable
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import LOWEST_SEQ, BatchwiseJob
 
 _GAP = ("gap_start", "gap_end", "opened_seq")
 _GAP_KEY = ["symbol", "gap_start"]
@@ -48,8 +48,7 @@ class GapTracker(BatchwiseJob):
         rows = _tagged(batch, is_new=True).unionByName(_tagged(remembered, is_new=False))
         still_open = self.gaps.current(before=batch_id).where("closed_seq IS NULL")
         old_gaps = _tagged(still_open.select("symbol", *_GAP), is_new=False)
-        # Under the symbol's earliest seq, the highest id comes first in the next batch.
-        tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.min("seq"))
+        tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.lit(LOWEST_SEQ))
 
         with (
             cached(_jumps_and_stragglers(rows, like=batch)) as notable,

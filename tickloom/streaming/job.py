@@ -14,6 +14,10 @@ from tickloom.sources.streams import file_stream
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
 
+# Rows carried over from earlier batches are numbered from here. They thus come first even if a
+# slower collector's file brings a lower seq than they had.
+LOWEST_SEQ = -(2**63)
+
 # State that remembers every event must live on disk rather than on the heap.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

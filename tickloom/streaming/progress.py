@@ -50,7 +50,7 @@ class ProgressLog:
         A killed process loses the records of its last ``poll_s`` seconds, though none of the data.
         """
         last = {"batch_no": -1, "n_input_total": 0}
-        if self._records.committed():
+        if self._records.latest():
             last = self._records.read_latest().orderBy(F.desc("batch_no")).first().asDict()
         has_ended = False
         while not has_ended:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import PRICE
@@ -13,7 +13,7 @@ from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import LOWEST_SEQ, BatchwiseJob
 from tickloom.surveillance.off_market import SpikeRule
 
 _TRADE = f"symbol string, agg_trade_id bigint, price {PRICE}"
@@ -41,7 +41,9 @@ class PriceSpikeAlerts(BatchwiseJob):
         return stream.select(*TRADE.key, "price", "seq", "trade_time_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._recent.read_latest(before=batch_id))
+        place = F.row_number().over(Window.partitionBy("symbol").orderBy("seq")) - 1
+        carried = self._recent.read_latest(before=batch_id).withColumn("seq", LOWEST_SEQ + place)
+        rows = batch.unionByName(carried)
         ordering = Ordering(["symbol"], ["seq"], like=batch)
         scanned = ordering.scan(rows, before={"top": highest("agg_trade_id")})
         with cached(scanned.where("top IS NULL OR agg_trade_id > top").drop("top")) as trades:

@@ -11,7 +11,7 @@ from tickloom.sources.tables import QUOTE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import LOWEST_SEQ, BatchwiseJob
 
 _QUOTE = f"symbol string, update_id bigint, seq bigint, bid_price {PRICE}, ask_price {PRICE}"
 _VALUES = ("seq", "bid_price", "ask_price")
@@ -41,7 +41,7 @@ class TopOfBook(BatchwiseJob):
         return stream.select("symbol", "update_id", *_VALUES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        standing = self.books.read_latest(before=batch_id)
+        standing = self.books.read_latest(before=batch_id).withColumn("seq", F.lit(LOWEST_SEQ))
         quotes = batch.unionByName(standing, allowMissingColumns=True)
         with cached(_stretches(_applied(quotes, like=batch), within=["symbol", "block"])) as pieces:
             # Only a block's first and last stretch can go on in another block.
