@@ -53,8 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def list_jobs(options: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     width = max(map(len, PLANS))
-    for name, plan in PLANS.items():
-        print(f"{name:{width}}  {inspect.getdoc(plan).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in PLANS.items()}
+    sys.stdout.write("".join(f"{name:{width}}  {text}\n" for name, text in summaries.items()))
 
 
 def run_job(options: argparse.Namespace) -> None:

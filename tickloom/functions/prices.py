@@ -28,6 +28,12 @@ def volume(quantity: Column | str = "quantity") -> Column:
     return F.sum(quantity).cast(VOLUME)
 
 
+def average_price(turnover: str) -> Column:
+    """``turnover`` over ``volume``. Rounding never carries it outside the prices it averages."""
+    quotient = f"double({turnover}) / double(volume)"
+    return F.expr(f"greatest(double(low_price), least(double(high_price), {quotient}))")
+
+
 def taker_side() -> Column:
     """1 where the taker bought, -1 where the taker sold."""
     return F.when(F.col("is_buyer_maker"), -1).otherwise(1)

@@ -78,7 +78,7 @@ def trade_bars(trade_ticks: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
         .withColumn("bar_start", times.period_start("bar_start", width))
     )
     bars = merge_bars(widened, ["symbol", "width_s", "bar_start"]).drop("first", "last", "n_parts")
-    return bars.withColumn("vwap", F.expr("double(notional) / double(volume)"))
+    return bars.withColumn("vwap", prices.average_price("notional"))
 
 
 def equal_volume_bars(trade_ticks: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFrame:

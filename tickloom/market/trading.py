@@ -30,14 +30,13 @@ def rolling_vwap(trade_ticks: DataFrame, window_ms: int = 300_000) -> DataFrame:
     rolled = aggregate_nearby(
         trades, trades, ["symbol"], "trade_time_ms", (1 - window_ms, 0), folds, like=trade_ticks
     )
-    return rolled.selectExpr(
+    return rolled.select(
         "symbol",
         "agg_trade_id",
         "trade_time_ms",
         "n_trades",
-        f"CAST(volume AS {prices.VOLUME}) AS volume",
-        # Rounding must not carry the average outside the range of what it averages.
-        "greatest(double(low_price), least(double(high_price), turnover / double(volume))) AS vwap",
+        F.col("volume").cast(prices.VOLUME),
+        prices.average_price("turnover").alias("vwap"),
         "high_price",
         "low_price",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,10 @@ from pyspark.sql import functions as F
 from tickloom.functions import prices, times
 from tickloom.market.ticks import tradable_quotes
 from tickloom.storage.scratch import checkpoint
+from tickloom.storage.tables import run_together
+
+# A single start of k-means often settles on a poor split.
+STARTS = 4
 
 _MEASURES = ("n_quotes", "spread_bps", "range_bps")
 
@@ -32,8 +38,10 @@ def liquidity_clusters(
     if hours.isEmpty():
         return hours.withColumn("cluster_id", F.lit(0))
     points = hours.withColumn("features", array_to_vector(F.array(*_standardized_logs(hours))))
-    k_means = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=n_clusters, maxIter=50, tol=0.02, predictionCol="cluster_id")
+    fits = (partial(k_means.fit, points, {k_means.seed: seed + start}) for start in range(STARTS))
+    best = min(run_together(hours.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def _standardized_logs(hours: DataFrame) -> list[Column]:
