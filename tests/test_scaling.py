@@ -73,6 +73,7 @@ def test_filters_and_pruning_reach_the_scan_through_validation(spark, awkward_di
         (markets.ewma_volatility, 1),
         (markets.largest_trades, 1),
         (markets.trades_with_quotes, 2),
+        (markets.execution_costs, 2),
     ],
 )
 def test_the_passes_of_a_job_share_one_read(spark, awkward_dir, plan_of, job, n_tables):

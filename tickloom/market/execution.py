@@ -56,20 +56,23 @@ def execution_costs(
     The effective spread compares a trade with the mid at its arrival. The realized spread compares
     it with the mid ``horizon`` microseconds later, and so is what the maker keeps.
     """
+
+    def now_and_later(rows: DataFrame) -> DataFrame:
+        twice = rows.withColumn("wait", F.explode(F.lit([0, horizon])))
+        return twice.withColumn("arrived_at", times.shifted("arrived_at", F.col("wait")))
+
+    flow = prices.taker_side() * F.expr("double(price) * double(quantity)")
     trades = distinct_trades(
-        trade_ticks, "seq", "arrived_at", "price", "quantity", "is_buyer_maker"
+        trade_ticks.withColumn("flow", flow), "seq", "arrived_at", "price", "flow"
     )
-    probes = trades.select(
-        "symbol",
-        "seq",
-        "arrived_at",
-        "price",
-        (prices.taker_side() * F.expr("double(price) * double(quantity)")).alias("flow"),
-        F.explode(F.lit([0, horizon])).alias("wait"),
-    ).withColumn("arrived_at", times.shifted("arrived_at", F.col("wait")))
-    quotes = tradable_quotes(quote_ticks, "seq", "arrived_at").withColumn("mid", prices.mid_units())
     answered = as_of_join(
-        probes, quotes, ["symbol"], ARRIVAL, "update_id", {"mid": "mid"}, (trade_ticks, quote_ticks)
+        now_and_later(trades.drop("agg_trade_id")),
+        tradable_quotes(quote_ticks, "seq", "arrived_at").withColumn("mid", prices.mid_units()),
+        keys=["symbol"],
+        time=ARRIVAL,
+        version="update_id",
+        take={"mid": "mid"},
+        like=(now_and_later(trade_ticks), quote_ticks),
     )
     priced = (
         answered.groupBy("symbol", "seq")

@@ -51,7 +51,7 @@ class GapTracker(BatchwiseJob):
         tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.lit(LOWEST_SEQ))
 
         with (
-            cached(_jumps_and_stragglers(rows, like=batch)) as notable,
+            cached(_jumps_and_stragglers(rows)) as notable,
             cached(_by_gap(notable, old_gaps)) as placed,
         ):
             fills = placed.where("seq IS NOT NULL").select(*batch.columns)
@@ -69,9 +69,9 @@ def _tagged(rows: DataFrame, is_new: bool) -> DataFrame:
     return rows.withColumn("is_new", F.lit(is_new))
 
 
-def _jumps_and_stragglers(rows: DataFrame, like: DataFrame) -> DataFrame:
+def _jumps_and_stragglers(rows: DataFrame) -> DataFrame:
     """A row with the gap's columns per jump, and the trades below their symbol's highest id."""
-    ordering = Ordering(["symbol"], ["seq"], like)
+    ordering = Ordering(["symbol"], ["seq"], like=rows)
     scanned = ordering.scan(rows, before={"top": highest("agg_trade_id")})
     rises = "agg_trade_id > top"
     is_notable = f"if({rises}, is_new AND agg_trade_id - 1 > top, top IS NOT NULL)"
@@ -92,9 +92,9 @@ def _by_gap(notable: DataFrame, old_gaps: DataFrame) -> DataFrame:
     Gaps never overlap, so in id order the only one that can hold a trade is the last before it.
     """
     gaps_first = ["coalesce(gap_start, agg_trade_id)", "int(gap_start IS NULL)"]
-    nearest = Ordering(["symbol"], gaps_first, like=notable).scan(
-        notable.unionByName(old_gaps, allowMissingColumns=True),
-        through={name: at_highest(name, "gap_start") for name in _GAP},
+    events = notable.unionByName(old_gaps, allowMissingColumns=True)
+    nearest = Ordering(["symbol"], gaps_first, like=events).scan(
+        events, through={name: at_highest(name, "gap_start") for name in _GAP}
     )
     return nearest.where("agg_trade_id IS NULL OR agg_trade_id <= gap_end")
 
