@@ -41,6 +41,8 @@ _IS_FALSE = _token_is(rf'false|-?0(\.0)?|"({"|".join(FALSE_WORDS)})"')
 _IS_NUMBER = _token_is(r'"? *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)? *"?')
 _IS_INTEGER = _token_is(r'-?[0-9]++(\.0)?|" *[+-]?[0-9]++(\.0++)? *"|true|false')
 _IS_ZERO = _token_is(r'false|[" +-]*+[0.]++(e.*|[ "]*)')
+
+# The usual spellings, which can skip the tests below.
 _NEEDS_ONLY_CAST = f"""CASE field.type
     WHEN 'string' THEN {_token_is('"[a-z0-9]*+"')}
     WHEN 'boolean' THEN token IN ('true', 'false')
@@ -50,6 +52,7 @@ END"""
 
 _NUMBER = """trim(BOTH '" ' FROM token)"""
 _EXPONENT = "coalesce(try_cast(regexp_substr(token, '(?<=[eE])[+-]?[0-9]+') AS double), 0)"
+# How far behind the point the last digit that is not zero stands: 2 for 1.250, and -2 for 3e2.
 _DECIMAL_PLACES = f"""(
     length(trim(TRAILING '0' FROM replace(regexp_extract(token, '([0-9.]+)'), '.', '')))
     - length(regexp_extract(token, '^[" +-]*([0-9]*)'))
