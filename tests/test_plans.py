@@ -1,4 +1,4 @@
-"""Every ready-made job against its statement in SQL, and on tables without rows."""
+"""Every ready-made job against its statement in SQL, and on empty and outsized input."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ import importlib.util
 
 import pytest
 
+from tests import rows
 from tests.compare import assert_matches_sql
+from tickloom.logs.lines import HEARTBEAT
 from tickloom.plans.catalog import PLANS
+from tickloom.sources.tables import FRAMES, LANDED_EVENTS, SERVICE_LOGS, TRADE_TICKS
 
 
 def statement_of(name: str) -> str | None:
@@ -31,3 +34,38 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
     counts = [column for column in result.columns if column.startswith("n_")]
     for row in result.collect():
         assert counts and not any(row[column] for column in counts)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ingest_batch", "trades_merge", "trade_bars", "stream_trade_bars", "ping_pong_trades"],
+)
+def test_a_total_too_large_for_its_type_is_null_and_stops_nothing(spark, tmp_path, name):
+    price, size = "9999999999", "99999999999"
+    trades = [rows.trade(i, i, 2 * i, price, size, sold=i % 2 == 0) for i in range(31)]
+    frames = [rows.frame(i, rows.trade_message(a=i, p=price, q=size)) for i in range(31)]
+    data_dir = rows.write_tables(tmp_path, {TRADE_TICKS: trades, FRAMES: frames})
+    fullest = max(
+        (row.asDict() for row in PLANS[name](spark, data_dir).collect()),
+        key=lambda row: row.get("n_trades", 0),
+    )
+    assert fullest.get("notional") is None and fullest.get("vwap") is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_event_files", "payload_key_drift", "event_store_replay", "heartbeat_throughput"],
+)
+def test_json_at_and_beyond_the_limits_stops_nothing(spark, tmp_path, name):
+    # Made up for the test: values that a parser accepts and that then trip up what follows.
+    tokens = ['{"a":' * depth + "1" + "}" * depth for depth in (254, 255, 996)]
+    tokens += [r'{"\ud800":1,"\ud801":2}', "-1e999", str(-(2**63)), str(2**63 - 1)]
+    tables = {FRAMES: [], LANDED_EVENTS: [], SERVICE_LOGS: []}
+    for i, token in enumerate(tokens):
+        for table, row, text in [
+            (FRAMES, rows.frame(i, rows.trade_message(x="?")), "raw"),
+            (LANDED_EVENTS, rows.envelope(rows.trade_payload(x="?")), "payload"),
+            (SERVICE_LOGS, rows.log_line(i, i, HEARTBEAT, processed="?", failed=0), "log_line"),
+        ]:
+            tables[table].append(row | {text: row[text].replace('"?"', token)})
+    assert PLANS[name](spark, rows.write_tables(tmp_path, tables)).collect()

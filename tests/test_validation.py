@@ -193,9 +193,10 @@ def test_the_short_cut_for_the_usual_layout_never_changes_an_outcome(spark):
 
 
 def test_no_message_can_stop_the_job(spark):
-    hostile = ["[" * 100_000, '{"a":' * 5_000, "\x00", json.dumps({"stream": "\ud800@aggTrade"})]
-    hostile += [with_token("price", token) for token in ("9" * 5_000, f'"{"9" * 100_000}"')]
-    assert all(reasons for (reasons,) in validated(spark, hostile, "reasons"))
+    tokens = ["9" * 5_000, f'"{"9" * 100_000}"', "1e2147483648", r'{"\ud800":1,"\ud801":2}']
+    tokens += ['{"a":' * depth + "1" + "}" * depth for depth in (254, 996)]
+    hostile = ["[" * 100_000, "\x00", *(with_token("price", token) for token in tokens)]
+    assert all(reasons for reasons, _ in validated(spark, hostile, "reasons", "payload"))
 
 
 def test_long_messages_are_read_to_their_end(spark):

@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark's parser takes 1,000 levels, more than its VARIANT functions can walk without overflowing
+# the stack. Wrapping a text in the surplus number of arrays makes the parser enforce a safe limit.
+MAX_DEPTH = 256
+_SURPLUS_DEPTH = 1_000 - MAX_DEPTH
+
 
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the VARIANT column ``name``: null unless the whole of ``text`` is one JSON document.
@@ -16,15 +21,21 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array whose second element, a hash of the text, must turn up
     in its place.
+
+    Text with over ``MAX_DEPTH`` levels or with half a surrogate pair counts as no document. Spark
+    would parse either and then fail on the result.
     """
     seal = f"xxhash64({text})"
-    sealed = rows.selectExpr(
-        "*", f"try_parse_json(concat('[', {text}, ',', string({seal}), ']')) AS _sealed"
-    )
+    wrapped = f"concat(repeat('[', _wraps), {text}, ',', string({seal}), repeat(']', _wraps))"
+    innermost = f"if(_wraps = 1, _parsed, variant_get(_parsed, '${'[0]' * (_SURPLUS_DEPTH - 1)}'))"
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
-    return sealed.selectExpr(
-        "* EXCEPT (_sealed)", f"if({is_whole}, variant_get(_sealed, '$[0]'), null) AS {name}"
-    )
+    return rows.selectExpr(
+        "*",
+        f"if({_has_many_brackets(text)}, {_SURPLUS_DEPTH}, 1) AS _wraps",
+        f"if({_has_lone_surrogate(text)}, null, try_parse_json({wrapped})) AS _parsed",
+        f"{innermost} AS _sealed",
+        f"if({is_whole}, variant_get(_sealed, '$[0]'), null) AS {name}",
+    ).drop("_wraps", "_parsed", "_sealed")
 
 
 def as_object(value: str) -> str:
@@ -64,3 +75,14 @@ def kind(value: str) -> str:
         'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
         'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
     )[substr(schema_of_variant({value}), 1, 3)]"""
+
+
+def _has_many_brackets(text: str) -> str:
+    others = f"replace(replace({text}, '['), '{{')"
+    return f"octet_length({text}) - octet_length({others}) > {MAX_DEPTH}"
+
+
+def _has_lone_surrogate(text: str) -> str:
+    backslash_or_pair = r"(?i)\\\\|\\ud[89ab]..\\ud[c-f].."
+    rest = f"regexp_replace({text}, r'{backslash_or_pair}', '')"
+    return rf"(contains({text}, r'\u') AND {rest} RLIKE r'(?i)\\ud[89a-f]')"

@@ -28,10 +28,19 @@ def volume(quantity: Column | str = "quantity") -> Column:
     return F.sum(quantity).cast(VOLUME)
 
 
+def total_notional(amount: Column | str = "notional") -> Column:
+    """Aggregate: the exact sum of notionals, or null if it or any part of it does not fit the type.
+
+    A dozen valid trades can reach that limit, and they must not stop the job for all the others.
+    """
+    return F.when(F.count(amount) == F.count("*"), F.try_sum(amount))
+
+
 def average_price(turnover: str) -> Column:
     """``turnover`` over ``volume``. Rounding never carries it outside the prices it averages."""
     quotient = f"double({turnover}) / double(volume)"
-    return F.expr(f"greatest(double(low_price), least(double(high_price), {quotient}))")
+    bounded = F.expr(f"greatest(double(low_price), least(double(high_price), {quotient}))")
+    return F.when(F.isnotnull(turnover), bounded)
 
 
 def taker_side() -> Column:

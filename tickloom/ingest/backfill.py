@@ -65,6 +65,6 @@ def _control_totals(
         (F.count_if("accepted") - F.count("trade") - F.count("quote")).alias("n_duplicates"),
         F.count("trade").alias("n_trades"),
         F.count("quote").alias("n_quotes"),
-        F.coalesce(F.sum("notional"), F.lit(0).cast(prices.NOTIONAL)).alias("notional"),
+        prices.total_notional(F.coalesce("notional", F.lit(0))).alias("notional"),
     )
     return hourly.withColumn("hour_key", times.hour_key("hour_key"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
@@ -100,9 +100,15 @@ def heartbeat_throughput(service_logs: DataFrame) -> DataFrame:
         steps.groupBy("collector_id", hour_start)
         .agg(
             F.count("*").alias("n_steps"),
-            F.expr("sum(processed - previous_processed) AS n_processed"),
-            F.expr("sum(failed - previous_failed) AS n_failed"),
+            _total_rise("processed"),
+            _total_rise("failed"),
             (elapsed / times.SECOND).alias("elapsed_s"),
         )
         .withColumn("per_second", F.try_divide("n_processed", "elapsed_s"))
     )
+
+
+def _total_rise(counter: str) -> Column:
+    """Summed in a wider type, so that a garbled total gives a null rather than an overflow."""
+    rise = f"CAST({counter} AS decimal(20)) - previous_{counter}"
+    return F.expr(f"try_cast(sum({rise}) AS bigint) AS n_{counter}")

@@ -57,10 +57,9 @@ def merge_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
         "sum(n_trades) AS n_trades",
         f"CAST(sum(volume) AS {VOLUME}) AS volume",
         f"CAST(sum(buy_volume) AS {VOLUME}) AS buy_volume",
-        "sum(notional) AS notional",
         "sum(n_parts) AS n_parts",
     ]
-    return bars.groupBy(*keys).agg(*map(F.expr, merged))
+    return bars.groupBy(*keys).agg(*map(F.expr, merged), prices.total_notional().alias("notional"))
 
 
 def trade_bars(trade_ticks: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -> DataFrame:

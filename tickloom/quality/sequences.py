@@ -22,7 +22,7 @@ def sequence_regressions(trade_ticks: DataFrame, quote_ticks: DataFrame) -> Data
     Rows are taken in ``seq`` order, replays included. An id that merely repeats has not fallen.
     """
     ids = _regressions(trade_ticks, TRADE).unionByName(_regressions(quote_ticks, QUOTE))
-    return ids.withColumn("fell_by", F.col("previous_id") - F.col("venue_id"))
+    return ids.withColumn("fell_by", F.try_subtract("previous_id", "venue_id"))
 
 
 def _regressions(ticks: DataFrame, contract: Contract) -> DataFrame:
@@ -71,7 +71,7 @@ def trade_id_gaps(trade_ticks: DataFrame) -> DataFrame:
         "symbol",
         "previous_agg_trade_id + 1 AS gap_start",
         "agg_trade_id - 1 AS gap_end",
-        "agg_trade_id - 1 - previous_agg_trade_id AS n_missing",
+        "try_subtract(agg_trade_id - 1, previous_agg_trade_id) AS n_missing",
         "timestamp_millis(previous_trade_time_ms) AS time_before",
         "timestamp_millis(trade_time_ms) AS time_after",
     )

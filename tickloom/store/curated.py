@@ -85,7 +85,7 @@ def merge_summary(trades: DataFrame, load_id: str) -> DataFrame:
         F.count_if(~is_inserted).alias("n_stored"),
         F.count_if(is_inserted).alias("n_inserted"),
         prices.volume().alias("volume"),
-        F.sum("notional").alias("notional"),
+        prices.total_notional().alias("notional"),
     )
 
 

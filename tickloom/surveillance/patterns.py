@@ -39,7 +39,7 @@ def taker_sweeps(trade_ticks: DataFrame) -> DataFrame:
         F.max("is_buyer_maker").alias("is_buyer_maker"),
         F.count_distinct("price").alias("n_levels"),
         prices.volume().alias("volume"),
-        F.sum(prices.notional()).alias("notional"),
+        prices.total_notional(prices.notional()).alias("notional"),
         F.expr("max_by(price, agg_trade_id) - min_by(price, agg_trade_id) AS price_move"),
     )
     return orders.where("n_levels > 1")
@@ -60,7 +60,7 @@ def ping_pong_trades(
         F.max("quantity").alias("quantity"),
         F.timestamp_millis(F.min("trade_time_ms")).alias("started_at"),
         F.timestamp_millis(F.max("trade_time_ms")).alias("ended_at"),
-        F.sum(prices.notional()).alias("notional"),
+        prices.total_notional(prices.notional()).alias("notional"),
     )
     return runs.where(F.col("n_trades") >= min_trades)
 
