@@ -151,6 +151,14 @@ def test_liquidity_clusters_are_tight_and_settled(spark, data_dir):
     assert ((points - means[hours.cluster_id]) ** 2).sum() <= 0.6 * (points**2).sum()
 
 
+@pytest.mark.parametrize("asks", [["11", "11"], ["11", "12"]])
+def test_fewer_distinct_hours_than_clusters_each_get_their_own(spark, tmp_path, asks):
+    quotes = [rows.quote(i, i, i // 5 * 3_600, ask=asks[i // 5]) for i in range(10)]
+    data_dir = rows.write_tables(tmp_path, {QUOTE_TICKS: quotes})
+    clusters = rows.values(learning.symbol_liquidity_clusters(spark, data_dir), "cluster_id")
+    assert len(clusters) == 2 and len(set(clusters)) == len(set(asks))
+
+
 @ON_BOTH
 def test_the_load_forecast_beats_repeating_the_last_count(spark, data_dir, tmp_path):
     quotes = rows.read_table(data_dir, QUOTE_TICKS)

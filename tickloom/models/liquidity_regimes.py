@@ -35,9 +35,10 @@ def liquidity_clusters(
         )
         .where(F.col("n_quotes") >= min_quotes)
     )
-    if hours.isEmpty():
+    coordinates = _standardized_logs(hours)
+    if not coordinates:
         return hours.withColumn("cluster_id", F.lit(0))
-    points = hours.withColumn("features", array_to_vector(F.array(*_standardized_logs(hours))))
+    points = hours.withColumn("features", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(k=n_clusters, maxIter=50, tol=0.02, predictionCol="cluster_id")
     fits = (partial(k_means.fit, points, {k_means.seed: seed + start}) for start in range(STARTS))
     best = min(run_together(hours.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
@@ -45,9 +46,7 @@ def liquidity_clusters(
 
 
 def _standardized_logs(hours: DataFrame) -> list[Column]:
+    """A measure that does not vary tells no two rows apart, and is left out."""
     logs = [F.log1p(name) for name in _MEASURES]
     moments = hours.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    return [
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments)
-    ]
+    return [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread]
