@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from contextlib import contextmanager
 from itertools import pairwise
 
@@ -51,21 +52,20 @@ class Feed:
 
 def uneven_batches(data_dir: str, table) -> list[list[dict]]:
     ordered = sorted(rows.read_table(data_dir, table), key=lambda row: row["seq"])
-    cuts = [round(share * len(ordered)) for share in (0, 0.2, 0.7, 0.701, 1)]
+    cuts = [round(share * len(ordered)) for share in (0, 0.2, 0.5, 0.501, 0.8, 1)]
     return [ordered[start:end] for start, end in pairwise(cuts)]
 
 
 @contextmanager
-def crash_after_a_commit(batch_id: int):
-    """Fail a batch once the first of its outputs is committed, and before any other is."""
-    create, committed = folders.create_marker, []
+def crash_in_batch(batch_id: int, committed: str):
+    """Fail a batch, letting only the outputs whose paths match ``committed`` complete."""
+    create = folders.create_marker
 
     def create_or_crash(spark, path):
         name = path.rpartition("/")[2]
         if not name.isdigit() or int(name) != batch_id:
             return create(spark, path)
-        committed.append(path)
-        if path == committed[0]:
+        if re.search(f"/({committed})/_committed/", path):
             create(spark, path)
         raise InterruptedError
 
@@ -89,14 +89,16 @@ def crash_after_a_commit(batch_id: int):
         (PriceSpikeAlerts, "STREAM_PRICE_SPIKES", True),
     ],
 )
-def test_batches_and_a_crash_do_not_change_the_result(
+def test_batches_and_crashes_do_not_change_the_result(
     spark, awkward_dir, tmp_path, job_class, statement, needs_order
 ):
     feed = Feed(spark, tmp_path, job_class)
     for table in job_class.inputs:
         backwards = not needs_order and table is job_class.inputs[0]
         feed.land(*uneven_batches(awkward_dir, table)[:: -1 if backwards else 1], table=table)
-    with crash_after_a_commit(batch_id=1):
+    with crash_in_batch(1, committed="changes|alerts|rejects"):
+        feed.run()
+    with crash_in_batch(3, committed="counters|books|remembered|recent"):
         feed.run()
     sql = getattr(streams_sql, statement)
     stated_columns = duckdb_over(awkward_dir).sql(sql).columns
@@ -106,7 +108,7 @@ def test_batches_and_a_crash_do_not_change_the_result(
 def test_events_land_once_through_a_crash_and_input_that_is_fed_twice(spark, awkward_dir, tmp_path):
     batches = uneven_batches(awkward_dir, FRAMES)
     feed = Feed(spark, tmp_path, EventLanding).land(*batches[::-1], batches[1])
-    with crash_after_a_commit(batch_id=2):
+    with crash_in_batch(2, committed="events"):
         feed.run()
     landed = rows.values(feed.run(), "event_id", "seq")
 
@@ -235,6 +237,8 @@ def test_a_late_trade_joins_two_sessions(spark, tmp_path):
 def test_a_gap_closes_with_its_last_missing_id_and_stays_closed(spark, tmp_path):
     ids = [[(1, 10), (2, 13)], [(3, 12), (4, 12), (5, 9)], [(6, 12), (7, 11)], [(8, 11), (9, 14)]]
     feed = Feed(spark, tmp_path, GapTracker).land(*([trade(*t) for t in batch] for batch in ids))
+    with crash_in_batch(2, committed="changes"):
+        feed.run()
     assert rows.values(feed.run()) == [("ABC", 11, 12, 2, 2, 7)]
     history = rows.values(feed.job.gaps.entries(), "batch_id", "n_filled", "closed_seq")
     assert history == [(0, 0, None), (1, 1, None), (2, 2, 7)]
