@@ -1,8 +1,9 @@
 """Scoring texts for quality by the votes of their nearest labelled neighbours.
 
-Texts become TF-IDF vectors of hashed words, punctuation and word shapes, and are projected on the
-leading singular vectors of the labelled ones (latent semantic analysis). The labelled vectors are
-broadcast, and every document is compared with all of them, exactly, a block at a time.
+Texts become TF-IDF vectors of hashed terms: words, punctuation, word shapes, and how soon words
+recur. These are projected on the leading singular vectors of the labelled texts (latent semantic
+analysis). The labelled vectors are broadcast, and every document is compared with all of them,
+exactly, a block at a time.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm import ragged
 from tickloom.llm.batches import share_library, slices, text_bytes, with_text_results
 from tickloom.llm.examples import SampleBound, labelled_terms
 from tickloom.llm.terms import TermCounts
-from tickloom.llm.words import ALPHANUMERIC, NOT_SPACE, PUNCTUATION, Words, hash_ranges, pack
+from tickloom.llm.words import ALPHANUMERIC, NOT_SPACE, PUNCTUATION, Words, hash_ranges, mix, pack
 
 GOOD_FROM = 0.7
 
@@ -92,10 +94,28 @@ def _terms(texts: pa.Array) -> TermCounts:
     words, marks = Words.split(texts, ALPHANUMERIC), Words.split(texts, PUNCTUATION)
     tokens = Words.split(texts, NOT_SPACE)
     shapes = ~hash_ranges(pack(texts)[0].translate(_SHAPES), tokens.starts, tokens.lengths)
-    kinds = (words.hashes(), words.bounds), (marks.hashes(), marks.bounds), (shapes, tokens.bounds)
+    hashes = words.hashes()
+    distances = _distances_back(hashes, words.bounds)
+    # A word counts once. Its repeats count by their distance, alike for whichever word is repeated.
+    firsts = np.flatnonzero(distances == 0)
+    kinds = [
+        (hashes[firsts], firsts.searchsorted(words.bounds)),
+        (mix(np.frexp(distances)[1].astype(np.uint64)), words.bounds),
+        (marks.hashes(), marks.bounds),
+        (shapes, tokens.bounds),
+    ]
     return TermCounts.count(kinds, _N_BUCKETS)
 
 
+def _distances_back(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many words back each word last stood in its text; 0 where it is new."""
+    word_in_text = mix(hashes + ragged.owners(bounds).astype(np.uint64)) >> 32
+    ordered = np.sort(word_in_text << 32 | np.arange(len(hashes), dtype=np.uint64))
+    distances, places = np.zeros(len(hashes)), ordered.astype(np.uint32)
+    distances[places[1:]] = np.diff(places) * (np.diff(ordered >> 32) == 0)
+    return distances
+
+
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """Each task counts into one fixed array, whose extra last cell is the number of texts."""
 
