@@ -33,7 +33,7 @@ class CentroidGraph:
         return cls(centroids, np.c_[nearest(centroids, centroids, _DEGREE + 1)[0], following])
 
     def search(self, point: np.ndarray, ratio: float, min_count: int) -> np.ndarray:
-        """The centroids found within ``ratio`` times the least distance, but at least ``min_count``.
+        """Centroids found within ``ratio`` times the least distance, but at least ``min_count``.
 
         The search starts at evenly spaced centroids and follows the links of those that qualify so
         far, until all that qualify have been followed.

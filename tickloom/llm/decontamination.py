@@ -1,9 +1,9 @@
 """Finding and removing passages of benchmark items in training texts.
 
-Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased, so changes of case,
-punctuation and spacing hide nothing. A window is ``width`` consecutive words of an item, or the
-whole of a shorter item. The hashes of all windows are broadcast, every window of every document is
-looked up, and each hit is verified word by word. Documents are never shuffled.
+Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased, so changes of
+case, punctuation and spacing hide nothing. A window is ``width`` consecutive words of an item, or
+the whole of a shorter item. The hashes of all windows are broadcast, every window of every document
+is looked up, and each hit is verified word by word. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -56,7 +56,9 @@ def find_contamination(
     return found.withColumns({**fields, "n_hit": F.expr(n_hit)}).drop(name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows whose text holds no window of any item, unchanged."""
     name = spare_name()
     found = _with_hits(docs, benchmark, width, MAX_INDEXED_BYTES, name)
@@ -72,7 +74,8 @@ def cut_contamination(
     def cut(texts, passages):
         spans = ([(part["start"], part["end"]) for part in parts] for parts in passages.to_pylist())
         pairs = zip(texts.to_pylist(), spans)
-        return pa.array((text and replace_spans(text, s, replacement) for text, s in pairs), "string")
+        results = [text and replace_spans(text, cuts, replacement) for text, cuts in pairs]
+        return pa.array(results, pa.string())
 
     name = spare_name()
     passages = F.col(name).passages
@@ -138,7 +141,8 @@ class _WindowIndex:
         hashes, firsts, widths = hashes[order], firsts[order], widths[order]
         is_new = np.ones(len(order), dtype=bool)
         alike = np.flatnonzero((hashes[1:] == hashes[:-1]) & (widths[1:] == widths[:-1]))
-        is_new[alike + 1] = ~self._equal(self.words, firsts[alike + 1], firsts[alike], widths[alike])
+        later = alike + 1
+        is_new[later] = ~self._equal(self.words, firsts[later], firsts[alike], widths[alike])
         self.hashes, self.firsts, self.widths = hashes[is_new], firsts[is_new], widths[is_new]
         bounds = np.append(np.flatnonzero(is_new), len(order))
         self.owners = ragged.as_lists(np.repeat(numbers, n_windows)[order], bounds)
@@ -172,7 +176,8 @@ class _WindowIndex:
         for size in self.used_widths:
             hashes = window_hashes(word_hashes, size)
             first = np.flatnonzero(sieve.take((hashes >> shift).view(np.int64)))
-            low, high = (self.hashes.searchsorted(hashes[first], side) for side in ("left", "right"))
+            low = self.hashes.searchsorted(hashes[first], "left")
+            high = self.hashes.searchsorted(hashes[first], "right")
             yield np.stack([np.repeat(first, high - low), ragged.ranges(low, high - low)])
 
     def _equal(

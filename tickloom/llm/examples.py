@@ -24,7 +24,7 @@ class SampleBound:
 
 
 def is_in_fold(id_column: str, n_folds: int, fold: int) -> Column:
-    """A split by checksum, which keeps a row in its fold as the table grows. Null ids are in none."""
+    """A split by checksum, so a row keeps its fold as the table grows. Null ids are in none."""
     checksum = F.crc32(F.col(id_column).cast("string").cast("binary"))
     return (checksum % n_folds).eqNullSafe(fold)
 

@@ -1,4 +1,4 @@
-"""What some corpus jobs return, stated by brute force in DuckDB's SQL. The tests compare the two."""
+"""What some corpus jobs return, by brute force in DuckDB's SQL. The tests compare the two."""
 
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _TEXT = _LOWER.format("coalesce(text, '')")

@@ -91,10 +91,10 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> La
     """
     name = F.make_valid_utf8(F.col(lang).cast("string")).alias("lang")
     labelled = docs.select(name, batches.text_bytes(text).alias("text")).dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    found = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{lang} has over {MAX_LANGUAGES} values")
-    languages = languages or [UNDETERMINED]
+    languages = sorted(row.lang for row in found) or [UNDETERMINED]
     grams, letters = np.split(_counts(labelled, languages).T, [_N_BUCKETS])
 
     shares = grams / np.maximum(grams.sum(0), 1)
@@ -179,7 +179,8 @@ class _ScriptWords:
 
     def counts(self) -> np.ndarray:
         uses, lengths = np.bincount(self.spelling).astype(float), np.diff(self.gram_bounds)
-        grams, by_letter = np.bincount(self.word_buckets, uses, _N_BUCKETS), np.repeat(uses, lengths)
+        grams = np.bincount(self.word_buckets, uses, _N_BUCKETS)
+        by_letter = np.repeat(uses, lengths)
         for buckets in self.gram_buckets:
             grams += np.bincount(buckets, by_letter, _N_BUCKETS)
         return np.append(grams, np.bincount(self.script, uses * self.n_letters, N_SCRIPTS))

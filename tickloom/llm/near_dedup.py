@@ -103,8 +103,8 @@ def _sketched(texts: DataFrame, width: int, scheme: CirculantMinHash) -> DataFra
 
 def _copies(sets: DataFrame) -> DataFrame:
     """The documents whose set is also that of an ``original`` with a lesser id."""
-    totals = ["min(id) AS original", "max(id) AS last"]
-    equal = with_group_totals(sets.select("id", "digest"), "digest", "id", totals, "original < last")
+    digests, totals = sets.select("id", "digest"), ["min(id) AS original", "max(id) AS last"]
+    equal = with_group_totals(digests, "digest", "id", totals, "original < last")
     return equal.where("id > original").select("id", "digest", "original")
 
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, over an index of balanced posting lists.
 
-A query walks the centroid graph and keeps the lists whose centroid is within some ratio of its least
-distance: few where the data are clustered, more where they are not. That ratio is tuned for each
-search, by measuring recall against brute force over all rows for a sample of the queries.
+A query walks the centroid graph and keeps the lists whose centroid is within some ratio of its
+least distance: few where the data are clustered, more where they are not. That ratio is tuned for
+each search, by measuring recall against brute force over all rows for a sample of the queries.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def nearest_neighbours(
     never finds the row with its own id. See ``usable_vectors`` for the rows that take no part; a
     short vector counts as padded with zeros. Without rows or queries the result is empty.
 
-    Equal queries are searched once. Of equal rows only the ``k + 1`` least ids can be in any answer,
-    so they stand for the rest, and a much-copied vector makes no task large.
+    Equal queries are searched once. Of equal rows only the ``k + 1`` least ids can be in any
+    answer, so they stand for the rest, and a much-copied vector makes no task large.
     """
     among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     usable = usable_vectors(rows, id_column, vector).withColumn("copy", among_copies)
@@ -58,8 +58,8 @@ def nearest_neighbours(
     ratio, recall = tune_ratio(index, distinct, k + 1, target_recall)
     _log.info("tuned the search", extra={"distance_ratio": ratio, "sample_recall": recall})
 
-    found = search(index, distinct, k + 1, ratio).groupBy("key")
-    lists = materialize(found.agg(F.expr("sort_array(collect_list(struct(rank, id, score))) AS best")))
+    best = F.expr("sort_array(collect_list(struct(rank, id, score))) AS best")
+    lists = materialize(search(index, distinct, k + 1, ratio).groupBy("key").agg(best))
     others = f"slice(filter(best, match -> match.id != id), 1, {k})"
     answered = join_salted(asked.select("id", "key"), lists, ["key"])
     return answered.selectExpr("id", f"posexplode({others}) AS (place, match)").selectExpr(
@@ -70,7 +70,7 @@ def nearest_neighbours(
 def tune_ratio(
     index: VectorIndex, queries: DataFrame, k: int, target_recall: float, n_trials: int = 256
 ) -> tuple[float, float]:
-    """The least distance ratio tried that reaches the target on ``n_trials`` queries; its recall."""
+    """A distance ratio that just reaches the target on ``n_trials`` queries, and its recall."""
     router = index.router
     trials = as_matrix(queries.orderBy("key").limit(n_trials).toArrow()["vector"], router.width)
     if not len(trials):
@@ -153,7 +153,8 @@ def _visits(router: Router, queries: pa.RecordBatch, ratio: float, k: int) -> pa
     shard = ragged.ranges(first, n_spanned)
     starts = ragged.run_starts(query, shard)
     there = ragged.as_lists(np.repeat(lists, n_spanned), np.append(starts, len(shard)))
-    return queries.take(query[starts]).append_column("shard", shard[starts]).append_column("lists", there)
+    visits = queries.take(query[starts]).append_column("shard", shard[starts])
+    return visits.append_column("lists", there)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:

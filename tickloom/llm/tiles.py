@@ -10,7 +10,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.shingles import similar_pairs
 from tickloom.operators.joins import join_lookup

@@ -30,13 +30,13 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the winning ``rule`` as host and path, and its ``verdict``.
 
-    The host follows the first ``://`` and has A-Z lower-cased; the path runs from there to the query
-    or fragment. Both are empty for a null URL or one without ``://``. The longest fitting rule wins,
-    and of equally long ones that with the longer host. Without one, ``rule`` is null and the verdict
-    is ``default``.
+    The host follows the first ``://`` and has A-Z lower-cased; the path runs from there to the
+    query or fragment. Both are empty for a null URL or one without ``://``. The longest fitting
+    rule wins, and of equally long ones that with the longer host. Without one, ``rule`` is null and
+    the verdict is ``default``.
 
-    ``rules`` has ``verdict``, ``host`` and ``path``. A rule without a host is ignored, one without a
-    path fits every path, and one that is listed as both allowed and blocked blocks.
+    ``rules`` has ``verdict``, ``host`` and ``path``. A rule without a host is ignored, one without
+    a path fits every path, and one that is listed as both allowed and blocked blocks.
     """
     listed = _normalised(rules)
     depths, lengths = listed.agg(F.collect_set("depth"), F.collect_set("path_length")).first()

@@ -58,7 +58,7 @@ class Router:
         return np.pad(queries / np.maximum(lengths, 1e-300), ((0, 0), (0, 1))).astype(np.float32)
 
     def probes(self, queries: np.ndarray, ratio: float, k: int) -> list[np.ndarray]:
-        """The lists to scan for each query: never so few that they could hold under ``k`` vectors."""
+        """The lists to scan for each query; always enough to hold ``k`` vectors."""
         emptiest = np.cumsum(np.sort(np.diff(self.list_bounds)))
         count = max(_MIN_PROBES, 1 + emptiest.searchsorted(k * self.max_replicas))
         return [self.graph.search(point, ratio, count) for point in self.points(queries)]
@@ -89,7 +89,8 @@ class VectorIndex:
 def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> VectorIndex:
     """Index all rows of ``usable_vectors``, of which there must be at least one."""
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-    count, width, longest = vectors.selectExpr("count(*)", "max(size(vector))", f"max({norm})").first()
+    extent = vectors.selectExpr("count(*)", "max(size(vector))", f"max({norm})")
+    count, width, longest = extent.first()
 
     def points(column: pa.Array) -> np.ndarray:
         scaled = as_matrix(column, width) / longest
@@ -109,8 +110,8 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> VectorI
         for batch in batches:
             lists, distances = nearest(points(batch["vector"]), centroids.value, shape.max_replicas)
             is_near = distances <= shape.replica_ratio * distances.min(1, keepdims=True)
-            chosen = ragged.as_lists(lists[is_near].astype(np.int32), ragged.bounds_of(is_near.sum(1)))
-            yield batch.append_column("lists", chosen)
+            chosen, bounds = lists[is_near].astype(np.int32), ragged.bounds_of(is_near.sum(1))
+            yield batch.append_column("lists", ragged.as_lists(chosen, bounds))
 
     schema = f"id bigint, vector {dict(vectors.dtypes)['vector']}, lists array<int>"
     entries = materialize(vectors.select("id", "vector").mapInArrow(assign, schema))

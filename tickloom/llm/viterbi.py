@@ -23,7 +23,8 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> np.ndar
         stays = shortfalls[place, later] > -costs[place + 1]
         return np.where(stays, later, leaders[place])
 
+    level = np.zeros(scores.shape[1], scores.dtype)
     # How far the best path that ends in each label lies behind the best of all.
-    shortfalls = run_in_lanes(advance, np.zeros(scores.shape[1], scores.dtype), [scores, costs[:-1]])
+    shortfalls = run_in_lanes(advance, level, [scores, costs[:-1]])
     leaders = shortfalls.argmax(1)
     return run_in_lanes(trace, np.zeros((), np.int64), [np.arange(len(scores))[::-1]])[::-1]

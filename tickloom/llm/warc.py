@@ -47,16 +47,18 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     and the others are revisits of them. A null id counts as the greatest. A null URL is left out.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256).alias("key")
+    rows = pages.select("page_id", "url", payload.alias("payload"), key)
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("key")
-    repeated = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    counted = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    repeated = counted.where("n > 1").drop("n")
 
     is_revisit = F.expr("original IS NOT NULL AND NOT original <=> page_id")
     headers = {
         PAYLOAD_LENGTH: F.octet_length("payload").cast("string"),
         "WARC-Profile": F.when(is_revisit, IDENTICAL_PAYLOAD),
     }
-    records = join_lookup(rows, repeated.drop("n"), ["key"], "left").select(
+    records = join_lookup(rows, repeated, ["key"], "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),
         F.when(is_revisit, _record_id("original")).alias("refers_to"),

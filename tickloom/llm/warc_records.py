@@ -101,8 +101,8 @@ def _escaped(text: str) -> str:
 
 def _parse_head(head: bytes) -> tuple[str, dict[str, str]]:
     first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
-    fields = (line.partition(":") for line in lines)
-    return first_line, {name.lower(): value.strip(" \t\r") for name, colon, value in fields if colon}
+    fields = (line.split(":", 1) for line in lines if ":" in line)
+    return first_line, {name.lower(): value.strip(" \t\r") for name, value in fields}
 
 
 class _Content:

@@ -4,10 +4,10 @@ Reading packs files into partitions of about ``maxPartitionBytes``. Predicates o
 are pushed down: a record's headers are parsed first, and the block of an unwanted record is jumped
 over. So is every payload if the schema given to the reader has no ``payload``.
 
-Writing makes files of about ``maxFileBytes``, with each record a gzip member at ``compressionLevel``
-(0 writes plain files). Every task attempt uses names of its own, and the job's commit lists the
-files of the attempts that counted in a manifest. Readers go by the manifests where a folder has
-them, so retries and failed jobs never add records.
+Writing makes files of about ``maxFileBytes``, with each record a gzip member at
+``compressionLevel`` (0 writes plain files). Every task attempt uses names of its own, and the job's
+commit lists the files of the attempts that counted in a manifest. Readers go by the manifests where
+a folder has them, so retries and failed jobs never add records.
 """
 
 from __future__ import annotations
@@ -201,7 +201,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
             http_headers = dict(row.get("http_headers") or ())
             block = warc_records.format_head(f"HTTP/1.1 {status} ", http_headers) + payload
         taken = {name.lower() for name in [*fields, "Content-Length"]}
-        fields |= {name: text for name, text in row.get("headers") or () if name.lower() not in taken}
+        further = row.get("headers") or ()
+        fields |= {name: text for name, text in further if name.lower() not in taken}
         record = warc_records.format_record(fields, block)
         return warc_records.gzip_member(record, self.level) if self.level else record
 
