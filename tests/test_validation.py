@@ -47,17 +47,20 @@ CONVERSIONS = {
         **dict.fromkeys(["5", "5.0", "5.000", "0.5e1", '"5"', '" +5 "', '"005"', '"5.00"'], 5),
         **{"true": 1, "false": 0, "-0": 0, "1e3": 1000, str(-(2**63)): -(2**63)},
         f'"{2**63 - 1}"': 2**63 - 1,
+        **{"9007199254740993e0": 9007199254740993, r'"7"': 7},
     },
     "price": {
         **dict.fromkeys(['"1.5"', "1.5", '" 1.5 "', '"+15e-1"', '".15E+1"'], Decimal("1.5")),
         '"1.5' + "0" * 60 + '"': Decimal("1.5"),
         '"' + "0" * 60 + '7."': Decimal(7),
+        "1234567890.12345678e0": Decimal("1234567890.12345678"),
         "1e-8": Decimal("0.00000001"),
         "9999999999.99999999": Decimal("9999999999.99999999"),
     },
     "is_buyer_maker": {
-        **dict.fromkeys(["true", "1", "1.0", '"1"', '"ON"', '"Yes"', '"t"'], True),
-        **dict.fromkeys(["false", "0", "-0.0", '"0"', '"off"', '"N"', '"FALSE"'], False),
+        **dict.fromkeys(["1", "1.0", "1.00", "10e-1", "0.1E1"], True),
+        **dict.fromkeys(["true", '"1"', '"ON"', '"Yes"', '"t"'], True),
+        **dict.fromkeys(["false", "0", "-0.0", "0e9", '"0"', '"off"', '"N"', '"FALSE"'], False),
     },
     "symbol": {'""': "", '" ab "': " AB ", '"straße"': "STRASSE", r'"a\"é"': 'A"É'},
 }
@@ -65,10 +68,13 @@ CONVERSIONS = {
 # Per trade field and fault: the JSON tokens that have it.
 FAULTS = {
     ("agg_trade_id", WRONG_TYPE): ["5.5", '"5.5"', '"1e3"', '"1_000"', '""', '"٥"', "null", "[5]"],
-    ("agg_trade_id", OUT_OF_CONTRACT): [str(2**63), f'"{-(2**63) - 1}"', "1e30", "9" * 50],
+    ("agg_trade_id", OUT_OF_CONTRACT): [str(2**63), f'"{-(2**63) - 1}"', "1e30", "9" * 1_200],
     ("price", WRONG_TYPE): ["true", '"NaN"', '"Infinity"', '"1,5"', '"."', '"0x1"', '"1f"', "{}"],
     ("price", OUT_OF_CONTRACT): ['"1.123456789"', '"10000000000"', "1e999", '"1e-99999999999"'],
-    ("is_buyer_maker", WRONG_TYPE): ["2", "0.5", '" true"', '"1.0"', '"maybe"', "null"],
+    ("is_buyer_maker", WRONG_TYPE): [
+        *("2", "10", "-1", "0.5", "0.1", "1e1"),
+        *('" true"', '"1.0"', '"maybe"', "null"),
+    ],
     ("symbol", WRONG_TYPE): ["5", "true", "null", '["A"]', "1e999"],
 }
 
@@ -91,6 +97,8 @@ VERDICTS = {
     quote_message(b="11", a="10"): "",
     quote_message(b="-1", A="-0.00000001"): "negative:ask_qty,negative:bid_price",
     "{": "malformed_json",
+    trade_message(p="?").replace('"?"', "1.00000000000000000001e0"): f"{OUT_OF_CONTRACT}:price",
+    quote_message(b="?").replace('"?"', "-1e-400"): f"{OUT_OF_CONTRACT}:bid_price",
 }
 
 
@@ -138,8 +146,9 @@ def test_random_numbers_convert_as_exact_arithmetic_says(spark):
 
     def token() -> str:
         whole, fraction = digits(random.choice([3, 13, 21])), random.choice(["", "." + digits(11)])
-        if random.random() < 0.3:
-            return f"{random.choice(['', '-'])}{int(whole or 0)}{fraction.rstrip('.')}"
+        if random.random() < 0.4:
+            exponent = random.choice(["", f"e{random.randrange(-25, 25)}"])
+            return f"{random.choice(['', '-'])}{int(whole or 0)}{fraction.rstrip('.')}{exponent}"
         exponent = random.choice(["", "", f"e{random.randrange(-25, 25)}", f"E+{digits(2)}"])
         return f'"{random.choice(["", "", " ", "+", "-"])}{whole}{fraction}{exponent}"'
 

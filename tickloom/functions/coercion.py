@@ -8,9 +8,7 @@ boolean    booleans, the numbers 1 and 0, and the words below in any case
 =========  ================================================================================
 
 Spark's own casts are both looser (``5.5`` becomes 5, a ninth decimal is rounded away) and stricter
-(``"5.0"`` and ``"off"`` become null), so each value is judged on its JSON text before it is cast.
-
-Unquoted numbers with an exponent or more than 38 digits have been decoded as doubles by then.
+(``"5.0"`` and ``"off"`` become null), so each value is judged on the text sent before it is cast.
 """
 
 from __future__ import annotations
@@ -36,10 +34,8 @@ def _token_is(pattern: str) -> str:
 
 
 # The fragments below speak of a contract's `field` and of the JSON `token` found for it.
-_IS_TRUE = _token_is(rf'true|1(\.0)?|"({"|".join(TRUE_WORDS)})"')
-_IS_FALSE = _token_is(rf'false|-?0(\.0)?|"({"|".join(FALSE_WORDS)})"')
 _IS_NUMBER = _token_is(r'"? *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]++)? *"?')
-_IS_INTEGER = _token_is(r'-?[0-9]++(\.0)?|" *[+-]?[0-9]++(\.0++)? *"|true|false')
+_IS_INTEGER = _token_is(r'-?[0.]++(e.*)?|" *[+-]?[0-9]++(\.0++)? *"|true|false')
 _IS_ZERO = _token_is(r'false|[" +-]*+[0.]++(e.*|[ "]*)')
 
 # The usual spellings, which can skip the tests below.
@@ -57,6 +53,9 @@ _DECIMAL_PLACES = f"""(
     length(trim(TRAILING '0' FROM replace(regexp_extract(token, '([0-9.]+)'), '.', '')))
     - length(regexp_extract(token, '^[" +-]*([0-9]*)'))
     - {_EXPONENT})"""
+_IS_ONE = f"({_token_is('[0.]*+1[0.]*+(e.*)?')} AND {_DECIMAL_PLACES} = 0)"
+_IS_TRUE = f"""({_token_is(f'true|"({"|".join(TRUE_WORDS)})"')} OR {_IS_ONE})"""
+_IS_FALSE = _token_is(f'false|-?[0.]++(e.*)?|"({"|".join(FALSE_WORDS)})"')
 
 _CONVERTS = f"""CASE field.type
     WHEN 'string' THEN startswith(token, '"')
@@ -68,7 +67,7 @@ END"""
 # Surplus decimals must be caught here, as a cast would round them away. Surplus digits before the
 # point are left to the cast.
 _EXACT_TEXT = f"""CASE
-    WHEN field.type = 'string' THEN string(parse_json(token))
+    WHEN field.type = 'string' THEN substr(token, 2, length(token) - 2)
     WHEN field.type = 'boolean' THEN string({_IS_TRUE})
     WHEN token = 'true' THEN '1'
     WHEN {_IS_ZERO} THEN '0'
@@ -80,12 +79,14 @@ END"""
 def convert_fields(payload: str, fields: str) -> str:
     """SQL for an array of ``(text, fault)``, one element per field.
 
-    ``payload`` is a map from key to VARIANT and ``fields`` an array of ``(name, wire_key, type)``.
+    ``payload`` is an object's members and ``fields`` an array of ``(name, wire_key, type)``.
     The wire key wins over the long name even when it holds a null. The field's value is
     ``try_cast(text AS type)``, which never rounds; where that is null, ``fault`` says why.
     """
-    found = f"coalesce({payload}[field.wire_key], {payload}[field.name])"
-    tokens = f"transform({fields}, field -> {json_values.as_token(found)})"
+    by_wire_key, by_name = (json_values.member(payload, f"field.{k}") for k in ("wire_key", "name"))
+    sent = f"transform({fields}, field -> coalesce({by_wire_key}, {by_name}))"
+    unescaped = f"""coalesce(concat('"', {json_values.as_string("sent")}, '"'), sent)"""
+    tokens = rf"transform({sent}, sent -> if(contains(sent, '\\'), {unescaped}, sent))"
     return f"""zip_with({fields}, {tokens}, (field, token) -> CASE
         WHEN token IS NULL THEN named_struct('text', string(null), 'fault', '{MISSING}')
         WHEN {_NEEDS_ONLY_CAST}

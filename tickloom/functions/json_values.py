@@ -1,61 +1,81 @@
-"""Strict reading of JSON, by way of VARIANT.
+"""Strict reading of JSON that keeps every value as the text that was sent.
 
-VARIANT keeps keys case-sensitive, tells a JSON null from an absent key and remembers whether a
-value was a number or a string. The accessors take and return SQL text, so that they can be nested
-inside lambdas and reach the JVM in one call.
+Spark's own parsers round numbers to doubles, give up on deep nesting, long numbers and long keys,
+and accept text after the document. These expressions do none of that. A value is its source text,
+and an object is taken apart one level at a time into ``members``. Everything is built-in functions,
+and nothing recurses, so no message can overflow a stack.
+
+All functions take and return SQL text, so that they can be nested inside lambdas.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_SCALAR = f"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_FLAT_ARRAY = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]"
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
 
-# Spark's parser takes 1,000 levels, more than its VARIANT functions can walk without overflowing
-# the stack. Wrapping a text in the surplus number of arrays makes the parser enforce a safe limit.
-MAX_DEPTH = 256
-_SURPLUS_DEPTH = 1_000 - MAX_DEPTH
+# Takes any string, even an unfinished one, so that brackets in strings are never seen as such.
+_ANY_STRING = r'"(?:[^"\\]++|\\(?s:.)?+)*+"?+'
+_PIECE = rf'[\[\]{{}}](?:{_ANY_STRING}|[^"\[\]{{}}]++)*+'
 
+_SURROGATE = r"\\u[dD][89a-fA-F].."
+_WHOLE_ESCAPE = rf"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(?!{_SURROGATE})\\(?:u....|.)"
+_RUN = rf"[^\\]++|(?:{_WHOLE_ESCAPE}){{1,1000}}+|{_SURROGATE}"
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the VARIANT column ``name``: null unless the whole of ``text`` is one JSON document.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first element of an array whose second element, a hash of the text, must turn up
-    in its place.
+def is_document(text: str) -> str:
+    """Whether the whole of ``text`` is one JSON value.
 
-    Text with over ``MAX_DEPTH`` levels or with half a surrogate pair counts as no document. Spark
-    would parse either and then fail on the result.
+    The text, wrapped in an array, is cut before every bracket. Ordering the pieces by their depth
+    lays its containers end to end, each with a zero in place of its children. The text is JSON
+    exactly if all these flat containers are, which a regular expression can tell.
     """
-    seal = f"xxhash64({text})"
-    wrapped = f"concat(repeat('[', _wraps), {text}, ',', string({seal}), repeat(']', _wraps))"
-    innermost = f"if(_wraps = 1, _parsed, variant_get(_parsed, '${'[0]' * (_SURPLUS_DEPTH - 1)}'))"
-    is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
-    return rows.selectExpr(
-        "*",
-        f"if({_has_many_brackets(text)}, {_SURPLUS_DEPTH}, 1) AS _wraps",
-        f"if({_has_lone_surrogate(text)}, null, try_parse_json({wrapped})) AS _parsed",
-        f"{innermost} AS _sealed",
-        f"if({is_whole}, variant_get(_sealed, '$[0]'), null) AS {name}",
-    ).drop("_wraps", "_parsed", "_sealed")
+    parts = f"""flatten(transform({_pieces(f"concat('[', {text}, ']')")}, p -> if(p.opens,
+        array(struct(p.depth, p.place, p.piece)),
+        array(struct(p.depth + 1 AS depth, p.place, left(p.piece, 1) AS piece),
+            struct(p.depth, p.place, concat(' 0 ', substr(p.piece, 2)) AS piece)))))"""
+    flattened = f"array_join(sort_array({parts}).piece, '')"
+    all_flat = rf"\A 0 \[{_SCALAR}\](?:{_FLAT_OBJECT}|{_FLAT_ARRAY})*+\z"
+    return f"coalesce({flattened} RLIKE r'{all_flat}', false)"
+
 
+def members(value: str) -> str:
+    """A valid JSON value's array of ``(key, text)``, last first; null unless it is an object."""
+    own_commas = rf"""regexp_replace(p.piece, r'\G((?:{_ANY_STRING}|[^",]++)*+),', '$1\u0001')"""
+    marked = f"""array_join(transform(sort_array({_pieces(value)}),
+        p -> CASE p.depth WHEN 0 THEN '' WHEN 1 THEN {own_commas} ELSE p.piece END), '')"""
+    key = _unescaped(f"regexp_extract(part, r'\"((?:[^\"\\\\]++|\\\\.)*+)', 1)")
+    text = trimmed(f"regexp_extract(part, r'{_ANY_STRING}{_SPACE}:((?s:.*+))', 1)")
+    parts = f"""filter(split(substr({marked}, 2), '\\u0001'), part -> contains(part, '"'))"""
+    return rf"""if({value} RLIKE r'\A{_SPACE}\{{',
+        reverse(transform({parts}, part -> struct({key} AS key, {text} AS text))), null)"""
 
-def as_object(value: str) -> str:
-    """A map from key to VARIANT, or null if the value is not an object."""
-    return f"try_cast({value} AS map<string, variant>)"
 
+def member(members: str, key: str) -> str:
+    """The text under ``key``, an SQL expression; null if it is absent. The last repeat wins."""
+    return f"get({members}, int(array_position({members}.key, {key})) - 1).text"
 
-def member(value: str, key: str) -> str:
-    """The VARIANT under a plain key; null if the key is absent or the value is no object."""
-    return f"variant_get({value}, '$.{key}')"
+
+def as_object(members: str) -> str:
+    """Members put together again as JSON text."""
+    quoted_key = "regexp_extract(to_json(array(m.key)), '(?s).(.*).', 1)"
+    listed = f"transform(reverse({members}), m -> concat({quoted_key}, ':', m.text))"
+    return f"concat('{{', array_join({listed}, ','), '}}')"
 
 
 def as_string(value: str) -> str:
-    """The text of a JSON string; null for every other kind."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), null)"
+    """The text of a JSON string; null for every other kind. Half a surrogate pair gives U+FFFD."""
+    inside = f"substr({value}, 2, length({value}) - 2)"
+    return f"""if(startswith({value}, '"'), {_unescaped(inside)}, null)"""
 
 
 def as_integer(value: str) -> str:
     """A 64-bit integer literal; null for ``1.0``, ``"1"`` and everything else."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), null)"
+    return rf"try_cast(regexp_substr({value}, r'\A-?[0-9]++\z') AS bigint)"
 
 
 def as_double(value: str) -> str:
@@ -63,26 +83,40 @@ def as_double(value: str) -> str:
     return f"if({kind(value)} = 'number', try_cast({value} AS double), null)"
 
 
-def as_token(value: str) -> str:
-    """The value as JSON text, in which a number stays unquoted even if it overflowed a double."""
-    return f"""if(schema_of_variant({value}) = 'DOUBLE',
-        replace(string({value}), 'Infinity', '1E999'), to_json({value}))"""
-
-
 def kind(value: str) -> str:
     """One of the words string, number, boolean, null, array and object."""
-    return f"""map(
-        'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
-        'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
-    )[substr(schema_of_variant({value}), 1, 3)]"""
+    return f"""CASE left({value}, 1)
+        WHEN '"' THEN 'string' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+    END"""
+
 
+def trimmed(value: str) -> str:
+    return rf"btrim({value}, ' \t\r\n')"
 
-def _has_many_brackets(text: str) -> str:
-    others = f"replace(replace({text}, '['), '{{')"
-    return f"octet_length({text}) - octet_length({others}) > {MAX_DEPTH}"
 
+def _pieces(text: str) -> str:
+    """Each bracket with the text up to the next, as ``(place, piece, opens, depth)`` in no order.
 
-def _has_lone_surrogate(text: str) -> str:
-    backslash_or_pair = r"(?i)\\\\|\\ud[89ab]..\\ud[c-f].."
-    rest = f"regexp_replace({text}, r'{backslash_or_pair}', '')"
-    return rf"(contains({text}, r'\u') AND {rest} RLIKE r'(?i)\\ud[89a-f]')"
+    ``depth`` counts the containers that are open after the bracket. It needs no running sum: if the
+    k-th opening bracket stands at place p, then p - k brackets before it were closing ones.
+    """
+    cut = f"""transform(regexp_extract_all({text}, r'{_PIECE}', 0),
+        (piece, place) -> struct(place, piece, left(piece, 1) IN ('[', '{{') AS opens))"""
+    fields = "p.place, p.piece, p.opens"
+    return f"""transform(array({cut}), cut -> concat(
+        transform(filter(cut, p -> p.opens),
+            (p, k) -> struct({fields}, 2 * k + 1 - p.place AS depth)),
+        transform(filter(cut, p -> !p.opens),
+            (p, k) -> struct({fields}, p.place - 2 * k - 1 AS depth))
+    ))[0]"""
+
+
+def _unescaped(content: str) -> str:
+    """What stands between a string's quotes, with Spark's parser given short runs of escapes."""
+    runs = f"regexp_extract_all({content}, r'{_RUN}', 0)"
+    return rf"""if(contains({content}, '\\'), array_join(transform({runs}, run -> CASE
+        WHEN NOT startswith(run, '\\') THEN run
+        WHEN run RLIKE r'\A{_SURROGATE}\z' THEN '�'
+        ELSE string(parse_json(concat('"', run, '"')))
+    END), ''), {content})"""

@@ -23,13 +23,20 @@ DEAD_ENDS = (
 )
 
 # What `decode_frames` adds, and the routing columns as expressions over that.
-DECODED_COLUMNS = ("stream_name", "stream_type", "route", "is_plain", "payload_value")
+DECODED_COLUMNS = (
+    "stream_name",
+    "stream_type",
+    "route",
+    "is_plain",
+    "payload_text",
+    "payload_keys",
+)
 PLAIN_PAYLOAD = plain_layout.payload_text("raw", "stream_name")
 ROUTING_COLUMNS = (
     "stream_name",
     "stream_type",
     "route",
-    f"if(is_plain, {PLAIN_PAYLOAD}, to_json(payload_value)) AS payload",
+    f"if(is_plain, {PLAIN_PAYLOAD}, payload_text) AS payload",
 )
 
 
@@ -39,7 +46,7 @@ def route_frames(frames: DataFrame) -> DataFrame:
     stream_name  the ``stream`` string; empty if the key is absent, null if it cannot be read
     stream_type  the name's text after its last ``@``
     route        the stream type if it has a contract and an object to check, else a dead end
-    payload      JSON text of ``data``, or of the whole message where that key is absent
+    payload      the text sent as ``data``, or of the whole message where that key is absent
     """
     decoded = fenced(decode_frames(frames), frames.columns, DECODED_COLUMNS)
     return decoded.selectExpr(*frames.columns, *ROUTING_COLUMNS)
@@ -55,31 +62,36 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     """Route frames, leaving their payloads in working form. The caller fences the result.
 
     ``is_plain`` marks frames in the usual layout, which are not parsed. Any other frame has its
-    payload in the VARIANT ``payload_value`` and, if that is an object, in the map
-    ``payload_object``. ``is_named`` tells an empty stream name from an absent one.
+    ``payload_text`` and, if that is an object, its ``payload_members`` and ``payload_keys``.
+    ``is_named`` tells an empty stream name from an absent one.
     """
-    marked = frames.selectExpr("*", f"{plain_layout.is_plain_frame('raw')} AS is_plain")
-    parsed = json_values.with_document(marked, "if(is_plain, null, raw)", "message")
-    is_object = f"{json_values.as_object('message')} IS NOT NULL"
-    stream, data = json_values.member("message", "stream"), json_values.member("message", "data")
+    stream, data = (json_values.member("message", f"'{key}'") for key in ("stream", "data"))
+    whole = json_values.trimmed("raw")
+    parsed = frames.selectExpr(
+        "*",
+        f"{plain_layout.is_plain_frame('raw')} AS is_plain",
+        f"NOT is_plain AND {json_values.is_document('raw')} AS is_json",
+        f"if(is_json, {json_values.members('raw')}, null) AS message",
+        f"{stream} AS stream",
+    )
     return parsed.selectExpr(
-        "* EXCEPT (message)",
-        "message IS NOT NULL AS is_json",
-        f"is_plain OR {stream} IS NOT NULL AS is_named",
+        "* EXCEPT (message, stream)",
+        "is_plain OR stream IS NOT NULL AS is_named",
         f"""CASE
             WHEN is_plain THEN {plain_layout.stream_name("raw")}
-            WHEN {stream} IS NOT NULL THEN {json_values.as_string(stream)}
-            WHEN {is_object} THEN ''
+            WHEN stream IS NOT NULL THEN {json_values.as_string("stream")}
+            WHEN message IS NOT NULL THEN ''
         END AS stream_name""",
-        f"coalesce({data}, if({is_object}, message, null)) AS payload_value",
+        f"if(message IS NULL, null, coalesce({data}, {whole})) AS payload_text",
     ).selectExpr(
         "* EXCEPT (is_json)",
         f"{stream_type_of('stream_name')} AS stream_type",
-        f"{json_values.as_object('payload_value')} AS payload_object",
+        f"{json_values.members('payload_text')} AS payload_members",
+        "payload_members.key AS payload_keys",
         f"""CASE
             WHEN is_plain THEN stream_type
             WHEN NOT is_json THEN '{MALFORMED_JSON}'
-            WHEN payload_value IS NULL THEN '{NOT_AN_OBJECT}'
+            WHEN payload_text IS NULL THEN '{NOT_AN_OBJECT}'
             WHEN stream_name IS NULL THEN '{BAD_STREAM_NAME}'
             ELSE {_payload_route("stream_type")}
         END AS route""",
@@ -88,12 +100,11 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 
 def decode_payloads(rows: DataFrame, stream_type: str = "stream_type") -> DataFrame:
     """Like ``decode_frames``, for rows that have a stream type and a ``payload`` as JSON text."""
-    is_plain = plain_layout.is_plain_payload("payload", stream_type)
-    marked = rows.selectExpr("*", f"{is_plain} AS is_plain")
-    parsed = json_values.with_document(marked, "if(is_plain, null, payload)", "payload_value")
-    return parsed.selectExpr(
+    is_parsed = f"NOT is_plain AND {json_values.is_document('payload')}"
+    return rows.selectExpr(
         "*",
-        f"{json_values.as_object('payload_value')} AS payload_object",
+        f"{plain_layout.is_plain_payload('payload', stream_type)} AS is_plain",
+        f"if({is_parsed}, {json_values.members('payload')}, null) AS payload_members",
         f"if(is_plain, {stream_type}, {_payload_route(stream_type)}) AS route",
     )
 
@@ -105,6 +116,6 @@ def stream_type_of(stream_name: str) -> str:
 def _payload_route(stream_type: str) -> str:
     return f"""CASE
         WHEN coalesce({stream_type}, '') NOT IN {STREAM_TYPES} THEN '{UNKNOWN_STREAM_TYPE}'
-        WHEN payload_object IS NULL THEN '{PAYLOAD_NOT_OBJECT}'
+        WHEN payload_members IS NULL THEN '{PAYLOAD_NOT_OBJECT}'
         ELSE {stream_type}
     END"""

@@ -113,8 +113,8 @@ def _verdicts() -> str:
         WHEN NOT CASE field.rule {rules} END THEN concat(field.rule, ':', field.name)
         ELSE ''
     END"""
-    values = coercion.convert_fields("payload_object", fields)
-    return f"""if(payload_object IS NULL, null, zip_with({fields}, {values},
+    values = coercion.convert_fields("payload_members", fields)
+    return f"""if(payload_members IS NULL, null, zip_with({fields}, {values},
         (field, value) -> named_struct('text', value.text, 'reason', {reason}))) AS verdicts"""
 
 

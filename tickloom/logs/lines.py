@@ -30,12 +30,12 @@ _IS_READABLE = "logged_at IS NOT NULL AND message IS NOT NULL"
 
 
 def _member(key: str) -> str:
-    return json_values.member("record", key)
+    return json_values.member("record", f"'{key}'")
 
 
 def _instant(value: str) -> str:
     """A cast alone would also take a bare date, or a time without offset in the session's zone."""
-    return f"try_cast(nullif(regexp_extract(string({value}), r'{_ISO_TIME}', 0), '') AS timestamp)"
+    return f"try_cast(regexp_substr({json_values.as_string(value)}, r'{_ISO_TIME}') AS timestamp)"
 
 
 def _run(value: str) -> str:
@@ -74,9 +74,8 @@ def load_logs(service_logs: DataFrame, output_dir: str) -> DataFrame:
     Keys without a column of their own are kept as the JSON object ``further_keys``.
     """
     typed_keys = tuple(key for key, _ in _COLUMNS.values())
-    further = f"""to_json(
-        map_filter({json_values.as_object("record")}, (key, value) -> key NOT IN {typed_keys})
-    ) AS further_keys"""
+    untyped = f"filter(record, member -> member.key NOT IN {typed_keys})"
+    further = f"{json_values.as_object(untyped)} AS further_keys"
     parsed = _parsed(service_logs, service_logs.columns, list(_COLUMNS), [further])
     lines = materialize(
         parsed.selectExpr(
@@ -102,5 +101,6 @@ def _parsed(
         key, read = _COLUMNS[name]
         return f"{read(_member(key))} AS {name}"
 
-    records = json_values.with_document(service_logs, "log_line", "record")
+    record = f"if({json_values.is_document('log_line')}, {json_values.members('log_line')}, null)"
+    records = fenced(service_logs, passed, [f"{record} AS record"])
     return fenced(records, passed, [*map(column, columns), *also])

@@ -53,8 +53,7 @@ def field_coercion_report(frames: DataFrame) -> DataFrame:
     the combinations are spread into fields.
     """
     known = {key for c in CONTRACTS for field in c.fields for key in (field.wire_key, field.name)}
-    present = f"map_keys({json_values.as_object('payload_value')})"
-    keys = f"array_intersect(array{tuple(sorted(known))}, {present}) AS keys"
+    keys = f"array_intersect(array{tuple(sorted(known))}, payload_keys) AS keys"
     combinations = (
         validation.validate_frames(frames, also=["is_plain", keys])
         .where(F.col("route").isin(*STREAM_TYPES))
@@ -89,11 +88,11 @@ def payload_key_drift(frames: DataFrame) -> DataFrame:
     """
 
     def kinds(members: str) -> str:
-        return f"map_entries(transform_values({members}, (k, v) -> {json_values.kind('v')}))"
+        return f"array_distinct(transform({members}, m -> (m.key, {json_values.kind('m.text')})))"
 
     shape = [
         f"if(is_plain, {plain_layout.skeleton(routing.PLAIN_PAYLOAD)}, null) AS skeleton",
-        f"{kinds('payload_object')} AS kinds",
+        f"{kinds('payload_members')} AS kinds",
     ]
     shapes = (
         fenced(routing.decode_frames(frames), ["arrived_at"], ["stream_type", *shape])
@@ -107,7 +106,7 @@ def payload_key_drift(frames: DataFrame) -> DataFrame:
     )
     in_contract = f"""coalesce(
         exists({fields_of("stream_type")}, f -> payload_key IN (f.wire_key, f.name)), false)"""
-    entries = f"coalesce(kinds, {kinds(json_values.as_object('parse_json(skeleton)'))})"
+    entries = f"coalesce(kinds, {kinds(json_values.members('skeleton'))})"
     return (
         shapes.selectExpr("*", f"inline({entries}) AS (payload_key, json_kind)")
         .groupBy("stream_type", "payload_key", "json_kind")

@@ -25,7 +25,7 @@ def inspect_payloads(events: DataFrame) -> DataFrame:
     """
     keys = " ".join(f"WHEN '{c.stream_type}' THEN {_payload_key(c)}" for c in CONTRACTS)
     computed = [
-        "is_plain OR payload_object IS NOT NULL AS payload_is_object",
+        "is_plain OR payload_members IS NOT NULL AS payload_is_object",
         f"CASE event_type {keys} END AS dedup_key",
     ]
     return fenced(routing.decode_payloads(events, "event_type"), events.columns, computed)
@@ -70,7 +70,7 @@ def _payload_key(contract: Contract) -> str:
     def text(name: str, strictly: Callable[[str], str]) -> str:
         field = contract.field(name)
         plain = plain_layout.value_text("payload", field)
-        parsed = strictly(json_values.member("payload_value", field.wire_key))
+        parsed = strictly(json_values.member("payload_members", f"'{field.wire_key}'"))
         return f"if(is_plain, {plain}, string({parsed}))"
 
     symbol = text("symbol", json_values.as_string)

@@ -13,31 +13,38 @@ from tickloom.storage.tables import claim_table, table_writer
 DEFAULT_PREFIX = "Events"
 
 # Spark's default format would cut times to milliseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_LINE_SCHEMA = ENVELOPE_SCHEMA.replace("payload string", "payload variant") + ", hour_key string"
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# The payload is the last field. It passes no JSON parser, so it stays the text that was sent.
+_BEFORE_PAYLOAD = ',"payload":'
 
 
 def as_lines(envelopes: DataFrame) -> DataFrame:
-    """The envelope fields, with the payload as a nested object, and the hour to file them under."""
-    return envelopes.select(*ENVELOPE_COLUMNS).withColumns(
-        {"payload": F.parse_json("payload"), "hour_key": times.hour_key("ingested_at")}
-    )
+    """Each envelope as one ``line``, with the payload as a nested object, and its ``hour_key``."""
+    others = F.to_json(F.struct(*(c for c in ENVELOPE_COLUMNS if c != "payload")), _JSON_OPTIONS)
+    payload = F.expr(r"replace(replace(payload, '\n', ' '), '\r', ' ')")
+    line = F.concat(F.rtrim(others, F.lit("}")), F.lit(_BEFORE_PAYLOAD), payload, F.lit("}"))
+    return envelopes.select(line.alias("line"), times.hour_key("ingested_at").alias("hour_key"))
 
 
 def write_hourly_files(envelopes: DataFrame, base_dir: str, prefix: str = DEFAULT_PREFIX) -> None:
-    """Write ``<base_dir>/<prefix>/hour_key=<hour>/*.json``.
+    """Write text files of JSON lines in ``<base_dir>/<prefix>/hour_key=<hour>``.
 
     Pass whole hours: each hour in ``envelopes`` is replaced, and all others stay.
     """
     path = claim_table(envelopes.sparkSession, base_dir, prefix)
-    writer = table_writer(as_lines(envelopes), ["hour_key"])
-    writer.options(partitionOverwriteMode="dynamic", **JSON_OPTIONS).json(path, mode="overwrite")
+    writer = table_writer(as_lines(envelopes), ["hour_key"]).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").text(path)
 
 
 def read_hourly_files(
     spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    return spark.read.json(child(base_dir, prefix), _LINE_SCHEMA, mode="FAILFAST")
+    """The envelopes with their ``hour_key``. A line that is no envelope fails the read."""
+    lines = spark.read.schema("value string, hour_key string").text(child(base_dir, prefix))
+    others = F.concat(F.substring_index("value", _BEFORE_PAYLOAD, 1), F.lit("}"))
+    parsed = F.from_json(others, ENVELOPE_SCHEMA, {**_JSON_OPTIONS, "mode": "FAILFAST"})
+    payload = F.regexp_extract("value", rf"(?s){_BEFORE_PAYLOAD}(.*)\}}", 1)
+    return lines.select(F.inline(F.array(parsed)), "*").withColumn("payload", payload).drop("value")
 
 
 def manifest(events: DataFrame) -> DataFrame:

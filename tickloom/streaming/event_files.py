@@ -22,18 +22,22 @@ class HourlyEventFiles(StreamJob):
     inputs = (FRAMES,)
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: EnvelopeSettings = EnvelopeSettings()
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: EnvelopeSettings = EnvelopeSettings(),
+        prefix: str = hourly_files.DEFAULT_PREFIX,
     ) -> None:
         super().__init__(spark, folder)
         self._settings = settings
+        self._prefix = prefix
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return hourly_files.as_lines(envelopes_of(stream, self._settings))
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        path = child(self.folder, hourly_files.DEFAULT_PREFIX)
-        files = writer.format("json").partitionBy("hour_key")
-        return files.options(path=path, **hourly_files.JSON_OPTIONS)
+        files = writer.format("text").partitionBy("hour_key")
+        return files.option("path", child(self.folder, self._prefix))
 
     def read(self) -> DataFrame:
-        return hourly_files.read_hourly_files(self.spark, self.folder)
+        return hourly_files.read_hourly_files(self.spark, self.folder, self._prefix)
