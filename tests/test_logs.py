@@ -59,6 +59,7 @@ def test_templates_recover_the_planted_errors_and_their_trends(spark, tmp_path):
         "cannot reach <*> via <*>": ("steady", [32, 32, 32], "cannot reach {word} via {other}"),
         "<address> left after <number> s": ("growing", [4, 4, 40], "192.0.2.{i} left after {i} s"),
         "bad value <text>": ("fading", [40, 40, 1], "bad\n  value '{word} {i}'"),
+        "<*> refused": ("steady", [8, 8, 8], "{word} refused"),
         "disk full": ("new", [0, 0, 3], "disk full"),
     }
     errors = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 from random import Random
@@ -10,7 +11,6 @@ from random import Random
 import pytest
 
 from tests import rows
-from tests.compare import assert_same_rows
 from tests.rows import at, frame, quote, quote_message, trade, trade_message
 from tickloom.plans import feed_quality
 from tickloom.quality import collectors, delay_baseline, listing, retention, sequences
@@ -84,22 +84,29 @@ def test_no_frequent_size_is_missed_and_no_rare_one_reported(spark, many_trades,
 
 
 @pytest.mark.parametrize("max_passes", [2, 20])
-def test_clipping_across_the_cluster_equals_clipping_in_one_task(spark, awkward_dir, max_passes):
+def test_clipping_matches_a_loop_over_each_symbols_delays(spark, awkward_dir, max_passes):
+    delays = defaultdict(list)
+    for tick in rows.read_table(awkward_dir, TRADE_TICKS):
+        arrival_ms = (tick["arrived_at"] - at(0)).total_seconds() * 1000
+        delays[tick["symbol"]].append(arrival_ms - (tick["trade_time_ms"] - rows.START_MS))
+
+    def clipped(kept, n_rounds=0):
+        mean, deviation = statistics.fmean(kept), statistics.pstdev(kept)
+        inside = [delay for delay in kept if abs(delay - mean) <= 3 * deviation * (1 + 1e-12)]
+        if len(inside) < len(kept) and n_rounds < max_passes:
+            return clipped(inside, n_rounds + 1)
+        return len(kept), n_rounds, mean, deviation
+
     ticks = TRADE_TICKS.read(spark, awkward_dir)
-    in_tasks, across = (
-        delay_baseline.clipped_delay_baseline(ticks, 3, max_passes, room).toArrow()
-        for room in (1_000_000, 0)
-    )
-    assert max(in_tasks["n_rounds"].to_pylist()) >= 2
-    assert_same_rows(across, in_tasks)
+    found = rows.values(delay_baseline.clipped_delay_baseline(ticks, 3, max_passes))
+    expected = [(symbol, len(own), *clipped(own)) for symbol, own in sorted(delays.items())]
+    assert max(row[3] for row in found) >= 2
+    assert found == [pytest.approx(row, abs=1e-6, rel=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("room", [0, 100])
-def test_a_delay_exactly_three_deviations_out_stays(spark, room):
+def test_a_delay_exactly_three_deviations_out_stays(spark):
     ticks = [trade(seq, seq, delay=0.01 * (seq == 0)) for seq in range(10)]
-    baseline = delay_baseline.clipped_delay_baseline(
-        rows.dataframe(spark, TRADE_TICKS, ticks), max_delays_in_one_task=room
-    )
+    baseline = delay_baseline.clipped_delay_baseline(rows.dataframe(spark, TRADE_TICKS, ticks))
     assert rows.values(baseline) == [pytest.approx(("ABC", 10, 10, 0, 1.0, 3.0))]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.logs.lines import readable_lines
 from tickloom.operators.joins import join_lookup, join_salted
+from tickloom.operators.projection import fenced
 from tickloom.storage.scratch import checkpoint, materialize
 
 WILDCARD = "<*>"
@@ -82,35 +83,39 @@ def masked(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def learn_templates(shapes: DataFrame, min_variants: int = 3, passes: int = 2) -> DataFrame:
+def learn_templates(shapes: DataFrame, min_variants: int = 3) -> DataFrame:
     """Map each distinct ``shape`` to a ``template``.
 
-    A word is variable where at least ``min_variants`` texts differ in that word alone. Blanking it
-    makes more texts alike, so a further pass can find a second variable.
+    A word is variable where at least ``min_variants`` texts differ in that word alone and have some
+    fixed word in common. Blanking it makes more texts alike, so this goes on until nothing changes.
     """
     mapping = shapes.withColumn("template", F.col("shape"))
-    for _ in range(passes):
-        blanks = _variable_places(mapping.select("template").distinct(), min_variants)
-        blanked = f"""array_join(transform(split(template, ' '),
-            (word, place) -> if(array_contains(places, place), '{WILDCARD}', word)), ' ')"""
+    blanked = f"""array_join(transform(split(template, ' '),
+        (word, place) -> if(array_contains(places, place), '{WILDCARD}', word)), ' ')"""
+    while True:
+        blanks = checkpoint(_variable_places(mapping.select("template").distinct(), min_variants))
+        if blanks.isEmpty():
+            return mapping
         texts = mapping.withColumn("text_id", F.xxhash64("template"))
         marked = join_salted(texts, blanks, ["text_id"], "left")
         mapping = checkpoint(marked.selectExpr("shape", f"{blanked} AS template"))
-    return mapping
 
 
 def _variable_places(texts: DataFrame, min_variants: int) -> DataFrame:
     """A word's context is the XOR of the other words' hashes, which keeps long texts linear."""
+    hashes = "transform(words, (word, place) -> xxhash64(place, word))"
+    summary = [
+        "xxhash64(template) AS text_id",
+        f"aggregate({hashes}, 0L, (a, b) -> a ^ b) AS whole",
+        f"size(array_remove(words, '{WILDCARD}')) AS n_fixed",
+    ]
     words = (
-        texts.selectExpr(
-            "xxhash64(template) AS text_id",
-            "transform(split(template, ' '), (word, place) -> xxhash64(place, word)) AS hashes",
-        )
-        .where("size(hashes) > 2")
-        .selectExpr("text_id", "aggregate(hashes, 0L, (a, b) -> a ^ b) AS whole", "hashes")
-        .selectExpr("text_id", "whole", "posexplode(hashes) AS (place, word)")
-        .selectExpr("text_id", "place", "whole ^ word AS context")
+        fenced(texts.withColumn("words", F.split("template", " ")), ["words"], summary)
+        .selectExpr("* EXCEPT (words)", "posexplode(words) AS (place, word)")
+        .selectExpr("*", f"word != '{WILDCARD}' AS is_fixed")
+        .where("n_fixed > int(is_fixed)")
+        .selectExpr("text_id", "place", "is_fixed", "whole ^ xxhash64(place, word) AS context")
     )
     crowded = words.groupBy("place", "context").count().where(F.col("count") >= min_variants)
-    variable = join_salted(words, crowded, ["place", "context"], "left_semi")
+    variable = join_salted(words.where("is_fixed"), crowded, ["place", "context"], "left_semi")
     return variable.groupBy("text_id").agg(F.collect_set("place").alias("places"))

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.ordered import Ordering, total
 from tickloom.operators.quantiles import is_among_first
 from tickloom.storage.folders import child
 from tickloom.storage.scratch import materialize
@@ -21,7 +22,10 @@ from tickloom.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 TRAINING_SHARE = Fraction(7, 10)
-SCORE_LEVELS = 10_000
+
+# A score's first 124 binary places as two integers, since orderings take integers.
+_SCALED = f"level * {2**62}D"
+_LEVEL_ORDER = (f"floor({_SCALED})", f"floor({_SCALED} % 1 * {2**62}D)")
 
 
 @dataclass(frozen=True)
@@ -60,22 +64,22 @@ def fit_logistic(training: DataFrame, features: list[str], label: str) -> Logist
 def score_quality(tested: DataFrame, score: str, label: str) -> dict[str, float | None]:
     """Area under the ROC curve and mean squared error of a score from 0 to 1.
 
-    The area comes from a histogram of the scores with a fixed number of levels.
+    The area is exact: each positive counts the negatives that score lower, and half of those tied.
     """
-    histogram = tested.groupBy(F.floor(F.col(score) * SCORE_LEVELS)).agg(
-        F.count_if(label), F.count_if(~F.col(label)), F.expr(f"sum(pow({score} - int({label}), 2))")
+    levels = materialize(
+        tested.groupBy(F.col(score).alias("level")).agg(
+            F.count_if(label).alias("n_true"), F.count_if(~F.col(label)).alias("n_false")
+        )
+    )
+    ranked = Ordering([], _LEVEL_ORDER, like=levels).scan(levels, {"n_up_to": total("n_false")})
+    figures = ranked.selectExpr(
+        "coalesce(sum(n_true + n_false), 0) AS n_rows",
+        """try_divide(sum(n_true * (n_up_to - n_false / 2)),
+            double(sum(n_true)) * sum(n_false)) AS auc""",
+        """try_divide(sum(n_true * pow(1 - level, 2) + n_false * pow(level, 2)),
+            sum(n_true + n_false)) AS mean_squared_error""",
     )
-    positives = negatives = ordered_pairs = squared_error = 0
-    for _, n_positive, n_negative, error in sorted(histogram.collect()):
-        ordered_pairs += n_positive * (negatives + n_negative / 2)
-        positives, negatives = positives + n_positive, negatives + n_negative
-        squared_error += error
-    n_rows = positives + negatives
-    return {
-        "n_rows": n_rows,
-        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "mean_squared_error": squared_error / n_rows if n_rows else None,
-    }
+    return figures.first().asDict()
 
 
 def report_quality(spark: SparkSession, report_dir: str, model: str, figures: Mapping) -> None:

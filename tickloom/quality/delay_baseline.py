@@ -2,68 +2,62 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators import joins
-from tickloom.storage.scratch import checkpoint, materialize
+from tickloom.storage.scratch import materialize
 
 MAX_PASSES = 20
 DEVIATIONS = 3.0
-MAX_DELAYS_IN_ONE_TASK = 200_000
 
 # A delay at exactly the limit stays. This keeps rounding from pushing it over.
 _SLACK = 1 + 1e-12
 
-_SCHEMA = "symbol string, n_rows bigint, n_kept bigint, n_rounds int, mean double, deviation double"
-_COLUMNS = [column.split()[0] for column in _SCHEMA.split(",")]
-
 
 def clipped_delay_baseline(
-    trade_ticks: DataFrame,
-    deviations: float = DEVIATIONS,
-    max_passes: int = MAX_PASSES,
-    max_delays_in_one_task: int = MAX_DELAYS_IN_ONE_TASK,
+    trade_ticks: DataFrame, deviations: float = DEVIATIONS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Mean and deviation of the delays that survive iterated sigma clipping, per symbol.
 
     A pass removes for good what lies more than ``deviations`` from the mean of what is left.
     ``n_rounds`` counts the passes that removed something.
 
-    The ticks are read once, into an exact histogram. A symbol with few distinct delays runs all
-    its passes in one task, and one with many is aggregated across the cluster once per pass.
+    The ticks are read once, into an exact histogram, which each pass aggregates across the cluster.
+    It is written anew whenever that halves it, so settled symbols soon cost nothing.
     """
     delay = times.delivery_delay().alias("delay")
     histogram = materialize(trade_ticks.groupBy("symbol", delay).agg(F.count("*").alias("n")))
-    start = checkpoint(_moments(histogram).selectExpr("*", "n_kept AS n_rows", "0 AS n_rounds"))
-    join = joins.join_broadcast if joins.fits_broadcast(start) else joins.join_salted
-    is_small, reach = F.col("n_delays") <= max_delays_in_one_task, deviations * _SLACK
+    state = materialize(_moments(histogram).selectExpr("*", "n_kept AS n_rows", "0 AS n_rounds"))
+    join = joins.join_broadcast if joins.fits_broadcast(state) else joins.join_salted
 
     # What is kept is always an interval, so one row per symbol is all the state there is.
-    low = F.greatest("least", F.col("mean") - reach * F.col("deviation"))
-    high = F.least("greatest", F.col("mean") + reach * F.col("deviation"))
+    reach = deviations * _SLACK * F.col("deviation")
+    low = F.greatest("least", F.col("mean") - reach)
+    high = F.least("greatest", F.col("mean") + reach)
     has_outliers = (F.col("n_delays") > 1) & ((F.col("least") < low) | (F.col("greatest") > high))
-    large = start.where(~is_small)
+    settled, n_stored = [], histogram.count()
     for _ in range(max_passes):
-        unsettled = large.where(has_outliers).withColumn("n_rounds", F.col("n_rounds") + 1)
-        if unsettled.isEmpty():
+        unsettled = state.where(has_outliers).withColumn("n_rounds", F.col("n_rounds") + 1)
+        if not (n_needed := unsettled.agg(F.sum("n_delays")).first()[0]):
             break
+        if 2 * n_needed <= n_stored:
+            histogram = materialize(join(histogram, unsettled, ["symbol"], "left_semi"))
+            n_stored = n_needed
+        settled.append(state.where(~has_outliers))
         kept = join(histogram, unsettled, ["symbol"]).where(F.col("delay").between(low, high))
-        clipped = _moments(kept, "n_rows", "n_rounds")
-        large = materialize(large.where(~has_outliers).unionByName(clipped))
-
-    small = join(histogram, start.where(is_small), ["symbol"], "left_semi")
-    return (
-        _clip_in_tasks(small, reach, max_passes)
-        .unionByName(large.select(*_COLUMNS))
-        .selectExpr(
-            "* EXCEPT (mean, deviation)",
-            f"mean / {times.MILLISECOND} AS mean_ms",
-            f"deviation / {times.MILLISECOND} AS deviation_ms",
-        )
+        state = materialize(_moments(kept, "n_rows", "n_rounds"))
+
+    return reduce(DataFrame.unionByName, settled, state).selectExpr(
+        "symbol",
+        "n_rows",
+        "n_kept",
+        "n_rounds",
+        f"mean / {times.MILLISECOND} AS mean_ms",
+        f"deviation / {times.MILLISECOND} AS deviation_ms",
     )
 
 
@@ -92,18 +86,3 @@ def _moments(histogram: DataFrame, *carried: str) -> DataFrame:
             F.max("greatest").alias("greatest"),
         )
     )
-
-
-def _clip_in_tasks(histogram: DataFrame, reach: float, max_passes: int) -> DataFrame:
-    def clip(key, rows):
-        delays, weights = rows["delay"].to_numpy(dtype=float), rows["n"].to_numpy()
-        for passes in range(max_passes + 1):
-            mean = np.average(delays, weights=weights) if len(delays) > 1 else delays[0]
-            deviation = np.sqrt(np.average((delays - mean) ** 2, weights=weights))
-            inside = abs(delays - mean) <= reach * deviation
-            if inside.all() or passes == max_passes:
-                break
-            delays, weights = delays[inside], weights[inside]
-        return pd.DataFrame([(*key, rows["n"].sum(), weights.sum(), passes, mean, deviation)])
-
-    return histogram.groupBy("symbol").applyInPandas(clip, _SCHEMA)
