@@ -15,8 +15,7 @@ from tests.rows import frame, trade_message
 from tickloom import cli
 from tickloom.logs import lines
 from tickloom.plans.catalog import PLANS
-from tickloom.sources.live_feed import feed_addresses
-from tickloom.sources.tables import FRAMES
+from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.streaming.trading import LiveBars
 
 
@@ -54,6 +53,18 @@ def test_options_reach_the_jobs_that_take_them(run, awkward_dir):
     assert "|east-feed|" in run(f"run envelopes_build --data {awkward_dir} --source east-feed")
     with pytest.raises(ValueError, match="MAJOR.MINOR.PATCH"):
         run(f"run schema_version_migrate --data {awkward_dir} --target-version 3")
+    with pytest.raises(SystemExit, match="route_counts takes no --prefix, --source"):
+        run(f"run route_counts --data {awkward_dir} --source east-feed --prefix Ticks")
+
+
+def test_the_schema_version_and_the_prefix_reach_what_is_stored(spark, run, tmp_path):
+    tables = {TRADE_TICKS: [rows.trade(1, 7)], FRAMES: [frame(1, trade_message())]}
+    folders = f"--data {rows.write_tables(tmp_path, tables)} --output {tmp_path}/out"
+    run(f"run trades_curate {folders} --schema-version 2.0.0")
+    run(f"run hourly_event_files {folders} --prefix Ticks")
+    (curated,) = spark.read.parquet(f"{tmp_path}/out/trades").collect()
+    assert curated.event_id == rows.sha256("aggTrade|ABC:7|2.0.0")
+    assert (tmp_path / "out/Ticks/hour_key=2025-01-31T22").is_dir()
 
 
 def test_backfill_stores_its_totals_and_feeds_further_jobs(spark, run, tmp_path):
@@ -72,8 +83,12 @@ def test_the_service_resumes_logs_json_and_feeds_further_streams(spark, run, tmp
         printed = run(f"--correlation-id start-{start} ingest --input {tmp_path}/in {folders}")
         run(f"stream trade_bars --data {tmp_path}/out --output {tmp_path}/bars")
 
-    (beat,) = (json.loads(line) for line in printed.splitlines() if '"heartbeat"' in line)
+    logged = {line["message"]: line for line in map(json.loads, printed.splitlines())}
+    beat = logged[lines.HEARTBEAT]
     assert (beat["correlation_id"], beat["processed"], beat["failed"]) == ("start-1", 2, 2)
+    assert (beat["last_symbol"], beat["last_dedup_key"]) == ("ABC", "ABC:1")
+    assert logged[lines.VALIDATION_FAILED]["reasons"] == {"malformed_json": 1}
+    assert logged["batch finished"]["backlog_rows"] == 0
     bars = LiveBars(spark, tmp_path / "bars").read()
     assert rows.values(bars, "open_price", "close_price", "n_trades") == [(5, 7, 2)]
 
@@ -88,11 +103,3 @@ def test_a_signal_stops_a_running_stream_cleanly(run, monkeypatch, awkward_dir,
     monkeypatch.setattr(LiveBars, "write_batch", signal_and_write)
     printed = run(f"stream trade_bars --data {awkward_dir} --output {tmp_path} --interval '1 hour'")
     assert json.loads(printed.splitlines()[-1])["message"] == lines.SHUTDOWN
-
-
-def test_a_single_collector_needs_no_table(run, monkeypatch, tmp_path):
-    monkeypatch.setattr(cli, "capture_feed", lambda fleet, _: feed_addresses(fleet).first().url)
-    printed = run(f"capture --data {tmp_path} --url wss://feed.invalid --symbols ABC")
-    assert "wss://feed.invalid?streams=abc@aggTrade/abc@bookTicker" in printed
-    with pytest.raises(SystemExit, match="go together"):
-        run(f"capture --data {tmp_path} --symbols ABC")

@@ -49,14 +49,15 @@ def test_a_total_too_large_for_its_type_is_null_and_stops_nothing(spark, tmp_pat
         (row.asDict() for row in PLANS[name](spark, data_dir).collect()),
         key=lambda row: row.get("n_trades", 0),
     )
-    assert fullest.get("notional") is None and fullest.get("vwap") is None
+    assert fullest.get("notional") is None
+    assert fullest.get("vwap", float(price)) == float(price)
 
 
 @pytest.mark.parametrize(
     "name",
     ["hourly_event_files", "payload_key_drift", "event_store_replay", "heartbeat_throughput"],
 )
-def test_json_at_and_beyond_the_limits_stops_nothing(spark, tmp_path, name):
+def test_json_that_trips_up_parsers_stops_nothing(spark, tmp_path, name):
     # Made up for the test: values that a parser accepts and that then trip up what follows.
     tokens = ['{"a":' * depth + "1" + "}" * depth for depth in (254, 255, 996)]
     tokens += [r'{"\ud800":1,"\ud801":2}', "-1e999", str(-(2**63)), str(2**63 - 1)]

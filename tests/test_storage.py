@@ -7,10 +7,11 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.rows import values
 from tickloom.storage import folders, scratch, tables
-from tickloom.storage.batches import BatchLog, UpsertTable
+from tickloom.storage.batches import BatchLog, FiledLog, Filing, UpsertTable
 
 
 def test_a_batch_is_visible_only_once_it_is_complete(spark, tmp_path):
@@ -37,9 +38,37 @@ def test_a_committed_batch_keeps_its_files_when_it_is_repeated(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("snapshot_every", [None, 2])
-def test_upserts_replace_withdraw_and_restore_rows(spark, tmp_path, snapshot_every):
-    table = UpsertTable(spark, tmp_path, "k string, v int", ["k"], snapshot_every)
+def test_the_latest_batch_is_found_without_listing_older_branches(spark, tmp_path, monkeypatch):
+    log, ids = BatchLog(spark, tmp_path, "id bigint"), [0, 999, 1_000, 5_000, 2_000_000]
+    for batch_id in ids:
+        log.write(batch_id, spark.range(1))
+    assert (log.committed(), log.latest(before=1_000)) == (ids, [999])
+    listing = Mock(wraps=folders.names_descending)
+    monkeypatch.setattr(folders, "names_descending", listing)
+    assert (log.latest(), listing.call_count) == ([2_000_000], 3)
+
+
+def test_a_half_published_batch_is_completed_with_the_same_files(spark, tmp_path, monkeypatch):
+    log = FiledLog(spark, tmp_path, "id bigint", Filing("parity", F.expr("string(id % 2)")))
+    move = folders.move_folder
+
+    def move_one(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move_folder", move_one)
+        log.write(0, spark.range(4))
+    published = set(tmp_path.glob("parity=*/*/*.parquet"))
+    assert published and values(log.read_all()) == []
+    log.write(0, spark.range(4))
+    assert published < set(tmp_path.glob("parity=*/*/*.parquet"))
+    assert values(log.read_all()) == [(0,), (1,), (2,), (3,)]
+    assert values(log.read_parts(["1", "7"]), "id") == [(1,), (3,)]
+
+
+def test_upserts_replace_withdraw_and_restore_rows(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, "k string, v int", ["k"], Filing("part", F.col("k")))
     batches = [
         "('a', 1, false), ('b', 1, false), ('c', 1, false)",
         "('a', 2, false), ('b', 0, true), ('c', 0, true)",
@@ -47,7 +76,7 @@ def test_upserts_replace_withdraw_and_restore_rows(spark, tmp_path, snapshot_eve
     ]
     for batch_id, batch in enumerate(batches):
         table.upsert(batch_id, spark.sql(f"VALUES {batch}").toDF("k", "v", "is_withdrawn"))
-    assert table.parts() == (([1], [2]) if snapshot_every else ([], [0, 1, 2]))
+    assert values(table.current(parts=["b", "c"])) == [("c", 3)]
     assert values(table.current()) == [("a", 2), ("c", 3)]
     assert values(table.current(before=1)) == [("a", 1), ("b", 1), ("c", 1)]
 
@@ -69,14 +98,6 @@ def test_a_job_replaces_its_own_table_but_never_a_foreign_folder(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/foreign").count() == 3
 
 
-def test_files_are_dated_by_their_number_even_where_it_gains_a_digit(spark, tmp_path):
-    files = [tmp_path / f"part-{number:05}-x" for number in (9, 99_999, 100_000)]
-    for file in files:
-        file.touch()
-    folders.date_files_by_number(spark, tmp_path)
-    assert sorted(files[::-1], key=lambda file: file.stat().st_mtime) == files
-
-
 def test_only_the_stages_made_within_a_block_are_removed(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     older = scratch.materialize(spark.range(2))

@@ -39,7 +39,7 @@ def test_hourly_files_hold_whole_envelopes_and_replace_only_their_own_hours(spar
     hourly_files.write_hourly_files(wrapped(spark, overflowing, late), tmp_path)
     hourly_files.write_hourly_files(wrapped(spark, late), tmp_path)
 
-    (file,) = tmp_path.glob("Events/hour_key=2025-01-31T23/*.json")
+    (file,) = tmp_path.glob("Events/hour_key=2025-01-31T23/part-*")
     line = json.loads(file.read_text())
     assert list(line) == ENVELOPE_COLUMNS
     assert (line["payload"], line["ingested_at"]) == (payload, "2025-01-31T23:00:00.000001Z")
@@ -187,12 +187,21 @@ def test_a_load_restates_only_the_bars_that_got_new_trades(spark, tmp_path):
     ticks += [rows.trade(3, 3, 60, delay=3_600), rows.trade(4, 2, 1, price="12", delay=7_200)]
     loader.refresh(rows.dataframe(spark, TRADE_TICKS, ticks))
 
-    _, replays_only, late = loader.finished_loads()
-    assert loader.bars.changes.read([replays_only]).isEmpty()
+    _, late = loader.finished_loads()
     restated = loader.bars.changes.read([late])
     assert rows.values(restated, "bar_start", "n_trades", "close_price") == [(at(0), 2, 12)]
 
 
+def test_an_hour_that_grew_after_its_load_is_loaded_again(spark, tmp_path):
+    ticks, loader = [rows.trade(1, 1, 0)], HourlyBarLoader(spark, tmp_path)
+    loader.refresh(rows.dataframe(spark, TRADE_TICKS, ticks))
+    ticks += [rows.trade(2, 2, 30), rows.trade(3, 3, 3_600)]
+    for _ in range(2):
+        loader.refresh(rows.dataframe(spark, TRADE_TICKS, ticks))
+    assert rows.values(loader.bars.read(), "bar_start", "n_trades") == [(at(0), 2), (at(3_600), 1)]
+    assert len(loader.finished_loads()) == 3
+
+
 def test_an_interrupted_refresh_is_completed_by_the_next(spark, awkward_dir, tmp_path, monkeypatch):
     add = BarTable.add
 

@@ -98,7 +98,7 @@ def test_batches_and_crashes_do_not_change_the_result(
         feed.land(*uneven_batches(awkward_dir, table)[:: -1 if backwards else 1], table=table)
     with crash_in_batch(1, committed="changes|alerts|rejects"):
         feed.run()
-    with crash_in_batch(3, committed="counters|books|remembered|recent"):
+    with crash_in_batch(3, committed="counters|books|fills|tops|recent"):
         feed.run()
     sql = getattr(streams_sql, statement)
     stated_columns = duckdb_over(awkward_dir).sql(sql).columns
@@ -172,7 +172,7 @@ def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
 
 def test_the_watermark_drops_and_forgets_but_ignores_future_dated_rows(spark, tmp_path):
     feed = Feed(spark, tmp_path, WatermarkedTradeDedup)
-    progress = ProgressLog(spark, feed.job.folder)
+    progress = ProgressLog(feed.job)
     for batch in (
         [trade(1, 1, 0), trade(2, 1, 0), trade(3, 2, 90_000, delay=-90_000)],
         [trade(4, 3, 1_000), trade(5, 1, 0)],
@@ -214,7 +214,56 @@ def test_progress_accounts_for_every_frame_and_is_not_repeated_by_a_rerun(spark,
     assert all(batch.backlog_rows == 40 - batch.n_input_total for batch in batches)
     assert all(batch.started_at and batch.rows_per_second > 0 for batch in batches)
     assert sum(batch.n_failed for batch in batches) == 10
-    assert (batches[-1].backlog_rows, batches[-1].state_rows) == (0, 7 + 10)
+    assert (batches[-1].backlog_rows, batches[-1].state_rows) == (0, 1)
+
+
+def test_progress_that_a_kill_cost_is_made_up_for_from_the_counters(spark, tmp_path):
+    feed = Feed(spark, tmp_path, IngestService).land([frame(1, trade_message()), frame(2, None)])
+    feed.run()
+    progress = ProgressLog(feed.job)
+    progress.follow(feed.job.start(*feed.land([frame(3, None)]).streams()), count_landed=lambda: 5)
+    columns = ("batch_no", "n_accepted", "n_failed", "n_input_total", "backlog_rows")
+    assert rows.values(progress.read(), *columns) == [(0, 1, 1, 2, 3), (1, 0, 1, 3, 2)]
+
+
+def test_a_follower_counts_a_trade_once_after_the_service_crashed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, IngestService).land([frame(1, trade_message())])
+    follower = SlidingDelay(spark, tmp_path / "follower")
+    with crash_in_batch(0, committed="rejects"):
+        feed.run()
+    follower.drain(*follower.streams_in(feed.job.folder))
+    feed.run()
+    windows = follower.drain(*follower.streams_in(feed.job.folder))
+    assert rows.values(windows, "n_rows") == [(1,)] * 5
+
+
+def test_a_late_spike_and_one_after_a_wild_id_both_alert_once(spark, tmp_path):
+    calm = [*(trade(i, i) for i in range(20) if i != 5), trade(30, 10**15)]
+    spikes = [trade(31, 5, price="20"), trade(32, 20, price="30"), trade(33, 5, price="20")]
+    alerts = Feed(spark, tmp_path, PriceSpikeAlerts).land(calm, spikes).run()
+    assert rows.values(alerts, "agg_trade_id", "deviation") == [(5, 1.0), (20, 2.0)]
+
+
+@pytest.mark.parametrize(
+    "job_class", [LiveBars, TradingSessions, GapTracker, SlidingDelay, RejectAlerts, IngestService]
+)
+def test_a_batch_reads_nothing_from_long_before_its_own_rows(spark, tmp_path, job_class):
+    def tick(seq: int, hour: int, step: int) -> dict:
+        if job_class.inputs == (FRAMES,):
+            return frame(seq, None, 3_600 * hour + 60)
+        return trade(seq, (hour << 16) + step, 3_600 * hour + 60, symbol=f"S{hour}")
+
+    history = [tick(10 * hour + step, hour, step) for hour in range(12) for step in (0, 2, 4)]
+    feed = Feed(spark, tmp_path, job_class).land(history)
+    feed.run()
+    # All but the newest part are corrupted on purpose, so that reading any would fail the batch.
+    files = list(tmp_path.glob("job/**/*=*/batch_id=0/*.parquet"))
+    old = [file for file in files if not re.search("=(2025-02-01T09|16x11)/", str(file))]
+    assert len(files) > len(old) >= 11
+    for file in old:
+        file.write_bytes(b"unreadable")
+    feed.job.start(*feed.land([tick(500, 11, 1)]).streams()).awaitTermination()
+    assert list(tmp_path.glob("job/**/*=*/batch_id=1/*.parquet"))
 
 
 def test_an_alert_is_withdrawn_when_good_frames_dilute_it(spark, tmp_path):
@@ -240,7 +289,7 @@ def test_a_gap_closes_with_its_last_missing_id_and_stays_closed(spark, tmp_path)
     with crash_in_batch(2, committed="changes"):
         feed.run()
     assert rows.values(feed.run()) == [("ABC", 11, 12, 2, 2, 7)]
-    history = rows.values(feed.job.gaps.entries(), "batch_id", "n_filled", "closed_seq")
+    history = rows.values(feed.job.gaps.changes.read_parts(), "batch_id", "n_filled", "closed_seq")
     assert history == [(0, 0, None), (1, 1, None), (2, 2, 7)]
 
 
@@ -258,17 +307,17 @@ def test_copies_that_land_late_under_a_lower_seq_change_nothing(spark, tmp_path,
     assert published and rows.values(feed.land(slower_collector).run()) == published
 
 
-def test_a_replay_continues_seq_from_batch_to_batch(spark, tmp_path):
+def test_a_replay_continues_seq_from_batch_to_batch_and_resumes_on_a_grown_table(spark, tmp_path):
     shuffled = spark.range(60_000).selectExpr("id * 7919 % 60000 AS seq")
     spans = []
 
     def note(batch, _):
         spans.append(batch.selectExpr("min(seq)", "max(seq)", "count(*)").first())
 
-    stream = replay_in_order(shuffled, f"{tmp_path}/replay", min_batches=3)
-    writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
-    assert len(spans) == 3 and sum(count for _, _, count in spans) == 60_000
+    interrupted = replay_in_order(shuffled.where("seq < 45000"), f"{tmp_path}/replay", 3)
+    next(interrupted)
+    for stream in replay_in_order(shuffled, f"{tmp_path}/replay", min_batches=3):
+        writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(spans) == 4 and sum(count for _, _, count in spans) == 60_000
     assert all(earlier[1] < later[0] for earlier, later in pairwise(spans))
-    with pytest.raises(ValueError, match="other rows"):
-        replay_in_order(shuffled.limit(5), f"{tmp_path}/replay")

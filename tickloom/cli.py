@@ -1,4 +1,4 @@
-"""Capture, ingest, audit and analyse a trading venue's market data on Spark."""
+"""Ingest, audit and analyse a trading venue's market data on Spark."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import logging
 import signal
 import sys
 import threading
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,18 +23,27 @@ from tickloom.plans.catalog import PLANS, STREAMS
 from tickloom.plans.markets import COMMON_CURRENCY
 from tickloom.plans.stores import NEXT_SCHEMA_VERSION
 from tickloom.session import build_session
-from tickloom.sources.connection import ENVIRONMENTS, ConnectionPolicy
-from tickloom.sources.live_feed import Capture, capture_feed
+from tickloom.sources.connection import ENVIRONMENTS
 from tickloom.sources.streams import file_stream
-from tickloom.sources.tables import COLLECTORS, FRAMES
+from tickloom.sources.tables import FRAMES
 from tickloom.storage.scratch import temporary_stages
 from tickloom.storage.tables import write_table
+from tickloom.store.hourly_files import DEFAULT_PREFIX
 from tickloom.streaming.ingest_service import IngestService
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.progress import ProgressLog
 
 logger = logging.getLogger(__name__)
 
+# The options that only some jobs take.
+_JOB_OPTIONS = {
+    "source": f"names the feed in envelopes; default: {EnvelopeSettings.source}",
+    "schema_version": f"goes into every event id; default: {EnvelopeSettings.schema_version}",
+    "prefix": f"names the folder of hourly files; default: {DEFAULT_PREFIX}",
+    "target_version": f"the version to migrate to; default: {NEXT_SCHEMA_VERSION}",
+    "currency": f"the asset to value others in; default: {COMMON_CURRENCY}",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -60,13 +68,9 @@ def list_jobs(options: argparse.Namespace) -> None:
 def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
     plan = PLANS[options.job]
-    parameters = _taken_by(
-        plan,
-        output_dir=options.output,
-        settings=EnvelopeSettings(options.source, options.schema_version),
-        target_version=options.target_version,
-        currency=options.currency,
-    )
+    parameters = _job_arguments(plan, options)
+    if "output_dir" in inspect.signature(plan).parameters:
+        parameters["output_dir"] = options.output
     spark = _session(options)
     with temporary_stages(spark):
         result = plan(spark, options.data, **parameters)
@@ -97,46 +101,40 @@ def run_ingest(options: argparse.Namespace) -> None:
         options.correlation_id,
     )
     logger.info(lines.STARTING, extra={"fields": {"url": options.input}})
-    _follow(service, [file_stream(spark, FRAMES, options.input, options.files_per_batch)], options)
+    frames = file_stream(spark, FRAMES, options.input, options.files_per_batch)
+    _follow(service, [frames], options, lambda: FRAMES.read_path(spark, options.input).count())
 
 
 def run_stream(options: argparse.Namespace) -> None:
     """Follow a folder of growing tables with another streaming job, resuming where it stopped."""
     job_class = STREAMS[options.job]
-    settings = EnvelopeSettings(options.source, options.schema_version)
-    job = job_class(_session(options), options.output, **_taken_by(job_class, settings=settings))
+    parameters = _job_arguments(job_class, options)
+    job = job_class(_session(options), options.output, **parameters)
     _follow(job, job.streams_in(options.data, options.files_per_batch), options)
 
 
-def run_capture(options: argparse.Namespace) -> None:
-    """Record the collectors' live streams as frame files."""
-    policy = ConnectionPolicy(
-        options.ping_interval, options.ping_timeout, options.first_delay, options.longest_delay
-    )
-    collectors = _collectors(options)
-    capture = Capture(options.data, until=time.time() + options.seconds, policy=policy)
-    n_frames = capture_feed(collectors, capture)
-    logger.info("capture finished", extra={"fields": {"n_frames": n_frames}})
-
-
-def _taken_by(job: Callable, **offered) -> dict:
+def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
+    """The job options that were given. One that this job has no use for is refused."""
     taken = inspect.signature(job).parameters
-    return {name: value for name, value in offered.items() if name in taken}
+    given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
+    if "settings" in taken:
+        stamps = {name: given.pop(name) for name in ("source", "schema_version") if name in given}
+        given["settings"] = EnvelopeSettings(**stamps)
+    if unused := sorted(given.keys() - taken.keys()):
+        raise SystemExit(f"{options.job} takes no {', '.join(map(_flag, unused))}")
+    return given
 
 
-def _collectors(options: argparse.Namespace) -> DataFrame:
-    """The one collector that the options describe, or else the fleet in the stored table."""
-    if bool(options.url) != bool(options.symbols):
-        raise SystemExit("--url and --symbols go together")
-    spark = _session(options)
-    if not options.url:
-        return COLLECTORS.read(spark, options.data)
-    names = (options.service_name, options.environment)
-    subscription = (options.url, options.symbols, options.stream_types)
-    return spark.createDataFrame([(1, *names, *subscription)], COLLECTORS.schema)
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
-def _follow(job: StreamJob, streams: Sequence[DataFrame], options: argparse.Namespace) -> None:
+def _follow(
+    job: StreamJob,
+    streams: Sequence[DataFrame],
+    options: argparse.Namespace,
+    count_landed: Callable[[], int] | None = None,
+) -> None:
     """Run a stream until it ends or a signal stops it. The next start repeats a batch cut short."""
     query = job.start(*streams, interval=options.interval)
     stop_requested = threading.Event()
@@ -148,7 +146,7 @@ def _follow(job: StreamJob, streams: Sequence[DataFrame], options: argparse.Name
 
     handlers = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        ProgressLog(job.spark, job.folder, options.correlation_id).follow(query)
+        ProgressLog(job, options.correlation_id).follow(query, count_landed)
     except StreamingQueryException:
         if not stop_requested.is_set():
             raise
@@ -202,8 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=PLANS, metavar="JOB", help="a name that `list` prints")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="the folder for its tables and result; default: a preview")
-    job.add_argument("--currency", default=COMMON_CURRENCY, help="the asset to value others in")
-    job.add_argument("--target-version", default=NEXT_SCHEMA_VERSION, help="for a migration")
 
     batch = add_command("backfill", run_backfill)
     batch.add_argument("--input", required=True, help="a frame file or a folder of them")
@@ -220,22 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", required=True, help="the folder of input tables")
     stream.add_argument("--output", required=True, help="the folder for results and the checkpoint")
 
-    for stamping in (job, ingest, stream):
-        stamping.add_argument("--schema-version", default=EnvelopeSettings.schema_version)
-    for wrapping in (job, stream):
-        wrapping.add_argument("--source", default=EnvelopeSettings.source, help="names the feed")
+    ingest.add_argument("--schema-version", default=EnvelopeSettings.schema_version)
+    for command in (job, stream):
+        for name, meaning in _JOB_OPTIONS.items():
+            command.add_argument(_flag(name), default=argparse.SUPPRESS, help=meaning)
     for follower in (ingest, stream):
         follower.add_argument("--interval", help="like '10 seconds'; default: stop once caught up")
         follower.add_argument("--files-per-batch", type=int, help="default: sized to the cores")
-
-    capture, policy = add_command("capture", run_capture), ConnectionPolicy()
-    capture.add_argument("--data", required=True, help="the folder for frames and service_logs")
-    capture.add_argument("--url", help="the feed's address; default: use the collectors table")
-    capture.add_argument("--symbols", help="a comma list, to go with --url")
-    capture.add_argument("--stream-types", help="a comma list; default: trades and best quotes")
-    capture.add_argument("--seconds", type=float, default=float("inf"), help="default: no end")
-    capture.add_argument("--ping-interval", type=float, default=policy.ping_interval_s)
-    capture.add_argument("--ping-timeout", type=float, default=policy.ping_timeout_s)
-    capture.add_argument("--first-delay", type=float, default=policy.first_delay_s)
-    capture.add_argument("--longest-delay", type=float, default=policy.longest_delay_s)
     return parser

@@ -40,7 +40,7 @@ def average_price(turnover: str) -> Column:
     """``turnover`` over ``volume``. Rounding never carries it outside the prices it averages."""
     quotient = f"double({turnover}) / double(volume)"
     bounded = F.expr(f"greatest(double(low_price), least(double(high_price), {quotient}))")
-    return F.when(F.isnotnull(turnover), bounded)
+    return F.when(F.expr(turnover).isNotNull(), bounded)
 
 
 def taker_side() -> Column:

@@ -19,10 +19,11 @@ BAR_INPUTS = ("trade_time_ms", "price", "quantity", "is_buyer_maker")
 TRADE_ORDER = ("trade_time_ms", "agg_trade_id")
 
 # A bar remembers where its first and last trade stand in the order, so that bars can be merged.
+# Its `turnover` is the notional as a double, which cannot overflow.
 _POSITION = "struct<trade_time_ms: bigint, agg_trade_id: bigint>"
 BAR_SCHEMA = f"""symbol string, bar_start timestamp, first {_POSITION}, last {_POSITION},
     open_price {PRICE}, high_price {PRICE}, low_price {PRICE}, close_price {PRICE}, n_trades bigint,
-    volume {VOLUME}, buy_volume {VOLUME}, notional {NOTIONAL}, n_parts bigint"""
+    volume {VOLUME}, buy_volume {VOLUME}, notional {NOTIONAL}, turnover double, n_parts bigint"""
 
 
 def minute_bars(trades: DataFrame, *also_by: str) -> DataFrame:
@@ -39,6 +40,7 @@ def minute_bars(trades: DataFrame, *also_by: str) -> DataFrame:
         F.expr("quantity AS volume"),
         F.expr("if(is_buyer_maker, 0, quantity) AS buy_volume"),
         prices.notional().alias("notional"),
+        prices.notional().cast("double").alias("turnover"),
         F.expr("0 AS n_parts"),
     )
     bars = merge_bars(single_trade_bars, [*also_by, "symbol", "bar_start"])
@@ -57,6 +59,7 @@ def merge_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
         "sum(n_trades) AS n_trades",
         f"CAST(sum(volume) AS {VOLUME}) AS volume",
         f"CAST(sum(buy_volume) AS {VOLUME}) AS buy_volume",
+        "sum(turnover) AS turnover",
         "sum(n_parts) AS n_parts",
     ]
     return bars.groupBy(*keys).agg(*map(F.expr, merged), prices.total_notional().alias("notional"))
@@ -77,7 +80,8 @@ def trade_bars(trade_ticks: DataFrame, widths_s: Sequence[int] = BAR_WIDTHS_S) -
         .withColumn("bar_start", times.period_start("bar_start", width))
     )
     bars = merge_bars(widened, ["symbol", "width_s", "bar_start"]).drop("first", "last", "n_parts")
-    return bars.withColumn("vwap", prices.average_price("notional"))
+    vwap = prices.average_price("coalesce(double(notional), turnover)")
+    return bars.withColumn("vwap", vwap).drop("turnover")
 
 
 def equal_volume_bars(trade_ticks: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFrame:

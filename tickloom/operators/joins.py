@@ -33,6 +33,19 @@ def join_lookup(
     return join(rows, stored, keys, how)
 
 
+def without_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``incoming`` rows, one per key, whose key is not ``stored``.
+
+    Keys that fit a broadcast are sent to the stored ones, so a small load shuffles none of a large
+    store. Only a load too large for that is joined by a shuffle.
+    """
+    load, known = materialize(incoming), stored.select(*keys)
+    if fits_broadcast(offered := load.select(*keys)):
+        repeated = join_broadcast(known, offered, keys, "left_semi").distinct()
+        return join_broadcast(load, repeated, keys, "left_anti")
+    return load.join(known.distinct(), list(keys), "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of strings and fixed-width values is small enough for every executor."""
     widths = [f"{_BYTES_PER_VALUE * len(table.columns)}L"] + [

@@ -32,16 +32,17 @@ SELECT symbol, min(agg_trade_id) AS first_id, max(agg_trade_id) AS last_id, coun
     quantity, min(trade_time) AS started_at, max(trade_time) AS ended_at, sum(notional) AS notional
 FROM runs GROUP BY symbol, run, quantity HAVING n_trades >= 4"""
 
+# To be formatted with the `order` in which trades follow each other.
 SPIKES_IN_TRADES = """WITH recent AS (
     SELECT *, list_sort(list(price) OVER (
-        PARTITION BY symbol ORDER BY agg_trade_id ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING
+        PARTITION BY symbol ORDER BY {order} ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING
     )) AS past
     FROM trades)
 SELECT symbol, agg_trade_id, trade_time, price, past[6] AS median_price,
     (price - median_price)::DOUBLE / median_price::DOUBLE AS deviation
 FROM recent
 WHERE len(past) = 11 AND abs(price - past[6])::DECIMAL(25,8) * 100 > past[6]::DECIMAL(25,8) * 3"""
-PRICE_SPIKES = f"WITH {TRADES} SELECT * FROM ({SPIKES_IN_TRADES})"
+PRICE_SPIKES = f"WITH {TRADES} SELECT * FROM ({SPIKES_IN_TRADES.format(order='agg_trade_id')})"
 
 TRADES_OUTSIDE_QUOTES = f"""WITH {TRADES}, {QUOTES},
 slots AS (SELECT *, us // 5000000 + unnest([-1, 0, 1]) AS slot FROM trades)
@@ -105,7 +106,8 @@ flagged AS (
 verdicts AS (
     SELECT symbol, agg_trade_id, last(is_suspicious ORDER BY reviewed_at, review_id) AS verdict
     FROM trade_labels WHERE is_suspicious IS NOT NULL GROUP BY 1, 2)
-SELECT "rule", count(*) AS n_flagged, count(verdict) AS n_judged,
+SELECT "rule", count(agg_trade_id) AS n_flagged, count(verdict) AS n_judged,
     count(*) FILTER (verdict) AS n_confirmed, n_confirmed / nullif(n_judged, 0) AS "precision",
     n_confirmed / (SELECT nullif(count(*), 0) FROM verdicts WHERE verdict) AS recall
-FROM flagged LEFT JOIN verdicts USING (symbol, agg_trade_id) GROUP BY 1"""
+FROM (VALUES ('price_spike'), ('outside_quotes'), ('off_grid'), ('wash_trade')) rules ("rule")
+    LEFT JOIN flagged USING ("rule") LEFT JOIN verdicts USING (symbol, agg_trade_id) GROUP BY 1"""

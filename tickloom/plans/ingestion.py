@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.identity import DEFAULT_SCHEMA_VERSION
 from tickloom.ingest import (
     backfill,
     counters,
@@ -52,11 +53,16 @@ def rejects_quarantine(
     return rejects.select("seq", "run_id", "stream_name", "stream_type", reasons, "raw")
 
 
-def rejects_redrive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejects_redrive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_version: str = DEFAULT_SCHEMA_VERSION,
+) -> DataFrame:
     """Quarantine the frames that fail, then recover the trades whose times came in microseconds."""
     folder = output_dir or new_folder(spark, "redrive")
     rejects = quarantine.quarantine_rejects(inputs.frames(spark, data_dir), folder)
-    return quarantine.redrive_microsecond_trades(rejects, folder).select(
+    return quarantine.redrive_microsecond_trades(rejects, folder, schema_version).select(
         "seq",
         "symbol",
         "agg_trade_id",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.identity import DEFAULT_SCHEMA_VERSION
 from tickloom.ingest import validation
 from tickloom.ingest.envelopes import EnvelopeSettings, envelopes_of
 from tickloom.plans import inputs
@@ -26,12 +27,13 @@ def hourly_event_files(
     data_dir: str,
     output_dir: str | None = None,
     settings: EnvelopeSettings = EnvelopeSettings(),
+    prefix: str = hourly_files.DEFAULT_PREFIX,
 ) -> DataFrame:
     """Write hourly JSON files for consumers outside Spark, and give a manifest read from them."""
     folder = output_dir or new_folder(spark, "event-files")
     envelopes = envelopes_of(inputs.frames(spark, data_dir), settings)
-    hourly_files.write_hourly_files(envelopes, folder)
-    return hourly_files.manifest(hourly_files.read_hourly_files(spark, folder))
+    hourly_files.write_hourly_files(envelopes, folder, prefix)
+    return hourly_files.manifest(hourly_files.read_hourly_files(spark, folder, prefix))
 
 
 def replay_safe_append(
@@ -107,25 +109,40 @@ def schema_version_migrate(
     return migration.migrate_envelopes(events, folder, target_version)
 
 
-def trades_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trades_curate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_version: str = DEFAULT_SCHEMA_VERSION,
+) -> DataFrame:
     """Build the trade table for analysts: one row per trade, filed by the hour it traded in."""
     folder = output_dir or new_folder(spark, "curated")
     ticks = TRADE_TICKS.read(spark, data_dir)
-    return curated.write_trades(ticks, folder).drop("load_id")
+    return curated.write_trades(ticks, folder, schema_version).drop("load_id")
 
 
-def quotes_curate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quotes_curate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_version: str = DEFAULT_SCHEMA_VERSION,
+) -> DataFrame:
     """Build the quote table for analysts: one row per update, filed by its hour of arrival."""
     folder = output_dir or new_folder(spark, "curated")
-    return curated.write_quotes(QUOTE_TICKS.read(spark, data_dir), folder)
+    return curated.write_quotes(QUOTE_TICKS.read(spark, data_dir), folder, schema_version)
 
 
-def trades_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trades_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_version: str = DEFAULT_SCHEMA_VERSION,
+) -> DataFrame:
     """Merge the frames' new trades into the trade table, built first if need be, and sum it up."""
     folder = output_dir or new_folder(spark, "curated")
     if not curated.has_trades(spark, folder):
-        curated.write_trades(TRADE_TICKS.read(spark, data_dir), folder)
-    load_id = curated.merge_trades(inputs.frames(spark, data_dir), folder)
+        curated.write_trades(TRADE_TICKS.read(spark, data_dir), folder, schema_version)
+    load_id = curated.merge_trades(inputs.frames(spark, data_dir), folder, schema_version)
     return curated.merge_summary(curated.read_trades(spark, folder), load_id)
 
 

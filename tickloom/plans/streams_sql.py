@@ -80,9 +80,9 @@ GROUP BY 1, 2, 3, 4"""
 
 STREAM_PRICE_SPIKES = f"""WITH trades AS (
     SELECT *, make_timestamp(trade_time_ms * 1000) AS trade_time FROM trade_ticks
-    QUALIFY coalesce(agg_trade_id > max(agg_trade_id) OVER (
-        PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
-SELECT symbol, agg_trade_id, price, trade_time, median_price, deviation FROM ({SPIKES_IN_TRADES})"""
+    QUALIFY row_number() OVER (PARTITION BY symbol, agg_trade_id ORDER BY seq) = 1)
+SELECT symbol, agg_trade_id, price, trade_time, median_price, deviation
+FROM ({SPIKES_IN_TRADES.format(order="seq")})"""
 
 STREAM_TRADE_QUOTE_JOIN = """WITH offered AS (
     SELECT *, epoch_us(arrived_at) AS us, us // 1000000 + unnest([0, 1]) AS slot FROM quote_ticks)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import count
 
 # The stages in which a collector can run; the first is the default.
 ENVIRONMENTS = ("local", "dev", "staging", "prod")
@@ -12,7 +10,7 @@ ENVIRONMENTS = ("local", "dev", "staging", "prod")
 
 @dataclass(frozen=True)
 class ConnectionPolicy:
-    """Durations in seconds. The capture follows this policy and the audits check against it."""
+    """Durations in seconds. Collectors follow this policy and the audits check against it."""
 
     ping_interval_s: float = 20.0
     ping_timeout_s: float = 20.0
@@ -27,11 +25,3 @@ class ConnectionPolicy:
     def keep_alive_s(self) -> float:
         """The longest that a dead connection can go unnoticed."""
         return self.ping_interval_s + self.ping_timeout_s
-
-    def retries(self) -> Iterator[tuple[int, float]]:
-        """The attempts of one outage, numbered from 1, each with the wait before it."""
-        delay = self.first_delay_s
-        for attempt in count(1):
-            delay = min(delay, self.longest_delay_s)
-            yield attempt, delay
-            delay *= 2

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import planned_cores
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
+from tickloom.storage.scratch import materialize
 
 BYTES_PER_CORE = 128 * 1024 * 1024
 MIN_ROWS_PER_FILE = 5_000
@@ -34,22 +38,36 @@ def file_stream(
     return reader.parquet(str(path)).selectExpr(*table.columns)
 
 
-def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> DataFrame:
-    """A stream of stored rows in which each batch continues the last one's ``seq`` range.
+def replay_in_order(rows: DataFrame, folder: str, min_batches: int = 2) -> Iterator[DataFrame]:
+    """Feed stored rows to a stream, one range of ``seq`` at a time.
 
-    The rows are sorted into files in ``folder``; a replay that is already there is used again. A
-    long table gives as many batches as it takes to keep each to one file per core.
+    The same stream is yielded after each range has landed in ``folder``; work it off before asking
+    for the next. A range holds about a file per core. Given a folder that was used before, only the
+    rows that it lacks are fed, so a replay can be resumed, also after its table has grown.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, feed = rows.sparkSession, folders.child(folder, "feed")
+    folders.create_marker(spark, folders.child(feed, "_replay"))
+    stream = spark.readStream.schema(rows.schema).option("maxFileAge", _ANY_AGE)
+    stream = stream.parquet(feed, recursiveFileLookup=True)
+    fed = spark.read.schema(rows.schema).parquet(feed, recursiveFileLookup=True)
+    if is_resumed := bool(fed.inputFiles()):
+        rows = materialize(rows.join(fed, "seq", "left_anti"))
+    n_rows = rows.count()
+    if is_resumed or not n_rows:
+        yield stream
+    if not n_rows:
+        return
+
     worthwhile = max(1, n_rows // (min_batches * MIN_ROWS_PER_FILE))
-    files_per_batch = min(planned_cores(spark), worthwhile)
-    is_ready = folders.child(folder, "_ordered")
-    if not folders.exists(spark, is_ready):
-        n_files = max(min_batches * files_per_batch, math.ceil(n_rows / MAX_ROWS_PER_FILE))
-        rows.repartitionByRange(n_files, "seq").write.option("maxRecordsPerFile", 0).parquet(folder)
-        folders.date_files_by_number(spark, folder)
-        folders.create_marker(spark, is_ready)
-    elif spark.read.schema(rows.schema).parquet(folder).count() != n_rows:
-        raise ValueError(f"{folder} holds a replay of other rows")
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    files_per_range = min(planned_cores(spark), worthwhile)
+    n_files = max(min_batches * files_per_range, math.ceil(n_rows / MAX_ROWS_PER_FILE))
+    number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_range))
+    attempt = uuid.uuid4().hex
+    staged = folders.child(folder, "staged", attempt)
+    ordered = rows.repartitionByRange(n_files, "seq").withColumn("range", number)
+    ordered.write.partitionBy("range").parquet(staged)
+    for name in sorted(folders.names_descending(spark, staged)):
+        if name.startswith("range="):
+            target = folders.child(feed, attempt, name)
+            folders.move_folder(spark, folders.child(staged, name), target)
+            yield stream

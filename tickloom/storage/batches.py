@@ -8,17 +8,21 @@ there is one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions import times
 from tickloom.operators.dedup import top_rows
 from tickloom.storage import folders
 from tickloom.storage.tables import table_writer
 
 _MARKERS = "_committed"
+# Markers lie in a tree by the leading digits of their ids, so no listing grows with the history.
+_MARKER_LEVELS = (6, 9, 12)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -26,6 +30,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclass(frozen=True)
+class Filing:
+    """The ``name`` of a log's folders, and the string that says which ``part`` a row goes to."""
+
+    name: str
+    part: Column
+
+
+def by_hour(time: str) -> Filing:
+    return Filing("hour_key", times.hour_key(time))
+
+
 class BatchLog:
     """Read all batches of an append-only table, or the latest of one that each batch replaces."""
 
@@ -52,11 +68,9 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write and commit a batch. One that is already committed is left as readers know it."""
         if folders.exists(self._spark, self._marker(batch_id)):
-            # A stateful stream stores its state only for batches that are consumed.
-            rows.write.save(format="noop", mode="append")
+            _consume(rows)
             return
-        writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.save(self._path(batch_id), self._format, mode="overwrite")
+        self._store(batch_id, rows, partition_by)
         folders.create_marker(self._spark, self._marker(batch_id))
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
@@ -68,17 +82,34 @@ class BatchLog:
         return self._spark.read.load(paths, self._format, schema, basePath=self._folder)
 
     def read_all(self) -> DataFrame:
-        return self.read(self.committed()).drop("batch_id")
+        return self._read_folders([self._folder]).drop("batch_id")
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         return self.read(self.latest(before)).drop("batch_id")
 
-    def _newest_first(self, before: int | None) -> Iterator[int]:
-        ids = map(int, folders.names_descending(self._spark, folders.child(self._folder, _MARKERS)))
-        return (batch_id for batch_id in ids if before is None or batch_id < before)
+    def _store(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        writer.save(self._path(batch_id), self._format, mode="overwrite")
+
+    def _read_folders(self, paths: list[str], before: int | None = None) -> DataFrame:
+        """The batches under some folders, up to the last complete one."""
+        last, schema = self.latest(before), f"{self._schema}, batch_id bigint"
+        if not (last and paths):
+            return no_rows(self._spark, schema)
+        stored = self._spark.read.load(paths, self._format, schema, basePath=self._folder)
+        return stored.where(F.col("batch_id") <= last[0])
+
+    def _newest_first(self, before: int | None, *branch: str) -> Iterator[int]:
+        folder = folders.child(self._folder, _MARKERS, *branch)
+        for name in folders.names_descending(self._spark, folder):
+            if len(name) < _MARKER_LEVELS[-1]:
+                yield from self._newest_first(before, *branch, name)
+            elif before is None or int(name) < before:
+                yield int(name)
 
     def _marker(self, batch_id: int) -> str:
-        return folders.child(self._folder, _MARKERS, f"{batch_id:012}")
+        name = str(batch_id).zfill(_MARKER_LEVELS[-1])
+        return folders.child(self._folder, _MARKERS, *(name[:length] for length in _MARKER_LEVELS))
 
     def _path(self, batch_id: int) -> str:
         return folders.child(self._folder, f"batch_id={batch_id}")
@@ -106,40 +137,88 @@ class Journal:
         return changes.unionByName(self.snapshots.read(snapshot)) if snapshot else changes
 
 
-class UpsertTable(Journal):
+class FiledLog(BatchLog):
+    """A log laid out as ``<name>=<part>/batch_id=<id>``, so that one part is read without the rest.
+
+    A batch is written aside and then moved into place. Its files appear once, under names that a
+    retry keeps, so a stream can follow the folder without looking at the markers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, filing: Filing) -> None:
+        super().__init__(spark, folder, f"{schema}, {filing.name} string")
+        self._filing = filing
+
+    def parts(self) -> list[str]:
+        prefix, names = f"{self._filing.name}=", folders.names_descending(self._spark, self._folder)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self._filing.part).distinct().collect()]
+
+    def read(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self.read_parts().where(F.col("batch_id").isin(list(batch_ids)))
+
+    def read_parts(
+        self, parts: Iterable[str] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows of all parts or of given ones, each with its ``batch_id``."""
+        if parts is None:
+            return self._read_folders([self._folder], before)
+        paths = (folders.child(self._folder, f"{self._filing.name}={part}") for part in parts)
+        return self._read_folders([p for p in paths if folders.exists(self._spark, p)], before)
+
+    def _read_folders(self, paths: list[str], before: int | None = None) -> DataFrame:
+        return super()._read_folders(paths, before).drop(self._filing.name)
+
+    def _store(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        staged, name = folders.child(self._folder, "_staged", str(batch_id)), self._filing.name
+        is_staged = folders.child(staged, "_complete")
+        if folders.exists(self._spark, is_staged):
+            _consume(rows)
+        else:
+            writer = table_writer(rows.withColumn(name, self._filing.part), [name, *partition_by])
+            writer.save(staged, self._format, mode="overwrite", partitionOverwriteMode="static")
+            folders.create_marker(self._spark, is_staged)
+        for part in folders.names_descending(self._spark, staged):
+            if part.startswith(f"{name}="):
+                target = folders.child(self._folder, part, f"batch_id={batch_id}")
+                folders.move_folder(self._spark, folders.child(staged, part), target)
+
+
+class UpsertTable:
     """A keyed table to which each batch publishes only the rows that it changed.
 
-    ``changes`` is the feed for consumers. Every ``snapshot_every`` batches the current rows are
-    also written out whole, which bounds the number of folders that a reader has to merge.
+    ``changes`` is the feed for consumers. It is filed in parts, such as hours, and a batch reads
+    only the parts that it touches, so its cost does not grow with the table.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int | None = 50,
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], filing: Filing
     ) -> None:
-        super().__init__(spark, folder, f"{schema}, is_withdrawn boolean")
+        changes = folders.child(folder, "changes")
+        self.changes = FiledLog(spark, changes, f"{schema}, is_withdrawn boolean", filing)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. One with ``is_withdrawn`` set takes its key away."""
         if "is_withdrawn" not in rows.columns:
             rows = rows.withColumn("is_withdrawn", F.lit(False))
         self.changes.write(batch_id, rows)
-        if self._snapshot_every and len(self.parts(batch_id + 1)[1]) >= self._snapshot_every:
-            whole = self.current(batch_id + 1).withColumn("is_withdrawn", F.lit(False))
-            self.snapshots.write(batch_id, whole)
-
-    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows as the batches ``before`` an id left them; only those ``among`` some keys."""
-        parts = self.parts(before)
-        versions = self.entries(parts)
-        if among is not None:
-            versions = versions.join(among, self._keys, "left_semi")
-        if sum(map(len, parts)) > 1:
-            versions = top_rows(versions, self._keys, [F.desc("batch_id")])
-        return versions.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")
+
+    def current(self, before: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows, of all parts or of some, as the batches ``before`` an id left them."""
+        return self._latest(self.changes.read_parts(parts, before))
+
+    def matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """The current rows with the keys of ``rows``, where the key decides the part."""
+        parts = self.changes.parts_of(rows) if self.changes.latest(before) else []
+        return self._latest(self.changes.read_parts(parts, before).join(rows, self._keys, "semi"))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = top_rows(versions, self._keys, [F.desc("batch_id")])
+        return latest.where("NOT is_withdrawn").drop("is_withdrawn", "batch_id")
+
+
+def _consume(rows: DataFrame) -> None:
+    """A stateful stream stores its state only for batches that are consumed."""
+    rows.write.save(format="noop", mode="append")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -37,16 +36,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def date_files_by_number(spark: SparkSession, folder: str) -> None:
-    """Give the files of one write modification times that rise with their part numbers."""
-    file_system, location = resolve(spark, folder)
-    names = sorted(names_descending(spark, folder), key=lambda name: (len(name), name))
-    first_second = int(time.time()) - len(names)
-    for second, name in enumerate(names, start=first_second):
-        file = location.suffix(f"/{name}")
-        file_system.setTimes(file, second * 1000, -1)
-        if file_system.getFileStatus(file).getModificationTime() != second * 1000:
-            raise OSError(f"the file system of {folder} cannot set modification times")
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's files under their own names. Completes a move that was interrupted."""
+    file_system, location = resolve(spark, target)
+    if file_system.exists(location):
+        names = names_descending(spark, source)
+        moves = [(child(source, name), child(target, name)) for name in names]
+    else:
+        file_system.mkdirs(location.getParent())
+        moves = [(source, target)]
+    for old, new in moves:
+        if not exists(spark, new):
+            if not file_system.rename(resolve(spark, old)[1], resolve(spark, new)[1]):
+                raise OSError(f"cannot move {old} to {new}")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -24,14 +24,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write rows to Parquet and read them back.
 
     For large results that are costly to compute and read several times: later passes scan only the
-    columns they need, and the planner knows the true size.
+    columns and partitions they need, and the planner knows the true size.
     """
     stage = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(stage, mode="errorifexists")
+    rows.write.partitionBy(*partition_by).parquet(stage, mode="errorifexists")
     _own_stages.get([]).append(stage)
     return rows.sparkSession.read.schema(rows.schema).parquet(stage)
 

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
+from tickloom.functions.prices import PRICE, QUANTITY
 from tickloom.ingest.contracts import TRADE
 from tickloom.market import bars
 from tickloom.operators.dedup import top_rows
-from tickloom.storage.batches import BatchLog, UpsertTable
+from tickloom.operators.joins import without_stored
+from tickloom.storage.batches import BatchLog, UpsertTable, by_hour
 from tickloom.storage.folders import child
-from tickloom.storage.scratch import checkpoint, materialize
+from tickloom.storage.scratch import materialize
 
 _BAR_KEY = ["symbol", "bar_start"]
+_COUNTED = f"""symbol string, agg_trade_id bigint, trade_time_ms bigint, price {PRICE},
+    quantity {QUANTITY}, is_buyer_maker boolean, load bigint"""
 
 
 class BarTable:
     """Bars that can take in more trades without reading the trades they already cover."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = UpsertTable(spark, folder, bars.BAR_SCHEMA, _BAR_KEY)
+        self._table = UpsertTable(spark, folder, bars.BAR_SCHEMA, _BAR_KEY, by_hour("bar_start"))
         self.changes = self._table.changes
 
     def read(self) -> DataFrame:
@@ -28,45 +32,56 @@ class BarTable:
 
     def add(self, batch_id: int, new_bars: DataFrame) -> None:
         """Merge in the bars of trades not counted before. Only the bars they touch are written."""
-        touched = self._table.current(batch_id, among=new_bars)
+        touched = self._table.matching(new_bars, batch_id)
         self._table.upsert(batch_id, bars.merge_bars(new_bars.unionByName(touched), _BAR_KEY))
 
 
 class HourlyBarLoader:
-    """Feeds a bar table one hour of arrivals at a time. A load's id is its hour since the epoch."""
+    """Feeds a bar table one hour of arrivals at a time.
+
+    Each hour that was loaded is recorded with a checksum of its rows. It is skipped while that
+    stays the same, and loaded again once it has grown, which counts only the trades that are new.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.bars = BarTable(spark, child(folder, "bars"))
-        self._counted = BatchLog(
-            spark, child(folder, "counted"), "symbol string, agg_trade_id bigint, load bigint"
+        self._counted = BatchLog(spark, child(folder, "counted"), _COUNTED)
+        self._hours = BatchLog(
+            spark, child(folder, "hours"), "hour bigint, n_rows bigint, checksum bigint"
         )
 
     def finished_loads(self) -> list[int]:
+        """The loads that changed any bar."""
         return self.bars.changes.committed()
 
     def refresh(self, trade_ticks: DataFrame) -> None:
-        """Apply, in order, every load after the last finished one. Pass complete hours only.
+        """Apply, in order, a load for every hour that is new or has changed.
 
-        All pending loads are de-duplicated and reduced to bars in one pass, so that catching up on
-        many hours reads the ticks and the record of counted trades once rather than once per hour.
+        The new trades of all loads are found in one pass and recorded before any is applied, so the
+        next refresh completes an interrupted one.
         """
-        finished = self.finished_loads()
-        pending = trade_ticks.withColumn("load", times.period_number("arrived_at", times.HOUR))
-        if finished:
-            pending = pending.where(f"arrived_at >= timestamp_seconds({(finished[-1] + 1) * 3600})")
-        loads = sorted(row.load for row in pending.select("load").distinct().collect())
-        if not loads:
-            return
-
-        earliest = top_rows(pending, TRADE.key, ["arrived_at", "seq"]).select(
-            *TRADE.key, "load", "trade_time_ms", "price", "quantity", "is_buyer_maker"
+        self._apply_recorded()
+        ticks = trade_ticks.withColumn("hour", times.period_number("arrived_at", times.HOUR))
+        present = ticks.groupBy("hour").agg(
+            F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("seq")).alias("checksum")
         )
-        fresh = materialize(earliest.join(self._counted_before(loads[0]), TRADE.key, "left_anti"))
-        self._counted.write(loads[0], fresh.select(*TRADE.key, "load"))
-        new_bars = checkpoint(bars.minute_bars(fresh, "load"))
-        for load in loads:
-            self.bars.add(load, new_bars.where(F.col("load") == load).drop("load"))
-
-    def _counted_before(self, load: int) -> DataFrame:
-        """An interrupted refresh also recorded trades of loads it never applied; skip those."""
-        return self._counted.read(self._counted.committed(load)).where(F.col("load") < load)
+        changed = materialize(present.subtract(self._hours.read_all()))
+        if hours := sorted(row.hour for row in changed.collect()):
+            self._record_new_trades(ticks, hours)
+            self._apply_recorded()
+            self._hours.write(self._hours.next_id(), changed)
+
+    def _record_new_trades(self, ticks: DataFrame, hours: list[int]) -> None:
+        load = F.col("hour") + (self.bars.changes.next_id() - hours[0])
+        pending = ticks.where(F.col("hour").isin(hours)).withColumn("load", load)
+        earliest = top_rows(pending, TRADE.key, ["arrived_at", "seq"])
+        trades = earliest.select(*TRADE.key, *bars.BAR_INPUTS, "load")
+        fresh = without_stored(trades, self._counted.read_all(), TRADE.key)
+        self._counted.write(self._counted.next_id(), fresh)
+
+    def _apply_recorded(self) -> None:
+        pending = self._counted.read_latest().where(F.col("load") >= self.bars.changes.next_id())
+        if loads := sorted(row.load for row in pending.select("load").distinct().collect()):
+            new_bars = materialize(bars.minute_bars(pending, "load"), "load")
+            for load in loads:
+                self.bars.add(load, new_bars.where(F.col("load") == load).drop("load"))

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import identity, prices, times
+from tickloom.functions.identity import DEFAULT_SCHEMA_VERSION
 from tickloom.ingest import validation
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.operators.dedup import first_copies
+from tickloom.operators.joins import without_stored
 from tickloom.storage.folders import child, exists
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, table_writer, write_table
@@ -26,25 +28,30 @@ _TRADE_SCHEMA = f"""symbol string, agg_trade_id bigint, seq bigint, price {price
     load_id string"""
 
 
-def write_trades(trade_ticks: DataFrame, output_dir: str) -> DataFrame:
+def write_trades(
+    trade_ticks: DataFrame, output_dir: str, schema_version: str = DEFAULT_SCHEMA_VERSION
+) -> DataFrame:
     """Build the trade table anew and return it.
 
     A trade is its first copy by ``seq``, with its event time, notional, ids and number of copies.
     ``load_id`` records which load brought it.
     """
-    derive = partial(_curated_trades, load_id=FIRST_LOAD)
+    derive = partial(_curated_trades, event_id=_event_id(TRADE, schema_version), load_id=FIRST_LOAD)
     trades = _first_trades(trade_ticks)
     return write_table(trades, output_dir, TRADE_TABLE, ["hour_key"], TRADE.key, derive)
 
 
-def write_quotes(quote_ticks: DataFrame, output_dir: str) -> DataFrame:
+def write_quotes(
+    quote_ticks: DataFrame, output_dir: str, schema_version: str = DEFAULT_SCHEMA_VERSION
+) -> DataFrame:
     """Build the quote table anew and return it.
 
     A quote is its first copy by ``seq``, with its spread, mid price, id and number of copies.
     """
+    derive = partial(_curated_quotes, event_id=_event_id(QUOTE, schema_version))
     quotes = first_copies(quote_ticks, QUOTE.key, count_as="n_copies")
     filed = quotes.withColumn("hour_key", times.hour_key("arrived_at"))
-    return write_table(filed, output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key, _curated_quotes)
+    return write_table(filed, output_dir, QUOTE_TABLE, ["hour_key"], QUOTE.key, derive)
 
 
 def has_trades(spark: SparkSession, output_dir: str) -> bool:
@@ -56,7 +63,9 @@ def read_trades(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(_TRADE_SCHEMA).parquet(child(output_dir, TRADE_TABLE))
 
 
-def merge_trades(frames: DataFrame, output_dir: str) -> str:
+def merge_trades(
+    frames: DataFrame, output_dir: str, schema_version: str = DEFAULT_SCHEMA_VERSION
+) -> str:
     """Insert the trades in ``frames`` that the table lacks, and return this load's id.
 
     Trades are immutable, so a merge only adds files, each to its trade's own hour. A replay may
@@ -66,8 +75,8 @@ def merge_trades(frames: DataFrame, output_dir: str) -> str:
     checked = validation.without_accepted_text(validation.validate_frames(frames))
     validated = materialize(checked.where(~validation.is_accepted_as(QUOTE)))
     incoming = _first_trades(validation.accepted_trades(validated, "seq"))
-    unseen = incoming.join(read_trades(spark, output_dir), TRADE.key, "left_anti")
-    derive = partial(_curated_trades, load_id=load_id)
+    unseen = without_stored(incoming, read_trades(spark, output_dir), TRADE.key)
+    derive = partial(_curated_trades, event_id=_event_id(TRADE, schema_version), load_id=load_id)
     writer = table_writer(unseen, ["hour_key"], TRADE.key, derive)
     rejects = validation.rejected_frames(validated)
     run_together(
@@ -94,7 +103,7 @@ def _first_trades(trade_ticks: DataFrame) -> DataFrame:
     return trades.withColumn("hour_key", times.hour_key(times.trade_time()))
 
 
-def _curated_trades(trades: DataFrame, load_id: str) -> DataFrame:
+def _curated_trades(trades: DataFrame, event_id: Column, load_id: str) -> DataFrame:
     return trades.select(
         *TRADE.key,
         "seq",
@@ -105,13 +114,13 @@ def _curated_trades(trades: DataFrame, load_id: str) -> DataFrame:
         "hour_key",
         prices.notional().alias("notional"),
         identity.dedup_key(*TRADE.key).alias("dedup_key"),
-        _event_id(TRADE).alias("event_id"),
+        event_id.alias("event_id"),
         "n_copies",
         F.lit(load_id).alias("load_id"),
     )
 
 
-def _curated_quotes(quotes: DataFrame) -> DataFrame:
+def _curated_quotes(quotes: DataFrame, event_id: Column) -> DataFrame:
     return quotes.select(
         *QUOTE.key,
         "seq",
@@ -124,14 +133,12 @@ def _curated_quotes(quotes: DataFrame) -> DataFrame:
         prices.spread().alias("spread"),
         prices.mid_price().alias("mid_price"),
         prices.is_crossed().alias("is_crossed"),
-        _event_id(QUOTE).alias("event_id"),
+        event_id.alias("event_id"),
         "n_copies",
     )
 
 
-def _event_id(contract: Contract) -> Column:
-    return identity.event_id(
-        F.lit(contract.stream_type),
-        identity.dedup_key(*contract.key),
-        F.lit(identity.DEFAULT_SCHEMA_VERSION),
-    )
+def _event_id(contract: Contract, schema_version: str) -> Column:
+    identity.require_version(schema_version)
+    key = identity.dedup_key(*contract.key)
+    return identity.event_id(F.lit(contract.stream_type), key, F.lit(schema_version))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators.dedup import top_rows
+from tickloom.operators.joins import without_stored
 from tickloom.sources.tables import LANDED_EVENTS
 from tickloom.storage.batches import Journal
 
@@ -39,9 +40,8 @@ class EventStore:
         A replayed quote gets a new arrival time, so its id is looked up in every hour. Only the id
         column of the store is read.
         """
-        stored_ids = self.read().select("event_id").distinct()
         candidates = top_rows(envelopes, ["event_id"], ["seq"])
-        unseen = candidates.join(stored_ids, "event_id", "left_anti")
+        unseen = without_stored(candidates, self.read(), ["event_id"])
         batch_id = self._journal.next_id()
         self._journal.changes.write(batch_id, _filed(unseen), ["hour_key"])
         return self._journal.changes.read([batch_id]).select(*envelopes.columns)

@@ -9,61 +9,78 @@ from tickloom.ingest.contracts import TRADE
 from tickloom.operators.dedup import first_copies
 from tickloom.operators.ordered import Ordering, at_highest, highest
 from tickloom.sources.tables import TRADE_TICKS
-from tickloom.storage.batches import BatchLog, UpsertTable
+from tickloom.storage.batches import BatchLog, FiledLog, Filing, UpsertTable
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
 from tickloom.streaming.job import LOWEST_SEQ, BatchwiseJob
 
 _GAP = ("gap_start", "gap_end", "opened_seq")
 _GAP_KEY = ["symbol", "gap_start"]
+_TRADE = "symbol string, agg_trade_id bigint, seq bigint"
+# Ids lie in nested bins of these many bits. A gap is filed in the smallest bin that holds it.
+_BIN_BITS = (16, 24, 32, 48)
 
 
 class GapTracker(BatchwiseJob):
     """Opens a gap when a symbol's ids jump, and closes it when every skipped id has come.
 
-    Between batches it remembers only each symbol's highest trade and the trades that fell into gaps
-    which were still open. A gap is a pair of bounds, so its size costs nothing.
+    A gap is a pair of bounds, so its size costs nothing. Gaps and the trades that fell into them
+    are filed by id, and a batch reads only the bins of its own late trades and each symbol's
+    highest id.
     """
 
     inputs = (TRADE_TICKS,)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        shared_bins = f"array_intersect({_bins('gap_start')}, {_bins('gap_end')})"
+        by_bin = Filing("bin", F.expr(f"{shared_bins}[0]"))
         self.gaps = UpsertTable(
             spark,
             child(folder, "gaps"),
             """symbol string, gap_start bigint, gap_end bigint, opened_seq bigint, n_filled bigint,
             closed_seq bigint""",
             _GAP_KEY,
+            by_bin,
         )
-        self._remembered = BatchLog(
-            spark, child(folder, "remembered"), "symbol string, agg_trade_id bigint, seq bigint"
-        )
+        self._fills = FiledLog(spark, child(folder, "fills"), _TRADE, by_bin)
+        self._tops = BatchLog(spark, child(folder, "tops"), "symbol string, agg_trade_id bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*TRADE.key, "seq")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        remembered = self._remembered.read_latest(before=batch_id)
-        rows = _tagged(batch, is_new=True).unionByName(_tagged(remembered, is_new=False))
-        still_open = self.gaps.current(before=batch_id).where("closed_seq IS NULL")
-        old_gaps = _tagged(still_open.select("symbol", *_GAP), is_new=False)
-        tops = rows.groupBy("symbol").agg(F.max("agg_trade_id"), F.lit(LOWEST_SEQ))
-
+        carried = self._tops.read_latest(before=batch_id).withColumn("seq", F.lit(LOWEST_SEQ))
+        rows = batch.unionByName(carried)
+        tops = rows.groupBy("symbol").agg(F.max("agg_trade_id").alias("agg_trade_id"))
         with (
             cached(_jumps_and_stragglers(rows)) as notable,
-            cached(_by_gap(notable, old_gaps)) as placed,
+            cached(self._placed(notable, batch_id)) as placed,
         ):
-            fills = placed.where("seq IS NOT NULL").select(*batch.columns)
             run_together(
                 self.spark,
                 lambda: self.gaps.upsert(batch_id, _changed_gaps(placed)),
-                lambda: self._remembered.write(batch_id, fills.union(tops)),
+                lambda: self._fills.write(batch_id, placed.where("is_new AND seq IS NOT NULL")),
+                lambda: self._tops.write(batch_id, tops),
             )
 
     def read(self) -> DataFrame:
         return self.gaps.current()
 
+    def _placed(self, notable: DataFrame, batch_id: int) -> DataFrame:
+        touched = notable.where("seq IS NOT NULL").selectExpr(f"explode({_bins('agg_trade_id')})")
+        bins = [name for (name,) in touched.distinct().collect()] if batch_id else []
+        gaps = self.gaps.current(batch_id, bins).where("closed_seq IS NULL").select("symbol", *_GAP)
+        fills = self._fills.read_parts(bins, batch_id).drop("batch_id")
+        unseen = notable.join(fills, TRADE.key, "left_anti")
+        return _by_gap(unseen, gaps.unionByName(fills, allowMissingColumns=True))
+
+
+def _bins(trade_id: str) -> str:
+    """The names of the bins that hold an id, smallest first."""
+    names = (f"concat('{bits}x', shiftright({trade_id}, {bits}))" for bits in _BIN_BITS)
+    return f"array({', '.join(names)}, 'all')"
+
 
 def _tagged(rows: DataFrame, is_new: bool) -> DataFrame:
     return rows.withColumn("is_new", F.lit(is_new))
@@ -74,10 +91,9 @@ def _jumps_and_stragglers(rows: DataFrame) -> DataFrame:
     ordering = Ordering(["symbol"], ["seq"], like=rows)
     scanned = ordering.scan(rows, before={"top": highest("agg_trade_id")})
     rises = "agg_trade_id > top"
-    is_notable = f"if({rises}, is_new AND agg_trade_id - 1 > top, top IS NOT NULL)"
+    is_notable = f"if({rises}, agg_trade_id - 1 > top, top IS NOT NULL)"
     return first_copies(scanned.where(is_notable), TRADE.key).selectExpr(
         "symbol",
-        "is_new",
         f"if({rises}, null, agg_trade_id) AS agg_trade_id",
         f"if({rises}, null, seq) AS seq",
         f"if({rises}, top + 1, null) AS gap_start",
@@ -86,13 +102,13 @@ def _jumps_and_stragglers(rows: DataFrame) -> DataFrame:
     )
 
 
-def _by_gap(notable: DataFrame, old_gaps: DataFrame) -> DataFrame:
+def _by_gap(new: DataFrame, old: DataFrame) -> DataFrame:
     """The gaps, and the stragglers that lie in one with that gap's columns filled in.
 
     Gaps never overlap, so in id order the only one that can hold a trade is the last before it.
     """
     gaps_first = ["coalesce(gap_start, agg_trade_id)", "int(gap_start IS NULL)"]
-    events = notable.unionByName(old_gaps, allowMissingColumns=True)
+    events = _tagged(new, is_new=True).unionByName(_tagged(old, is_new=False))
     nearest = Ordering(["symbol"], gaps_first, like=events).scan(
         events, through={name: at_highest(name, "gap_start") for name in _GAP}
     )

@@ -15,9 +15,9 @@ from tickloom.ingest import validation
 from tickloom.ingest.contracts import QUOTE, TRADE, Contract
 from tickloom.ingest.counters import COUNTER_SCHEMA, run_counters
 from tickloom.ingest.validation import ORIGIN_COLUMNS
-from tickloom.logs.lines import HEARTBEAT
+from tickloom.logs.lines import HEARTBEAT, VALIDATION_FAILED
 from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS
-from tickloom.storage.batches import BatchLog
+from tickloom.storage.batches import BatchLog, FiledLog, by_hour
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
 from tickloom.streaming.job import BatchwiseJob
@@ -38,7 +38,8 @@ class IngestService(BatchwiseJob):
 
     No frame is dropped for being late or repeated, and none can stop the job. After each batch the
     counters of every collector run are stored as JSON lines under this start's correlation id.
-    Trades and quotes are stored as the tick tables, so other jobs can read ``output_dir``.
+    Trades and quotes are stored as the tick tables, filed by hour of arrival, so other jobs can
+    read or follow ``output_dir``.
     """
 
     inputs = (FRAMES,)
@@ -57,9 +58,10 @@ class IngestService(BatchwiseJob):
         self.schema_version = schema_version
         self.correlation_id = correlation_id or str(uuid.uuid4())
         rejected_dir, tag = rejected_dir or child(output_dir, "rejects"), "correlation_id string"
-        self.trades = BatchLog(spark, TRADE_TICKS.path_in(output_dir), _TRADE_SCHEMA)
-        self.quotes = BatchLog(spark, QUOTE_TICKS.path_in(output_dir), _QUOTE_SCHEMA)
-        self.rejects = BatchLog(spark, rejected_dir, f"{validation.REJECT_SCHEMA}, {tag}")
+        hourly = by_hour("arrived_at")
+        self.trades = FiledLog(spark, TRADE_TICKS.path_in(output_dir), _TRADE_SCHEMA, hourly)
+        self.quotes = FiledLog(spark, QUOTE_TICKS.path_in(output_dir), _QUOTE_SCHEMA, hourly)
+        self.rejects = FiledLog(spark, rejected_dir, f"{validation.REJECT_SCHEMA}, {tag}", hourly)
         self.counters = BatchLog(
             spark, child(output_dir, "counters"), f"{COUNTER_SCHEMA}, {tag}", "json"
         )
@@ -82,12 +84,26 @@ class IngestService(BatchwiseJob):
             lambda: self.quotes.write(batch_id, self._with_event_id(quotes, QUOTE)),
             lambda: self.rejects.write(batch_id, self._tagged(rejects)),
             lambda: self._write_counters(validated, batch_id),
+            lambda: self._log_reasons(rejects, batch_id),
         ]
 
     def read(self) -> DataFrame:
         """Each collector run's counters and last accepted event."""
         return self.counters.read_latest().drop("last_seq", "correlation_id")
 
+    def batch_figures(self, batch_id: int) -> dict[str, int] | None:
+        """The batch's verdicts, from the counters before and after it, and the counters' size."""
+        if self.counters.latest(batch_id + 1) != [batch_id]:
+            return None
+        counters = self.counters.read([*self.counters.latest(batch_id), batch_id])
+        figures = counters.withColumn("is_after", F.col("batch_id") == batch_id).selectExpr(
+            "sum(if(is_after, processed, -processed)) AS n_accepted",
+            "sum(if(is_after, failed, -failed)) AS n_failed",
+            "count_if(is_after) AS state_rows",
+            "sum(if(is_after, octet_length(to_json(struct(*))), 0)) AS state_bytes",
+        )
+        return figures.fillna(0).first().asDict()
+
     def stored_records(self) -> DataFrame:
         """One row per stored frame, with the output that holds it."""
 
@@ -112,11 +128,22 @@ class IngestService(BatchwiseJob):
         earlier = self.counters.read_latest(before=batch_id).drop("correlation_id")
         totals = Observation()
         counters = run_counters(validated, earlier).observe(
-            totals, *(F.sum(name).alias(name) for name in _TOTALS)
+            totals,
+            *(F.sum(name).alias(name) for name in _TOTALS),
+            *(F.max_by(name, "last_seq").alias(name) for name in ("last_symbol", "last_dedup_key")),
         )
         self.counters.write(batch_id, self._tagged(counters))
-        fields = {"correlation_id": self.correlation_id, "batch_id": batch_id, **totals.get}
-        logger.info(HEARTBEAT, extra={"fields": fields})
+        self._log(logging.INFO, HEARTBEAT, batch_id, **totals.get)
+
+    def _log_reasons(self, rejects: DataFrame, batch_id: int) -> None:
+        """One line per batch; the reasons are a fixed vocabulary."""
+        reasons = rejects.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
+        if counts := dict(sorted(reasons.collect())):
+            self._log(logging.WARNING, VALIDATION_FAILED, batch_id, reasons=counts)
+
+    def _log(self, level: int, message: str, batch_id: int, **fields) -> None:
+        origin = {"correlation_id": self.correlation_id, "batch_id": batch_id}
+        logger.log(level, message, extra={"fields": origin | fields})
 
 
 class InterruptedService(BatchwiseJob):

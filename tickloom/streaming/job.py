@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.session import planned_cores
-from tickloom.sources.streams import file_stream
+from tickloom.sources.streams import file_stream, replay_in_order
 from tickloom.sources.tables import Table
 from tickloom.storage import folders
 
@@ -84,6 +84,20 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def replay(self, rows: DataFrame, min_batches: int = 2) -> Iterator[DataFrame]:
+        """The job's own ``replay_in_order`` of stored rows."""
+        return replay_in_order(rows, folders.child(self.folder, "replay"), min_batches)
+
+    def drain_in_order(self, rows: DataFrame) -> DataFrame:
+        """Work off the stored rows that the job has not seen, in ``seq`` order."""
+        for stream in self.replay(rows):
+            self.start(stream).awaitTermination()
+        return self.read()
+
+    def batch_figures(self, batch_id: int) -> dict[str, int] | None:
+        """What the job's own tables say of a finished batch, if it keeps such figures."""
+        return None
+
     def _has_checkpoint(self) -> bool:
         return folders.exists(self.spark, folders.child(self.checkpoint_dir, "metadata"))
 

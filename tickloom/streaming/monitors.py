@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.ingest import validation
 from tickloom.sources.tables import FRAMES, TRADE_TICKS
-from tickloom.storage.batches import UpsertTable
+from tickloom.storage.batches import UpsertTable, by_hour
 from tickloom.storage.folders import child
+from tickloom.storage.tables import cached
 from tickloom.streaming.job import BatchwiseJob
 
 
@@ -28,6 +29,7 @@ class SlidingDelay(BatchwiseJob):
             """symbol string, window_start timestamp, n_rows bigint, n_slow bigint, n_ahead bigint,
             min_delay_ms double, max_delay_ms double""",
             ["symbol", "window_start"],
+            by_hour("window_start"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,6 +71,7 @@ class RejectAlerts(BatchwiseJob):
             """collector_id bigint, window_start timestamp, n_frames bigint, n_rejected bigint,
             reject_share double, top_reason string""",
             self._WINDOW,
+            by_hour("window_start"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -93,13 +96,14 @@ class RejectAlerts(BatchwiseJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raised = self.alerts.current(batch_id).selectExpr(*self._WINDOW, "true AS was_raised")
-        changes = (
-            batch.selectExpr("*", f"NOT ({self._is_alert}) AS is_withdrawn")
-            .join(raised, self._WINDOW, "left")
-            .where("was_raised OR NOT is_withdrawn")
-        )
-        self.alerts.upsert(batch_id, changes.drop("was_raised"))
+        with cached(batch):
+            raised = self.alerts.matching(batch, batch_id).select(*self._WINDOW)
+            changes = (
+                batch.selectExpr("*", f"NOT ({self._is_alert}) AS is_withdrawn")
+                .join(raised.withColumn("was_raised", F.lit(True)), self._WINDOW, "left")
+                .where("was_raised OR NOT is_withdrawn")
+            )
+            self.alerts.upsert(batch_id, changes.drop("was_raised"))
 
     def read(self) -> DataFrame:
         return self.alerts.current()

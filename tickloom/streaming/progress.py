@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
+from tickloom.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -31,23 +33,26 @@ def with_verdict_counts(stream: DataFrame, is_accepted: Column) -> DataFrame:
 
 
 class ProgressLog:
-    """Stores what Spark reports about each batch as JSON lines under ``<folder>/progress``."""
+    """Stores figures of each batch of a job as JSON lines under ``progress`` in its folder.
 
-    def __init__(self, spark: SparkSession, folder: str, correlation_id: str | None = None) -> None:
-        self._spark = spark
-        self._records = BatchLog(spark, child(folder, "progress"), _SCHEMA, "json")
+    Spark's reports die with the process. Where the job keeps its own ``batch_figures``, the records
+    that a kill cost are made up for from those, complete but for their timings.
+    """
+
+    def __init__(self, job: StreamJob, correlation_id: str | None = None) -> None:
+        self._job = job
+        self._records = BatchLog(job.spark, child(job.folder, "progress"), _SCHEMA, "json")
         self.correlation_id = correlation_id or str(uuid.uuid4())
 
     def read(self) -> DataFrame:
         return self._records.read_all()
 
     def follow(
-        self, query: StreamingQuery, count_landed: Callable[[], int] | None = None, poll_s: int = 10
+        self, query: StreamingQuery, count_landed: Callable[[], int] | None = None, poll_s: int = 60
     ) -> None:
         """Record a query's batches until it ends, carrying on from an earlier start's record.
 
         ``count_landed`` tells how many rows the source holds by now; the backlog follows from it.
-        A killed process loses the records of its last ``poll_s`` seconds, though none of the data.
         """
         last = {"batch_no": -1, "n_input_total": 0}
         if self._records.latest():
@@ -57,47 +62,54 @@ class ProgressLog:
             try:
                 has_ended = query.awaitTermination(poll_s)
             finally:
-                last = self._record(query.recentProgress, last, count_landed)
+                batches = self._new_batches(query.recentProgress, last["batch_no"], has_ended)
+                last = self._record(list(batches), last, count_landed)
+
+    def _new_batches(
+        self, reports: list[StreamingQueryProgress], recorded: int, has_ended: bool
+    ) -> Iterator[dict]:
+        reported = {r.batchId: _reported(r) for r in reports if "addBatch" in r.durationMs}
+        for number in count(recorded + 1):
+            is_past = number <= max(reported, default=-1)
+            own = self._job.batch_figures(number) if is_past or has_ended else None
+            if own or number in reported:
+                yield {"batch_no": number, **reported.get(number, {}), **(own or {})}
+            elif not is_past:
+                return
 
     def _record(
-        self,
-        reports: list[StreamingQueryProgress],
-        last: dict,
-        count_landed: Callable[[], int] | None,
+        self, batches: list[dict], last: dict, count_landed: Callable[[], int] | None
     ) -> dict:
-        new = [r for r in reports if r.batchId > last["batch_no"] and "addBatch" in r.durationMs]
-        if not new:
+        if not batches:
             return last
-        n_landed = count_landed() if count_landed else None
-        records = []
-        for report in new:
-            last = self._describe(report, last["n_input_total"], n_landed)
-            logger.info("batch finished", extra={"fields": last})
-            records.append(last)
-        parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{_SCHEMA}>>")
-        one_row = self._spark.range(1, numPartitions=1)
-        self._records.write(last["batch_no"], one_row.select(F.inline(parsed)))
-        return last
-
-    def _describe(
-        self, report: StreamingQueryProgress, n_before: int, n_landed: int | None
-    ) -> dict:
-        verdicts, states = report.observedMetrics.get(_VERDICTS), report.stateOperators
-        # Spark counts a source once for every branch of the plan that reads it.
-        n_input = verdicts["accepted"] + verdicts["failed"] if verdicts else report.numInputRows
-        n_so_far = n_before + n_input
-        return {
-            "correlation_id": self.correlation_id,
-            "batch_no": report.batchId,
-            "started_at": report.timestamp,
-            "n_input": n_input,
-            "n_accepted": verdicts["accepted"] if verdicts else None,
-            "n_failed": verdicts["failed"] if verdicts else None,
-            "n_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
-            "duration_ms": report.batchDuration,
-            "rows_per_second": n_input * 1_000 / max(report.batchDuration, 1),
-            "n_input_total": n_so_far,
-            "backlog_rows": None if n_landed is None else max(n_landed - n_so_far, 0),
-            "state_rows": sum(state.numRowsTotal for state in states),
-            "state_bytes": sum(state.memoryUsedBytes for state in states),
-        }
+        n_landed, n_so_far = count_landed() if count_landed else None, last["n_input_total"]
+        for batch in batches:
+            # Spark counts a source once for every branch of the plan that reads it.
+            if "n_accepted" in batch:
+                batch["n_input"] = batch["n_accepted"] + batch["n_failed"]
+            n_so_far += batch["n_input"]
+            batch |= {"correlation_id": self.correlation_id, "n_input_total": n_so_far}
+            if "duration_ms" in batch:
+                batch["rows_per_second"] = batch["n_input"] * 1_000 / max(batch["duration_ms"], 1)
+            if n_landed is not None:
+                batch["backlog_rows"] = max(n_landed - n_so_far, 0)
+            logger.info("batch finished", extra={"fields": batch})
+        parsed = F.from_json(F.lit(json.dumps(batches)), f"array<struct<{_SCHEMA}>>")
+        one_row = self._job.spark.range(1, numPartitions=1)
+        self._records.write(self._records.next_id(), one_row.select(F.inline(parsed)))
+        return batches[-1]
+
+
+def _reported(report: StreamingQueryProgress) -> dict:
+    states = report.stateOperators
+    figures = {
+        "started_at": report.timestamp,
+        "n_input": report.numInputRows,
+        "n_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
+        "duration_ms": report.batchDuration,
+        "state_rows": sum(state.numRowsTotal for state in states),
+        "state_bytes": sum(state.memoryUsedBytes for state in states),
+    }
+    if verdicts := report.observedMetrics.get(_VERDICTS):
+        figures |= {"n_accepted": verdicts["accepted"], "n_failed": verdicts["failed"]}
+    return figures

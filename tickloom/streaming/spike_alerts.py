@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import PRICE
 from tickloom.ingest.contracts import TRADE
 from tickloom.operators.dedup import top_rows
-from tickloom.operators.ordered import Ordering, highest
+from tickloom.operators.ordered import Ordering
 from tickloom.sources.tables import TRADE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached, run_together
+from tickloom.streaming.dedup import first_arrivals
 from tickloom.streaming.job import LOWEST_SEQ, BatchwiseJob
 from tickloom.surveillance.off_market import SpikeRule
 
@@ -23,11 +24,12 @@ _ALERT = f"{_TRADE}, trade_time timestamp, median_price {PRICE}, deviation doubl
 class PriceSpikeAlerts(BatchwiseJob):
     """Appends to ``alerts`` each trade that breaks the rule against the trades known by then.
 
-    Only a row that raises its symbol's highest id counts, so an alert is never repeated or revised.
-    Late trades are left to the batch job. The state is each symbol's last few trades.
+    Every trade is judged once, when it first arrives and however late that is, against the trades
+    that arrived just before it. An alert is never repeated or revised.
     """
 
     inputs = (TRADE_TICKS,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, rule: SpikeRule = SpikeRule()) -> None:
         super().__init__(spark, folder)
@@ -38,17 +40,15 @@ class PriceSpikeAlerts(BatchwiseJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*TRADE.key, "price", "seq", "trade_time_ms")
+        return first_arrivals(stream.select(*TRADE.key, "price", "seq", "trade_time_ms"), TRADE.key)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         place = F.row_number().over(Window.partitionBy("symbol").orderBy("seq")) - 1
         carried = self._recent.read_latest(before=batch_id).withColumn("seq", LOWEST_SEQ + place)
-        rows = batch.unionByName(carried)
-        ordering = Ordering(["symbol"], ["seq"], like=batch)
-        scanned = ordering.scan(rows, before={"top": highest("agg_trade_id")})
-        with cached(scanned.where("top IS NULL OR agg_trade_id > top").drop("top")) as trades:
+        with cached(batch):
+            trades = batch.unionByName(carried)
             # The remembered trades have too little history here to be flagged again.
-            spikes = self._rule.breaches(trades, ordering)
+            spikes = self._rule.breaches(trades, Ordering(["symbol"], ["seq"], like=batch))
             recent = top_rows(trades, ["symbol"], [F.desc("seq")], self._rule.history)
             run_together(
                 self.spark,

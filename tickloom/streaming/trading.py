@@ -12,7 +12,7 @@ from tickloom.functions import prices, times
 from tickloom.ingest.contracts import TRADE
 from tickloom.market import bars
 from tickloom.sources.tables import TRADE_TICKS
-from tickloom.storage.batches import UpsertTable
+from tickloom.storage.batches import UpsertTable, by_hour
 from tickloom.storage.folders import child
 from tickloom.storage.tables import cached
 from tickloom.store.bar_table import BarTable
@@ -45,7 +45,8 @@ class TradingSessions(BatchwiseJob):
     """Spells of trading without a pause above ``max_pause`` microseconds.
 
     A late trade may join two sessions, and the one that was absorbed is then withdrawn. Spark's
-    session windows cannot publish updates, so the sessions are merged in a stored table.
+    session windows cannot publish updates, so the sessions are merged in a stored table. They are
+    filed by their end, so a batch reads back only as far as its oldest trade.
     """
 
     inputs = (TRADE_TICKS,)
@@ -62,6 +63,7 @@ class TradingSessions(BatchwiseJob):
             f"""symbol string, started_at timestamp, ended_at timestamp, n_trades bigint,
             volume {prices.VOLUME}, high_price {prices.PRICE}, low_price {prices.PRICE}""",
             ["symbol", "started_at"],
+            by_hour("ended_at"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,10 +71,28 @@ class TradingSessions(BatchwiseJob):
         return first_arrivals(trades, TRADE.key)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sessions.current(before=batch_id).withColumn("is_new", F.lit(False))
-        pieces = self._numbered(self._pieces(batch).unionByName(stored))
+        with cached(self._pieces(batch)) as pieces:
+            nearby = self._stored_near(pieces, batch_id).withColumn("is_new", F.lit(False))
+            self.sessions.upsert(batch_id, self._changes(pieces.unionByName(nearby)))
+
+    def read(self) -> DataFrame:
+        return self.sessions.current()
+
+    def _stored_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
+        """A session's end only moves on, so its latest version is never in an earlier hour."""
+        pause = f"INTERVAL {self._max_pause} MICROSECONDS"
+        spans = pieces.groupBy("symbol").agg(
+            F.expr(f"min(started_at) - {pause} AS since"),
+            F.expr(f"max(ended_at) + {pause} AS until"),
+        )
+        (first,) = spans.agg(times.hour_key(F.min("since"))).first()
+        hours = [hour for hour in self.sessions.changes.parts() if first and hour >= first]
+        recent = self.sessions.current(batch_id, hours).join(spans, "symbol")
+        return recent.where("ended_at >= since AND started_at <= until").drop("since", "until")
+
+    def _changes(self, pieces: DataFrame) -> DataFrame:
         session = Window.partitionBy("symbol", "session")
-        merged = pieces.withColumns(
+        merged = self._numbered(pieces).withColumns(
             {
                 "is_changed": F.max("is_new").over(session),
                 "is_withdrawn": F.col("started_at") > F.min("started_at").over(session),
@@ -84,10 +104,7 @@ class TradingSessions(BatchwiseJob):
             }
         )
         changes = merged.where("is_changed AND (opens OR (is_withdrawn AND NOT is_new))")
-        self.sessions.upsert(batch_id, changes.drop("is_new", "is_changed", "opens", "session"))
-
-    def read(self) -> DataFrame:
-        return self.sessions.current()
+        return changes.drop("is_new", "is_changed", "opens", "session")
 
     def _pieces(self, trades: DataFrame) -> DataFrame:
         """Trades in one slot as long as the pause share a session, so they are reduced to one row.

@@ -48,7 +48,7 @@ def open_cases(trade_ticks: DataFrame, quote_ticks: DataFrame, min_rules: int =
 def rule_quality(
     trade_ticks: DataFrame, quote_ticks: DataFrame, trade_labels: DataFrame
 ) -> DataFrame:
-    """Precision and recall, against the verdicts, of each rule that flagged any single trades.
+    """Precision and recall, against the verdicts, of every rule that judges single trades.
 
     Suspicious trades are judged more often than others, so precision compares the rules with each
     other and overstates what to expect among all trades.
@@ -61,12 +61,14 @@ def rule_quality(
     }
     labels = materialize(latest_labels(trade_labels))
     n_suspicious, n_confirmed = F.lit(labels.where("label").count()), F.count_if("label")
+    rules = labels.sparkSession.range(1).select(F.explode(F.lit(list(flags))).alias("rule"))
     return (
         _by_rule({rule: trades.select(*TRADE.key) for rule, trades in flags.items()})
         .join(labels, TRADE.key, "left")
+        .unionByName(rules, allowMissingColumns=True)
         .groupBy("rule")
         .agg(
-            F.count("*").alias("n_flagged"),
+            F.count("agg_trade_id").alias("n_flagged"),
             F.count("label").alias("n_judged"),
             n_confirmed.alias("n_confirmed"),
             F.try_divide(n_confirmed, F.count("label")).alias("precision"),
