@@ -1,9 +1,9 @@
 """From raw documents to training tokens.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder with the ``labels`` and ``benchmark`` tables. All stages but the last return
-the columns that they were given. Null and empty texts pass every filter and end with no tokens, and
-an empty table stays empty.
+``sf_dir`` is the folder with the ``labels`` and ``benchmark`` tables. All stages but the last
+return the columns that they were given. Null and empty texts pass every filter and end with no
+tokens, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -43,13 +43,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to exactly that text."""
-    vocabulary = read_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    encoded = bpe.encode_texts(docs, read_vocabulary(), ["token_ids", "decoded"])
     checks = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.col("decoded") == text_bytes("text"),
     }
-    return decoded.withColumns(checks).drop("text", "token_offsets", "decoded")
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [

@@ -25,9 +25,13 @@ def text_bytes(name: str) -> Column:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of at most ``max_bytes`` beyond its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def slices_by_size(sizes: np.ndarray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    ends = np.cumsum(sizes.astype(np.int64) + _BYTES_PER_ROW)
     firsts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
 def with_text_results(
@@ -61,7 +65,7 @@ def spare_name() -> str:
 
 
 def share_library(spark: SparkSession) -> None:
-    """Let Python workers import a copy of this library that is not installed, if they can see it."""
+    """Let Python workers import this library where it is not installed, if they can see it."""
     environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     paths = dict.fromkeys([*filter(None, known), str(Path(__file__).resolve().parents[2])])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
-from tickloom.llm.batches import share_library, with_text_results
+from tickloom.llm.batches import share_library, slices_by_size, with_text_results
 from tickloom.llm.pretokenize import piece_starts
 from tickloom.llm.words import END, pack
 
@@ -50,7 +50,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = pack(texts)
         piece_bounds = np.append(piece_starts(data), len(data))
         pieces = ragged.as_binary(data, piece_bounds).dictionary_encode()
@@ -58,17 +58,16 @@ class Vocabulary:
         merged = [known(piece) or self._learn(piece) for piece in pieces.dictionary.to_numpy(False)]
 
         n_ids = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
-        distinct = ragged.as_lists(np.frombuffer(b"".join(merged), np.intc), ragged.bounds_of(n_ids))
-        by_piece = distinct.take(pieces.indices)
-        ids = by_piece.flatten().to_numpy()
+        distinct = np.frombuffer(b"".join(merged), np.intc)
+        by_piece = ragged.as_lists(distinct, ragged.bounds_of(n_ids)).take(pieces.indices)
         bounds = by_piece.offsets.to_numpy()[piece_bounds.searchsorted(text_bounds)]
+        return ragged.as_lists(by_piece.flatten(), bounds)
 
-        starts = ragged.bounds_of(self._token_lengths.take(ids))
+    def offsets(self, id_lists: pa.ListArray) -> pa.ListArray:
+        bounds = ragged.bounds_of(id_lists.value_lengths())
+        starts = ragged.bounds_of(self._token_lengths.take(id_lists.flatten()))
         offsets = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
-        return {
-            "token_ids": ragged.as_lists(ids, bounds),
-            "token_offsets": ragged.as_lists(offsets.astype(np.int32), bounds),
-        }
+        return ragged.as_lists(offsets.astype(np.int32), bounds)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten()
@@ -114,23 +113,58 @@ class Vocabulary:
         return (rank_of(piece[start:end]) for start, end in enumerate(ends) if end)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``token_offsets``, the byte of the text at which each token starts.
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    outputs: Sequence[str] = ("token_ids", "token_offsets"),
+    text: str = "text",
+) -> DataFrame:
+    """Encode each text, without special tokens, and add the chosen ``outputs``.
 
-    There are no special tokens. A null or empty text gets empty arrays.
+    token_ids      the ids
+    token_offsets  the byte of the text at which each token starts
+    packed_ids     the ids as little-endian unsigned 32-bit integers, as training shards hold them
+    decoded        the ids decoded again, to check the round trip without a second pass
+
+    All are empty for a null or empty text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = "token_ids array<int>, token_offsets array<int>"
-    return with_text_results(docs, text, lambda texts: shared.value.encode(texts), schema)
+
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        id_lists = shared.value.encode(texts)
+        return {name: _OUTPUTS[name][1](shared.value, id_lists) for name in outputs}
+
+    schema = ", ".join(f"{name} {_OUTPUTS[name][0]}" for name in outputs)
+    return with_text_results(docs, text, encode, schema)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for.
+    """Add ``decoded``, the bytes that stored ids stand for.
 
     It is binary because a run of tokens may end inside a character. A null array decodes to no
     bytes, and one that holds a null or an unknown id to null.
     """
     share_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    decode = F.arrow_udf(lambda lists: shared.value.decode(lists), "binary")
+
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for part in slices_by_size(4 * id_lists.value_lengths().fill_null(0).to_numpy()):
+                yield shared.value.decode(id_lists[part])
+
     return rows.withColumn("decoded", decode(ids))
+
+
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    return ragged.as_binary(ids, 4 * ragged.bounds_of(id_lists.value_lengths())).cast(pa.binary())
+
+
+# Each output's type, and how it follows from the vocabulary and the lists of ids.
+_OUTPUTS = {
+    "token_ids": ("array<int>", lambda _, id_lists: id_lists),
+    "token_offsets": ("array<int>", Vocabulary.offsets),
+    "packed_ids": ("binary", lambda _, id_lists: _packed(id_lists)),
+    "decoded": ("binary", Vocabulary.decode),
+}

@@ -12,11 +12,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, language, quality, ragged, secrets, toxicity, url_filter, warc
+from tickloom.llm import bpe, language, quality, secrets, toxicity, url_filter, warc
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.examples import is_in_fold
 from tickloom.llm.near_dedup import near_duplicates
@@ -69,7 +68,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     kinds = [rule.kind for rule in secrets.BASE_RULES]
     return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
@@ -84,12 +84,11 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; digests of both let tokenisers be compared cheaply."""
-    vocabulary = read_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    docs, vocabulary = read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir)
+    return bpe.encode_texts(docs, vocabulary, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -135,11 +134,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _little_endian(id_lists: pa.Array) -> pa.Array:
-    """Each list of ids as unsigned 32-bit integers."""
-    bounds = 4 * ragged.bounds_of(id_lists.value_lengths())
-    return ragged.as_binary(id_lists.flatten().to_numpy().astype("<u4"), bounds).cast(pa.binary())
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
