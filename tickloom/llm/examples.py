@@ -53,9 +53,17 @@ def labelled_terms(
     counted = with_text_results(distinct, "text", lambda t: terms_of(t).columns(), TERMS_SCHEMA)
     stored = materialize(counted.drop("text"))
 
-    sizes = stored.select("turn", "n_bytes").toArrow().sort_by("turn")
-    n_fitting = np.cumsum(sizes["n_bytes"], dtype=np.int64).searchsorted(bound.max_bytes, "right")
-    if n_fitting < len(sizes):
-        stored = stored.where(F.col("turn") < sizes["turn"][n_fitting].as_py())
-    sample = stored.orderBy("turn").toArrow()
+    sample = stored.where(_fits(stored, bound)).orderBy("turn").toArrow()
     return TermCounts.from_columns(sample), sample["label"].to_numpy()
+
+
+def _fits(examples: DataFrame, bound: SampleBound) -> Column:
+    """Take texts in turn, and pass over those that there is no room left for."""
+    room, last_taken, passed_over = bound.max_bytes, None, []
+    for turn, size in examples.select("turn", "n_bytes").orderBy("turn").take(bound.max_examples):
+        if size <= room:
+            room, last_taken = room - size, turn
+        else:
+            passed_over.append(turn)
+    skipped = F.from_json(F.lit(str(passed_over)), "array<bigint>")
+    return (F.col("turn") <= F.lit(last_taken)) & ~F.array_contains(skipped, F.col("turn"))

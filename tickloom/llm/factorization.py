@@ -108,6 +108,8 @@ def _choose_terms(
     for label, buckets in zip(labels, np.split(examples.buckets, examples.bounds[1:-1])):
         n_texts[buckets] += 1
         n_positive[buckets] += label
+    recurring = np.flatnonzero(n_texts > 1)
+    n_texts, n_positive = n_texts[recurring], n_positive[recurring]
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     surplus = n_positive - rate * n_texts
     error = np.sqrt(rate * (1 - rate) * n_texts)
@@ -117,8 +119,7 @@ def _choose_terms(
     priority = n_texts.copy()
     priority[telling[relevance[telling] > 0]] = np.inf
     chosen = np.argsort(-priority, kind="stable")[:max_terms]
-    chosen = chosen[priority[chosen] > 1]
-    return chosen, np.maximum(relevance[chosen], _MIN_RELEVANCE)
+    return recurring[chosen], np.maximum(relevance[chosen], _MIN_RELEVANCE)
 
 
 def _adam(moments: np.ndarray, slope: np.ndarray, step: int) -> np.ndarray:
