@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_salted
 from tickloom.storage.scratch import materialize
 
 
@@ -26,7 +27,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = join_salted(links, least, ["root"], "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
