@@ -41,7 +41,7 @@ def test_verdicts_and_members_agree_with_the_standard_library(spark):
 
     def text() -> str:
         indent, escapes = random.choice([None, 0]), random.random() < 0.5
-        whole = json.dumps(value(4), indent=indent, ensure_ascii=escapes)
+        whole = json.dumps(value(random.choice([2, 4])), indent=indent, ensure_ascii=escapes)
         place = random.randrange(len(whole) + 1)
         damage = random.choice([*'[]{}",:0\\ e', "", "],[", "}{", "\x01"])
         return random.choice([whole, whole[:place] + damage + whole[place + random.randrange(2) :]])

@@ -18,6 +18,12 @@ _MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
 _FLAT_ARRAY = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]"
 _FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
 
+# Most objects have keys without escapes and nest one level at most. Patterns alone can read those,
+# with the same result and several times faster.
+_SHALLOW_VALUE = f"{_STRING}|{_NUMBER}|true|false|null|{_FLAT_OBJECT}|{_FLAT_ARRAY}"
+_SHALLOW_MEMBER = rf'{_SPACE}"([^"\\\x00-\x1f]*+)"{_SPACE}:{_SPACE}({_SHALLOW_VALUE}){_SPACE}'
+_SHALLOW_OBJECT = rf"\A{_SPACE}\{{(?:{_SHALLOW_MEMBER}(?:,(?!\}})|(?=\}})))*+\}}{_SPACE}\z"
+
 # Takes any string, even an unfinished one, so that brackets in strings are never seen as such.
 _ANY_STRING = r'"(?:[^"\\]++|\\(?s:.)?+)*+"?+'
 _PIECE = rf'[\[\]{{}}](?:{_ANY_STRING}|[^"\[\]{{}}]++)*+'
@@ -40,7 +46,7 @@ def is_document(text: str) -> str:
             struct(p.depth, p.place, concat(' 0 ', substr(p.piece, 2)) AS piece)))))"""
     flattened = f"array_join(sort_array({parts}).piece, '')"
     all_flat = rf"\A 0 \[{_SCALAR}\](?:{_FLAT_OBJECT}|{_FLAT_ARRAY})*+\z"
-    return f"coalesce({flattened} RLIKE r'{all_flat}', false)"
+    return f"coalesce({text} RLIKE r'{_SHALLOW_OBJECT}' OR {flattened} RLIKE r'{all_flat}', false)"
 
 
 def members(value: str) -> str:
@@ -51,8 +57,15 @@ def members(value: str) -> str:
     key = _unescaped(f"regexp_extract(part, r'\"((?:[^\"\\\\]++|\\\\.)*+)', 1)")
     text = trimmed(f"regexp_extract(part, r'{_ANY_STRING}{_SPACE}:((?s:.*+))', 1)")
     parts = f"""filter(split(substr({marked}, 2), '\\u0001'), part -> contains(part, '"'))"""
-    return rf"""if({value} RLIKE r'\A{_SPACE}\{{',
-        reverse(transform({parts}, part -> struct({key} AS key, {text} AS text))), null)"""
+    keys, texts = (
+        rf"regexp_extract_all({value}, r'[{{,]{_SHALLOW_MEMBER}', {group})" for group in (1, 2)
+    )
+    return rf"""reverse(CASE
+        WHEN {value} RLIKE r'{_SHALLOW_OBJECT}'
+            THEN CAST(arrays_zip({keys}, {texts}) AS array<struct<key: string, text: string>>)
+        WHEN {value} RLIKE r'\A{_SPACE}\{{'
+            THEN transform({parts}, part -> struct({key} AS key, {text} AS text))
+    END)"""
 
 
 def member(members: str, key: str) -> str:
