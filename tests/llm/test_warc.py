@@ -57,7 +57,7 @@ def test_archives_of_other_writers_are_read_and_filtered(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
 
     def where(condition):
-        return warc.read_warc(spark, str(tmp_path)).where(condition).collect()
+        return warc.read_warc(spark, str(tmp_path), where=condition).collect()
 
     responses = where("record_type = 'response' AND content_length > 4 AND http_status = 404")
     assert [(row.payload, row.headers["note"], row.http_headers) for row in responses] == [
@@ -67,6 +67,15 @@ def test_archives_of_other_writers_are_read_and_filtered(spark, tmp_path):
     assert [row.target_uri for row in others] == ["ftp://b"] * len(LAYOUTS)
 
 
+def test_records_can_be_queried_twice_with_different_filters(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(LAYOUTS["plain.warc"])
+    records = warc.read_warc(spark, str(tmp_path), ["record_type", "offset"], "offset > 0")
+    kinds = ["response", "resource"]
+    first, second = (records.where(records.record_type == kind) for kind in kinds)
+    assert [row.record_type for row in first.union(second).collect()] == kinds
+    assert records.count() == 2
+
+
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     noise = random.Random(0).randbytes(200_000)
     first, second = (
@@ -75,7 +84,7 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     )
     # The first payload is corrupted on purpose, so that inflating it would fail.
     (tmp_path / "a.warc.gz").write_bytes(first[:9_000] + b"\xff" * (len(first) - 9_000) + second)
-    wanted = warc.read_warc(spark, str(tmp_path)).where("record_type != 'metadata'")
+    wanted = warc.read_warc(spark, str(tmp_path), where="record_type != 'metadata'")
     assert wanted.select("offset", "payload").collect() == [(len(first), noise)]
     assert warc.read_warc(spark, str(tmp_path), ["record_type"]).count() == 2
     with pytest.raises(Exception, match="decompressing"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import warc_source
 from tickloom.operators.joins import join_lookup
+from tickloom.operators.projection import fenced
 from tickloom.storage.folders import resolve
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
@@ -27,17 +28,24 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(warc_source.COLUMNS)
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(warc_source.COLUMNS),
+    where: Column | str = "true",
 ) -> DataFrame:
-    """One row per record of a file or folder. Leave out ``payload`` to skip decoding it.
+    """The records of a file or folder that satisfy ``where``.
 
-    Call this anew for each query: Spark keeps the filters that it pushed into a Python source with
-    the DataFrame, and would apply them to a later query of it that has none.
+    What ``where`` says of header columns is pushed down, so other payloads are never decoded. Nor
+    is any if ``payload`` is left out of the columns.
+
+    Later filters are kept from the scan. Spark remembers only the last filters that it pushed into
+    a Python source, so a DataFrame that is used twice would otherwise lose rows.
     """
     warc_source.register(spark)
     schema = ", ".join(f"{name} {warc_source.COLUMNS[name]}" for name in columns)
     cores = spark.sparkContext.defaultParallelism
-    return spark.read.load(_qualified(spark, path), "warc", schema, minPartitions=cores)
+    records = spark.read.load(_qualified(spark, path), "warc", schema, minPartitions=cores)
+    return fenced(records.where(where), [], columns)
 
 
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
@@ -80,7 +88,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     described = ["record_type", "record_id", "refers_to", "target_uri"]
 
     def records(kind: str, columns: list[str], size: Column, digest: Column) -> DataFrame:
-        found = read_warc(spark, path, described + columns).where(F.col("record_type") == kind)
+        found = read_warc(spark, path, described + columns, F.col("record_type") == kind)
         return found.select(
             _page_id("record_id").alias("page_id"),
             size.cast("bigint").alias("payload_bytes"),

@@ -2,7 +2,8 @@
 
 Reading packs files into partitions of about ``maxPartitionBytes``. Predicates on the header columns
 are pushed down: a record's headers are parsed first, and the block of an unwanted record is jumped
-over. So is every payload if the schema given to the reader has no ``payload``.
+over. So is every payload if the schema given to the reader has no ``payload``. Spark keeps the last
+pushed predicates with a loaded DataFrame, so load anew for each query, or use ``warc.read_warc``.
 
 Writing makes files of about ``maxFileBytes``, with each record a gzip member at
 ``compressionLevel`` (0 writes plain files). Every task attempt uses names of its own, and the job's
