@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, decontamination, near_dedup, secrets, toxicity
 from tickloom.llm.batches import spare_name, text_bytes
-from tickloom.llm.jobs import read_table, read_vocabulary
+from tickloom.llm.jobs import read_documents, read_table, read_vocabulary
 from tickloom.storage.scratch import materialize
 
 
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)

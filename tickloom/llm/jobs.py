@@ -20,6 +20,7 @@ from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.examples import is_in_fold
 from tickloom.llm.near_dedup import near_duplicates
 from tickloom.llm.neighbours import nearest_neighbours
+from tickloom.operators.projection import on_all_cores
 from tickloom.storage.folders import child
 from tickloom.storage.scratch import new_folder
 
@@ -36,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work on texts is costly, so a table of very few splits is dealt out to all cores."""
+    return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
 def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The standard ranks in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
@@ -44,21 +50,21 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with the labels of a quarter held out to judge the model."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_in_fold("doc_id", 4, 2)
+    docs, held_out = read_documents(spark, data_dir), is_in_fold("doc_id", 4, 2)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(quality.score_quality(docs, model), held_out, quality.GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, with the labels of a third held out to judge the model."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_in_fold("doc_id", 3, 1)
+    docs, held_out = read_documents(spark, data_dir), is_in_fold("doc_id", 3, 1)
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(toxicity.score_toxicity(docs, model), held_out, toxicity.TOXIC_FROM)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 80% of their word pairs, and say which one of each group stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return near_duplicates(read_documents(spark, data_dir), shingle_words=2)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     kinds = [rule.kind for rule in secrets.BASE_RULES]
-    return secrets.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secrets.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -84,7 +90,7 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; digests of both let tokenisers be compared cheaply."""
-    docs, vocabulary = read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_dir)
+    docs, vocabulary = read_documents(spark, data_dir), read_vocabulary(tokenizer_dir)
     return bpe.encode_texts(docs, vocabulary, ["packed_ids", "decoded"]).select(
         "doc_id",
         F.expr("octet_length(packed_ids) div 4 AS n_tokens"),
@@ -102,7 +108,7 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language and spans, with a third held out to judge the model."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_in_fold("doc_id", 3, 1)
+    docs, held_out = read_documents(spark, data_dir), is_in_fold("doc_id", 3, 1)
     labelled = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
@@ -122,7 +128,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and a digest of those items."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, items).select(
         "doc_id",
         "n_words",
