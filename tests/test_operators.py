@@ -175,7 +175,8 @@ def test_binned_quantiles_are_within_half_a_step(spark):
 
 
 @pytest.mark.parametrize("count", [0, 1, 133, 400])
-def test_exactly_the_first_rows_of_an_order_are_picked(spark, count):
+def test_exactly_the_first_rows_of_an_order_are_picked(spark, monkeypatch, count):
+    monkeypatch.setattr("tickloom.operators.quantiles.MAX_SORTED_ROWS", 10)
     data = table(spark, COLUMNS, points(12))
     picked = data.where(is_among_first(data, ["~value", "seq"], lambda n: min(n, count)))
     assert values(picked) == sorted(sorted(points(12), key=lambda row: (-row[3], row[1]))[:count])

@@ -12,6 +12,7 @@ from tickloom.operators.dedup import top_rows
 from tickloom.operators.ordered import Ordering, total
 from tickloom.operators.ranges import range_number
 
+MAX_SORTED_ROWS = 100_000
 MEDIAN = Fraction(1, 2)
 
 
@@ -64,15 +65,18 @@ def binned_quantiles(
 def is_among_first(rows: DataFrame, order: Sequence[str], how_many: Callable[[int], int]) -> Column:
     """A condition that holds for exactly the first ``how_many(n)`` of ``n`` rows in a unique order.
 
-    Counting the rows in each range of the order shows where the cut falls, and only that range is
-    sorted. ``rows`` are read several times, so they should be stored.
+    Counting the rows in each range of the order shows where the cut falls. That range is cut again
+    until it is small, and then sorted. ``rows`` are read several times, so they should be stored.
     """
     position = F.array(*(F.expr(part).cast("bigint") for part in order))
-    placed = rows.select(range_number(rows, order).alias("range"), position.alias("position"))
+    in_range = range_number(rows, order)
+    placed = rows.select(in_range.alias("range"), position.alias("position"))
     sizes = sorted(placed.groupBy("range").count().collect())
     rank = how_many(sum(size for _, size in sizes))
     for number, size in sizes:
         if 0 < rank <= size:
+            if size > MAX_SORTED_ROWS:
+                return is_among_first(rows.where(in_range == number), order, lambda _: rank)
             within = placed.where(F.col("range") == number)
             first = top_rows(within, ["range"], ["position"], rank)
             (cut,) = first.agg(F.max("position")).first()

@@ -51,7 +51,7 @@ def _boundaries(like: DataFrame, order: Sequence[str], n_ranges: int) -> np.ndar
     """Up to ``n_ranges - 1`` distinct positions in ascending order, one per row of the array."""
     fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(like.count(), 1))
     positions = like.selectExpr(*(f"bigint({part}) AS part_{i}" for i, part in enumerate(order)))
-    sample = np.array(positions.sample(fraction, seed=0).dropna().collect(), dtype=np.int64)
+    sample = np.column_stack(positions.sample(fraction, seed=0).dropna().toArrow().columns)
     if not len(sample):
         return np.empty((0, len(order)), dtype=np.int64)
     ascending = sample[np.lexsort(sample.T[::-1])]
