@@ -70,10 +70,11 @@ def test_only_a_whole_json_document_is_read(spark):
     kinds = {' {"a": 1}\n': "object", "[]": "array", '"x"': "string", "null": "null"}
     kinds |= {"true": "boolean", "-1.5": "number", "1e999": "number", "9" * 50: "number"}
     broken = ["", " ", "{} x", "{}{}", "1,2", "1],[2", "{'a': 1}", "NaN", "01", "[1,]"]
-    broken += [r'"\ud800"', r'"\uDC00\ud800"', r'"\\ud83d\ude00"', "[" * 257 + "]" * 257]
-    kinds |= dict.fromkeys(broken)
+    kinds |= dict.fromkeys([*broken, '{"a":1,}', '{"a":1, }', "[[}]", "[" * 257 + "]" * 256])
+    kinds |= dict.fromkeys([r'"\ud800"', r'"\uDC00\ud800"', r'"\\ud83d\ude00"'], "string")
+    kinds |= {"[" * 257 + "]" * 257: "array"}
     kinds |= dict.fromkeys([r'"\uD83D\ude00"', r'"\\ud800"', f'"{"[" * 999}"'], "string")
     kinds |= dict.fromkeys([" " + "[" * 255 + "[],[]" + "]" * 255, f"[{'[],' * 999}1]"], "array")
     texts = spark.range(1).select(F.explode(F.lit(list(kinds))).alias("text"))
-    parsed = json_values.with_document(texts, "text", "document")
-    assert dict(rows.values(parsed.selectExpr("text", json_values.kind("document")))) == kinds
+    kind = f"if({json_values.is_document('text')}, {json_values.kind('trim(text)')}, null)"
+    assert dict(rows.values(texts.selectExpr("text", kind))) == kinds

@@ -101,7 +101,8 @@ def test_clipping_matches_a_loop_over_each_symbols_delays(spark, awkward_dir, ma
     found = rows.values(delay_baseline.clipped_delay_baseline(ticks, 3, max_passes))
     expected = [(symbol, len(own), *clipped(own)) for symbol, own in sorted(delays.items())]
     assert max(row[3] for row in found) >= 2
-    assert found == [pytest.approx(row, abs=1e-6, rel=1e-9) for row in expected]
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert [row[4:] for row in found] == [pytest.approx(row[4:], 1e-9, 1e-6) for row in expected]
 
 
 def test_a_delay_exactly_three_deviations_out_stays(spark):

@@ -55,7 +55,8 @@ def largest_task_share(result) -> float:
 
 def test_a_frame_is_parsed_once_without_a_shuffle_or_python(spark, awkward_dir, plan_of):
     plan = plan_of(envelopes_of(FRAMES.read(spark, awkward_dir), EnvelopeSettings()))
-    assert plan.count("parseJson(concat") == 1
+    n_validity_checks, n_objects_split = plan.count(r"\A 0 \["), plan.count("arrays_zip(")
+    assert (n_validity_checks, n_objects_split) == (1, 2)
     assert not re.search("Exchange|Python", plan)
 
 
