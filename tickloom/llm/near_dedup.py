@@ -126,12 +126,12 @@ def _leaders(buckets: DataFrame) -> DataFrame:
 def _followings(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A group per leader, with the leader as its core and its followers as outsiders."""
     groups = "explode(array_distinct(array(leader, id))) AS group"
-    followers = candidates.where("id != leader").groupBy(F.col("leader").alias("group"))
-    costs = followers.agg(F.expr(f"sum({tiles.TEXT_COST}) AS outside_cost"))
-    return (
-        candidates.selectExpr(groups, "id", "id AS component", "text"),
-        costs.selectExpr("*", "group AS core", "1 AS core_cost"),
+    members = candidates.selectExpr(groups, "id", "id AS component", "text")
+    costs = members.groupBy("group").agg(
+        F.expr(f"sum({tiles.TEXT_COST}) FILTER (WHERE id = group) AS core_cost"),
+        F.expr(f"sum({tiles.TEXT_COST}) FILTER (WHERE id != group) AS outside_cost"),
     )
+    return members, costs.where("outside_cost > 0").withColumn("core", F.col("group"))
 
 
 def _open_groups(
