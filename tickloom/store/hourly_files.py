@@ -40,7 +40,9 @@ def read_hourly_files(
     spark: SparkSession, base_dir: str, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """The envelopes with their ``hour_key``. A line that is no envelope fails the read."""
-    lines = spark.read.schema("value string, hour_key string").text(child(base_dir, prefix))
+    lines = spark.read.text(child(base_dir, prefix))
+    if "hour_key" not in lines.columns:
+        lines = lines.withColumn("hour_key", F.lit(None).cast("string"))
     others = F.concat(F.substring_index("value", _BEFORE_PAYLOAD, 1), F.lit("}"))
     parsed = F.from_json(others, ENVELOPE_SCHEMA, {**_JSON_OPTIONS, "mode": "FAILFAST"})
     payload = F.regexp_extract("value", rf"(?s){_BEFORE_PAYLOAD}(.*)\}}", 1)
