@@ -63,9 +63,9 @@ def near_duplicates(
     confirm = partial(
         tiles.confirmed_links, width=shingle_words, min_percent=min_percent, block_bytes=block_bytes
     )
-    to_leaders = confirm(*_followings(candidates), among_outsiders=False)
+    to_leaders = confirm(_followings(candidates), among_outsiders=False)
     roots = component_roots(to_leaders.union(copies.select("id", "original"))).toDF("id", "root")
-    remaining = confirm(*_open_groups(buckets, candidates, roots), among_outsiders=True)
+    remaining = confirm(_open_groups(buckets, candidates, roots), among_outsiders=True)
     roots = component_roots(remaining.union(roots)).toDF("id", "root")
     return join_lookup(sketches.select("id", "n_shingles"), roots, ["id"], "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "root IS NULL AS kept"
@@ -123,24 +123,17 @@ def _leaders(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _followings(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A group per leader, with the leader as its core and its followers as outsiders."""
+def _followings(candidates: DataFrame) -> DataFrame:
+    """A group of each leader and its followers."""
     groups = "explode(array_distinct(array(leader, id))) AS group"
-    members = candidates.selectExpr(groups, "id", "id AS component", "text")
-    costs = members.groupBy("group").agg(
-        F.expr(f"sum({tiles.TEXT_COST}) FILTER (WHERE id = group) AS core_cost"),
-        F.expr(f"sum({tiles.TEXT_COST}) FILTER (WHERE id != group) AS outside_cost"),
-    )
-    return members, costs.where("outside_cost > 0").withColumn("core", F.col("group"))
+    return candidates.selectExpr(groups, "id", "id AS component", "text")
 
 
-def _open_groups(
-    buckets: DataFrame, candidates: DataFrame, roots: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _open_groups(buckets: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """Groups that between them hold every bucket that spans components, each bucket in one piece.
 
     Buckets with the same first member, or of the same crowd, are merged, so that a pair is not
-    checked once per band. A group's largest component is its core.
+    checked once per band.
     """
     known = candidates.select("id", "crowd").distinct().join(roots, "id", "left")
     states = known.selectExpr("id", "crowd", "coalesce(root, id) AS component")
@@ -151,12 +144,4 @@ def _open_groups(
     placed = join_lookup(buckets, states, ["id"])
     unsettled = with_group_totals(placed, "bucket", "id", totals, "is_open")
     distinct = unsettled.select("group", "id", "component").distinct()
-    members = materialize(distinct.join(candidates.select("id", "text"), "id"))
-
-    parts = members.groupBy("group", "component").agg(F.expr(f"sum({tiles.TEXT_COST}) AS cost"))
-    cores = parts.groupBy("group").agg(
-        F.expr("max_by(component, struct(cost, component)) AS core"),
-        F.expr("max(cost) AS core_cost"),
-        F.expr("sum(cost) - max(cost) AS outside_cost"),
-    )
-    return members, cores
+    return materialize(distinct.join(candidates.select("id", "text"), "id"))

@@ -10,36 +10,44 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.shingles import similar_pairs
 from tickloom.operators.joins import join_lookup
 from tickloom.storage.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
+_SMALL_BLOCKS_PER_BLOCK = 16
 # Counting a short text as this long keeps a block to about a thousand texts.
 _MIN_TEXT_BYTES = 2 << 10
-TEXT_COST = f"greatest(octet_length(text), {_MIN_TEXT_BYTES})"
 
 
 def confirmed_links(
-    members: DataFrame,
-    cores: DataFrame,
-    width: int,
-    min_percent: int,
-    block_bytes: int,
-    among_outsiders: bool,
+    members: DataFrame, width: int, min_percent: int, block_bytes: int, among_outsiders: bool
 ) -> DataFrame:
     """Edges ``(a, b)`` between components, each backed by a chain of exact comparisons.
 
-    ``members`` are ``(group, id, component, text)``. ``cores`` name each group's ``core`` component
-    and give the summed ``TEXT_COST`` inside and outside it. Every outsider meets the whole core,
-    and with ``among_outsiders`` also every other outsider.
+    ``members`` are ``(group, id, component, text)``. Every outsider meets the whole core, which is
+    the component that the group is named after. With ``among_outsiders`` it also meets every other
+    outsider, and the core is the group's largest component.
     """
-    layout = cores.selectExpr(
+    cost = F.expr(f"sum(greatest(octet_length(text), {_MIN_TEXT_BYTES})) AS cost")
+    parts = members.groupBy("group", "component").agg(cost, F.count("*").alias("n"))
+    merit = "cost" if among_outsiders else "component = group"
+    groups = parts.groupBy("group").agg(
+        F.expr(f"max(struct({merit} AS merit, component, cost, n)) AS best"),
+        F.sum("cost").alias("cost"),
+        F.sum("n").alias("n"),
+    )
+    # Small blocks spread evenly. Large ones pay only where many outsiders must all meet, since each
+    # is sent to one tile per block.
+    wanted = "cost - best.cost" if among_outsiders else 0
+    size = f"least(greatest({wanted}, {block_bytes // _SMALL_BLOCKS_PER_BLOCK}), {block_bytes})"
+    layout = groups.where("n > best.n").selectExpr(
         "group",
-        "core",
-        f"int(ceil(outside_cost / {block_bytes})) AS n_outside",
-        f"int(ceil(core_cost / {block_bytes})) AS n_core",
+        "best.component AS core",
+        f"int(least(ceil((cost - best.cost) / {size}), n - best.n)) AS n_outside",
+        f"int(least(ceil(best.cost / {size}), best.n)) AS n_core",
     )
     first_partner = "0" if among_outsiders else "n_outside"
     placed = join_lookup(members, layout, ["group"]).selectExpr(
