@@ -70,7 +70,9 @@ def test_lists_are_balanced_and_the_graph_finds_the_near_ones():
     assert np.bincount(owner).max() < 2.5 * 20
     probes = [graph.search(point, ratio=1.3, min_count=4) for point in points[:200]]
     assert np.mean([first in lists for first, lists in zip(owner, probes)]) > 0.98
-    assert np.mean(list(map(len, probes))) < 15
+    distances = np.linalg.norm(points[:200, None] - graph.centroids, axis=2)
+    within = (np.flatnonzero(row <= 1.3 * np.sort(row)[3]) for row in distances)
+    assert np.mean(list(map(np.array_equal, probes, within))) > 0.95
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -33,7 +33,7 @@ class CentroidGraph:
         return cls(centroids, np.c_[nearest(centroids, centroids, _DEGREE + 1)[0], following])
 
     def search(self, point: np.ndarray, ratio: float, min_count: int) -> np.ndarray:
-        """Centroids found within ``ratio`` times the least distance, but at least ``min_count``.
+        """The centroids found within ``ratio`` times the distance of the ``min_count``-th nearest.
 
         The search starts at evenly spaced centroids and follows the links of those that qualify so
         far, until all that qualify have been followed.
@@ -43,8 +43,7 @@ class CentroidGraph:
         seen = new = np.arange(0, count, int(count**0.5))
         while True:
             distances[new] = np.linalg.norm(self.centroids[new] - point, axis=1)
-            ranked = np.sort(distances[seen])
-            reach = max(ratio * (ranked[0] + 1e-6), ranked[:min_count][-1])
+            reach = ratio * reference_distance(distances[seen], min_count)
             chosen = seen[distances[seen] <= reach]
             linked = self.links[chosen[~followed[chosen]]].ravel()
             followed[chosen] = True
@@ -54,6 +53,11 @@ class CentroidGraph:
             seen = np.concatenate([seen, new])
 
 
+def reference_distance(distances: np.ndarray, rank: int) -> np.ndarray:
+    """The ``rank``-th least of each row. The very least varies too much with chance to prune by."""
+    return np.sort(distances)[..., :rank][..., -1] + 1e-6
+
+
 def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's ``count`` nearest centroids in no order, and its distances to them."""
     count, step = min(count, len(centroids)), max(_CELLS_PER_BLOCK // len(centroids), 1)

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over an index of balanced posting lists.
 
-A query walks the centroid graph and keeps the lists whose centroid is within some ratio of its
-least distance: few where the data are clustered, more where they are not. That ratio is tuned for
-each search, by measuring recall against brute force over all rows for a sample of the queries.
+A query walks the centroid graph and keeps the lists whose centroid is within some ratio of the
+distance to its nearest few: hardly more where the data are clustered, many where they are not. That
+ratio is tuned for each search, by measuring recall against brute force over all rows for a sample
+of the queries.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
+from tickloom.llm.centroids import reference_distance
 from tickloom.llm.vector_index import IndexShape, Router, VectorIndex, build_index
 from tickloom.llm.vectors import BestMatches, as_matrix, usable_vectors
 from tickloom.operators.joins import join_salted
@@ -82,8 +84,8 @@ def tune_ratio(
 
     centroids = router.graph.centroids
     distances = np.array([np.linalg.norm(centroids - at, axis=1) for at in router.points(trials)])
-    ratios = distances[asker, holder] / (distances.min(1)[asker] + 1e-6)
-    needed = np.minimum.reduceat(ratios, bounds[:-1])
+    ratios = distances[asker, holder] / reference_distance(distances, router.min_probes(k))[asker]
+    needed = np.maximum(np.minimum.reduceat(ratios, bounds[:-1]), 1)
     for ratio in [*np.quantile(needed, np.linspace(target_recall, 1, 9)).tolist(), np.inf]:
         is_probed = np.zeros(distances.shape, dtype=bool)
         for marks, probed in zip(is_probed, router.probes(trials, ratio, k)):

@@ -57,10 +57,14 @@ class Router:
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         return np.pad(queries / np.maximum(lengths, 1e-300), ((0, 0), (0, 1))).astype(np.float32)
 
-    def probes(self, queries: np.ndarray, ratio: float, k: int) -> list[np.ndarray]:
-        """The lists to scan for each query; always enough to hold ``k`` vectors."""
+    def min_probes(self, k: int) -> int:
+        """A number of lists that is sure to hold ``k`` different vectors, if there are so many."""
         emptiest = np.cumsum(np.sort(np.diff(self.list_bounds)))
-        count = max(_MIN_PROBES, 1 + emptiest.searchsorted(k * self.max_replicas))
+        return max(_MIN_PROBES, 1 + emptiest.searchsorted(k * self.max_replicas))
+
+    def probes(self, queries: np.ndarray, ratio: float, k: int) -> list[np.ndarray]:
+        """The lists to scan for each query."""
+        count = self.min_probes(k)
         return [self.graph.search(point, ratio, count) for point in self.points(queries)]
 
     def shards(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
