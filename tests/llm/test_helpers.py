@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,12 @@ def test_lanes_give_the_states_of_a_loop_whether_or_not_it_forgets(step, length)
     assert run_in_lanes(step, np.zeros((), np.int64), [inputs]).tolist() == expected
 
 
+def test_a_state_that_never_changes_crosses_many_lanes_in_few_passes():
+    step, inputs = Mock(wraps=np.maximum), np.eye(1, 100_000, dtype=np.int64)[0]
+    assert run_in_lanes(step, np.zeros((), np.int64), [inputs]).all()
+    assert step.call_count < 2_000
+
+
 def test_viterbi_finds_the_best_of_all_labellings_of_each_sequence():
     random = np.random.default_rng(1)
     bounds = np.cumsum([0, *random.integers(0, 7, 120)])

@@ -28,8 +28,13 @@ def run_in_lanes(
     for place in range(LANE_LENGTH):
         states[place] = state = step(state, *(column[place] for column in columns))
 
-    while len(lanes := 1 + np.flatnonzero(_differ(states[-1, :-1], entries[1:]))):
-        entries[lanes] = state = states[-1, lanes - 1]
+    reach, beyond = 1, 0
+    while len(wrong := 1 + np.flatnonzero(_differ(states[-1, :-1], entries[1:]))):
+        # A state that outlasts lane after lane, as in a long run of spaces, is guessed further on.
+        reach = 2 * reach if wrong[0] == beyond else 1
+        beyond = min(wrong[0] + reach, n_lanes)
+        lanes = np.concatenate([np.arange(wrong[0], beyond), wrong[wrong >= beyond]])
+        entries[lanes] = state = states[-1, np.where(lanes < beyond, wrong[0], lanes) - 1]
         for place in range(LANE_LENGTH):
             state = step(state, *(column[place, lanes] for column in columns))
             changed = _differ(state, states[place, lanes])
