@@ -18,6 +18,7 @@ from tickloom.storage.scratch import materialize
 
 BLOCK_BYTES = 2 << 20
 _SMALL_BLOCKS_PER_BLOCK = 16
+_ENOUGH_BLOCKS = 16
 # Counting a short text as this long keeps a block to about a thousand texts.
 _MIN_TEXT_BYTES = 2 << 10
 
@@ -39,9 +40,9 @@ def confirmed_links(
         F.sum("cost").alias("cost"),
         F.sum("n").alias("n"),
     )
-    # Small blocks spread evenly. Large ones pay only where many outsiders must all meet, since each
-    # is sent to one tile per block.
-    wanted = "cost - best.cost" if among_outsiders else 0
+    # A text is sent to one tile per block that it must meet. So blocks start small, which spreads a
+    # group over many tasks, and grow only once it has enough of them.
+    wanted = f"least(cost - best.cost, cost / {_ENOUGH_BLOCKS})" if among_outsiders else 0
     size = f"least(greatest({wanted}, {block_bytes // _SMALL_BLOCKS_PER_BLOCK}), {block_bytes})"
     layout = groups.where("n > best.n").selectExpr(
         "group",
