@@ -52,6 +52,8 @@ def with_text_results(
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield pa.record_batch(function(texts[part])).to_struct_array()
+        # Workers are reused, and would carry each operator's freed memory into the next.
+        pa.default_memory_pool().release_unused()
 
     # Catalyst would copy a deterministic function into a later filter and so run it twice.
     results, name = text_results.asNondeterministic(), spare_name()

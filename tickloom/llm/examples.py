@@ -54,7 +54,10 @@ def labelled_terms(
     stored = materialize(counted.drop("text"))
 
     sample = stored.where(_fits(stored, bound)).orderBy("turn").toArrow()
-    return TermCounts.from_columns(sample), sample["label"].to_numpy()
+    terms, marks = TermCounts.from_columns(sample), sample["label"].to_numpy().copy()
+    del sample
+    pa.default_memory_pool().release_unused()
+    return terms, marks
 
 
 def _fits(examples: DataFrame, bound: SampleBound) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickloom.llm import ragged
 
@@ -38,11 +39,15 @@ class TermCounts:
         )
 
     @classmethod
-    def from_columns(cls, table: pa.Table | pa.RecordBatch) -> TermCounts:
-        buckets, counts = (pa.chunked_array(table[name]) for name in ("buckets", "counts"))
-        buckets, counts = buckets.combine_chunks(), counts.combine_chunks()
-        bounds = ragged.bounds_of(buckets.value_lengths().to_numpy())
-        return cls(bounds, buckets.flatten().to_numpy(), counts.flatten().to_numpy())
+    def from_columns(cls, table: pa.Table) -> TermCounts:
+        """The arrays are NumPy's own, whose memory goes back to the system when they are freed."""
+
+        def flat(name: str) -> np.ndarray:
+            chunks = (chunk.flatten().to_numpy() for chunk in table[name].chunks)
+            return np.concatenate([np.empty(0, np.int32), *chunks])
+
+        bounds = ragged.bounds_of(pc.list_value_length(table["buckets"]).to_numpy())
+        return cls(bounds, flat("buckets"), flat("counts"))
 
     def columns(self) -> dict[str, pa.Array]:
         """The columns of ``TERMS_SCHEMA``."""
