@@ -85,6 +85,17 @@ def test_only_pairwise_terms_can_learn_which_word_insults_which_group(spark):
     assert accuracy(Training(rank=0)) < 0.7
 
 
+def test_an_insult_counts_alone_though_it_was_only_seen_with_another(spark):
+    choose = random.Random(3)
+    texts = (" ".join(choose.sample(WORDS, 20)) for _ in range(1_000))
+    rows = [(i, text + " grub snit" * (i % 5 == 0)) for i, text in enumerate(texts)]
+    labels = marks(spark, [(i, int(i % 5 == 0)) for i in range(1_000)], "toxic")
+    model = toxicity.fit_toxicity(documents(spark, rows), labels)
+    unseen = [(i, " ".join([*WORDS[:20], end])) for i, end in enumerate(["", "grub", "snit"])]
+    kept = toxicity.drop_toxic(documents(spark, unseen), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_toxic_rows_go_and_all_others_stay_as_they_are(spark):
     choose = random.Random(2)
     texts = (" ".join(choose.sample(WORDS, 20)) for _ in range(200))

@@ -18,12 +18,16 @@ _BATCH_SIZE = 256
 # A term that says nothing alone keeps this much say, so that it can still count in a pair.
 _MIN_RELEVANCE = 0.01
 # So many standard deviations of a term's tie to a label are put down to chance.
-_CHANCE_DEVIATIONS = 3
+_CHANCE_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_terms`` buckets get parameters: half the most telling, the rest the most frequent."""
+    """``max_terms`` buckets get parameters: half the most telling, the rest the most frequent.
+
+    Each step hides the share ``dropout`` of every text's terms (Wager et al., 2013). Terms that
+    usually come together would otherwise share their weight, and none would be enough alone.
+    """
 
     max_terms: int = 4096
     rank: int = 8
@@ -31,6 +35,7 @@ class Training:
     learning_rate: float = 0.5
     weight_penalty: float = 0.002
     factor_penalty: float = 1.0
+    dropout: float = 0.25
     seed: int = 0
 
 
@@ -62,7 +67,9 @@ class FactorizationMachine:
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for step in range(1, training.steps + 1 if len(labels) else 0):
             batch = random.choice(len(labels), min(_BATCH_SIZE, len(labels)), replace=False)
-            slopes = machine._gradients(examples.take(batch), labels[batch])
+            presence = machine._presence(examples.take(batch), np.float32)
+            presence *= random.random(presence.shape, np.float32) >= training.dropout
+            slopes = machine._gradients(presence, labels[batch])
             rate = training.learning_rate * (1 - step / (training.steps + 1))
             for values, slope, penalty, moment in zip(parameters, slopes, penalties, moments):
                 values -= rate * _adam(moment, slope + penalty / len(labels) * values, step)
@@ -89,8 +96,7 @@ class FactorizationMachine:
         pairs = ((summed**2).sum(1) - own_products) / (2 * size)
         return self.bias + linear + pairs, summed, size
 
-    def _gradients(self, texts: TermCounts, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        presence = self._presence(texts, np.float32)
+    def _gradients(self, presence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
         odds, summed, size = self._forward(presence)
         errors = (_sigmoid(odds) - labels) / len(labels)
         per_text = np.column_stack([errors, errors / size, summed * (errors / size)[:, None]])

@@ -21,7 +21,7 @@ TOXIC_FROM = 0.7
 
 _N_BUCKETS = 1 << 22
 # Stems let what is learned of a word carry over to its other forms.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6)
 
 
 def fit_toxicity(
