@@ -8,10 +8,12 @@ tokens, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, decontamination, near_dedup, secrets, toxicity
+from tickloom.llm import bpe, cli, decontamination, near_dedup, secrets, toxicity
 from tickloom.llm.batches import spare_name, text_bytes
 from tickloom.llm.jobs import read_documents, read_table, read_vocabulary
 from tickloom.storage.scratch import materialize
@@ -66,3 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    cli.add_job(parser, run)
+    cli.run_job(parser.parse_args())
