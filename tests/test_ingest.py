@@ -47,6 +47,14 @@ def test_keys_are_measured_in_code_points_after_upper_casing(spark, tmp_path):
     assert rows.values(spark.read.parquet(f"{tmp_path}/long_partition_key"), "seq") == [(1,)]
 
 
+def test_a_short_frame_whose_key_triples_in_upper_case_goes_to_quarantine(spark, tmp_path):
+    message = json.loads(quote_message(s="\u0390" * 86))
+    raw = json.dumps(message, ensure_ascii=False, separators=",:")
+    assert len(raw) < 256
+    assert build_envelopes(rows.frames_of(spark, raw), tmp_path, EnvelopeSettings()).isEmpty()
+    assert rows.values(spark.read.parquet(f"{tmp_path}/long_partition_key"), "seq") == [(0,)]
+
+
 @pytest.mark.parametrize("settings", [{"source": ""}, {"schema_version": "1.0"}])
 def test_bad_envelope_settings_are_refused(settings):
     with pytest.raises(ValueError):

@@ -17,6 +17,8 @@ from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS, Table
 from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import run_together, write_table
 
+_REJECTED = "rejected"
+
 
 def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Write the two tick tables and ``rejects`` into ``output_dir``; a rerun replaces them.
@@ -26,7 +28,7 @@ def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame
     counted from the tables as written.
     """
     frames = on_all_cores(FRAMES.read_path(spark, input_path), "seq")
-    validated = materialize(validation.without_accepted_text(validation.validate_frames(frames)))
+    validated = _staged_by_outcome(validation.validate_frames(frames))
 
     def write_hourly(events: DataFrame, table: Table, time: str) -> DataFrame:
         filed = events.withColumn("hour_key", times.hour_key(time))
@@ -34,26 +36,33 @@ def backfill(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame
 
     trades = validation.accepted_trades(_first_frames(validated, TRADE), *ORIGIN_COLUMNS)
     quotes = validation.accepted_quotes(_first_frames(validated, QUOTE), *ORIGIN_COLUMNS)
+    rejects = validation.rejected_frames(validated.where(F.col("outcome") == _REJECTED))
     written = run_together(
         spark,
         lambda: write_hourly(trades, TRADE_TICKS, "trade_time"),
         lambda: write_hourly(quotes, QUOTE_TICKS, "arrived_at"),
-        lambda: write_table(validation.rejected_frames(validated), output_dir, "rejects"),
+        lambda: write_table(rejects, output_dir, "rejects"),
     )
     return _control_totals(validated, *written)
 
 
+def _staged_by_outcome(validated: DataFrame) -> DataFrame:
+    """Frames are validated once, and each output then reads only its own folder of the stage."""
+    outcome = F.when(validation.is_accepted(), F.col("stream_type")).otherwise(_REJECTED)
+    slim = validation.without_accepted_text(validated).drop("route")
+    return materialize(slim.withColumn("outcome", outcome), "outcome")
+
+
 def _first_frames(validated: DataFrame, contract: Contract) -> DataFrame:
-    return top_rows(validated.where(validation.is_accepted_as(contract)), contract.key, ["seq"])
+    accepted = validated.where(F.col("outcome") == contract.stream_type)
+    return top_rows(accepted, contract.key, ["seq"])
 
 
 def _control_totals(
     validated: DataFrame, trades: DataFrame, quotes: DataFrame, rejects: DataFrame
 ) -> DataFrame:
     tallies = [
-        validated.select(
-            "arrived_at", F.lit(1).alias("frame"), validation.is_accepted().alias("accepted")
-        ),
+        validated.selectExpr("arrived_at", "1 AS frame", f"outcome != '{_REJECTED}' AS accepted"),
         rejects.selectExpr("arrived_at", "1 AS reject"),
         trades.selectExpr("arrived_at", "1 AS trade", "notional"),
         quotes.selectExpr("arrived_at", "1 AS quote"),

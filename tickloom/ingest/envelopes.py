@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import identity, times
 from tickloom.ingest import validation
-from tickloom.storage.scratch import materialize
 from tickloom.storage.tables import write_table
 
 ENVELOPE_SCHEMA = """event_type string, event_id string, schema_version string, source string,
@@ -71,7 +70,17 @@ def envelopes_of(frames: DataFrame, settings: EnvelopeSettings) -> DataFrame:
 
 
 def build_envelopes(frames: DataFrame, rejected_dir: str, settings: EnvelopeSettings) -> DataFrame:
-    """Envelopes with their ``ingest_lag_ms``. Events whose key is too long go to quarantine."""
-    events = materialize(wrap_events(validation.validate_frames(frames), settings))
-    write_table(events.where(~key_fits()), rejected_dir, LONG_PARTITION_KEY)
-    return events.where(key_fits()).withColumn("ingest_lag_ms", ingest_lag() / times.MILLISECOND)
+    """Envelopes with their ``ingest_lag_ms``. Events whose key is too long go to quarantine.
+
+    Only frames long enough to hold such a key are validated for that, so nothing has to be staged.
+    """
+    long_frames = frames.where(_max_upper_length("raw") > MAX_KEY_LENGTH)
+    suspects = wrap_events(validation.validate_frames(long_frames), settings)
+    write_table(suspects.where(~key_fits()), rejected_dir, LONG_PARTITION_KEY)
+    lag_ms = ingest_lag() / times.MILLISECOND
+    return envelopes_of(frames, settings).withColumn("ingest_lag_ms", lag_ms)
+
+
+def _max_upper_length(text: str) -> Column:
+    """Upper-casing lengthens only characters of several bytes, and to three characters at most."""
+    return 2 * F.octet_length(text).cast("bigint") - F.length(text)
