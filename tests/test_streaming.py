@@ -17,7 +17,7 @@ from tests.rows import at, frame, quote_message, trade, trade_message
 from tickloom.plans import streams, streams_sql
 from tickloom.plans.shared_sql import ENVELOPES
 from tickloom.sources.streams import replay_in_order
-from tickloom.sources.tables import FRAMES, TRADE_TICKS
+from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS
 from tickloom.storage import folders
 from tickloom.streaming.event_files import HourlyEventFiles
 from tickloom.streaming.gap_tracker import GapTracker
@@ -266,6 +266,22 @@ def test_a_batch_reads_nothing_from_long_before_its_own_rows(spark, tmp_path, jo
     assert list(tmp_path.glob("job/**/*=*/batch_id=1/*.parquet"))
 
 
+def test_a_late_quote_restates_its_trade_without_reading_other_hours(spark, tmp_path):
+    seconds = [3_600 * hour + 60 for hour in range(12)]
+    trades = [trade(seq, seq, second) for seq, second in enumerate(seconds)]
+    feed = Feed(spark, tmp_path, TradeQuoteJoin).land(trades)
+    feed.land([rows.quote(100, 1, seconds[0])], table=QUOTE_TICKS).run()
+    # All but the newest hour are corrupted on purpose, so that reading any would fail the batch.
+    for table in ("archive", "joined/changes"):
+        old = sorted(tmp_path.glob(f"job/{table}/hour*/batch_id=0/*.parquet"))[:-1]
+        assert len(old) == 11
+        for file in old:
+            file.write_bytes(b"unreadable")
+    feed.land([rows.quote(101, 2, seconds[-1] - 0.5)], table=QUOTE_TICKS)
+    feed.job.start(*feed.streams()).awaitTermination()
+    assert rows.values(feed.job.joined.changes.read([1]), "seq", "update_id") == [(11, 2)]
+
+
 def test_an_alert_is_withdrawn_when_good_frames_dilute_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, RejectAlerts)
     raised = feed.land([frame(1, "[]"), frame(2, ""), frame(3, "{}")]).run()
