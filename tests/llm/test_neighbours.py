@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tickloom.llm.centroids import CentroidGraph, nearest
-from tickloom.llm.neighbours import nearest_neighbours
+from tickloom.llm.neighbours import nearest_neighbours, search, tune_ratio
 from tickloom.llm.vector_index import IndexShape, build_index
 from tickloom.llm.vectors import usable_vectors
 
@@ -30,6 +30,17 @@ def clustered(count=3_000):
     return vectors.astype(np.float32).astype(float)
 
 
+def with_strays(count=8_000, n_copies=0):
+    """Clusters on the unit sphere, and a few queries between them, with ``n_copies`` repeats."""
+    random = np.random.default_rng(3)
+    centres = random.standard_normal((40, 64))[random.integers(0, 40, count)]
+    vectors = centres + 0.6 * random.standard_normal((count, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    strays = 0.01 * random.standard_normal((8, 64))
+    vectors[::20][: 8 + n_copies] = np.resize(strays, (8 + n_copies, 64))
+    return vectors.astype(np.float32).astype(float)
+
+
 def recall_of(found, vectors, k):
     """Checks scores, order and ranks, and returns the share of the true neighbours found."""
     by_query = defaultdict(list)
@@ -54,6 +65,34 @@ def test_recall_with_uneven_lengths_and_a_hot_vector(spark):
     assert recall_of(found.collect(), clustered(), 10) >= 0.9
 
 
+@pytest.mark.parametrize("n_copies", [0, 160])
+def test_queries_between_the_clusters_find_all_their_neighbours(spark, n_copies):
+    vectors = with_strays(n_copies=n_copies)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 20)
+    assert recall_of(found.collect(), vectors, 20) == 1
+
+
+def test_ties_across_lists_and_shards_go_to_the_lesser_id(spark):
+    vectors = (np.random.default_rng(4).random((3_000, 48)).argsort(1) < 3).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, shape=SMALL_SHARDS)
+    assert recall_of(found.collect(), vectors, 10) == 1
+
+
+def test_on_clusters_the_graph_walk_finds_most_and_leaves_few_lists_to_check(spark):
+    vectors = with_strays()
+    rows = usable_vectors(embeddings(spark, enumerate(vectors.tolist())), "vec_id", "embedding")
+    queries = rows.where("id % 20 = 0").selectExpr("binary(string(id)) AS key", "vector")
+    index, scores = build_index(rows), vectors[::20] @ vectors.T
+    floors = np.sort(scores)[:, -10] - 1e-12
+    found = search(index, queries, 10, tune_ratio(index, queries, 10, 0.96)[0]).collect()
+    assert sum(row.score >= floors[int(row.key) // 20] for row in found) >= 0.9 * 10 * len(floors)
+
+    lists = np.flatnonzero(index.homes.sizes)[:, None]
+    assert np.mean([index.homes.may_reach(vectors[::20], floors, one) for one in lists]) < 0.3
+
+
 def test_every_row_is_indexed_in_even_shards_and_border_rows_more_than_once(spark):
     rows = embeddings(spark, enumerate(clustered().tolist()))
     index = build_index(usable_vectors(rows, "vec_id", "embedding"), SMALL_SHARDS)

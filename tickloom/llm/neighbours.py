@@ -1,15 +1,18 @@
-"""Approximate nearest neighbours by inner product, over an index of balanced posting lists.
+"""Nearest neighbours by inner product, over an index of balanced posting lists.
 
 A query walks the centroid graph and keeps the lists whose centroid is within some ratio of the
 distance to its nearest few: hardly more where the data are clustered, many where they are not. That
 ratio is tuned for each search, by measuring recall against brute force over all rows for a sample
 of the queries.
+
+That recall is only an average: a query unlike the others may miss all its neighbours. So an exact
+check follows, which scans every list that could hold something as near as a query's last match.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,12 +22,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import ragged
 from tickloom.llm.centroids import reference_distance
-from tickloom.llm.vector_index import IndexShape, Router, VectorIndex, build_index
+from tickloom.llm.vector_index import Homes, IndexShape, Router, VectorIndex, build_index
 from tickloom.llm.vectors import BestMatches, as_matrix, usable_vectors
 from tickloom.operators.joins import join_salted
 from tickloom.storage.scratch import materialize
 
 _QUERIES_AT_ONCE = 1024
+_POSTINGS_AT_ONCE = 256
 
 _log = logging.getLogger(__name__)
 
@@ -38,7 +42,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` rows found nearest to each query, or all.
+    """``(query_id, rank, vec_id, score)``: the ``k`` rows nearest to each query, or all.
 
     The score is the exact inner product in double precision, and ties go to the lesser id. A query
     never finds the row with its own id. See ``usable_vectors`` for the rows that take no part; a
@@ -46,6 +50,9 @@ def nearest_neighbours(
 
     Equal queries are searched once. Of equal rows only the ``k + 1`` least ids can be in any
     answer, so they stand for the rest, and a much-copied vector makes no task large.
+
+    ``target_recall`` is the share of the neighbours that the graph walk should find before the
+    exact check adds the rest. It affects the cost, never the result.
     """
     among_copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     usable = usable_vectors(rows, id_column, vector).withColumn("copy", among_copies)
@@ -61,7 +68,8 @@ def nearest_neighbours(
     _log.info("tuned the search", extra={"distance_ratio": ratio, "sample_recall": recall})
 
     best = F.expr("sort_array(collect_list(struct(rank, id, score))) AS best")
-    lists = materialize(search(index, distinct, k + 1, ratio).groupBy("key").agg(best))
+    found = materialize(search(index, distinct, k + 1, ratio))
+    lists = materialize(add_missed(index, distinct, found, k + 1).groupBy("key").agg(best))
     others = f"slice(filter(best, match -> match.id != id), 1, {k})"
     answered = join_salted(asked.select("id", "key"), lists, ["key"])
     return answered.selectExpr("id", f"posexplode({others}) AS (place, match)").selectExpr(
@@ -99,15 +107,55 @@ def tune_ratio(
 def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
     """``(key, rank, id, score)`` for queries with a unique binary ``key`` and a ``vector``.
 
-    A query is sent once to each shard that holds any of its lists. A task keeps one shard in memory
-    while that shard's queries stream past, and returns only the best ``k`` for each.
+    A query is sent once to each shard that holds any of its lists.
     """
-    router, width = queries.sparkSession.sparkContext.broadcast(index.router), index.router.width
+    router = queries.sparkSession.sparkContext.broadcast(index.router)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                yield _visits(router.value, batch.slice(start, _QUERIES_AT_ONCE), ratio, k)
+        for batch in _in_small_batches(batches):
+            yield _visits(router.value, batch, ratio, k)
+
+    schema = f"key binary, vector {dict(queries.dtypes)['vector']}, shard bigint, lists array<int>"
+    visits = queries.select("key", "vector").mapInArrow(route, schema)
+    return _best_per_key(_scan_shards(index, visits, _Shard.answer, k), k).distinct()
+
+
+def add_missed(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Turn what ``search`` has ``found``, which should be stored, into the true best ``k``.
+
+    A query's ``k``-th score so far is a floor, and it goes only to shards with a list that may
+    reach it. That rules out most lists of clustered vectors, and hardly any of unstructured ones.
+    """
+    index = index.without_replicas()
+    layout = (index.homes, index.router.lists_by_shard())
+    shared, width = queries.sparkSession.sparkContext.broadcast(layout), index.router.width
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes, lists_by_shard = shared.value
+        for batch in _in_small_batches(batches):
+            matrix, floors = as_matrix(batch["vector"], width), batch["floor"].to_numpy()
+            for shard, lists in enumerate(lists_by_shard):
+                if len(going := batch.filter(homes.may_reach(matrix, floors, lists))):
+                    yield going.append_column("shard", np.full(len(going), shard))
+
+    def check(shard: _Shard, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        return shard.check(visits, k, homes=shared.value[0])
+
+    last = queries.join(found.where(F.col("rank") == k).select("key", "score"), "key", "left")
+    floored = last.selectExpr("key", "vector", "coalesce(score, double('-inf')) AS floor")
+    schema = f"key binary, vector {dict(queries.dtypes)['vector']}, floor double, shard bigint"
+    matches = _scan_shards(index, floored.mapInArrow(route, schema), check, k)
+    return _best_per_key(found.drop("rank").unionByName(matches), k).distinct()
+
+
+def _scan_shards(
+    index: VectorIndex,
+    visits: DataFrame,
+    answer: Callable[[_Shard, pa.RecordBatch, int], pa.RecordBatch],
+    k: int,
+) -> DataFrame:
+    """A task holds one shard while its visits stream past, and returns the best ``k`` for each."""
+    width = index.router.width
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
@@ -115,14 +163,17 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
             if not is_query:
                 loaded = _Shard(shard, pa.Table.from_batches(rows for _, rows in runs), width)
             elif loaded and loaded.number == shard:
-                yield from (loaded.answer(rows, k) for _, rows in runs)
+                yield from (answer(loaded, rows, k) for _, rows in runs)
 
-    schema = f"key binary, vector {dict(queries.dtypes)['vector']}, shard bigint, lists array<int>"
-    visits = queries.select("key", "vector").mapInArrow(route, schema)
     together = index.postings().unionByName(visits, allowMissingColumns=True)
     by_shard = together.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_last("list"))
-    matches = by_shard.mapInArrow(scan, "key binary, id bigint, score double")
-    return _best_per_key(matches, k).distinct()
+    return by_shard.mapInArrow(scan, "key binary, id bigint, score double")
+
+
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _QUERIES_AT_ONCE):
+            yield batch.slice(start, _QUERIES_AT_ONCE)
 
 
 def _best_per_key(matches: DataFrame, k: int) -> DataFrame:
@@ -186,5 +237,19 @@ class _Shard:
             start, end = self.lists.searchsorted([number, number + 1])
             if start < end:
                 best.compare(askers, slice(start, end))
+        return self._matches(visits, best)
+
+    def check(self, visits: pa.RecordBatch, k: int, homes: Homes) -> pa.RecordBatch:
+        """Compare each run of postings with the queries whose ``floor`` its lists may reach."""
+        queries = as_matrix(visits["vector"], self.matrix.shape[1])
+        floors = visits["floor"].to_numpy()
+        best = BestMatches(queries, self.matrix, self.ids, k, floors)
+        for start in range(0, len(self.ids), _POSTINGS_AT_ONCE):
+            run = slice(start, start + _POSTINGS_AT_ONCE)
+            is_open = homes.may_reach(queries, floors, np.unique(self.lists[run]))
+            best.compare(np.flatnonzero(is_open), run)
+        return self._matches(visits, best)
+
+    def _matches(self, visits: pa.RecordBatch, best: BestMatches) -> pa.RecordBatch:
         keys = visits["key"].take(best.settle().query)
         return pa.record_batch({"key": keys, "id": self.ids[best.candidate], "score": best.score})

@@ -1,14 +1,14 @@
 """An inverted index of balanced posting lists for inner-product search (after Chen et al., 2021).
 
-Every vector is posted to its nearest centroid, and one near a border also to the next ones. Only
-the centroids and their graph are held in memory. An extra coordinate gives all vectors one length,
-which makes the largest inner product the least distance (Bachrach et al., 2014).
+Every vector is posted to its nearest centroid, its home, and one near a border also to the next
+ones. Only the centroids and their graph are held in memory. An extra coordinate gives all vectors
+one length, which makes the largest inner product the least distance (Bachrach et al., 2014).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from tickloom.storage.scratch import materialize
 
 _MIN_PROBES = 8
 _MIN_SAMPLES_PER_LIST = 8
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,48 @@ class Router:
         first = start // self.shard_size
         return first, np.where(end > start, (end - 1) // self.shard_size - first + 1, 0)
 
+    def lists_by_shard(self) -> list[np.ndarray]:
+        """The lists that have members in each shard."""
+        lists = np.arange(len(self.list_bounds) - 1)
+        first, n_spanned = self.shards(lists)
+        starts = ragged.run_starts(ragged.ranges(first, n_spanned))
+        return np.split(np.repeat(lists, n_spanned), starts[1:])
+
+
+@dataclass(frozen=True)
+class Homes:
+    """Per list: how many vectors are at home there, a ball around them, and their top length."""
+
+    sizes: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    lengths: np.ndarray
+
+    def may_reach(self, queries: np.ndarray, floors: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Per query, false only if no vector at home in ``lists`` can score up to its floor."""
+        norms = np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+        radii, lengths = self.radii[lists], self.lengths[lists]
+        ceilings = np.minimum(queries @ self.centres[lists].T + norms * radii, norms * lengths)
+        return (ceilings + norms * _ROUNDING_MARGIN * (radii + lengths)).max(1) >= floors
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` is a stored table of ``(id, vector, lists)`` with every indexed row."""
+    """``entries`` is a stored table of ``(id, vector, lists)`` with every indexed row.
+
+    The first of a row's lists is its home.
+    """
 
     router: Router
     entries: DataFrame
+    homes: Homes
+
+    def without_replicas(self) -> VectorIndex:
+        """The same lists with every row only at home, and so in fewer shards."""
+        bounds = ragged.bounds_of(self.homes.sizes)
+        router = replace(self.router, list_bounds=bounds, max_replicas=1)
+        entries = self.entries.withColumn("lists", F.slice("lists", 1, 1))
+        return VectorIndex(router, entries, self.homes)
 
     def postings(self) -> DataFrame:
         """``(shard, list, id, vector)``, with a long list's members dealt evenly to its shards."""
@@ -110,17 +146,37 @@ def build_index(vectors: DataFrame, shape: IndexShape = IndexShape()) -> VectorI
     share_library(vectors.sparkSession)
     centroids = vectors.sparkSession.sparkContext.broadcast(graph.centroids)
 
+    def centres(centroids: np.ndarray) -> np.ndarray:
+        return centroids[:, :width].astype(float) * longest
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists, distances = nearest(points(batch["vector"]), centroids.value, shape.max_replicas)
-            is_near = distances <= shape.replica_ratio * distances.min(1, keepdims=True)
+            order = np.argsort(distances, axis=1, kind="stable")
+            lists, distances = (np.take_along_axis(part, order, 1) for part in (lists, distances))
+            is_near = distances <= shape.replica_ratio * distances[:, :1]
             chosen, bounds = lists[is_near].astype(np.int32), ragged.bounds_of(is_near.sum(1))
-            yield batch.append_column("lists", ragged.as_lists(chosen, bounds))
-
-    schema = f"id bigint, vector {dict(vectors.dtypes)['vector']}, lists array<int>"
+            matrix, home = as_matrix(batch["vector"], width), centres(centroids.value[lists[:, 0]])
+            yield (
+                batch.append_column("lists", ragged.as_lists(chosen, bounds))
+                .append_column("radius", np.linalg.norm(matrix - home, axis=1))
+                .append_column("length", np.linalg.norm(matrix, axis=1))
+            )
+
+    vector_type = dict(vectors.dtypes)["vector"]
+    schema = f"id bigint, vector {vector_type}, lists array<int>, radius double, length double"
     entries = materialize(vectors.select("id", "vector").mapInArrow(assign, schema))
-    filled = entries.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
-    sizes = np.bincount(filled["list"].to_numpy(), filled["count"].to_numpy(), n_lists)
+    sizes, n_at_home, radii, lengths = _list_totals(entries, n_lists)
     shard_size = max(shape.shard_bytes // (8 * max(width, 16)), 1)
     router = Router(graph, width, ragged.bounds_of(sizes), shard_size, shape.max_replicas)
-    return VectorIndex(router, entries)
+    homes = Homes(n_at_home, centres(graph.centroids), radii, lengths)
+    return VectorIndex(router, entries.select("id", "vector", "lists"), homes)
+
+
+def _list_totals(entries: DataFrame, n_lists: int) -> list[np.ndarray]:
+    """Per list its size, and the number, greatest radius and greatest length of those at home."""
+    posted = entries.selectExpr("posexplode(lists) AS (place, list)", "radius", "length")
+    greatest = (F.expr(f"max(if(place = 0, {name}, 0))") for name in ("radius", "length"))
+    totals = posted.groupBy("list").agg(F.count("*"), F.expr("count_if(place = 0)"), *greatest)
+    numbers, *columns = (column.to_numpy() for column in totals.toArrow().columns)
+    return [np.bincount(numbers, column, n_lists) for column in columns]

@@ -35,13 +35,23 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 class BestMatches:
-    """Each query's ``k`` best candidates so far: the largest products, ties to the lesser id."""
+    """Each query's ``k`` best candidates so far: the largest products, ties to the lesser id.
 
-    def __init__(self, queries: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int):
+    Candidates that score clearly below their query's ``floor`` are passed over.
+    """
+
+    def __init__(
+        self,
+        queries: np.ndarray,
+        candidates: np.ndarray,
+        ids: np.ndarray,
+        k: int,
+        floor: np.ndarray | float = -np.inf,
+    ):
         self.queries, self.candidates, self.ids, self.k = queries, candidates, ids, k
         self.query = self.candidate = np.empty(0, dtype=np.int64)
         self.score = np.empty(0)
-        self._floor = np.full(len(queries), -np.inf)
+        self._floor = np.full(len(queries), floor)
         # A matrix product rounds differently from place to place, so near ties are scored again.
         self._slack = 1e-12 * np.abs(queries).sum(1) * np.abs(candidates).max(initial=0)
         self._pending: list[np.ndarray] = []
@@ -53,6 +63,8 @@ class BestMatches:
         step = max(_CELLS_PER_BLOCK // len(block), 1)
         for rows in np.split(queries, range(step, len(queries), step)):
             products = self.queries[rows] @ block.T
+            has_match = products.max(1) >= self._floor[rows] - self._slack[rows]
+            rows, products = rows[has_match], products[has_match]
             if len(block) >= self.k:
                 kth = np.partition(products, -self.k, axis=1)[:, -self.k]
                 self._floor[rows] = np.maximum(self._floor[rows], kth)
