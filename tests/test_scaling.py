@@ -14,6 +14,7 @@ from tickloom.ingest import validation
 from tickloom.ingest.envelopes import EnvelopeSettings, envelopes_of
 from tickloom.market import liquidity
 from tickloom.operators import joins
+from tickloom.operators.dedup import top_rows
 from tickloom.operators.ordered import Ordering, total
 from tickloom.operators.sliding import aggregate_nearby
 from tickloom.plans import markets, markets_sql
@@ -113,6 +114,23 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(skewed):
     assert rows.values(thinned.where("key >= 0")) == rows.values(skewed.where("key >= 0"))
 
 
+def test_a_large_load_is_shuffled_once_and_not_staged(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    stored = spark.range(60_000).selectExpr("id div 2 AS key")
+    unseen = joins.without_stored(top_rows(skewed, ["key"], ["id"]), stored, ["key"])
+    plan = plan_of(unseen)
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 0)
+    assert sorted(row.id for row in unseen.collect()) == [1, *range(30_000, 40_000, 10)]
+
+
+@pytest.mark.parametrize("n_expected", [0, 1_000])
+def test_a_misjudged_load_gives_the_same_unseen_rows(spark, n_expected):
+    load = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "seq int, key string")
+    stored = spark.createDataFrame([("a",), ("a",), ("B",), (None,)], "key string")
+    unseen = joins.without_stored(load, stored, ["key"], like=spark.range(n_expected))
+    assert unseen.orderBy("seq").collect() == [("b", 2), (None, 3)]
+
+
 def test_results_survive_tasks_that_fail_and_run_again(spark, awkward_dir):
     def fail_at_first(batches):
         yield from batches

@@ -12,7 +12,7 @@ from tickloom.functions.identity import DEFAULT_SCHEMA_VERSION
 from tickloom.ingest import validation
 from tickloom.ingest.envelopes import EnvelopeSettings, envelopes_of
 from tickloom.plans import inputs
-from tickloom.sources.tables import LANDED_EVENTS, QUOTE_TICKS, TRADE_TICKS
+from tickloom.sources.tables import FRAMES, LANDED_EVENTS, QUOTE_TICKS, TRADE_TICKS
 from tickloom.storage.scratch import new_folder
 from tickloom.store import audit, curated, hourly_files, key_layout, migration, rebuild, reconcile
 from tickloom.store.bar_table import HourlyBarLoader
@@ -46,7 +46,8 @@ def replay_safe_append(
     store = EventStore(spark, output_dir or new_folder(spark, "event-store"))
     if not store.exists():
         store.publish(LANDED_EVENTS.read(spark, data_dir))
-    appended = store.append_new(envelopes_of(inputs.frames(spark, data_dir), settings))
+    envelopes = envelopes_of(inputs.frames(spark, data_dir), settings)
+    appended = store.append_new(envelopes, like=FRAMES.read(spark, data_dir))
     return appended.select(
         "event_id", "seq", "event_type", "partition_key", "occurred_at", "ingested_at"
     )

@@ -76,7 +76,7 @@ class HourlyBarLoader:
         pending = ticks.where(F.col("hour").isin(hours)).withColumn("load", load)
         earliest = top_rows(pending, TRADE.key, ["arrived_at", "seq"])
         trades = earliest.select(*TRADE.key, *bars.BAR_INPUTS, "load")
-        fresh = without_stored(trades, self._counted.read_all(), TRADE.key)
+        fresh = without_stored(trades, self._counted.read_all(), TRADE.key, like=pending)
         self._counted.write(self._counted.next_id(), fresh)
 
     def _apply_recorded(self) -> None:

@@ -74,8 +74,8 @@ def merge_trades(
     spark, load_id = frames.sparkSession, uuid.uuid4().hex
     checked = validation.without_accepted_text(validation.validate_frames(frames))
     validated = materialize(checked.where(~validation.is_accepted_as(QUOTE)))
-    incoming = _first_trades(validation.accepted_trades(validated, "seq"))
-    unseen = without_stored(incoming, read_trades(spark, output_dir), TRADE.key)
+    offered, stored = validation.accepted_trades(validated, "seq"), read_trades(spark, output_dir)
+    unseen = without_stored(_first_trades(offered), stored, TRADE.key, like=offered)
     derive = partial(_curated_trades, event_id=_event_id(TRADE, schema_version), load_id=load_id)
     writer = table_writer(unseen, ["hour_key"], TRADE.key, derive)
     rejects = validation.rejected_frames(validated)

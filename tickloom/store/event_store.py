@@ -34,14 +34,16 @@ class EventStore:
         """Make ``events`` the whole content. The old is served until the new is complete."""
         self._journal.snapshots.write(self._journal.next_id(), _filed(events), ["hour_key"])
 
-    def append_new(self, envelopes: DataFrame) -> DataFrame:
+    def append_new(self, envelopes: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Append the first envelope, by ``seq``, of each id that is not stored; return those.
 
         A replayed quote gets a new arrival time, so its id is looked up in every hour. Only the id
-        column of the store is read.
+        column of the store is read. The envelopes are counted first, unless a table ``like`` them
+        in size, such as their frames, is given.
         """
         candidates = top_rows(envelopes, ["event_id"], ["seq"])
-        unseen = without_stored(candidates, self.read(), ["event_id"])
+        counted = envelopes if like is None else like
+        unseen = without_stored(candidates, self.read(), ["event_id"], like=counted)
         batch_id = self._journal.next_id()
         self._journal.changes.write(batch_id, _filed(unseen), ["hour_key"])
         return self._journal.changes.read([batch_id]).select(*envelopes.columns)
