@@ -7,8 +7,10 @@ import os
 import re
 from contextlib import contextmanager
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from tests import rows
@@ -160,6 +162,19 @@ def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_a_state_partition_reserves_no_disk_beyond_what_it_holds(spark, tmp_path):
+    local, pattern = Path(SparkFiles.getRootDirectory()).parent, "StateStoreId*/*/MANIFEST-*"
+    of_other_streams = set(local.glob(pattern))
+    feed = Feed(spark, tmp_path, EventLanding).land([frame(1, trade_message())])
+    query = feed.job.start(*feed.streams(), interval="1 second")
+    try:
+        query.processAllAvailable()
+        manifests = set(local.glob(pattern)) - of_other_streams
+        assert max(512 * file.stat().st_blocks for file in manifests) < 1024 * 1024
+    finally:
+        query.stop()
+
+
 def test_used_output_is_not_paired_with_a_new_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, None)])
     feed.run()

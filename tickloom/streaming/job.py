stream_event_dedup: stop reserving disk per state partition

Symptom: A stateful stream took hundreds of MB of executor disk however few events it had seen.
Evidence: RocksDB reserved 4 MB for a 116-byte manifest in every state partition, and a cluster has at least 200. On 13,041 frames the job held 0.37 GB after only 85 of its 200 state tasks.
Fix: State stores no longer preallocate their files, unless the session asks for it. Partitions, state and results stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 867 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 5.99 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3585 -> 3458 s, shuffle 15.50 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 48.71 -> 28.79 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 907 -> 848 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 5.99 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,6 +24,8 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Or every state partition reserves 4 MB of disk for a manifest, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
