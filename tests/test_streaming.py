@@ -51,6 +51,13 @@ class Feed:
     def run(self):
         return self.job.drain(*self.streams())
 
+    def count_spark_jobs(self) -> int:
+        """Run, and tell how many jobs the stream gave to Spark."""
+        query, context = self.job.start(*self.streams()), self.job.spark.sparkContext
+        query.awaitTermination()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(query.runId))
+
 
 def uneven_batches(data_dir: str, table) -> list[list[dict]]:
     ordered = sorted(rows.read_table(data_dir, table), key=lambda row: row["seq"])
@@ -122,6 +129,19 @@ def test_events_land_once_through_a_crash_and_input_that_is_fed_twice(spark, awk
     assert [seq for (seq,) in rows.values(feed.job.rejects.read_all(), "seq")] == sorted(others)
 
 
+def test_landing_a_batch_takes_one_pass_per_output(spark, tmp_path):
+    feed = Feed(spark, tmp_path, EventLanding).land([frame(1, trade_message()), frame(2, None)])
+    assert feed.count_spark_jobs() == 2
+
+
+def test_landing_remembers_batches_without_events_and_takes_empty_ones(spark, tmp_path):
+    bad = [frame(1, None), frame(1, None), frame(None, "", run=None)]
+    good = [frame(2, trade_message(), run=None)] * 2
+    feed = Feed(spark, tmp_path, EventLanding).land(bad, [], good, [*good, *bad])
+    assert rows.values(feed.run(), "seq", "partition_key") == [(2, "ABC")]
+    assert rows.values(feed.job.rejects.read_all(), "seq", "raw") == [(None, ""), (1, None)]
+
+
 def test_a_restart_completes_a_half_written_batch_and_rereads_nothing_else(spark, tmp_path):
     second = [frame(2, trade_message(a=2)), frame(3, quote_message()), frame(4, None)]
     feed = Feed(spark, tmp_path, IngestService).land([frame(1, trade_message())], second)

stream_event_dedup: let the event write fill the batch cache

Symptom: Every batch was gone through three times to write two outputs.
Evidence: A count ran only to fill the cache, at the cost of an exchange, two stages and 201 tasks. On 1.3 million frames the event write then fetched the 444 MB from the cache again. The frames themselves were read once.
Fix: The event write now computes and caches the batch, and the reject write reads the cache. The new fan_out does this for any set of outputs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 867 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 5.99 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3585 -> 3458 s, shuffle 15.50 -> 15.50 GB, spill 0.00 -> 0.00 GB, read 48.71 -> 28.79 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 907 -> 848 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 5.99 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -72,11 +72,15 @@ def claim_table(spark: SparkSession, folder: str, name: str) -> str:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows while several outputs are written from them. Lost blocks are recomputed."""
+def cached(rows: DataFrame, fill: Callable[[], Any] | None = None) -> Iterator[DataFrame]:
+    """Hold rows while several outputs are written from them. Lost blocks are recomputed.
+
+    The rows are computed first, or actions that run together would each compute them. That takes a
+    count, unless ``fill`` is an action that has to read them all anyway.
+    """
     rows.persist()
     try:
-        rows.count()
+        (fill or rows.count)()
         yield rows
     finally:
         rows.unpersist()
@@ -87,3 +91,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def fan_out(rows: DataFrame, first: Callable[[], Any], *others: Callable[[], Any]) -> None:
+    """Run two or more actions over rows that only the first computes. It must read them all."""
+    with cached(rows, fill=first):
+        run_together(rows.sparkSession, *others)

@@ -13,7 +13,7 @@ from tickloom.quality.sequences import WATERMARK_DELAY_MS
 from tickloom.sources.tables import FRAMES, TRADE_TICKS
 from tickloom.storage.batches import BatchLog
 from tickloom.storage.folders import child
-from tickloom.storage.tables import cached, run_together
+from tickloom.storage.tables import cached, fan_out, run_together
 from tickloom.streaming.dedup import thin_copies
 from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.progress import with_verdict_counts
@@ -58,12 +58,11 @@ class EventLanding(BatchwiseJob):
         def unpacked(name: str) -> DataFrame:
             return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
-        with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self.events.write(batch_id, unpacked("event")),
-                lambda: self.rejects.write(batch_id, unpacked("reject")),
-            )
+        fan_out(
+            batch,
+            lambda: self.events.write(batch_id, unpacked("event")),
+            lambda: self.rejects.write(batch_id, unpacked("reject")),
+        )
 
     def read(self) -> DataFrame:
         return self.events.read_all()
