@@ -157,6 +157,31 @@ def test_a_restart_completes_a_half_written_batch_and_rereads_nothing_else(spark
     assert (counters["correlation_id"], counters["received"]) == (feed.job.correlation_id, 4)
 
 
+def test_the_service_makes_no_pass_just_to_hold_a_batch(spark, tmp_path):
+    batch = [frame(1, trade_message()), frame(2, quote_message()), frame(3, None)]
+    # One job validates. Each step then takes one to shuffle and one to finish.
+    assert Feed(spark, tmp_path, IngestService).land(batch).count_spark_jobs() <= 1 + 2 * 5
+
+
+@pytest.mark.parametrize("n_written", [1, 2, 3])
+def test_a_restart_spends_nothing_on_tables_that_have_the_batch(spark, tmp_path, n_written):
+    batch = [frame(1, trade_message())] * 2 + [frame(2, quote_message(), run=None)]
+    batch.append(frame(None, None) | {"arrived_at": None})
+    unbroken, restarted = (Feed(spark, tmp_path, IngestService) for _ in range(2))
+    restarted.job = IngestService(spark, tmp_path / "restarted")
+    n_jobs = unbroken.land(batch).count_spark_jobs()
+    InterruptedService(restarted.job, batch_id=0, after_steps=n_written).drain(*restarted.streams())
+
+    assert restarted.count_spark_jobs() == n_jobs - 2 * n_written
+    assert rows.values(restarted.job.read()) == rows.values(unbroken.job.read())
+    assert rows.values(restarted.job.stored_records()) == [
+        (None, "a", "rejects", None),
+        (1, "a", "trades", "ABC:1"),
+        (1, "a", "trades", "ABC:1"),
+        (2, None, "quotes", "ABC:1"),
+    ]
+
+
 def test_hourly_files_grow_across_restarts_without_repeating_a_line(spark, tmp_path):
     feed = Feed(spark, tmp_path, HourlyEventFiles)
     feed.land([frame(1, trade_message(), 0.000001), frame(2, "")]).run()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from tickloom.logs.lines import HEARTBEAT, VALIDATION_FAILED
 from tickloom.sources.tables import FRAMES, QUOTE_TICKS, TRADE_TICKS
 from tickloom.storage.batches import BatchLog, FiledLog, by_hour
 from tickloom.storage.folders import child
-from tickloom.storage.tables import cached, run_together
+from tickloom.storage.tables import fan_out
 from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.progress import with_verdict_counts
 
@@ -71,18 +72,25 @@ class IngestService(BatchwiseJob):
         return with_verdict_counts(validated, validation.is_accepted())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(self.spark, *self.output_steps(batch, batch_id))
+        fan_out(batch, *self.output_steps(batch, batch_id))
 
     def output_steps(self, validated: DataFrame, batch_id: int) -> list[Callable[[], None]]:
-        """The writes of one batch. They are independent, and each may be repeated."""
+        """The writes of one batch. They are independent, and each may be repeated.
+
+        A table that took the batch before an interruption is left out: its rows would be computed
+        only to be discarded.
+        """
         trades = validation.accepted_trades(validated, *ORIGIN_COLUMNS)
         quotes = validation.accepted_quotes(validated, *ORIGIN_COLUMNS)
         rejects = validation.rejected_frames(validated)
+        outputs = {
+            self.trades: self._with_event_id(trades, TRADE),
+            self.quotes: self._with_event_id(quotes, QUOTE),
+            self.rejects: self._tagged(rejects),
+        }
+        unwritten = [table for table in outputs if table.latest(batch_id + 1) != [batch_id]]
         return [
-            lambda: self.trades.write(batch_id, self._with_event_id(trades, TRADE)),
-            lambda: self.quotes.write(batch_id, self._with_event_id(quotes, QUOTE)),
-            lambda: self.rejects.write(batch_id, self._tagged(rejects)),
+            *(partial(table.write, batch_id, outputs[table]) for table in unwritten),
             lambda: self._write_counters(validated, batch_id),
             lambda: self._log_reasons(rejects, batch_id),
         ]
