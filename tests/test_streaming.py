@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from tests import rows
 from tests.compare import assert_matches_sql, duckdb_over
 from tests.rows import at, frame, quote_message, trade, trade_message
+from tickloom.logs.lines import VALIDATION_FAILED
 from tickloom.plans import streams, streams_sql
 from tickloom.plans.shared_sql import ENVELOPES
 from tickloom.sources.streams import replay_in_order
@@ -163,6 +164,23 @@ def test_the_service_makes_no_pass_just_to_hold_a_batch(spark, tmp_path):
     assert Feed(spark, tmp_path, IngestService).land(batch).count_spark_jobs() <= 1 + 2 * 5
 
 
+def test_no_output_waits_for_the_trades_and_a_retry_reads_frames_once(spark, tmp_path, caplog):
+    bad = [frame(2, None), frame(2, None), frame(3, trade_message(p="0", q=rows.ABSENT), run=None)]
+    feed = Feed(spark, tmp_path, IngestService).land([], [frame(1, trade_message()), *bad])
+    with crash_in_batch(1, committed="rejects|counters"):
+        feed.run()
+    outputs = (feed.job.trades, feed.job.rejects, feed.job.counters)
+    assert [output.latest() for output in outputs] == [[0], [1], [1]]
+
+    query = feed.job.start(*feed.streams())
+    query.awaitTermination()
+    assert [report.numInputRows for report in query.recentProgress] == [4]
+    counted = rows.values(feed.job.read(), "run_id", "processed", "failed")
+    assert counted == [(None, 0, 1), ("a", 1, 2)]
+    logged = [line.fields["reasons"] for line in caplog.records if line.msg == VALIDATION_FAILED]
+    assert logged == [{"malformed_json": 2, "missing:quantity": 1, "not_positive:price": 1}] * 2
+
+
 @pytest.mark.parametrize("n_written", [1, 2, 3])
 def test_a_restart_spends_nothing_on_tables_that_have_the_batch(spark, tmp_path, n_written):
     batch = [frame(1, trade_message())] * 2 + [frame(2, quote_message(), run=None)]

@@ -72,7 +72,9 @@ class IngestService(BatchwiseJob):
         return with_verdict_counts(validated, validation.is_accepted())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fan_out(batch, *self.output_steps(batch, batch_id))
+        # The lightest action fills the cache, so that no write has to wait for another.
+        log_reasons = partial(self._log_reasons, validation.rejected_frames(batch), batch_id)
+        fan_out(batch, log_reasons, *self.output_steps(batch, batch_id))
 
     def output_steps(self, validated: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         """The writes of one batch. They are independent, and each may be repeated.
@@ -92,7 +94,6 @@ class IngestService(BatchwiseJob):
         return [
             *(partial(table.write, batch_id, outputs[table]) for table in unwritten),
             lambda: self._write_counters(validated, batch_id),
-            lambda: self._log_reasons(rejects, batch_id),
         ]
 
     def read(self) -> DataFrame:
